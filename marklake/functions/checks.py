@@ -1,0 +1,21 @@
+"""Conditions shared by validation, the stores and the constraint audit."""
+
+from collections.abc import Mapping
+
+from marklake.functions.sql import any_of
+
+
+def in_range(value: str, highest: float) -> str:
+    """Whether a number lies between zero and ``highest``; false for NaN and null for null."""
+    return f"({value} >= 0 AND {value} <= {highest})"
+
+
+def too_long(limits: Mapping[str, int]) -> str:
+    """Whether any column has more characters than its limit; a null is never too long."""
+    return f"({any_of(f'length({name}) > {limit}' for name, limit in limits.items())} IS TRUE)"
+
+
+def broken_rules(rules: Mapping[str, str]) -> str:
+    """The array of the messages whose condition is false or null, in the order given."""
+    messages = ", ".join(f"if({holds}, NULL, '{message}')" for message, holds in rules.items())
+    return f"array_compact(array({messages}))"

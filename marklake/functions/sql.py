@@ -1,0 +1,67 @@
+"""Small helpers that spell SQL expressions and apply them to DataFrames."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace columns; every expression sees the columns as they were before the call."""
+    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
+
+
+def summarise(rows: DataFrame, keys: Sequence[str] = (), /, **aggregates: str) -> DataFrame:
+    """Aggregate by ``keys``, or over all rows if there are none."""
+    return rows.groupBy(*keys).agg(*(F.expr(text) for text in aliased(aggregates)))
+
+
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """Spell named expressions as a select list."""
+    return [f"{text} AS `{name}`" for name, text in expressions.items()]
+
+
+def quoted(text: str) -> str:
+    """A string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def utc_now() -> datetime:
+    """The current time in the form that all tables use: UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def timestamp(moment: datetime | None = None) -> str:
+    """A zoneless UTC timestamp literal, by default of the current time."""
+    moment = moment or utc_now()
+    if moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
+    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    """The conjunction of the conditions."""
+    return "(" + " AND ".join(f"({condition})" for condition in conditions) + ")"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """The disjunction of the conditions."""
+    return "(" + " OR ".join(f"({condition})" for condition in conditions) + ")"
+
+
+def one_of(value: str, texts: Iterable[str]) -> str:
+    """Whether ``value`` is one of the given strings."""
+    return f"({value} IN ({', '.join(map(quoted, texts))}))"
+
+
+def first_label(cases: Iterable[tuple[str, str]], otherwise: str | None = None) -> str:
+    """The label of the first ``(label, condition)`` pair whose condition is true."""
+    branches = " ".join(f"WHEN {condition} THEN {quoted(label)}" for label, condition in cases)
+    return f"CASE {branches} ELSE {'NULL' if otherwise is None else quoted(otherwise)} END"
+
+
+def switch(value: str, results: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The expression that ``results`` holds for the string ``value``."""
+    branches = " ".join(f"WHEN {quoted(key)} THEN {text}" for key, text in results.items())
+    return f"CASE {value} {branches} ELSE {otherwise} END"

@@ -1,0 +1,30 @@
+"""Running the independent steps of a job side by side, and reporting counts."""
+
+import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
+
+_STEPS_AT_ONCE = 8
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit the steps' Spark jobs together, so that one's last tasks leave no executor idle.
+
+    Returns their results in order. A failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def report_outcomes(job: str, rows: DataFrame) -> dict[str, int]:
+    """Log and return the number of rows with each of the few values of ``outcome``."""
+    counts = dict(sorted(rows.groupBy("outcome").count().collect()))
+    log.info("%s: %s", job, counts)
+    return counts
