@@ -19,10 +19,10 @@ AGE_BAND = (
 
 def _bronze(sheets: str) -> str:
     return f"""(
-    SELECT *, md5(concat_ws('|', student_id, semester)) AS business_key,
-        md5(concat_ws('|', {SHEET}, semester)) AS record_hash, loaded_at AS bronze_loaded_at
-    FROM {checked(sheets)} WHERE is_valid
-    QUALIFY loaded_at = min(loaded_at) OVER (PARTITION BY business_key, record_hash))"""
+    FROM (SELECT *, md5(concat_ws('|', student_id, semester)) AS business_key,
+              md5(concat_ws('|', {SHEET}, semester)) AS record_hash, loaded_at AS bronze_loaded_at
+          FROM {checked(sheets)} WHERE is_valid)
+    QUALIFY rank() OVER (PARTITION BY business_key, record_hash ORDER BY loaded_at) = 1)"""
 
 
 def _graded(versions: str) -> str:

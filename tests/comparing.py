@@ -1,6 +1,6 @@
 """Comparing a query with its statement in DuckDB SQL."""
 
-import importlib
+import importlib.util
 import math
 from collections import Counter
 from collections.abc import Iterable
@@ -32,7 +32,7 @@ def sql_of(name: str) -> str | None:
 
 def duck(tables: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each input table."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""})
     for name in INPUT_SCHEMAS:
         connection.sql(f"CREATE VIEW {name} AS FROM '{tables}/{name}.parquet'")
     return connection
