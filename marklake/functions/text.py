@@ -11,6 +11,9 @@ _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN"
 
+# Enough decimal places to write out the smallest double.
+_MOST_DECIMALS = 340
+
 
 def title_case(value: str) -> str:
     """Capitalise each space-separated word, lower the rest and trim spaces."""
@@ -42,13 +45,9 @@ def parse_number(cell: str, kind: str, padded: bool = False) -> str:
 def number_text(value: str) -> str:
     """A double in its shortest form with a point, such as ``73.0`` or ``0.0005``.
 
-    A cast alone switches to an exponent already below 0.001 and from ten million.
+    A cast would switch to an exponent below 0.001 and from ten million.
     """
-    size = f"abs({value})"
-    needless_exponent = f"{size} >= 1e-4 AND {size} < 1e-3 OR {size} >= 1e7 AND {size} < 1e16"
-    trailing_zeros = quoted(r"(?<!\.)0+$")
-    plain = f"regexp_replace(string(cast({value} AS decimal(38, 21))), {trailing_zeros}, '')"
-    return f"if({needless_exponent}, {plain}, string({value}))"
+    return f"format_number({value}, concat('0.0', repeat('#', {_MOST_DECIMALS - 1})))"
 
 
 def map_text(counts: str) -> str:

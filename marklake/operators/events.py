@@ -5,7 +5,7 @@ array of ``entries``, one per recipient. The text of a bulk call is thus held on
 recipient, until ``notifications_of`` expands it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -24,14 +24,15 @@ from marklake.functions.sql import (
     timestamp,
 )
 from marklake.schemas import NOTIFICATION_LENGTHS, REQUEST_CHANNELS
+from marklake.sources.inputs import spread
 
 MESSAGE_COLUMNS = ("recipient_id", "recipient_email", "channel", "event_type", "title", "body")
 
 _NO_TEXT = "string(NULL)"
 
 
-class _Reading(NamedTuple):
-    """How one kind of call is read: expressions over the parsed payload, null where it is wrong."""
+class _Message(NamedTuple):
+    """What a call asks to have sent, as expressions that are null where the call is wrong."""
 
     entries: str
     channel: str
@@ -41,81 +42,88 @@ class _Reading(NamedTuple):
     address: str = "cast(NULL AS variant)"
 
 
-def _field(name: str) -> str:
-    return json.field("_payload", name)
+class _Reading(NamedTuple):
+    """How one kind of call is read.
 
+    Decoding a JSON value is slow, so each of ``fields`` is decoded once, to a column of its name,
+    and the ``message`` is worded from those columns.
+    """
 
-def _text(name: str) -> str:
-    return json.as_string(_field(name))
+    fields: Mapping[str, Callable[[str], str]]
+    message: _Message
 
 
 def _entry(recipient: str, title: str = _NO_TEXT, body: str = _NO_TEXT) -> str:
     return f"named_struct('recipient_id', {recipient}, 'title', {title}, 'body', {body})"
 
 
-def _worded_by_caller(entries: str) -> _Reading:
-    return _Reading(
-        entries=entries,
-        channel=f"if({json.is_absent(_field('channel'))}, 'in_app', {_text('channel')})",
-        event_type=_text("event_type"),
-        title=_text("title"),
-        body=_text("body"),
-    )
+def _as_channel(value: str) -> str:
+    return f"if({json.is_absent(value)}, 'in_app', {json.as_string(value)})"
 
 
-def _single() -> _Reading:
-    reading = _worded_by_caller(f"array({_entry(_text('recipient_id'))})")
-    return reading._replace(address=_field("recipient_email"))
+def _as_strings(value: str) -> str:
+    return f"transform({json.as_list(value)}, item -> {json.as_string('item')})"
 
 
-def _bulk() -> _Reading:
-    recipients = json.as_list(_field("recipient_ids"))
-    return _worded_by_caller(f"transform({recipients}, one -> {_entry(json.as_string('one'))})")
+def _as_students(value: str) -> str:
+    total = json.field("item", "total_score")
+    student = {
+        "id": json.as_identifier(json.field("item", "student_id")),
+        "level": f"coalesce(string({json.field('item', 'risk_level')}), 'MEDIUM')",
+        "total": f"coalesce({json.as_number_text(total)}, string({total}), '?')",
+    }
+    return f"transform({json.as_list(value)}, item -> struct({', '.join(aliased(student))}))"
 
 
-def _score_posted() -> _Reading:
-    values = {
-        "student": _text("student_id"),
-        "grade": _text("grade"),
-        "pass_fail": _text("pass_fail"),
-        "total": json.as_number_text(_field("total_score")),
-    }
-    return _Reading(
-        entries=f"array({_entry(values['student'])})",
-        channel=f"if({_text('student_email')} != '', 'email', 'in_app')",
-        event_type="'score_posted'",
-        title=messages.render_result(messages.RESULT_TITLE, **values),
-        body=messages.render_result(messages.RESULT_BODY, **values),
-        address=_field("student_email"),
-    )
+def _result_text(template: str) -> str:
+    values = {"student": "student_id", "grade": "grade", "total": "total_score"}
+    return messages.render_result(template, "pass_fail", **values)
 
 
-def _at_risk() -> _Reading:
-    total = json.field("student", "total_score")
-    values = {
-        "student": json.as_identifier(json.field("student", "student_id")),
-        "level": f"coalesce(string({json.field('student', 'risk_level')}), 'MEDIUM')",
-        "total": f"coalesce({json.as_number_text(total)}, string({total}), '?')",
-    }
-    entry = _entry(
-        values["student"],
-        messages.render(messages.ALERT_TITLE, **values),
-        messages.render(messages.ALERT_BODY, **values),
-    )
-    return _Reading(
-        entries=f"transform({json.as_list(_field('students'))}, student -> {entry})",
-        channel="'in_app'",
-        event_type="'at_risk_alert'",
-        title="''",
-        body="''",
-    )
+def _alert_entry(student: str) -> str:
+    values = {"student": f"{student}.id", "level": f"{student}.level", "total": f"{student}.total"}
+    title = messages.render(messages.ALERT_TITLE, **values)
+    return _entry(values["student"], title, messages.render(messages.ALERT_BODY, **values))
 
 
+_WORDING = {"channel": _as_channel, **dict.fromkeys(("event_type", "title", "body"), json.as_string)}
 _READINGS = {
-    "send": _single(),
-    "bulk": _bulk(),
-    "score_posted": _score_posted(),
-    "at_risk": _at_risk(),
+    "send": _Reading(
+        {"recipient_id": json.as_string, **_WORDING},
+        _Message(
+            f"array({_entry('recipient_id')})",
+            *_WORDING,
+            address=json.field("_payload", "recipient_email"),
+        ),
+    ),
+    "bulk": _Reading(
+        {"recipient_ids": _as_strings, **_WORDING},
+        _Message(f"transform(recipient_ids, item -> {_entry('item')})", *_WORDING),
+    ),
+    "score_posted": _Reading(
+        {
+            **dict.fromkeys(("student_id", "student_email", "grade", "pass_fail"), json.as_string),
+            "total_score": json.as_number_text,
+        },
+        _Message(
+            entries=f"array({_entry('student_id')})",
+            channel="if(student_email != '', 'email', 'in_app')",
+            event_type="'score_posted'",
+            title=_result_text(messages.RESULT_TITLE),
+            body=_result_text(messages.RESULT_BODY),
+            address=json.field("_payload", "student_email"),
+        ),
+    ),
+    "at_risk": _Reading(
+        {"students": _as_students},
+        _Message(
+            entries=f"transform(students, item -> {_alert_entry('item')})",
+            channel="'in_app'",
+            event_type="'at_risk_alert'",
+            title="''",
+            body="''",
+        ),
+    ),
 }
 KINDS = tuple(_READINGS)
 
@@ -143,11 +151,18 @@ def interpret_events(events: DataFrame, kinds: Sequence[str] = KINDS) -> DataFra
     whole. Both get a ``reason`` and keep their ``payload``. Store or checkpoint the result before
     filtering it, or Spark parses the payload again for every field that the filter depends on.
     """
-    parts = {
-        part: switch("kind", {kind: getattr(_READINGS[kind], part) for kind in kinds})
-        for part in _Reading._fields
+    readings = {kind: _READINGS[kind] for kind in kinds}
+    fields = {
+        name: decode(json.field("_payload", name))
+        for reading in readings.values()
+        for name, decode in reading.fields.items()
+    }
+    message = {
+        part: switch("kind", {kind: getattr(how.message, part) for kind, how in readings.items()})
+        for part in _Message._fields
     }
-    read = derive(json.with_json_object(events.distinct(), "payload", "_payload"), **parts)
+    parsed = json.with_json_object(spread(events.distinct(), "event_id"), "payload", "_payload")
+    read = derive(parsed, **fields).selectExpr(*parsed.columns, *aliased(message))
     read = derive(read, recipient_email=json.as_string("address"))
     supported = one_of("kind", kinds)
     reason = first_label([("unsupported kind", f"NOT {supported}"), *_FAULTS.items()])
@@ -191,7 +206,8 @@ def hourly_counts(events: DataFrame) -> DataFrame:
     calls = json.with_json_object(events, "payload", "_payload").selectExpr(
         "event_id", "kind", "occurred_at", "_payload IS NULL AS malformed"
     )
-    hours = derive(calls.dropDuplicates(["event_id"]), hour_start="window(occurred_at, '1 hour').start")
+    distinct = calls.dropDuplicates(["event_id"])
+    hours = derive(distinct, hour_start="window(occurred_at, '1 hour').start")
     return summarise(
         hours, ["hour_start", "kind"], event_count="count(*)", malformed_count="count_if(malformed)"
     )

@@ -14,7 +14,6 @@ from marklake.functions.statistics import (
 )
 from marklake.operators.ordering import rank_by_tally, top_rows
 from marklake.schemas import SHEET_COLUMNS
-from marklake.sources.scratch import checkpoint
 
 FEATURE_COLUMNS = (
     "semester",
@@ -83,8 +82,8 @@ def cohort_figures(silver: DataFrame) -> DataFrame:
 
 def cohort_analytics(silver: DataFrame) -> DataFrame:
     """``cohort_figures`` with each cohort's ``performance_rank`` in its semester."""
-    figures = checkpoint(cohort_figures(silver))
-    return rank_by_tally(figures, ["semester"], "avg_grade_10", "performance_rank")
+    rank = "bigint(rank() OVER (PARTITION BY semester ORDER BY avg_grade_10 DESC))"
+    return derive(cohort_figures(silver), performance_rank=rank)
 
 
 def attendance_analytics(silver: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ from marklake.models.outcomes import forecast_finals, predict_at_risk, predict_d
 from marklake.models.segments import segment_records
 from marklake.operators import sketches
 from marklake.operators.gold import ml_features
-from marklake.operators.silver import silver_from_sheets
-from marklake.operators.subjects import grade_sittings
+from marklake.queries.datasets import graded_sittings, semester_records
 from marklake.sources.inputs import read_input
 from marklake.sources.scratch import new_workspace
 from marklake.sources.tables import Table
@@ -16,7 +15,7 @@ from marklake.sources.tables import Table
 
 def approx_grade_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Percentile cut-offs of the total score for each semester and overall."""
-    return sketches.score_quantiles(_records(spark, tables))
+    return sketches.score_quantiles(semester_records(spark, tables))
 
 
 def approx_notification_reach(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,32 +30,28 @@ def approx_overused_student_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 def subject_difficulty_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Each subject's mean grade, adjusted for the strength of the students who take it."""
-    return fit_subject_difficulty(grade_sittings(read_input(spark, tables, "subject_scores")))
+    return fit_subject_difficulty(graded_sittings(spark, tables))
 
 
 def at_risk_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Learn from past semesters who ends at risk, and score the latest without its final exam."""
-    return predict_at_risk(ml_features(_records(spark, tables)), _model_table(spark)).rows
+    return predict_at_risk(ml_features(semester_records(spark, tables)), _model_table(spark)).rows
 
 
 def dropout_prediction(spark: SparkSession, tables: str) -> DataFrame:
     """Learn from first semesters who leaves, and score every student whose status is known."""
     students = read_input(spark, tables, "students")
-    return predict_dropout(_records(spark, tables), students, _model_table(spark)).rows
+    return predict_dropout(semester_records(spark, tables), students, _model_table(spark)).rows
 
 
 def final_mark_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Forecast the latest semester's final exam marks from what is known before the exam."""
-    return forecast_finals(_records(spark, tables), _model_table(spark)).rows
+    return forecast_finals(semester_records(spark, tables), _model_table(spark)).rows
 
 
 def student_segments(spark: SparkSession, tables: str) -> DataFrame:
     """Group the semester records into five segments of similar marks and attendance."""
-    return segment_records(_records(spark, tables), _model_table(spark))
-
-
-def _records(spark: SparkSession, tables: str) -> DataFrame:
-    return silver_from_sheets(read_input(spark, tables, "submissions"))
+    return segment_records(semester_records(spark, tables), _model_table(spark))
 
 
 def _model_table(spark: SparkSession) -> Table:

@@ -12,6 +12,7 @@ from marklake.operators.keyed import union_all
 from marklake.operators.validation import valid_rows
 from marklake.plans.lake import Lake, audit_layers, merge_into_bronze, refresh_silver
 from marklake.plans.layered_load import LoadFailedError, load_rows, run_history, run_load
+from marklake.queries.datasets import sheets_to_load
 from marklake.schemas import SHEET_COLUMNS
 from marklake.sources.inputs import read_input
 from marklake.sources.mark_sheets import delivery_paths, restore_deliveries
@@ -39,7 +40,7 @@ _GRADED_COLUMNS = (
 
 def bronze_load(spark: SparkSession, tables: str) -> DataFrame:
     """Create the mark history from the first load, then merge all loads, that one again too."""
-    valid = valid_rows(read_input(spark, tables, "submissions"))
+    valid = valid_rows(sheets_to_load(spark, tables))
     first_load = valid.selectExpr("min(loaded_at)").first()[0]
     lake = Lake(spark, new_workspace(spark))
     merge_into_bronze(lake, valid.where(f"loaded_at = {timestamp(first_load)}"))
@@ -73,20 +74,20 @@ def dedup_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def mark_version_history(spark: SparkSession, tables: str) -> DataFrame:
     """Each record's successive versions, with the time span in which each was in force."""
-    versions = bronze.as_versions(valid_rows(read_input(spark, tables, "submissions")))
+    versions = bronze.as_versions(valid_rows(sheets_to_load(spark, tables)))
     return silver.version_history(bronze.earliest_sightings(versions))
 
 
 def silver_build(spark: SparkSession, tables: str) -> DataFrame:
     """Store the mark history and build from it one graded record per student and semester."""
     lake = Lake(spark, new_workspace(spark))
-    _load_to_silver(lake, read_input(spark, tables, "submissions"))
+    _load_to_silver(lake, sheets_to_load(spark, tables))
     return lake.silver.read().selectExpr("semester", *SHEET_COLUMNS, *_GRADED_COLUMNS)
 
 
 def silver_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Store silver for the earlier loads, upsert the later ones and show what that changed."""
-    earlier, later = _split_loads(read_input(spark, tables, "submissions"))
+    earlier, later = _split_loads(sheets_to_load(spark, tables))
     lake = Lake(spark, new_workspace(spark))
     _load_to_silver(lake, earlier)
     before = lake.silver.read()
@@ -150,7 +151,7 @@ def etl_run_modes(spark: SparkSession, tables: str) -> DataFrame:
 
 def etl_restart(spark: SparkSession, tables: str) -> DataFrame:
     """Stop a load between bronze and silver, start it again and count every layer by semester."""
-    earlier, later = _split_loads(read_input(spark, tables, "submissions"))
+    earlier, later = _split_loads(sheets_to_load(spark, tables))
     lake = Lake(spark, new_workspace(spark))
     load_rows(lake, earlier)
     with suppress(LoadFailedError):
@@ -179,7 +180,7 @@ def etl_restart(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, tables: str) -> DataFrame:
-    valid = valid_rows(read_input(spark, tables, "submissions"))
+    valid = valid_rows(sheets_to_load(spark, tables))
     return bronze.new_versions(bronze.as_versions(valid))
 
 

@@ -7,6 +7,7 @@ from marklake.queries.sql_dialect import (
     how_many,
     ten_point_letter,
     title_case,
+    within,
 )
 
 
@@ -16,12 +17,12 @@ def checked(sheets: str) -> str:
     SELECT *, concat_ws('; ',
         if(student_id IS NULL, 'missing student_id', NULL),
         if(trim(name, ' ') != '', NULL, 'missing name'),
-        if(quiz1_marks BETWEEN 0 AND 10, NULL, 'invalid quiz1_marks'),
-        if(quiz2_marks BETWEEN 0 AND 10, NULL, 'invalid quiz2_marks'),
-        if(quiz3_marks BETWEEN 0 AND 10, NULL, 'invalid quiz3_marks'),
-        if(midterm_marks BETWEEN 0 AND 30, NULL, 'invalid midterm_marks'),
-        if(final_marks BETWEEN 0 AND 50, NULL, 'invalid final_marks'),
-        if(previous_gpa BETWEEN 0 AND 4, NULL, 'invalid previous_gpa'),
+        if({within("quiz1_marks", 10)}, NULL, 'invalid quiz1_marks'),
+        if({within("quiz2_marks", 10)}, NULL, 'invalid quiz2_marks'),
+        if({within("quiz3_marks", 10)}, NULL, 'invalid quiz3_marks'),
+        if({within("midterm_marks", 30)}, NULL, 'invalid midterm_marks'),
+        if({within("final_marks", 50)}, NULL, 'invalid final_marks'),
+        if({within("previous_gpa", 4)}, NULL, 'invalid previous_gpa'),
         if(lectures_attended >= 0, NULL, 'invalid lectures_attended'),
         if(labs_attended >= 0, NULL, 'invalid labs_attended')
     ) AS errors, errors = '' AS is_valid
@@ -42,7 +43,7 @@ def _stripped(cell: str) -> str:
 
 
 def _clamped(column: str, limit: int) -> str:
-    return f"least(greatest(coalesce({column}, 0), 0), {limit}) AS {column}"
+    return f"if(isnan({column}), {limit}, least(greatest({column}, 0), {limit})) AS {column}"
 
 
 _CHECKED = checked("submissions")

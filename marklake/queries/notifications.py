@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marklake.operators import inbox
 from marklake.operators.events import MESSAGE_COLUMNS
 from marklake.plans import notifications
-from marklake.plans.stores import Store
+from marklake.queries.datasets import open_store
 from marklake.sources.inputs import read_input
 from marklake.sources.scratch import new_workspace
 from marklake.sources.tables import Table
@@ -17,7 +17,7 @@ _FLAGS = ("notification_id", "recipient_id", "is_read", "changed")
 def notification_dispatch(spark: SparkSession, tables: str) -> DataFrame:
     """Add what all logged calls ask for to the notification store, and account for every call."""
     events = read_input(spark, tables, "notify_events")
-    calls = notifications.dispatch_events(_open_store(spark, tables), events)
+    calls = notifications.dispatch_events(open_store(spark, tables, "notifications"), events)
     return calls.select("event_id", "kind", "outcome", "sent")
 
 
@@ -50,7 +50,7 @@ def at_risk_alert_run(spark: SparkSession, tables: str) -> DataFrame:
 
 def mark_read(spark: SparkSession, tables: str) -> DataFrame:
     """Mark the notifications that a receipt of their own recipient names as read."""
-    store = _open_store(spark, tables)
+    store = open_store(spark, tables, "notifications")
     not_found = Table(spark, new_workspace(spark))
     notifications.mark_read(store, read_input(spark, tables, "read_receipts"), not_found)
     return store.read().select(*_FLAGS)
@@ -58,7 +58,7 @@ def mark_read(spark: SparkSession, tables: str) -> DataFrame:
 
 def mark_all_read(spark: SparkSession, tables: str) -> DataFrame:
     """Mark as read all that each recipient had when they asked for that."""
-    store = _open_store(spark, tables)
+    store = open_store(spark, tables, "notifications")
     notifications.mark_all_read(store, read_input(spark, tables, "read_receipts"))
     return store.read().select(*_FLAGS)
 
@@ -79,8 +79,3 @@ def _send(spark: SparkSession, tables: str, kind: str) -> DataFrame:
     outbox = notifications.Outbox(spark, new_workspace(spark))
     notifications.send_events(outbox, read_input(spark, tables, "notify_events"), [kind])
     return outbox.sent.read().selectExpr("event_id", "entry_no", *_SENT)
-
-
-def _open_store(spark: SparkSession, tables: str) -> Store:
-    stored = read_input(spark, tables, "notifications")
-    return Store(spark, new_workspace(spark), "notifications", stored)

@@ -3,89 +3,85 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marklake.operators import gold, grading, progress, reconciliation
-from marklake.operators.silver import silver_from_sheets
 from marklake.plans.lake import GOLD_VIEWS, Lake, publish, refresh_gold
+from marklake.queries.datasets import semester_records
 from marklake.sources.inputs import read_input
 from marklake.sources.scratch import checkpoint, new_workspace
 
 
 def gold_student_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Publish each student's semester figures with their rank in that semester."""
-    records = _records(spark, tables).selectExpr(*gold.FEATURE_COLUMNS)
+    records = semester_records(spark, tables).selectExpr(*gold.FEATURE_COLUMNS)
     return _publish_view(checkpoint(records), "student_summary")
 
 
 def gold_cohort_analytics(spark: SparkSession, tables: str) -> DataFrame:
     """Publish grade statistics and ranks by semester, gender and age band."""
-    return _publish_view(_records(spark, tables), "cohort_analytics")
+    return _publish_view(semester_records(spark, tables), "cohort_analytics")
 
 
 def gold_attendance_analytics(spark: SparkSession, tables: str) -> DataFrame:
     """Publish how grades and failure vary with attendance in each semester."""
-    return _publish_view(_records(spark, tables), "attendance_analytics")
+    return _publish_view(semester_records(spark, tables), "attendance_analytics")
 
 
 def gold_ml_features(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the feature table with its at-risk label."""
-    return _publish_view(_records(spark, tables), "ml_features")
+    return _publish_view(semester_records(spark, tables), "ml_features")
 
 
 def gold_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild and verify all gold tables from stored silver, and return the grade dashboard."""
     lake = Lake(spark, new_workspace(spark))
-    lake.silver.replace(_records(spark, tables))
+    lake.silver.replace(semester_records(spark, tables))
     refresh_gold(lake)
     return gold.grade_dashboard(lake.gold["student_summary"].read())
 
 
 def tier_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """The number of records in each performance tier, largest first."""
-    return gold.tier_distribution(_records(spark, tables))
+    return gold.tier_distribution(semester_records(spark, tables))
 
 
 def grade_stats(spark: SparkSession, tables: str) -> DataFrame:
     """The lowest, mean and highest ten-point grade and their standard deviation."""
-    return gold.grade_stats(_records(spark, tables))
+    return gold.grade_stats(semester_records(spark, tables))
 
 
 def at_risk_rate(spark: SparkSession, tables: str) -> DataFrame:
     """The share of records labelled at risk."""
-    return gold.at_risk_rate(gold.ml_features(_records(spark, tables)))
+    return gold.at_risk_rate(gold.ml_features(semester_records(spark, tables)))
 
 
 def top_cohorts(spark: SparkSession, tables: str, count: int = 10) -> DataFrame:
     """The cohorts with the best mean grade over all semesters."""
-    return gold.top_cohorts(gold.cohort_figures(_records(spark, tables)), count)
+    return gold.top_cohorts(gold.cohort_figures(semester_records(spark, tables)), count)
 
 
 def grading_scheme_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Where the two grading schemes give the same marks different letters."""
-    return grading.compare_schemes(_records(spark, tables))
+    return grading.compare_schemes(semester_records(spark, tables))
 
 
 def student_transcript(spark: SparkSession, tables: str) -> DataFrame:
     """Each student's semesters with running mean, change, improvements and at-risk streak."""
-    return progress.student_transcript(_records(spark, tables))
+    return progress.student_transcript(semester_records(spark, tables))
 
 
 def grade_transitions(spark: SparkSession, tables: str) -> DataFrame:
     """How students move between letters, or out of the records, from semester to semester."""
-    return progress.grade_transitions(_records(spark, tables))
+    return progress.grade_transitions(semester_records(spark, tables))
 
 
 def store_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each student's latest record agrees with the score store, and has a profile."""
     return reconciliation.reconcile_stores(
-        _records(spark, tables),
+        semester_records(spark, tables),
         read_input(spark, tables, "students"),
         read_input(spark, tables, "scores"),
     )
 
 
-def _records(spark: SparkSession, tables: str) -> DataFrame:
-    return silver_from_sheets(read_input(spark, tables, "submissions"))
-
-
 def _publish_view(records: DataFrame, name: str) -> DataFrame:
     lake = Lake(records.sparkSession, new_workspace(records.sparkSession))
     return publish(lake.gold[name], GOLD_VIEWS[name](records))

@@ -4,13 +4,23 @@ They go through text and big integers, and so share no method with the Spark exp
 are compared with.
 """
 
-MARKS = "quiz1_marks, quiz2_marks, quiz3_marks, midterm_marks, final_marks"
+MARK_RANGES = {
+    "quiz1_marks": 10,
+    "quiz2_marks": 10,
+    "quiz3_marks": 10,
+    "midterm_marks": 30,
+    "final_marks": 50,
+}
+MARKS = ", ".join(MARK_RANGES)
 SHEET = f"student_id, name, age, gender, {MARKS}, previous_gpa, lectures_attended, labs_attended"
-MARKS_IN_RANGE = (
-    "(quiz1_marks BETWEEN 0 AND 10 AND quiz2_marks BETWEEN 0 AND 10 "
-    "AND quiz3_marks BETWEEN 0 AND 10 AND midterm_marks BETWEEN 0 AND 30 "
-    "AND final_marks BETWEEN 0 AND 50)"
-)
+
+
+def within(value: str, highest: int) -> str:
+    """Whether a number lies between zero and ``highest``.
+
+    NaN needs its own test: DuckDB may answer a comparison from Parquet statistics, which omit it.
+    """
+    return f"(NOT isnan({value}) AND {value} BETWEEN 0 AND {highest})"
 
 
 def half_up(value: str, places: int = 2) -> str:

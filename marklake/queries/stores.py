@@ -11,6 +11,7 @@ from marklake.operators.records import only, outcome_counts
 from marklake.plans import stores
 from marklake.plans.running import concurrently
 from marklake.plans.seeding import seed_stores
+from marklake.queries.datasets import open_store
 from marklake.schemas import LIVE
 from marklake.sources.inputs import read_input
 from marklake.sources.scratch import new_workspace
@@ -33,7 +34,7 @@ def seed_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def score_store_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the whole score log in order of arrival, and return each student's current score."""
-    store = _open_store(spark, tables, "scores")
+    store = open_store(spark, tables, "scores")
     stores.replay_scores(store, read_input(spark, tables, "score_requests"))
     current = store.read().where(f"{LIVE} AND is_superseded IS NOT TRUE")
     return current.selectExpr("student_id", "name", *_SCORE_STATE)
@@ -53,13 +54,13 @@ def validate_score_input(spark: SparkSession, tables: str) -> DataFrame:
 def insert_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Insert the requested scores in bulk, and return each request's outcome and grade."""
     creates = only(read_input(spark, tables, "score_requests"), "create")
-    change = stores.insert_scores(_open_store(spark, tables, "scores"), creates)
+    change = stores.insert_scores(open_store(spark, tables, "scores"), creates)
     return scores.grades_after(change.settled).drop("score_id", "pass_fail")
 
 
 def patch_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the score corrections, and return the regraded store."""
-    store = _open_store(spark, tables, "scores")
+    store = open_store(spark, tables, "scores")
     stores.patch_scores(store, only(read_input(spark, tables, "score_requests"), "patch"))
     return store.read().selectExpr("score_id", "student_id", *_SCORE_STATE, "patches_applied")
 
@@ -81,7 +82,7 @@ def lookup_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def student_store_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the whole profile log in order of arrival, and return the final store."""
-    store = _open_store(spark, tables, "students")
+    store = open_store(spark, tables, "students")
     stores.replay_students(store, read_input(spark, tables, "student_requests"))
     return store.read().selectExpr(*profiles.PROFILE_COLUMNS, "is_deleted")
 
@@ -95,7 +96,7 @@ def student_request_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 def insert_students(spark: SparkSession, tables: str) -> DataFrame:
     """Register the requested profiles, and return each request's outcome."""
     creates = only(read_input(spark, tables, "student_requests"), "create")
-    change = stores.insert_students(_open_store(spark, tables, "students"), creates)
+    change = stores.insert_students(open_store(spark, tables, "students"), creates)
     defaults = {
         name: f"if(outcome = 'created', {value}, NULL)"
         for name, value in profiles.CREATED_DEFAULTS.items()
@@ -106,7 +107,7 @@ def insert_students(spark: SparkSession, tables: str) -> DataFrame:
 
 def patch_students(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the profile changes, keeping emails unique, and return the store."""
-    store = _open_store(spark, tables, "students")
+    store = open_store(spark, tables, "students")
     stores.replay_students(store, only(read_input(spark, tables, "student_requests"), "patch"))
     return store.read().selectExpr(*profiles.PROFILE_COLUMNS, "patches_applied")
 
@@ -137,7 +138,7 @@ def soft_delete(spark: SparkSession, tables: str) -> DataFrame:
 
     def delete_from(name: str, log: str) -> DataFrame:
         deletes = only(read_input(spark, tables, log), "delete")
-        settled = stores.soft_delete(_open_store(spark, tables, name), deletes).settled
+        settled = stores.soft_delete(open_store(spark, tables, name), deletes).settled
         return settled.selectExpr(f"'{name}' AS store", "request_id", "student_id", "outcome", "row_id")
 
     logs = {"students": "student_requests", "scores": "score_requests"}
@@ -168,7 +169,3 @@ def duplicate_profile_clusters(spark: SparkSession, tables: str) -> DataFrame:
     return shared_emails.duplicate_profile_clusters(
         read_input(spark, tables, "students"), read_input(spark, tables, "student_requests")
     )
-
-
-def _open_store(spark: SparkSession, tables: str, name: str) -> stores.Store:
-    return stores.Store(spark, new_workspace(spark), name, read_input(spark, tables, name))

@@ -5,19 +5,20 @@ Changes to profiles have none: unique emails make each request depend on all bef
 
 from marklake.queries.marks_sql import CSV_SCAN_LENIENT, ROSTER_FROM_CSV
 from marklake.queries.reports_sql import CURRENT_SCORES, graded
-from marklake.queries.sql_dialect import MARKS, MARKS_IN_RANGE, half_even
+from marklake.queries.sql_dialect import MARK_RANGES, half_even, within
 
-_MARK_RANGES = dict(zip(MARKS.split(", "), (10, 10, 10, 30, 50)))
+_IN_RANGE = {name: within(name, highest) for name, highest in MARK_RANGES.items()}
+_ALL_IN_RANGE = " AND ".join(_IN_RANGE.values())
 _COUNTS = ("lectures_attended", "labs_attended")
-_STATE = (*_MARK_RANGES, *_COUNTS)
+_STATE = (*MARK_RANGES, *_COUNTS)
 _GRADED_STATE = f"{', '.join(_STATE)}, total_score, grade, attendance_rate"
 _CREATED = {
-    **{name: half_even(name, 1) for name in _MARK_RANGES},
+    **{name: half_even(name, 1) for name in MARK_RANGES},
     **{name: f"coalesce({name}, 0)" for name in _COUNTS},
 }
-_VALID = f"coalesce(student_id IS NOT NULL AND {MARKS_IN_RANGE}, false)"
+_VALID = f"coalesce(student_id IS NOT NULL AND {_ALL_IN_RANGE}, false)"
 _TOO_LONG = "coalesce(length(name) > 100 OR length(gender) > 10, false)"
-_GOOD_PATCH = f"coalesce({MARKS_IN_RANGE}, true)"
+_GOOD_PATCH = f"coalesce({_ALL_IN_RANGE}, true)"
 
 
 def _each(template: str, columns: dict | tuple) -> str:
@@ -28,7 +29,7 @@ def _each(template: str, columns: dict | tuple) -> str:
 VALIDATE_SCORE_INPUT = f"""
 SELECT request_id, student_id, {_VALID} AS accepted,
     concat_ws('; ', if(student_id IS NULL, 'missing student_id', NULL),
-        {_each("if({c} BETWEEN 0 AND {v}, NULL, 'invalid {c}')", _MARK_RANGES)}) AS errors,
+        {_each("if({v}, NULL, 'invalid {c}')", _IN_RANGE)}) AS errors,
     {_each("if(accepted, {v}, NULL) AS {c}", _CREATED)}
 FROM score_requests WHERE op = 'create'"""
 
@@ -160,9 +161,9 @@ _PROFILE_CHECKS = [
     *_longer(name=100, gender=10, email=120, role=20, status=20),
 ]
 _SCORE_CHECKS = [
-    *_missing("student_id", *_MARK_RANGES),
+    *_missing("student_id", *MARK_RANGES),
     *_longer(name=100, gender=10),
-    *((name, "range", f"{name} NOT BETWEEN 0 AND {top}") for name, top in _MARK_RANGES.items()),
+    *((name, "range", f"NOT {holds}") for name, holds in _IN_RANGE.items()),
 ]
 _NOTIFICATION_CHECKS = [
     *_longer(recipient_id=20, recipient_email=120, event_type=50, title=200, error_msg=500),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marklake.operators import subjects
 from marklake.plans.lake import publish
 from marklake.plans.publishing import read_snapshots, refresh_snapshots
+from marklake.queries.datasets import graded_sittings
 from marklake.sources.inputs import read_input
 from marklake.sources.scratch import new_workspace
 from marklake.sources.tables import Table
@@ -27,33 +28,29 @@ def subject_gpa(spark: SparkSession, tables: str) -> DataFrame:
 
 def major_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the students, mean grade and pass rate of each major."""
-    return publish(Table(spark, new_workspace(spark)), subjects.major_stats(_graded(spark, tables)))
+    return publish(Table(spark, new_workspace(spark)), subjects.major_stats(graded_sittings(spark, tables)))
 
 
 def subject_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the sittings, mean marks, fail rate and difficulty of each subject."""
-    figures = subjects.subject_stats(_graded(spark, tables))
+    figures = subjects.subject_stats(graded_sittings(spark, tables))
     return publish(Table(spark, new_workspace(spark)), figures)
 
 
 def student_risk_profile(spark: SparkSession, tables: str) -> DataFrame:
     """The students at risk by their grades and attendance over all subjects."""
-    return subjects.student_risk_profile(_graded(spark, tables))
+    return subjects.student_risk_profile(graded_sittings(spark, tables))
 
 
 def semester_overview(spark: SparkSession, tables: str) -> DataFrame:
     """Each semester's subject results, with its best major and hardest subject."""
-    return subjects.semester_overview(_graded(spark, tables))
+    return subjects.semester_overview(graded_sittings(spark, tables))
 
 
 def analytics_snapshot_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Store JSON summaries of the earlier exams, refresh them from all and return the table."""
-    graded = _graded(spark, tables)
+    graded = graded_sittings(spark, tables)
     table = Table(spark, new_workspace(spark))
     refresh_snapshots(table, graded.where(graded["exam_date"] < FIRST_SNAPSHOTS_BEFORE))
     refresh_snapshots(table, graded)
     return read_snapshots(table).drop("computed_at", "updated_at")
-
-
-def _graded(spark: SparkSession, tables: str) -> DataFrame:
-    return subjects.grade_sittings(read_input(spark, tables, "subject_scores"))

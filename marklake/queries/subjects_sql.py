@@ -1,6 +1,13 @@
 """The results of ``subjects``, in DuckDB SQL."""
 
-from marklake.queries.sql_dialect import difficulty, exact_mean, how_many, ratio, ten_point_letter
+from marklake.queries.sql_dialect import (
+    difficulty,
+    exact_mean,
+    how_many,
+    ratio,
+    ten_point_letter,
+    within,
+)
 
 
 def _percent(condition: str) -> str:
@@ -26,8 +33,8 @@ SELECT student_id, semester, major, subject,
     {ten_point_letter("gpa")} AS grade
 FROM subject_scores
 WHERE student_id IS NOT NULL AND subject IS NOT NULL AND semester IS NOT NULL
-    AND midterm_score BETWEEN 0 AND 10 AND final_score BETWEEN 0 AND 10
-    AND attendance_rate BETWEEN 0 AND 1"""
+    AND {within("midterm_score", 10)} AND {within("final_score", 10)}
+    AND {within("attendance_rate", 1)}"""
 
 MAJOR_STATS = f"""
 SELECT major, count(DISTINCT student_id) AS student_count, {exact_mean("gpa")} AS avg_gpa,

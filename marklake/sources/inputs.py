@@ -9,12 +9,27 @@ from pyspark.sql.streaming import DataStreamReader
 
 from marklake.schemas import INPUT_SCHEMAS
 
+_SMALLEST_SPLIT = 4 * 2**20
+_BYTES_WORTH_A_TASK = 2**18
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which saves the job that would infer it."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Share out a small input, by a unique ``key``, before work that is costly per row.
+
+    Spark gives a few megabytes of Parquet to a single task, though they may be many thousands of
+    rows to hash or parse. An input that is large enough to occupy every core is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, key) if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else rows
+
+
 def watch_input(
     spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -23,7 +38,9 @@ def watch_input(
     return reader.option("recursiveFileLookup", True).parquet(inbox)
 
 
-def stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+def stream_reader(
+    spark: SparkSession, schema: str, files_per_batch: int | None
+) -> DataStreamReader:
     """A reader of arriving files; without a limit, each batch takes all that have arrived."""
     reader = spark.readStream.schema(schema)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

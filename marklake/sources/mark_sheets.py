@@ -15,7 +15,7 @@ from marklake.functions.sql import derive, quoted, timestamp
 from marklake.functions.text import parse_number
 from marklake.schemas import SHEET_COLUMNS, SHEET_TYPES, ddl
 from marklake.sources.filesystem import FileSystem
-from marklake.sources.inputs import stream_reader
+from marklake.sources.inputs import spread, stream_reader
 
 _DELIVERY_TYPES = {"loaded_at": "timestamp_ntz", "semester": "string", "source_file": "string"}
 
@@ -88,9 +88,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Empty and missing cells are null; ``has_separator`` tells a lone cell from one before empties.
     """
     visible = quoted(r"[^\x00-\x20]")
-    split = lines.where(f"line RLIKE {visible}").withColumn(
-        "cells", F.from_csv("line", _CELLS, _DIALECT)
-    )
+    filled = spread(lines, "line_id").where(f"line RLIKE {visible}")
+    split = filled.withColumn("cells", F.from_csv("line", _CELLS, _DIALECT))
     # No filter moves through `inline`, so none can parse the line again for each cell it tests.
     return split.selectExpr(
         "line_id", "inline(array(cells))", "contains(line, ',') AS has_separator"
