@@ -14,6 +14,8 @@ from marklake.streaming.marks import stream_into_bronze
 
 log = logging.getLogger(__name__)
 
+_BOOLEANS = {"true": True, "false": False}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -108,7 +110,7 @@ def _parse_parameters(pairs: Sequence[str], defaults: dict[str, Any]) -> dict[st
         key, _, text = pair.partition("=")
         try:
             kind = type(defaults[key])
-            parsed[key] = {"true": True, "false": False}[text.lower()] if kind is bool else kind(text)
+            parsed[key] = _BOOLEANS[text.lower()] if kind is bool else kind(text)
         except (KeyError, ValueError):
             raise SystemExit(f"cannot use {pair!r}; the parameters are {defaults}") from None
     return parsed

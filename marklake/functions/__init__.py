@@ -1,6 +1,4 @@
-"""Scalar and aggregate building blocks.
+"""Column expressions: rounding, grade scales, exact aggregates, text, JSON and message wording.
 
-The functions take and return Spark SQL expression text, so they fit ``selectExpr``, ``where``,
-``F.expr`` and ``spark.sql`` alike, and a whole formula reaches the JVM in one call. Values that
-come from a user are never spliced into that text; operators pass them with ``F.lit``.
+All of them are built from Spark's own functions, so they run in the JVM with no Python worker.
 """

@@ -1,55 +1,65 @@
 """Strictly typed access to JSON payloads.
 
-``from_json`` quietly turns a number into a string and keeps parts of a broken document, so the
-payloads are parsed as variants, which remember the type of every value.
+Asked for a string, ``from_json`` quietly returns the text of a number or a list. So the fields are
+parsed as variants, which remember their JSON type, and the ``as_*`` functions decode them.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, quoted
 from marklake.functions.text import number_text
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "_end_of_payload"
 
-def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``text`` as the variant ``name``, null unless it is one well-formed JSON object.
+# The variant types that print as they were sent; the decimals are integers beyond 64 bits.
+_VERBATIM_TYPES = ("STRING", "BIGINT", "DECIMAL(19,0)", "DECIMAL(20,0)")
 
-    The parser stops after the first value and would overlook anything that follows. So the text
-    is parsed as the first element of an array, and counts only if its own hash comes out second.
-    """
-    wrapped = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    complete = f"try_variant_get({name}, '$[1]', 'bigint') = xxhash64({text})"
-    is_object = f"{text} RLIKE " + quoted(r"\A\s*\{")
-    unwrapped = f"if({complete} AND {is_object}, variant_get({name}, '$[0]'), NULL)"
-    return derive(derive(rows, **{name: wrapped}), **{name: unwrapped})
 
+def with_json_fields(rows: DataFrame, text: Column, fields: Iterable[str], name: str) -> DataFrame:
+    """Add a struct ``name`` of variant ``fields``; null unless ``text`` is one whole JSON object.
 
-def field(document: str, name: str) -> str:
-    """A field of an object, as a variant; null if it is missing or the document is no object."""
-    return f"variant_get({document}, '$.{name}')"
+    ``from_json`` keeps the beginning of a cut-off document and overlooks what follows a complete
+    one. So the text is parsed as the first element of a list, and counts only if an end marker
+    that holds its hash comes out as the second.
+    """
+    members = [f"{field} variant" for field in fields]
+    schema = f"array<struct<{', '.join([*members, f'{_END} bigint'])}>>"
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), F.xxhash64(text), F.lit("}]"))
+    parsed = rows.withColumn(name, F.from_json(listed, schema, _STANDARD_JSON))
+    is_whole = F.get(name, 1)[_END] == F.xxhash64(text)
+    return parsed.withColumn(name, F.when(is_whole, F.get(name, 0)))
 
 
-def is_absent(value: str) -> str:
+def is_absent(value: Column) -> Column:
     """Whether a field is missing or a JSON null."""
-    return f"({value} IS NULL OR is_variant_null({value}))"
+    return value.isNull() | F.is_variant_null(value)
+
+
+def member(value: Column, field: str) -> Column:
+    """A field of a JSON object; null if it is missing or the value is no object."""
+    return F.variant_get(value, f"$.{field}", "variant")
 
 
-def as_string(value: str) -> str:
+def as_string(value: Column) -> Column:
     """A JSON string, decoded; null for any other value."""
-    return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_number_text(value: str) -> str:
+def as_number_text(value: Column) -> Column:
     """A JSON number printed with a point; null for any other value, also a string of digits."""
-    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
-    return f"if({kind} IN ('BIGINT', 'DECIMAL', 'DOUBLE'), {number_text(f'double({value})')}, NULL)"
+    family = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(family.isin("BIGINT", "DECIMAL", "DOUBLE"), number_text(value.cast("double")))
 
 
-def as_list(value: str) -> str:
-    """A JSON list as an array of variants; null for any other value."""
-    return f"try_variant_get({value}, '$', 'array<variant>')"
+def as_identifier(value: Column) -> Column:
+    """A JSON string or number as the text that was sent; null for any other value."""
+    is_verbatim = F.schema_of_variant(value).isin(*_VERBATIM_TYPES)
+    return F.when(is_verbatim, value.cast("string")).otherwise(as_number_text(value))
 
 
-def as_identifier(value: str) -> str:
-    """A JSON string or number as the text that was sent; null for any other value."""
-    verbatim = "('STRING', 'BIGINT', 'DECIMAL(19,0)', 'DECIMAL(20,0)')"
-    return f"if(schema_of_variant({value}) IN {verbatim}, string({value}), {as_number_text(value)})"
+def as_list(value: Column) -> Column:
+    """A JSON list as an array of variants; null for any other value."""
+    return value.try_cast("array<variant>")

@@ -2,7 +2,8 @@
 
 from string import Formatter
 
-from marklake.functions.sql import quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Icons and templates of notifications and report messages.
 PASS_ICON = "✅"
@@ -15,24 +16,24 @@ STATEMENT = "{icon} {verdict} with {total}/100"
 REPORT_CARD = "{icon} {verdict} — {total}/100"
 
 
-def render(template: str, **values: str) -> str:
-    """Fill a template with string expressions; the text is null if one of them is."""
+def render(template: str, **values: Column) -> Column:
+    """Fill a template with columns; the text is null if one that it uses is null."""
     parts = []
     for literal, name, _, _ in Formatter().parse(template):
         if literal:
-            parts.append(quoted(literal))
+            parts.append(F.lit(literal))
         if name:
             parts.append(values[name])
-    return f"concat({', '.join(parts)})"
+    return F.concat(*parts)
 
 
-def render_result(template: str, pass_fail: str, **values: str) -> str:
+def render_result(template: str, pass_fail: Column, **values: Column) -> Column:
     """Fill a template whose icon and verdict follow from ``pass_fail`` being ``PASS``."""
-    passed = f"{pass_fail} = 'PASS'"
+    passed = pass_fail == "PASS"
     return render(
         template,
-        icon=f"if({passed}, '{PASS_ICON}', '{FAIL_ICON}')",
-        verdict=f"if({passed}, 'PASSED', 'FAILED')",
+        icon=F.when(passed, PASS_ICON).otherwise(FAIL_ICON),
+        verdict=F.when(passed, "PASSED").otherwise("FAILED"),
         pass_fail=pass_fail,
         **values,
     )

@@ -2,54 +2,62 @@
 
 Two rules are in use and they disagree near a tie, which can move a student across a grade
 boundary: 2.675 is 2.68 by ``round_decimal`` and 2.67 by ``round_binary``. Both are plain double
-arithmetic, so no decimal object or string is made per row. They are exact for values below
-10**11 at up to three places.
+arithmetic, whereas Spark's ``round`` makes a string and a decimal of every value. They are exact
+for values below 10**11 at up to three places.
 """
 
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Each power of ten as a sum of powers of two. A double times a power of two is exact.
 _BINARY_TERMS = {1: (8, 2), 2: (128, -32, 4), 3: (1024, -16, -8)}
 
 
-def round_decimal(value: str, places: int) -> str:
+def round_decimal(value: Column, places: int) -> Column:
     """Round the number as it prints, halves away from zero, like Spark's ``round``.
 
     A double prints at or above a midpoint exactly if it is at least the double nearest to it.
     """
     scale = 10**places
-    lower = f"floor(abs({value}) * {scale})"
-    goes_up = f"int(abs({value}) >= ({lower} + 0.5D) / {scale})"
-    return _without_negative_zero(f"signum({value}) * ({lower} + {goes_up}) / {scale}")
+    size = F.abs(value)
+    lower = F.floor(size * scale)
+    goes_up = size >= (lower + 0.5) / scale
+    return _without_negative_zero(F.signum(value) * (lower + goes_up.cast("int")) / scale)
 
 
-def round_binary(value: str, places: int) -> str:
+def round_binary(value: Column, places: int) -> Column:
     """Round the exact binary value, ties to even, like Python's ``round``.
 
-    Scaling by a power of ten is itself inexact and could land on the midpoint. Scaling term by
-    term, and taking the midpoint away first, keeps the sign of the distance to it exact.
+    Scaling by a power of ten is itself inexact and could land on the midpoint. Taking the midpoint
+    away first, and then scaling term by term, keeps the sign of the distance to it exact.
     """
     scale = 10**places
-    midpoint = f"(floor(({value}) * {scale}) + 0.5D)"
-    distance = f"-{midpoint}" + "".join(f" + ({value}) * {term}" for term in _BINARY_TERMS[places])
-    return _without_negative_zero(f"rint({midpoint} + signum({distance}) / 4) / {scale}")
+    midpoint = F.floor(value * scale) + 0.5
+    distance = sum((value * term for term in _BINARY_TERMS[places]), start=-midpoint)
+    return _without_negative_zero(F.rint(midpoint + F.signum(distance) / 4) / scale)
 
 
-def round_sum(value: str, places: int) -> str:
+def round_sum(value: Column, places: int) -> Column:
     """Round a sum or difference of numbers that have at most ``places`` decimals themselves.
 
     Such a value is never near a tie, so both rules agree with this shorter expression.
     """
-    return _without_negative_zero(f"rint(({value}) * {10**places}) / {10**places}")
+    scale = 10**places
+    return _without_negative_zero(F.rint(value * scale) / scale)
 
 
-def round_ratio(numerator: str, denominator: str, places: int) -> str:
+def round_ratio(numerator: Column, count: Column, places: int) -> Column:
     """Round an integer or decimal divided by a count, exactly and halves away from zero.
 
     The result is null if the count is zero.
     """
     scale = 10**places
-    halves = f"(abs({numerator}) * {2 * scale}BD) div if({denominator} > 0, {denominator}, NULL)"
-    return _without_negative_zero(f"signum({numerator}) * (({halves} + 1) div 2) / {scale}")
+    scaled = F.abs(numerator) * Decimal(2 * scale)
+    half_steps = F.call_function("div", scaled, F.when(count > 0, count))
+    return _without_negative_zero(F.signum(numerator) * F.shiftright(half_steps + 1, 1) / scale)
 
 
-def _without_negative_zero(value: str) -> str:
-    return f"({value} + 0D)"
+def _without_negative_zero(value: Column) -> Column:
+    return value + 0.0

@@ -3,7 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from marklake.functions.sql import first_label, quoted, switch
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from marklake.functions.conditions import first_match
 
 
 @dataclass(frozen=True)
@@ -18,10 +21,10 @@ class Scale:
         """All labels, highest first."""
         return (*self.floors, self.lowest)
 
-    def label(self, value: str) -> str:
+    def label(self, value: Column) -> Column:
         """The label that ``value`` earns; null earns the lowest."""
-        cases = [(label, f"{value} >= {floor}") for label, floor in self.floors.items()]
-        return first_label(cases, self.lowest)
+        cases = [(value >= floor, label) for label, floor in self.floors.items()]
+        return first_match(cases, self.lowest)
 
 
 # Letter cut-offs of the two grading schemes. They differ at D.
@@ -30,7 +33,7 @@ HUNDRED_POINT_LETTERS = Scale({"A": 85, "B": 70, "C": 55, "D": 50}, "F")
 
 # What each letter is called and what it is worth, under both schemes.
 TIERS = {"A": "Excellent", "B": "Good", "C": "Average", "D": "Below Average", "F": "Fail"}
-GRADE_POINTS = {"A": 4, "B": 3, "C": 2, "D": 1, "F": 0}
+GRADE_POINTS = {"A": 4.0, "B": 3.0, "C": 2.0, "D": 1.0, "F": 0.0}
 
 # Labels for the share of sessions attended.
 ATTENDANCE_CATEGORIES = Scale({"Full": 0.9, "Regular": 0.75, "Irregular": 0.5}, "Absent Risk")
@@ -56,31 +59,31 @@ LOW_ATTENDANCE = 0.5
 AT_RISK_GRADE_10 = 5.5
 
 
-def tier(letter: str) -> str:
+def tier(letter: Column) -> Column:
     """The performance tier of a letter grade."""
-    return switch(letter, {key: quoted(name) for key, name in TIERS.items()})
+    return first_match((letter == key, name) for key, name in TIERS.items())
 
 
-def grade_point(letter: str) -> str:
+def grade_point(letter: Column) -> Column:
     """The four-point value of a letter grade."""
-    return switch(letter, {key: f"{points}D" for key, points in GRADE_POINTS.items()})
+    return first_match((letter == key, points) for key, points in GRADE_POINTS.items())
 
 
-def age_band(age: str) -> str:
+def age_band(age: Column) -> Column:
     """The cohort band of an age; an unknown age counts with the oldest."""
-    cases = [(band, f"{age} <= {oldest}") for band, oldest in AGE_BANDS.items()]
-    return first_label(cases, OLDEST_AGE_BAND)
+    cases = [(age <= oldest, band) for band, oldest in AGE_BANDS.items()]
+    return first_match(cases, OLDEST_AGE_BAND)
 
 
-def is_at_risk(total: str, attendance: str, out_of: int = 100) -> str:
+def is_at_risk(total: Column, attendance: Column, out_of: int = 100) -> Column:
     """Whether a result out of ``out_of`` points fails or its attendance is low."""
-    return f"({total} < {PASS_TOTAL * out_of / 100} OR {attendance} < {LOW_ATTENDANCE})"
+    return (total < PASS_TOTAL * out_of / 100) | (attendance < LOW_ATTENDANCE)
 
 
-def risk_level(total: str, attendance: str, out_of: int = 100) -> str:
+def risk_level(total: Column, attendance: Column, out_of: int = 100) -> Column:
     """``HIGH`` for a result far below passing, ``MEDIUM`` for any other at risk, else ``OK``."""
-    cases = [
-        ("HIGH", f"{total} < {HIGH_RISK_TOTAL * out_of / 100}"),
-        ("MEDIUM", is_at_risk(total, attendance, out_of)),
-    ]
-    return first_label(cases, "OK")
+    return (
+        F.when(total < HIGH_RISK_TOTAL * out_of / 100, "HIGH")
+        .when(is_at_risk(total, attendance, out_of), "MEDIUM")
+        .otherwise("OK")
+    )

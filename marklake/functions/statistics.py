@@ -4,58 +4,69 @@ A floating-point sum changes in its last bit with the order of its terms, which
 a rounded mean. These aggregates add integers and decimals instead.
 """
 
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from marklake.functions.rounding import round_decimal, round_ratio
 
 
-def thousandths(value: str) -> str:
+def thousandths(value: Column) -> Column:
     """A number with at most three decimals as an exact integer."""
-    return f"bigint(rint(({value}) * 1000))"
+    return F.rint(value * 1000).cast("bigint")
 
 
-def nearest_mean(value: str) -> str:
+def nearest_mean(value: Column) -> Column:
     """The double nearest to the exact mean of numbers with at most three decimals."""
-    return f"try_divide(sum({thousandths(value)}), count({value}) * 1000)"
+    return F.try_divide(F.sum(thousandths(value)), F.count(value) * 1000)
 
 
-def mean_of_rounded(value: str, places: int = 2) -> str:
+def mean_of_rounded(value: Column, places: int = 2) -> Column:
     """The exact mean of numbers with at most three decimals, rounded halves away from zero."""
-    return round_ratio(f"sum({thousandths(value)})", f"count({value}) * 1000", places)
+    return round_ratio(F.sum(thousandths(value)), F.count(value) * 1000, places)
 
 
-def mean_of_marks(value: str, places: int = 2) -> str:
+def mean_of_marks(value: Column, places: int = 2) -> Column:
     """The exact mean of marks as they were entered, rounded halves away from zero.
 
     Only the rare marks with more than three decimals pay for a conversion to a decimal.
     """
-    short = f"rint({value} * 1000) / 1000 = {value}"
-    short_sum = f"coalesce(sum({thousandths(value)}) FILTER (WHERE {short}), 0) * 0.001"
-    long_sum = f"sum(cast({value} AS decimal(23, 18))) FILTER (WHERE NOT ({short}))"
-    total = f"cast({short_sum} AS decimal(33, 18)) + coalesce({long_sum}, 0)"
-    return round_ratio(total, f"count({value})", places)
+    is_short = thousandths(value) / 1000 == value
+    short_sum = F.sum(F.when(is_short, thousandths(value)).otherwise(0)) * Decimal("0.001")
+    long_sum = F.sum(F.when(~is_short, value.cast("decimal(23, 18)")))
+    total = short_sum.cast("decimal(33, 18)") + F.coalesce(long_sum, F.lit(0))
+    return round_ratio(total, F.count(value), places)
 
 
-def percentage(part: str, whole: str = "count(*)") -> str:
+def percentage(part: Column, whole: Column) -> Column:
     """``part / whole * 100`` in doubles and unrounded; null if the whole is zero."""
-    return f"(try_divide({part}, {whole}) * 100)"
+    return F.try_divide(part, whole) * 100
+
+
+def percentage_where(condition: Column) -> Column:
+    """The unrounded percentage of a group's rows for which ``condition`` is true."""
+    return percentage(F.count_if(condition), F.count("*"))
 
 
-def exact_percentage(part: str, whole: str = "count(*)", places: int = 2) -> str:
+def exact_percentage(part: Column, whole: Column, places: int = 2) -> Column:
     """The exact percentage of two counts, rounded halves up."""
-    return round_ratio(f"({part}) * 100", whole, places)
+    return round_ratio(part * 100, whole, places)
 
 
-def grade_deviation(grade: str) -> str:
+def grade_deviation(grade: Column) -> Column:
     """The sample standard deviation of two-decimal grades, to two places; null for one row."""
-    hundredths = f"bigint(rint({grade} * 100))"
-    total = f"cast(sum({hundredths}) AS decimal(18, 0))"
-    squares = f"cast(sum({hundredths} * {hundredths}) AS decimal(19, 0))"
-    spread = f"double({squares} * count({grade}) - {total} * {total})"
-    variance = f"try_divide({spread}, double(count({grade})) * (count({grade}) - 1))"
-    return f"floor(sqrt({variance}) + 0.5D) / 100"
+    hundredths = F.rint(grade * 100).cast("bigint")
+    size = F.count(grade)
+    total = F.sum(hundredths).cast("decimal(18, 0)")
+    squares = F.sum(hundredths * hundredths).cast("decimal(19, 0)")
+    spread = (squares * size - total * total).cast("double")
+    variance = F.try_divide(spread, size * (size - 1.0))
+    return F.floor(F.sqrt(variance) + 0.5) / 100
 
 
-def correlation(x: str, y: str, places: int = 3) -> str:
+def correlation(x: Column, y: Column, places: int = 3) -> Column:
     """Pearson's correlation; null, where ``corr`` would fail, if either side is constant."""
-    value = f"try_divide(covar_samp({x}, {y}), stddev_samp({x}) * stddev_samp({y}))"
-    varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    return f"if({varies}, {round_decimal(value, places)}, NULL)"
+    value = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, round_decimal(value, places))

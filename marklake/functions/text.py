@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from marklake.functions.sql import quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Every Unicode white-space character; the last is U+3000.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -11,46 +12,47 @@ _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN"
 
-# Enough decimal places to write out the smallest double.
-_MOST_DECIMALS = 340
+# A number format with at least one decimal place, and with enough for the smallest double.
+_ALL_DECIMALS = "0.0" + "#" * 339
 
 
-def title_case(value: str) -> str:
+def title_case(text: Column) -> Column:
     """Capitalise each space-separated word, lower the rest and trim spaces."""
-    return f"trim(initcap({value}))"
+    return F.trim(F.initcap(text))
 
 
-def strip(value: str) -> str:
+def strip(text: Column) -> Column:
     """Remove leading and trailing white space of any kind; ``trim`` removes only spaces."""
-    return f"btrim({value}, {quoted(_WHITE_SPACE)})"
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
-def fingerprint(values: Iterable[str]) -> str:
-    """The MD5 hex of the values joined by ``|``; a null is left out with its separator."""
-    return f"md5(concat_ws('|', {', '.join(f'string({value})' for value in values)}))"
+def fingerprint(names: Iterable[str]) -> Column:
+    """The MD5 hex of the columns joined by ``|``; a null is left out with its separator."""
+    return F.md5(F.concat_ws("|", *names))
 
 
-def parse_number(cell: str, kind: str, padded: bool = False) -> str:
+def parse_number(cell: Column, number_type: str, padded: bool = False) -> Column:
     """The cell as an ``int``, ``bigint`` or ``double``, or null if it does not spell one.
 
     ``007`` is an integer and ``4.0`` is not. ``padded`` allows white space around the number.
     """
-    padding = r"\s*" if padded else ""
-    number = _DECIMAL if kind == "double" else _INTEGER
-    pattern = quoted(rf"(?U)\A{padding}({number}){padding}\z")
-    digits = f"regexp_extract({cell}, {pattern}, 1)" if padded else cell
-    return f"if({cell} RLIKE {pattern}, try_cast({digits} AS {kind}), NULL)"
+    number = _DECIMAL if number_type == "double" else _INTEGER
+    digits = F.when(cell.rlike(rf"\A(?:{number})\z"), cell)
+    if padded:
+        spaced = rf"(?U)\A\s*({number})\s*\z"
+        digits = digits.when(cell.rlike(spaced), F.regexp_extract(cell, spaced, 1))
+    return digits.try_cast(number_type)
 
 
-def number_text(value: str) -> str:
+def number_text(value: Column) -> Column:
     """A double in its shortest form with a point, such as ``73.0`` or ``0.0005``.
 
     A cast would switch to an exponent below 0.001 and from ten million.
     """
-    return f"format_number({value}, concat('0.0', repeat('#', {_MOST_DECIMALS - 1})))"
+    return F.call_function("format_number", value, F.lit(_ALL_DECIMALS))
 
 
-def map_text(counts: str) -> str:
+def map_text(counts: Column) -> Column:
     """A map as ``key=value`` pairs in key order, joined by commas."""
-    pairs = f"transform(array_sort(map_entries({counts})), e -> concat(e.key, '=', e.value))"
-    return f"array_join({pairs}, ',')"
+    entries = F.array_sort(F.map_entries(counts))
+    return F.array_join(F.transform(entries, lambda e: F.concat_ws("=", e.key, e.value)), ",")

@@ -6,9 +6,9 @@ leaves one equation per subject, which conjugate gradients solve in a dozen pass
 are never written out, and the effects of both students and subjects stay on the executors.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, summarise
 from marklake.functions.statistics import thousandths
 from marklake.operators.keyed import broadcast_if_small, join_unique
 from marklake.sources.scratch import cached, checkpoint
@@ -23,64 +23,77 @@ def fit_subject_difficulty(graded: DataFrame, penalty: float = PENALTY) -> DataF
     """Each subject's sittings, plain mean grade and ``adjusted_gpa``, which is lower if harder."""
     if penalty <= 0:
         raise ValueError("the penalty must be positive, or the effects are not unique")
-    cells = summarise(
-        graded, ["student_id", "subject"], n="count(*)", gpa_sum=f"sum({thousandths('gpa')}) / 1000"
+    sittings, gpa_sum = F.col("sittings"), F.col("gpa_sum")
+    # One cell per subject taken bounds a student's window, however many sittings they have.
+    cells = (
+        graded.groupBy("student_id", "subject")
+        .agg(
+            F.count("*").alias("sittings"),
+            (F.sum(thousandths(F.col("gpa"))) / 1000).alias("gpa_sum"),
+        )
+        .withColumn("pull", sittings / (_sum_over_student(sittings) + penalty))
     )
-    # One row per subject taken bounds a student's window, however many sittings they have.
-    cells = derive(cells, pull=f"n / ({_over_student('n')} + {penalty}D)")
     with cached(cells):
-        mean, subject_count = cells.selectExpr(
-            "coalesce(sum(gpa_sum) / sum(n), 0)", "count(DISTINCT subject)"
+        mean, subject_count = cells.agg(
+            F.coalesce(F.sum(gpa_sum) / F.sum(sittings), F.lit(0.0)), F.count_distinct("subject")
         ).first()
-        subjects = summarise(
-            derive(cells, unexplained=_less_student_effect(f"(gpa_sum - {mean!r}D * n)")),
-            ["subject"],
-            enrollments="sum(n)",
-            raw_gpa="sum(gpa_sum) / sum(n)",
-            diagonal=f"sum(n - n * pull) + {penalty}D",
-            residual="sum(unexplained)",
+        subjects = (
+            cells.withColumn("unexplained", _less_student_effect(gpa_sum - sittings * mean))
+            .groupBy("subject")
+            .agg(
+                F.sum(sittings).alias("enrollments"),
+                (F.sum(gpa_sum) / F.sum(sittings)).alias("raw_gpa"),
+                (F.sum(sittings * (1 - F.col("pull"))) + penalty).alias("diagonal"),
+                F.sum("unexplained").alias("residual"),
+            )
         )
-        solved = _solve(cells, subjects, subject_count, penalty)
-    return solved.selectExpr("subject", "enrollments", "raw_gpa", f"{mean!r}D + effect AS adjusted_gpa")
+        solved = _solve(cells, checkpoint(subjects), subject_count, penalty)
+    adjusted = (F.col("effect") + mean).alias("adjusted_gpa")
+    return solved.select("subject", "enrollments", "raw_gpa", adjusted)
 
 
 def _solve(cells: DataFrame, subjects: DataFrame, subject_count: int, penalty: float) -> DataFrame:
     """Conjugate gradients, preconditioned by the diagonal, on a table with a row per subject."""
-    state = derive(checkpoint(subjects), effect="0D", direction="residual / diagonal")
+    effect, residual, diagonal = F.col("effect"), F.col("residual"), F.col("diagonal")
+    direction, response = F.col("direction"), F.col("response")
+    cell_response = _less_student_effect(F.col("sittings") * direction)
+    subject_response = (F.sum("cell_response") + direction * penalty).alias("response")
+    measures = [
+        F.max(F.abs(residual / diagonal)).alias("largest"),
+        F.sum(residual * residual / diagonal).alias("size"),
+        F.sum(residual * response / diagonal).alias("overlap"),
+        F.sum(response * response / diagonal).alias("square"),
+        F.sum(direction * response).alias("curvature"),
+    ]
+
+    state = subjects.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
     while True:
-        directions = broadcast_if_small(state, subject_count)
-        pushed = derive(
-            join_unique(cells, directions, ["subject"], "inner"),
-            part=_less_student_effect("n * direction"),
+        state = checkpoint(
+            join_unique(cells, broadcast_if_small(state, subject_count), ["subject"], "inner")
+            .withColumn("cell_response", cell_response)
+            .groupBy(*state.columns)
+            .agg(subject_response)
         )
-        state = summarise(pushed, state.columns, response=f"sum(part) + {penalty}D * direction")
-        state = checkpoint(state)
-        sums = summarise(
-            state,
-            largest="max(abs(residual / diagonal))",
-            size="sum(residual * residual / diagonal)",
-            cross="sum(residual * response / diagonal)",
-            square="sum(response * response / diagonal)",
-            curvature="sum(direction * response)",
-        ).first()
+        sums = state.agg(*measures).first()
         if not sums.largest or sums.largest < TOLERANCE:
             return state
         step = sums.size / sums.curvature
         # The size of the next residual follows from the same sums, which saves a second pass.
-        shrink = (sums.size - 2 * step * sums.cross + step**2 * sums.square) / sums.size
-        residual = f"(residual - {step!r}D * response)"
-        state = derive(
-            state,
-            effect=f"effect + {step!r}D * direction",
-            residual=residual,
-            direction=f"{residual} / diagonal + {shrink!r}D * direction",
+        shrink = (sums.size - 2 * step * sums.overlap + step**2 * sums.square) / sums.size
+        next_residual = residual - response * step
+        state = state.withColumns(
+            {
+                "effect": effect + direction * step,
+                "residual": next_residual,
+                "direction": next_residual / diagonal + direction * shrink,
+            }
         ).drop("response")
 
 
-def _less_student_effect(cell_sum: str) -> str:
+def _less_student_effect(cell_sum: Column) -> Column:
     """A cell's sum, less what the best effect for its student would explain of it."""
-    return f"{cell_sum} - pull * {_over_student(cell_sum)}"
+    return cell_sum - F.col("pull") * _sum_over_student(cell_sum)
 
 
-def _over_student(value: str) -> str:
-    return f"sum({value}) OVER (PARTITION BY student_id)"
+def _sum_over_student(value: Column) -> Column:
+    return F.sum(value).over(Window.partitionBy("student_id"))

@@ -7,7 +7,8 @@ from typing import Self
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from marklake.sources.inputs import local_rows
 from marklake.sources.tables import Table
@@ -25,16 +26,14 @@ class LinearModel:
     intercept: float | None
     weights: Mapping[str, float]
 
-    def value(self) -> str:
-        """The expression of the weighted sum."""
-        if self.intercept is None:
-            return "double(NULL)"
-        terms = [f"{weight!r}D * {name}" for name, weight in self.weights.items()]
-        return "(" + " + ".join([f"{self.intercept!r}D", *terms]) + ")"
+    def value(self) -> Column:
+        """The weighted sum of a row's columns."""
+        terms = [F.col(name) * weight for name, weight in self.weights.items()]
+        return sum(terms, start=F.lit(self.intercept).cast("double"))
 
-    def probability(self) -> str:
-        """The expression of the probability that has the weighted sum as its log-odds."""
-        return f"1 / (1 + exp(-{self.value()}))"
+    def probability(self) -> Column:
+        """The probability that has the weighted sum as its log-odds."""
+        return 1 / (1 + F.exp(-self.value()))
 
     def save(self, table: Table) -> None:
         """Replace ``table`` with one row per term."""
@@ -50,13 +49,13 @@ class LinearModel:
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str) -> LinearModel:
-    """Ordinary least squares from one pass that sums the products of all pairs of columns.
+    """Ordinary least squares from one pass that sums the products of every two columns.
 
     If columns are constant or collinear, the result is one of the equally good fits.
     """
-    terms = ["1D", *(f"double({name})" for name in (*features, target))]
+    terms = [F.lit(1.0), *(F.col(name).cast("double") for name in (*features, target))]
     upper = np.triu_indices(len(terms))
-    sums = rows.selectExpr(*(f"sum({terms[i]} * {terms[j]})" for i, j in zip(*upper))).first()
+    sums = rows.agg(*(F.sum(terms[i] * terms[j]) for i, j in zip(*upper))).first()
     if sums[0] is None:
         return LinearModel(None, {})
     products = np.zeros((len(terms), len(terms)))
@@ -76,9 +75,10 @@ def fit_logistic(
     The ridge ``penalty`` is weighed against the summed loss, so it steadies a small or separable
     training set and fades away for a large one.
     """
-    size, positives = rows.selectExpr("count(*)", f"count_if({label} = 1)").first()
+    size, positives = rows.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
     if positives in (0, size):
         return LinearModel(_CERTAIN * float(np.sign(2 * positives - size)), {})
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     fitted = LogisticRegression(labelCol=label, regParam=penalty / size, tol=1e-4).fit(vectors)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))

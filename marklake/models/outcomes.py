@@ -11,10 +11,10 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, one_of, summarise
+from marklake.functions.conditions import is_live
 from marklake.models.linear import LinearModel, fit_least_squares, fit_logistic
 from marklake.operators.keyed import first_per_key
-from marklake.schemas import COUNTS, LIVE
+from marklake.schemas import COUNTS
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
 
@@ -41,51 +41,58 @@ def predict_at_risk(features: DataFrame, model_table: Table) -> Prediction:
     """The chance that each student of the latest semester ends at risk, from coursework alone."""
     past, latest = _hold_out_latest_semester(features, "label_at_risk")
     model = _saved(fit_logistic(past, COURSEWORK, "label_at_risk"), model_table)
-    scored = derive(latest, risk_probability=model.probability()).drop(*COURSEWORK)
+    scored = (
+        latest.withColumn("risk_probability", model.probability())
+        .withColumn("predicted_at_risk", (F.col("risk_probability") >= 0.5).cast("int"))
+        .drop(*COURSEWORK)
+    )
     quality = _classifier_quality(scored, "label_at_risk", "risk_probability")
     log.info("at-risk classifier on the latest semester: %s", quality)
-    return Prediction(derive(scored, predicted_at_risk="int(risk_probability >= 0.5)"), quality)
+    return Prediction(scored, quality)
 
 
 def forecast_finals(silver: DataFrame, model_table: Table) -> Prediction:
     """The final exam mark to expect of each student of the latest semester."""
     past, latest = _hold_out_latest_semester(silver, "final_marks")
     model = _saved(fit_least_squares(past, COURSEWORK, "final_marks"), model_table)
-    scored = derive(latest, predicted_final=model.value()).drop(*COURSEWORK)
-    errors = summarise(
-        scored,
-        rows="count(*)",
-        root_mean_squared_error="sqrt(avg(pow(predicted_final - final_marks, 2)))",
-        mean_absolute_error="avg(abs(predicted_final - final_marks))",
+    scored = latest.withColumn("predicted_final", model.value()).drop(*COURSEWORK)
+    error = F.col("predicted_final") - F.col("final_marks")
+    measures = scored.agg(
+        F.count("*").alias("rows"),
+        F.sqrt(F.avg(error * error)).alias("root_mean_squared_error"),
+        F.avg(F.abs(error)).alias("mean_absolute_error"),
     )
-    quality = errors.first().asDict()
+    quality = measures.first().asDict()
     log.info("final mark forecast on the latest semester: %s", quality)
     return Prediction(scored, quality)
 
 
 def predict_dropout(silver: DataFrame, students: DataFrame, model_table: Table) -> Prediction:
     """The chance that each student leaves, from their first graded semester."""
-    has_label = one_of("status", ["active", "graduated", "inactive"])
-    labels = students.where(f"{LIVE} AND role = 'student' AND {has_label}").selectExpr(
+    status = F.col("status")
+    has_label = (F.col("role") == "student") & status.isin("active", "graduated", "inactive")
+    labels = students.where(is_live() & has_label).select(
         "student_id",
-        f"student_id % {HOLD_OUT_ONE_IN} = 0 AS held_out",
-        "int(status = 'inactive') AS dropped_out",
+        (F.col("student_id") % HOLD_OUT_ONE_IN == 0).alias("held_out"),
+        (status == "inactive").cast("int").alias("dropped_out"),
     )
-    beginnings = first_per_key(silver, ["student_id"], ["semester"]).selectExpr(
-        "student_id", "grade_10", "previous_gpa", "least(attendance_ratio, 1) AS attendance"
+    beginnings = (
+        first_per_key(silver, ["student_id"], "semester")
+        .withColumn("attendance", F.least("attendance_ratio", F.lit(1.0)))
+        .select("student_id", *DROPOUT_FEATURES)
     )
     cases = checkpoint(labels.join(beginnings, "student_id"))
-    fitted = fit_logistic(cases.where("NOT held_out"), DROPOUT_FEATURES, "dropped_out")
+    fitted = fit_logistic(cases.where(~F.col("held_out")), DROPOUT_FEATURES, "dropped_out")
     model = _saved(fitted, model_table)
-    scored = derive(cases, dropout_probability=model.probability()).drop(*DROPOUT_FEATURES)
+    scored = cases.withColumn("dropout_probability", model.probability()).drop(*DROPOUT_FEATURES)
     quality = _classifier_quality(scored.where("held_out"), "dropped_out", "dropout_probability")
     log.info("dropout model on the held-out students: %s", quality)
     return Prediction(scored, quality)
 
 
 def _hold_out_latest_semester(records: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
-    rows = checkpoint(records.selectExpr("student_id", "semester", target, *COURSEWORK))
-    is_latest = F.col("semester") == rows.selectExpr("max(semester)").first()[0]
+    rows = checkpoint(records.select("student_id", "semester", target, *COURSEWORK))
+    is_latest = F.col("semester") == rows.agg(F.max("semester")).first()[0]
     return rows.where(~is_latest), rows.where(is_latest)
 
 
@@ -95,11 +102,11 @@ def _saved(model: LinearModel, table: Table) -> LinearModel:
 
 
 def _classifier_quality(scored: DataFrame, label: str, probability: str) -> dict[str, float | None]:
-    measures = summarise(
-        scored,
-        rows="count(*)",
-        positives=f"count_if({label} = 1)",
-        mean_squared_error=f"avg(pow({probability} - {label}, 2))",
+    error = F.col(probability) - F.col(label)
+    measures = scored.agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col(label) == 1).alias("positives"),
+        F.avg(error * error).alias("mean_squared_error"),
     )
     quality = measures.first().asDict()
     has_both_labels = 0 < quality["positives"] < quality["rows"]

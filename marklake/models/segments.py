@@ -1,15 +1,16 @@
 """Segments of similar semester records, by k-means on standardised marks and attendance.
 
 The search starts from the means of the letter grades and every step can only tighten the segments.
-So they are never looser than the letters, and the result needs no random seed.
+So they are never looser than the letters, and the result needs no random seed. MLlib's ``KMeans``
+accepts no starting points, which is why the steps are plain aggregates here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, summarise
 from marklake.sources.inputs import local_rows
 from marklake.sources.scratch import cached, checkpoint
 from marklake.sources.tables import Table
@@ -28,13 +29,18 @@ _MODEL_SCHEMA = (
     "feature_mean double, feature_stddev double, segment_mean double"
 )
 
+_Point = Sequence[float]
+_Scaling = Mapping[str, tuple[float, float]]
+
 
 class _Segment(NamedTuple):
+    """The points nearest to the centre at ``place``; ``moved`` of them were elsewhere before."""
+
     place: int
     size: int
     moved: int
     mean_grade_10: float
-    mean: list[float]
+    mean: _Point
 
 
 def segment_records(silver: DataFrame, model_table: Table) -> DataFrame:
@@ -42,97 +48,103 @@ def segment_records(silver: DataFrame, model_table: Table) -> DataFrame:
 
     The scaling and each segment's size and mean point are saved in ``model_table``.
     """
-    records = checkpoint(
-        silver.selectExpr("student_id", "semester", "grade_10", "letter_grade", *FEATURES)
-    )
-    scaling = _scaling(records)
-    points = derive(
-        records,
-        **{
-            name: f"({name} - {mean!r}D) / {stddev!r}D" if stddev else "0D"
+    key = ("student_id", "semester")
+    records = checkpoint(silver.select(*key, "grade_10", "letter_grade", *FEATURES))
+    scaling = _measure_scaling(records)
+    points = records.withColumns(
+        {
+            name: (F.col(name) - mean) / stddev if stddev else F.lit(0.0)
             for name, (mean, stddev) in scaling.items()
-        },
+        }
     )
-    with cached(points.select("grade_10", "letter_grade", *FEATURES)) as coordinates:
+    with cached(points.drop(*key)) as coordinates:
         centres, segments = _settle(coordinates)
     segments.sort(key=lambda segment: (segment.mean_grade_10, segment.place))
-
-    model = [
-        {
-            "segment": number,
-            "size": segment.size,
-            "mean_grade_10": segment.mean_grade_10,
-            "feature": name,
-            "feature_mean": scaling[name][0],
-            "feature_stddev": scaling[name][1],
-            "segment_mean": coordinate,
-        }
-        for number, segment in enumerate(segments, start=1)
-        for name, coordinate in zip(FEATURES, segment.mean)
-    ]
-    model_table.replace(local_rows(silver.sparkSession, model, _MODEL_SCHEMA))
+    _save(segments, scaling, model_table)
 
     if not segments:
-        return records.selectExpr("student_id", "semester", "1 AS segment", "0D AS distance")
-    places = ", ".join(str(segment.place) for segment in segments)
-    numbered = derive(points, segment=f"int(array_position(array({places}), {_nearest(centres)}))")
-    squared = f"element_at({_squared_distances([segment.mean for segment in segments])}, segment)"
-    return numbered.selectExpr("student_id", "semester", "segment", f"sqrt({squared}) AS distance")
+        return records.select(*key, F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
+    places = F.lit([segment.place for segment in segments])
+    squared_distances = _squared_distances([segment.mean for segment in segments])
+    return (
+        points.withColumn("segment", F.array_position(places, _nearest(centres)).cast("int"))
+        .withColumn("distance", F.sqrt(F.element_at(squared_distances, F.col("segment"))))
+        .select(*key, "segment", "distance")
+    )
 
 
-def _scaling(records: DataFrame) -> dict[str, tuple[float, float]]:
+def _measure_scaling(records: DataFrame) -> _Scaling:
     """The mean and sample standard deviation of each feature; the latter is 0 if it is constant."""
     figures = [
-        f"struct(avg({name}), if(min({name}) < max({name}), stddev_samp({name}), 0))"
+        F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_samp(name)).otherwise(0.0))
         for name in FEATURES
     ]
-    return dict(zip(FEATURES, records.selectExpr(*figures).first()))
+    return dict(zip(FEATURES, records.agg(*figures).first()))
 
 
-def _settle(points: DataFrame) -> tuple[list[list[float]], list[_Segment]]:
+def _settle(points: DataFrame) -> tuple[list[_Point], list[_Segment]]:
     """Lloyd's algorithm. Returns the centres that assign the points, and the segments they form."""
-    centres = None
-    segments = _measure(points, "ascii(letter_grade)", "NULL")
+    centres: list[_Point] = []
+    place = F.ascii("letter_grade")
+    segments = _measure_segments(points, place, place)
     while segments:
         means = [segment.mean for segment in segments]
         added = _farthest_point(points, means) if len(means) < SEGMENTS else []
-        before = _nearest(centres) if centres else "NULL"
-        following = _measure(points, _nearest(means + added), before)
+        next_place = _nearest(means + added)
+        following = _measure_segments(points, next_place, place)
         moved = sum(segment.moved for segment in following)
         size = sum(segment.size for segment in following)
         if centres and not added and moved <= _UNSETTLED_SHARE * size:
             break
-        centres, segments = means + added, following
-    return centres or [], segments
-
-
-def _measure(points: DataFrame, place: str, place_before: str) -> list[_Segment]:
-    segments = summarise(
-        derive(points, place=place, place_before=place_before),
-        ["place"],
-        size="count(*)",
-        moved="count_if(place != place_before)",
-        mean_grade_10="avg(grade_10)",
-        mean=f"array({', '.join(f'avg({name})' for name in FEATURES)})",
+        centres, place, segments = means + added, next_place, following
+    return centres, segments
+
+
+def _measure_segments(points: DataFrame, place: Column, place_before: Column) -> list[_Segment]:
+    segments = (
+        points.withColumns({"place": place, "place_before": place_before})
+        .groupBy("place")
+        .agg(
+            F.count("*"),
+            F.count_if(F.col("place") != F.col("place_before")),
+            F.avg("grade_10"),
+            F.array(*map(F.avg, FEATURES)),
+        )
     )
     return sorted(_Segment(*row) for row in segments.collect())
 
 
-def _farthest_point(points: DataFrame, centres: Sequence[Sequence[float]]) -> list[list[float]]:
+def _farthest_point(points: DataFrame, centres: Sequence[_Point]) -> list[_Point]:
     """The point farthest from all centres, to start a missing segment; none if all lie on one."""
-    gap = f"array_min({_squared_distances(centres)})"
-    squared, point = points.selectExpr(f"max(struct({gap}, array({', '.join(FEATURES)})))").first()[0]
+    gap = F.array_min(_squared_distances(centres))
+    squared, point = points.agg(F.max(F.struct(gap, F.array(*FEATURES)))).first()[0]
     return [point] if squared > _SAME_POINT else []
 
 
-def _nearest(centres: Sequence[Sequence[float]]) -> str:
+def _nearest(centres: Sequence[_Point]) -> Column:
     distances = _squared_distances(centres)
-    return f"array_position({distances}, array_min({distances}))"
+    return F.array_position(distances, F.array_min(distances))
+
+
+def _squared_distances(centres: Sequence[_Point]) -> Column:
+    coordinates = [F.col(name) for name in FEATURES]
+    return F.array(
+        *(sum((own - its) ** 2 for own, its in zip(coordinates, centre)) for centre in centres)
+    )
 
 
-def _squared_distances(centres: Sequence[Sequence[float]]) -> str:
-    sums = [
-        " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(FEATURES, centre))
-        for centre in centres
+def _save(segments: Sequence[_Segment], scaling: _Scaling, table: Table) -> None:
+    rows = [
+        {
+            "segment": number,
+            "size": segment.size,
+            "mean_grade_10": segment.mean_grade_10,
+            "feature": name,
+            "feature_mean": scaling[name][0],
+            "feature_stddev": scaling[name][1],
+            "segment_mean": coordinate,
+        }
+        for number, segment in enumerate(segments, start=1)
+        for name, coordinate in zip(FEATURES, segment.mean)
     ]
-    return f"array({', '.join(sums)})"
+    table.replace(local_rows(table.spark, rows, _MODEL_SCHEMA))

@@ -6,12 +6,13 @@ price is that marks cannot be changed back: after A, B, A the second A is taken
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, summarise
 from marklake.functions.text import fingerprint
-from marklake.operators.keyed import first_per_key, join_unique, union_all
+from marklake.operators.keyed import first_per_key, union_all
+from marklake.operators.large_groups import with_group_aggregates
 from marklake.operators.ordering import top_rows
-from marklake.operators.validation import IS_VALID
+from marklake.operators.validation import validation_summary
 from marklake.schemas import SHEET_COLUMNS
 
 RECORD_KEY = ("student_id", "semester")
@@ -20,79 +21,76 @@ VERSION_KEY = (*RECORD_KEY, "record_hash")
 
 def as_versions(valid: DataFrame) -> DataFrame:
     """Add the key, content hash and load metadata of bronze to valid rows."""
-    # Unlike date_format, the text of a zoneless time never passes through the session's zone.
-    batch_id = "translate(substring_index(string(loaded_at), '.', 1), ' -:', '_')"
-    versions = derive(
-        valid,
-        business_key=fingerprint(RECORD_KEY),
-        record_hash=fingerprint([*SHEET_COLUMNS, "semester"]),
-        bronze_loaded_date="date(loaded_at)",
-        bronze_batch_id=batch_id,
+    loaded_at = F.col("bronze_loaded_at")
+    # yyyyMMdd_HHmmss. Unlike date_format, a cast to text never passes through the session's zone.
+    batch_id = F.translate(F.substring_index(loaded_at.cast("string"), ".", 1), " -:", "_")
+    return valid.withColumnRenamed("loaded_at", "bronze_loaded_at").withColumns(
+        {
+            "business_key": fingerprint(RECORD_KEY),
+            "record_hash": fingerprint([*SHEET_COLUMNS, "semester"]),
+            "bronze_loaded_date": loaded_at.cast("date"),
+            "bronze_batch_id": batch_id,
+        }
     )
-    return versions.withColumnRenamed("loaded_at", "bronze_loaded_at")
 
 
 def new_versions(
     versions: DataFrame, stored: DataFrame | None = None, partial_loads: bool = False
 ) -> DataFrame:
-    """The rows to append to ``stored``, from any number of loads at once.
+    """The rows to append to ``stored``, from any number of loads at once and in one shuffle.
 
     A row is kept if its load is the first with its version; repeats within that load all stay.
     With ``partial_loads`` the rows may continue a load whose beginning is stored, so only other
     loads make a row a resend; the caller must then see to it that no row is offered twice.
     """
-    sightings = versions.select(*VERSION_KEY, "bronze_loaded_at")
-    first_load = "min(bronze_loaded_at)"
-    if stored is not None:
-        known = stored.selectExpr(*VERSION_KEY, "bronze_loaded_at AS stored_at")
-        sightings = union_all([sightings, known])
-        first_load = (
-            f"coalesce(min(stored_at), {first_load})"
-            if partial_loads
-            else f"if(min(stored_at) IS NULL, {first_load}, NULL)"
-        )
-    owners = summarise(sightings, VERSION_KEY, bronze_loaded_at=first_load)
-    owners = owners.where("bronze_loaded_at IS NOT NULL")
-    return join_unique(versions, owners, [*VERSION_KEY, "bronze_loaded_at"], "semi")
+    loaded_at, stored_load = F.col("bronze_loaded_at"), F.col("stored_load")
+    stored = versions.limit(0) if stored is None else stored
+    sources = [versions, stored.select(*VERSION_KEY, loaded_at.alias("stored_at"))]
+    loads = {"first_load": F.min(loaded_at), "stored_load": F.min("stored_at")}
+    sightings = with_group_aggregates(union_all(sources), VERSION_KEY, loads, sources)
+
+    owner = F.when(stored_load.isNull(), F.col("first_load"))
+    if partial_loads:
+        owner = owner.otherwise(stored_load)
+    return sightings.where(loaded_at == owner).drop("stored_at", *loads)
 
 
 def earliest_sightings(versions: DataFrame) -> DataFrame:
     """One row per version, from its first load: bronze without the repeats within a load."""
-    return first_per_key(versions, VERSION_KEY, ["bronze_loaded_at"])
+    return first_per_key(versions, VERSION_KEY, "bronze_loaded_at")
 
 
 def load_history(bronze: DataFrame, count: int = 5) -> DataFrame:
     """The latest loads that added rows, numbered by ``recency`` from 1."""
-    loads = summarise(
-        bronze, ["bronze_batch_id"], loaded_at="max(bronze_loaded_at)", rows_added="count(*)"
+    loads = bronze.groupBy("bronze_batch_id").agg(
+        F.max("bronze_loaded_at").alias("loaded_at"), F.count("*").alias("rows_added")
     )
-    return top_rows(loads, ["loaded_at DESC"], count, "recency")
+    return top_rows(loads, [F.desc("loaded_at")], count, "recency")
 
 
 def rows_per_semester(bronze: DataFrame) -> DataFrame:
     """Count each semester's rows, the students that silver will keep and the rows it will not."""
-    per_student = summarise(bronze, RECORD_KEY, versions="count(*)")
-    return summarise(
-        per_student,
-        ["semester"],
-        bronze_rows="sum(versions)",
-        duplicates_removed="sum(versions) - count(*)",
-        silver_rows="count(*)",
+    rows, students = F.count("*"), F.count_distinct("student_id")
+    return bronze.groupBy("semester").agg(
+        rows.alias("bronze_rows"),
+        (rows - students).alias("duplicates_removed"),
+        students.alias("silver_rows"),
     )
 
 
 def dedup_summary(sheets: DataFrame, bronze: DataFrame) -> DataFrame:
     """Follow each semester's row count from delivery through validation and bronze to silver."""
-    delivered = summarise(
-        sheets, ["semester"], received_rows="count(*)", valid_rows=f"count_if({IS_VALID})"
-    )
-    counts = delivered.join(rows_per_semester(bronze), "semester", "left").fillna(0)
-    return counts.selectExpr(
-        "semester",
-        "received_rows",
-        "valid_rows",
-        "valid_rows - bronze_rows AS resent_rows",
-        "bronze_rows",
-        "duplicates_removed",
-        "silver_rows",
+    return (
+        validation_summary(sheets, ["semester"])
+        .join(rows_per_semester(bronze), "semester", "left")
+        .fillna(0)
+        .select(
+            "semester",
+            F.col("total_rows").alias("received_rows"),
+            "valid_rows",
+            (F.col("valid_rows") - F.col("bronze_rows")).alias("resent_rows"),
+            "bronze_rows",
+            "duplicates_removed",
+            "silver_rows",
+        )
     )

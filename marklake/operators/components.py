@@ -1,8 +1,8 @@
 """Connected components by repeated contraction."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive
 from marklake.operators.keyed import join_unique
 from marklake.sources.scratch import checkpoint
 
@@ -14,27 +14,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     several tasks saw links their results, and those links are the next, smaller graph. A chain
     loses at least about a third of its nodes per pass, so the passes grow with its logarithm.
     """
+    smallest_root = F.min("root").over(Window.partitionBy("node"))
     levels = []
     while not levels or not edges.isEmpty():
         roots = _merge_within_tasks(_gather_neighbours(edges, seed=len(levels)))
         # A node has at most one row per task, whatever its degree.
-        roots = checkpoint(derive(roots, component="min(root) OVER (PARTITION BY node)"))
+        roots = checkpoint(roots.withColumn("component", smallest_root))
         levels.append(roots.select("node", "component").distinct())
-        links = roots.where("root != component")
-        edges = links.selectExpr("root AS a", "component AS b").distinct()
+        links = roots.where(F.col("root") != F.col("component"))
+        edges = links.select(F.col("root").alias("a"), F.col("component").alias("b")).distinct()
 
     labels = levels.pop()
     for level in reversed(levels):
-        final = labels.selectExpr("node AS component", "component AS _final")
-        relabelled = join_unique(level, final, ["component"])
-        labels = checkpoint(relabelled.selectExpr("node", "nvl(_final, component) AS component"))
-    return labels
+        merged = join_unique(level, labels.toDF("component", "final"), ["component"])
+        labels = checkpoint(merged.select("node", F.coalesce("final", "component")))
+    return labels.toDF("node", "component")
 
 
 def _gather_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Send each edge to the task of one of its ends, and split the edges of a very busy end."""
-    hubs = derive(edges, hub=f"if(xxhash64(a, {seed}) > xxhash64(b, {seed}), a, b)")
-    return hubs.hint("rebalance", "hub").select("a", "b")
+    a, b = F.col("a"), F.col("b")
+    hub = F.when(F.xxhash64(a, F.lit(seed)) > F.xxhash64(b, F.lit(seed)), a).otherwise(b)
+    return edges.withColumn("hub", hub).hint("rebalance", "hub").select(a, b)
 
 
 def _merge_within_tasks(edges: DataFrame) -> DataFrame:
@@ -52,6 +53,7 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
         ends = ends.reshape(2, -1)
         root = np.arange(len(nodes))
         while ends.size:
+            # Hang the larger end of each edge under the smaller, then flatten the trees.
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
             while (root != root[root]).any():
                 root = root[root]

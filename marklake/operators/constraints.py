@@ -1,73 +1,97 @@
 """The constraints of the stores, as an audit: files enforce none, so a job has to look.
 
-Every function returns one row per violation: ``row_id``, ``column_name`` and ``violation``.
+Every audit returns one row per violation: ``row_id``, ``column_name`` and ``violation``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from marklake import schemas
-from marklake.functions.checks import in_range
-from marklake.functions.sql import any_of, one_of
+from marklake.functions.conditions import any_of, holds, in_range, is_live
 from marklake.operators.keyed import join_unique
 
-# The condition under which a row violates a constraint, by column and kind of violation.
-Constraints = Mapping[tuple[str, str], str]
 
+class Constraint(NamedTuple):
+    """A kind of ``violation`` of one column, and the condition under which a row is ``broken``."""
 
-def _required(*columns: str) -> Constraints:
-    return {(name, "null"): f"{name} IS NULL" for name in columns}
+    column: str
+    violation: str
+    broken: Column
 
 
-def _lengths(limits: Mapping[str, int]) -> Constraints:
-    return {(name, "length"): f"length({name}) > {limit}" for name, limit in limits.items()}
+def profile_constraints() -> list[Constraint]:
+    """What a single profile must satisfy."""
+    return _required("student_id", "name") + _lengths(schemas.PROFILE_LENGTHS)
 
 
-PROFILE_CONSTRAINTS = {**_required("student_id", "name"), **_lengths(schemas.PROFILE_LENGTHS)}
-SCORE_CONSTRAINTS = {
-    **_required("student_id", *schemas.MARKS),
-    **{(name, "range"): f"NOT {in_range(name, top)}" for name, top in schemas.MARK_LIMITS.items()},
-    **_lengths(schemas.SCORE_LENGTHS),
-}
-NOTIFICATION_CONSTRAINTS = {
-    **_lengths(schemas.NOTIFICATION_LENGTHS),
-    ("channel", "domain"): f"NOT {one_of('channel', schemas.STORED_CHANNELS)}",
-    ("status", "domain"): f"NOT {one_of('status', schemas.NOTIFICATION_STATUSES)}",
-}
+def score_constraints() -> list[Constraint]:
+    """What a single score must satisfy."""
+    ranges = [
+        Constraint(name, "range", ~in_range(name, limit))
+        for name, limit in schemas.MARK_LIMITS.items()
+    ]
+    return _required("student_id", *schemas.MARKS) + ranges + _lengths(schemas.SCORE_LENGTHS)
 
 
-def row_violations(rows: DataFrame, row_id: str, constraints: Constraints) -> DataFrame:
+def notification_constraints() -> list[Constraint]:
+    """What a single notification must satisfy."""
+    return [
+        *_lengths(schemas.NOTIFICATION_LENGTHS),
+        Constraint("channel", "domain", ~F.col("channel").isin(*schemas.STORED_CHANNELS)),
+        Constraint("status", "domain", ~F.col("status").isin(*schemas.NOTIFICATION_STATUSES)),
+    ]
+
+
+def row_violations(rows: DataFrame, row_id: str, constraints: Sequence[Constraint]) -> DataFrame:
     """Check all constraints that concern a row alone, in one scan."""
-    checks = [f"'{name}', '{kind}', {broken}" for (name, kind), broken in constraints.items()]
-    checked = rows.where(any_of(constraints.values())).selectExpr(
-        f"{row_id} AS row_id",
-        f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, violation, broken)",
+    checks = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(violation).alias("violation"),
+            broken.alias("broken"),
+        )
+        for column, violation, broken in constraints
+    ]
+    return (
+        rows.where(holds(any_of(constraint.broken for constraint in constraints)))
+        .select(F.col(row_id).alias("row_id"), F.inline(F.array(*checks)))
+        .where("broken")
+        .drop("broken")
     )
-    return checked.where("broken").drop("broken")
 
 
 def unique_violations(rows: DataFrame, row_id: str, column: str) -> DataFrame:
     """Every row that shares a non-null value of ``column`` with another."""
-    values = rows.where(f"{column} IS NOT NULL").selectExpr(f"{row_id} AS row_id", column)
-    repeated = values.groupBy(column).count().where("count > 1")
-    return join_unique(values, repeated, [column], "semi").selectExpr(
-        "row_id", f"'{column}' AS column_name", "'unique' AS violation"
+    values = rows.where(F.col(column).isNotNull()).select(F.col(row_id).alias("row_id"), column)
+    repeated = values.groupBy(column).count().where(F.col("count") > 1)
+    return join_unique(values, repeated, [column], "semi").select(
+        "row_id", F.lit(column).alias("column_name"), F.lit("unique").alias("violation")
     )
 
 
 def audit_students(students: DataFrame) -> DataFrame:
     """Check the profile store; an email is unique among all rows, deleted or not."""
-    own = row_violations(students, "student_id", PROFILE_CONSTRAINTS)
+    own = row_violations(students, "student_id", profile_constraints())
     return own.unionByName(unique_violations(students, "student_id", "email"))
 
 
 def audit_scores(scores: DataFrame) -> DataFrame:
     """Check the score store; a student is unique among the live rows."""
-    own = row_violations(scores, "score_id", SCORE_CONSTRAINTS)
-    return own.unionByName(unique_violations(scores.where(schemas.LIVE), "score_id", "student_id"))
+    own = row_violations(scores, "score_id", score_constraints())
+    return own.unionByName(unique_violations(scores.where(is_live()), "score_id", "student_id"))
 
 
 def audit_notifications(notifications: DataFrame) -> DataFrame:
     """Check the notification store."""
-    return row_violations(notifications, "notification_id", NOTIFICATION_CONSTRAINTS)
+    return row_violations(notifications, "notification_id", notification_constraints())
+
+
+def _required(*columns: str) -> list[Constraint]:
+    return [Constraint(name, "null", F.isnull(name)) for name in columns]
+
+
+def _lengths(limits: Mapping[str, int]) -> list[Constraint]:
+    return [Constraint(name, "length", F.length(name) > limit) for name, limit in limits.items()]

@@ -1,4 +1,4 @@
-"""Turning notification calls, logged as JSON payloads, and graded scores into notifications.
+"""Reading notification calls, logged as JSON payloads.
 
 ``interpret_events`` gives every call one shape: the fields that all its notifications share, and an
 array of ``entries``, one per recipient. The text of a bulk call is thus held once, not once per
@@ -6,242 +6,213 @@ recipient, until ``notifications_of`` expands it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from marklake.functions import json_values as json
 from marklake.functions import messages
-from marklake.functions.checks import too_long
-from marklake.functions.sql import (
-    aliased,
-    derive,
-    first_label,
-    one_of,
-    summarise,
-    switch,
-    timestamp,
+from marklake.functions.conditions import first_match, holds, too_long
+from marklake.functions.json_values import (
+    as_identifier,
+    as_list,
+    as_number_text,
+    as_string,
+    is_absent,
+    member,
+    with_json_fields,
 )
 from marklake.schemas import NOTIFICATION_LENGTHS, REQUEST_CHANNELS
-from marklake.sources.inputs import spread
 
-MESSAGE_COLUMNS = ("recipient_id", "recipient_email", "channel", "event_type", "title", "body")
+KINDS = ("send", "bulk", "score_posted", "at_risk")
 
-_NO_TEXT = "string(NULL)"
 
+def interpret_events(calls: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """Give each call its message, an ``outcome`` and the number of notifications ``sent``.
 
-class _Message(NamedTuple):
-    """What a call asks to have sent, as expressions that are null where the call is wrong."""
+    A call of another kind than ``kinds`` is ``unsupported``. A call with any fault is ``rejected``
+    whole. Both get a ``reason`` and keep their ``payload``. Store or checkpoint the result before
+    filtering it, or Spark parses the payload again for every field that the filter depends on.
+    """
+    kind, reason = F.col("kind"), F.col("reason")
+    decoders = {name: how for each in kinds for name, how in _PAYLOADS[each].fields.items()}
+    fields = {name: decode(F.col("raw")[name]) for name, decode in decoders.items()}
+    message = first_match((kind == each, _PAYLOADS[each].message()) for each in kinds)
+    is_supported, is_accepted = kind.isin(*kinds), reason.isNull()
+    outcome = first_match([(is_accepted, "accepted"), (is_supported, "rejected")], "unsupported")
+    return (
+        with_json_fields(calls, F.col("payload"), decoders, "raw")
+        .withColumns(fields)
+        .select(*calls.columns, F.isnull("raw").alias("malformed"), message.alias("message"))
+        .select(*calls.columns, "malformed", "message.*")
+        .withColumn("reason", F.when(is_supported, _first_fault()).otherwise("unsupported kind"))
+        .withColumns(
+            {
+                "outcome": outcome,
+                "sent": F.when(is_accepted, F.size("entries")).otherwise(0).cast("bigint"),
+                "payload": F.when(~is_accepted, F.col("payload")),
+            }
+        )
+        .drop("malformed", "mistyped_address")
+    )
 
-    entries: str
-    channel: str
-    event_type: str
-    title: str
-    body: str
-    address: str = "cast(NULL AS variant)"
 
+def notifications_of(interpreted: DataFrame) -> DataFrame:
+    """One notification per entry of each accepted call; ``entry_no`` is its place from 0."""
+    return (
+        interpreted.where(F.col("outcome") == "accepted")
+        .select("*", F.posexplode("entries").alias("entry_no", "entry"))
+        .select(
+            "event_id",
+            "entry_no",
+            "entry.recipient_id",
+            "recipient_email",
+            "channel",
+            "event_type",
+            F.coalesce("entry.title", "title").alias("title"),
+            F.coalesce("entry.body", "body").alias("body"),
+        )
+    )
 
-class _Reading(NamedTuple):
-    """How one kind of call is read.
 
-    Decoding a JSON value is slow, so each of ``fields`` is decoded once, to a column of its name,
-    and the ``message`` is worded from those columns.
-    """
+def refused_events(interpreted: DataFrame) -> DataFrame:
+    """The calls that were not accepted, as they were logged, with the reason."""
+    refused = interpreted.where(F.col("outcome") != "accepted")
+    return refused.select("event_id", "kind", "occurred_at", "payload", "outcome", "reason")
 
-    fields: Mapping[str, Callable[[str], str]]
-    message: _Message
 
+def hourly_counts(events: DataFrame) -> DataFrame:
+    """Count the distinct calls, and the malformed ones, per clock hour and kind.
 
-def _entry(recipient: str, title: str = _NO_TEXT, body: str = _NO_TEXT) -> str:
-    return f"named_struct('recipient_id', {recipient}, 'title', {title}, 'body', {body})"
+    ``events`` may be a stream. It has no watermark, since a call counts however late it comes.
+    """
+    return (
+        with_json_fields(events, F.col("payload"), (), "raw")
+        .select("event_id", "kind", "occurred_at", F.isnull("raw").alias("malformed"))
+        .dropDuplicates(["event_id"])
+        .groupBy(F.window("occurred_at", "1 hour").start.alias("hour_start"), "kind")
+        .agg(F.count("*").alias("event_count"), F.count_if("malformed").alias("malformed_count"))
+    )
 
 
-def _as_channel(value: str) -> str:
-    return f"if({json.is_absent(value)}, 'in_app', {json.as_string(value)})"
+def _first_fault() -> Column:
+    """Why a call of a known kind is rejected; null if it is not."""
+    shared = ("recipient_email", "event_type", "title")
+    longest_id = NOTIFICATION_LENGTHS["recipient_id"]
+    all_named = holds(F.forall("entries", lambda entry: entry.recipient_id.isNotNull()))
+    long_id = F.exists("entries", lambda entry: F.length(entry.recipient_id) > longest_id)
+    lacks_wording = F.isnull("event_type") | F.isnull("title") | F.isnull("body")
+    return (
+        F.when(F.col("malformed"), "payload is not a JSON object")
+        .when(~all_named, "missing or mistyped recipient")
+        .when(lacks_wording, "missing or mistyped field")
+        .when(F.col("mistyped_address"), "mistyped address")
+        .when(~holds(F.col("channel").isin(*REQUEST_CHANNELS)), "unknown channel")
+        .when(long_id, "recipient too long")
+        .when(too_long({name: NOTIFICATION_LENGTHS[name] for name in shared}), "field too long")
+    )
 
 
-def _as_strings(value: str) -> str:
-    return f"transform({json.as_list(value)}, item -> {json.as_string('item')})"
+def _as_channel(value: Column) -> Column:
+    return F.when(is_absent(value), "in_app").otherwise(as_string(value))
 
 
-def _as_students(value: str) -> str:
-    total = json.field("item", "total_score")
-    student = {
-        "id": json.as_identifier(json.field("item", "student_id")),
-        "level": f"coalesce(string({json.field('item', 'risk_level')}), 'MEDIUM')",
-        "total": f"coalesce({json.as_number_text(total)}, string({total}), '?')",
-    }
-    return f"transform({json.as_list(value)}, item -> struct({', '.join(aliased(student))}))"
+def _as_strings(value: Column) -> Column:
+    return F.transform(as_list(value), as_string)
 
 
-def _result_text(template: str) -> str:
-    values = {"student": "student_id", "grade": "grade", "total": "total_score"}
-    return messages.render_result(template, "pass_fail", **values)
+def _as_students(value: Column) -> Column:
+    def decode(student: Column) -> Column:
+        level, total = member(student, "risk_level"), member(student, "total_score")
+        return F.struct(
+            as_identifier(member(student, "student_id")).alias("id"),
+            F.coalesce(level.cast("string"), F.lit("MEDIUM")).alias("level"),
+            F.coalesce(as_number_text(total), total.cast("string"), F.lit("?")).alias("total"),
+        )
 
+    return F.transform(as_list(value), decode)
 
-def _alert_entry(student: str) -> str:
-    values = {"student": f"{student}.id", "level": f"{student}.level", "total": f"{student}.total"}
-    title = messages.render(messages.ALERT_TITLE, **values)
-    return _entry(values["student"], title, messages.render(messages.ALERT_BODY, **values))
 
+def _entry(recipient: Column, title: Column | None = None, body: Column | None = None) -> Column:
+    """One recipient, with a title and body if theirs differ from the call's."""
+    parts = {"recipient_id": recipient, "title": title, "body": body}
+    return F.struct(*(F.lit(part).cast("string").alias(name) for name, part in parts.items()))
 
-_WORDING = {"channel": _as_channel, **dict.fromkeys(("event_type", "title", "body"), json.as_string)}
-_READINGS = {
-    "send": _Reading(
-        {"recipient_id": json.as_string, **_WORDING},
-        _Message(
-            f"array({_entry('recipient_id')})",
-            *_WORDING,
-            address=json.field("_payload", "recipient_email"),
-        ),
-    ),
-    "bulk": _Reading(
-        {"recipient_ids": _as_strings, **_WORDING},
-        _Message(f"transform(recipient_ids, item -> {_entry('item')})", *_WORDING),
-    ),
-    "score_posted": _Reading(
-        {
-            **dict.fromkeys(("student_id", "student_email", "grade", "pass_fail"), json.as_string),
-            "total_score": json.as_number_text,
-        },
-        _Message(
-            entries=f"array({_entry('student_id')})",
-            channel="if(student_email != '', 'email', 'in_app')",
-            event_type="'score_posted'",
-            title=_result_text(messages.RESULT_TITLE),
-            body=_result_text(messages.RESULT_BODY),
-            address=json.field("_payload", "student_email"),
-        ),
-    ),
-    "at_risk": _Reading(
-        {"students": _as_students},
-        _Message(
-            entries=f"transform(students, item -> {_alert_entry('item')})",
-            channel="'in_app'",
-            event_type="'at_risk_alert'",
-            title="''",
-            body="''",
-        ),
-    ),
-}
-KINDS = tuple(_READINGS)
 
-_SHARED_LENGTHS = {
-    name: NOTIFICATION_LENGTHS[name] for name in ("recipient_email", "event_type", "title")
-}
-_LONGEST_ID = NOTIFICATION_LENGTHS["recipient_id"]
-
-# Why a call of a known kind is rejected; the first fault that applies is recorded.
-_FAULTS = {
-    "payload is not a JSON object": "_payload IS NULL",
-    "missing or mistyped recipient": "exists(entries, e -> e.recipient_id IS NULL) IS NOT FALSE",
-    "missing or mistyped field": "event_type IS NULL OR title IS NULL OR body IS NULL",
-    "mistyped address": f"recipient_email IS NULL AND NOT {json.is_absent('address')}",
-    "unknown channel": f"{one_of('channel', REQUEST_CHANNELS)} IS NOT TRUE",
-    "recipient too long": f"exists(entries, e -> length(e.recipient_id) > {_LONGEST_ID})",
-    "field too long": too_long(_SHARED_LENGTHS),
-}
+def _message(entries: Column, address: str | None = None, **wording: Column) -> Column:
+    """What a call asks to have sent. Wording that is not given is the payload's own field."""
+    email = F.col(address) if address else F.lit(None).cast("string")
+    mistyped = email.isNull() & ~is_absent(F.col("raw")[address]) if address else F.lit(False)
+    return F.struct(
+        entries.alias("entries"),
+        email.alias("recipient_email"),
+        mistyped.alias("mistyped_address"),
+        *(wording[name].alias(name) if name in wording else name for name in _WORDING),
+    )
 
 
-def interpret_events(events: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Read each distinct call once, and give it an ``outcome`` and its number of ``sent`` rows.
+def _single_message() -> Column:
+    return _message(F.array(_entry(F.col("recipient_id"))), address="recipient_email")
 
-    A call of another kind than ``kinds`` is ``unsupported``. A call with any fault is ``rejected``
-    whole. Both get a ``reason`` and keep their ``payload``. Store or checkpoint the result before
-    filtering it, or Spark parses the payload again for every field that the filter depends on.
-    """
-    readings = {kind: _READINGS[kind] for kind in kinds}
-    fields = {
-        name: decode(json.field("_payload", name))
-        for reading in readings.values()
-        for name, decode in reading.fields.items()
-    }
-    message = {
-        part: switch("kind", {kind: getattr(how.message, part) for kind, how in readings.items()})
-        for part in _Message._fields
-    }
-    parsed = json.with_json_object(spread(events.distinct(), "event_id"), "payload", "_payload")
-    read = derive(parsed, **fields).selectExpr(*parsed.columns, *aliased(message))
-    read = derive(read, recipient_email=json.as_string("address"))
-    supported = one_of("kind", kinds)
-    reason = first_label([("unsupported kind", f"NOT {supported}"), *_FAULTS.items()])
-    outcomes = [("accepted", "reason IS NULL"), ("rejected", supported)]
-    return derive(
-        derive(read, reason=reason).drop("_payload", "address"),
-        outcome=first_label(outcomes, "unsupported"),
-        sent="if(reason IS NULL, bigint(size(entries)), 0)",
-        payload="if(reason IS NULL, NULL, payload)",
-    )
 
+def _bulk_message() -> Column:
+    return _message(F.transform("recipient_ids", lambda recipient: _entry(recipient)))
 
-def notifications_of(interpreted: DataFrame) -> DataFrame:
-    """One notification per entry of each accepted call; ``entry_no`` is its place from 0."""
-    entries = interpreted.where("outcome = 'accepted'").selectExpr(
-        "*", "posexplode(entries) AS (entry_no, entry)"
-    )
-    return entries.selectExpr(
-        "event_id",
-        "entry_no",
-        "entry.recipient_id",
-        "recipient_email",
-        "channel",
-        "event_type",
-        "coalesce(entry.title, title) AS title",
-        "coalesce(entry.body, body) AS body",
+
+def _result_message() -> Column:
+    student, pass_fail = F.col("student_id"), F.col("pass_fail")
+    values = {"student": student, "grade": F.col("grade"), "total": F.col("total_score")}
+    return _message(
+        F.array(_entry(student)),
+        address="student_email",
+        channel=F.when(F.col("student_email") != "", "email").otherwise("in_app"),
+        event_type=F.lit("score_posted"),
+        title=messages.render_result(messages.RESULT_TITLE, pass_fail, **values),
+        body=messages.render_result(messages.RESULT_BODY, pass_fail, **values),
     )
 
 
-def refused_events(interpreted: DataFrame) -> DataFrame:
-    """The calls that were not accepted, as they were logged, with the reason."""
-    refused = interpreted.where("outcome != 'accepted'")
-    return refused.select("event_id", "kind", "occurred_at", "payload", "outcome", "reason")
+def _alert_message() -> Column:
+    def alert(student: Column) -> Column:
+        values = {"student": student.id, "level": student.level, "total": student.total}
+        title = messages.render(messages.ALERT_TITLE, **values)
+        return _entry(student.id, title, messages.render(messages.ALERT_BODY, **values))
 
+    return _message(
+        F.transform("students", alert),
+        channel=F.lit("in_app"),
+        event_type=F.lit("at_risk_alert"),
+        title=F.lit(""),
+        body=F.lit(""),
+    )
 
-def hourly_counts(events: DataFrame) -> DataFrame:
-    """Count the distinct calls, and the malformed ones, per clock hour and kind.
 
-    ``events`` may be a stream. It has no watermark, since a call counts however late it comes.
+class _Payload(NamedTuple):
+    """The schema of one kind of call.
+
+    Each of its ``fields`` is decoded once, to a column of its name that is null if the field has
+    the wrong type. The ``message`` is then worded from those columns.
     """
-    calls = json.with_json_object(events, "payload", "_payload").selectExpr(
-        "event_id", "kind", "occurred_at", "_payload IS NULL AS malformed"
-    )
-    distinct = calls.dropDuplicates(["event_id"])
-    hours = derive(distinct, hour_start="window(occurred_at, '1 hour').start")
-    return summarise(
-        hours, ["hour_start", "kind"], event_count="count(*)", malformed_count="count_if(malformed)"
-    )
 
+    fields: Mapping[str, Callable[[Column], Column]]
+    message: Callable[[], Column]
 
-def result_notifications(graded: DataFrame) -> DataFrame:
-    """An in-app notification of the result of each graded score."""
-    values = {"student": "string(student_id)", "total": "string(total_score)", "grade": "grade"}
-    title = messages.render_result(messages.RESULT_TITLE, "pass_fail", **values)
-    body = messages.render_result(messages.RESULT_BODY, "pass_fail", **values)
-    return _in_app(graded, "score_posted", title, body)
-
-
-def risk_alerts(at_risk: DataFrame) -> DataFrame:
-    """An in-app alert for each row of ``reports.at_risk_scores``."""
-    values = {"student": "string(student_id)", "total": "string(total_score)"}
-    title = messages.render(messages.ALERT_TITLE, **values)
-    body = messages.render(messages.ALERT_BODY, level="risk_level", **values)
-    return _in_app(at_risk, "at_risk_alert", title, body)
-
-
-def as_sent(notifications: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Mark new notifications as sent and unread; storing one is what delivers it."""
-    moment = timestamp(now)
-    return derive(
-        notifications,
-        status="'sent'",
-        error_msg=_NO_TEXT,
-        sent_at=moment,
-        created_at=moment,
-        is_read="false",
-    )
 
-
-def _in_app(scores: DataFrame, event_type: str, title: str, body: str) -> DataFrame:
-    values = ("string(student_id)", _NO_TEXT, "'in_app'", f"'{event_type}'", title, body)
-    return scores.selectExpr("score_id", *aliased(dict(zip(MESSAGE_COLUMNS, values))))
+_WORDING = {"channel": _as_channel, "event_type": as_string, "title": as_string, "body": as_string}
+_PAYLOADS = {
+    "send": _Payload(
+        {"recipient_id": as_string, "recipient_email": as_string, **_WORDING}, _single_message
+    ),
+    "bulk": _Payload({"recipient_ids": _as_strings, **_WORDING}, _bulk_message),
+    "score_posted": _Payload(
+        {
+            "student_id": as_string,
+            "student_email": as_string,
+            "total_score": as_number_text,
+            "grade": as_string,
+            "pass_fail": as_string,
+        },
+        _result_message,
+    ),
+    "at_risk": _Payload({"students": _as_students}, _alert_message),
+}

@@ -1,16 +1,16 @@
 """Gold, the published views of the semester records, and the dashboards over them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from marklake.functions import scales
 from marklake.functions.rounding import round_binary, round_decimal
-from marklake.functions.sql import derive, summarise
 from marklake.functions.statistics import (
     correlation,
     grade_deviation,
     mean_of_marks,
     mean_of_rounded,
-    percentage,
+    percentage_where,
 )
 from marklake.operators.ordering import rank_by_tally, top_rows
 from marklake.schemas import SHEET_COLUMNS
@@ -31,128 +31,136 @@ FEATURE_COLUMNS = (
     "performance_tier",
     "is_improved",
 )
+COHORT_KEY = ("semester", "gender", "age_band")
 
 
 def student_summary(silver: DataFrame) -> DataFrame:
-    """Each student's figures and rank in a semester; ``silver`` should be stored or checkpointed.
+    """Each student's figures and rank in a semester; ``silver`` should be stored or cached.
 
     Silver has one row per student and semester, so each mean is that row's value to two places and
     nothing needs to be grouped.
     """
-    figures = silver.selectExpr(
+    figures = silver.select(
         "student_id",
         "semester",
         "name",
         "gender",
         "age",
-        "grade_10 AS avg_grade_10",
-        "total_score_100 AS avg_total_score",
-        "quiz_total_30 AS avg_quiz_total",
-        f"{round_decimal('midterm_marks', 2)} AS avg_midterm",
-        f"{round_decimal('final_marks', 2)} AS avg_final",
-        f"{round_decimal('attendance_ratio', 2)} AS avg_attendance_ratio",
-        "gpa_est_4 AS avg_gpa_est_4",
-        "gpa_delta AS avg_gpa_delta",
+        F.col("grade_10").alias("avg_grade_10"),
+        F.col("total_score_100").alias("avg_total_score"),
+        F.col("quiz_total_30").alias("avg_quiz_total"),
+        round_decimal(F.col("midterm_marks"), 2).alias("avg_midterm"),
+        round_decimal(F.col("final_marks"), 2).alias("avg_final"),
+        round_decimal(F.col("attendance_ratio"), 2).alias("avg_attendance_ratio"),
+        F.col("gpa_est_4").alias("avg_gpa_est_4"),
+        F.col("gpa_delta").alias("avg_gpa_delta"),
         "previous_gpa",
         "performance_tier",
-        "letter_grade AS overall_letter_grade",
-        "bigint(is_improved) AS semesters_improved",
-        "letter_grade AS overall_grade",
+        F.col("letter_grade").alias("overall_letter_grade"),
+        F.col("is_improved").cast("bigint").alias("semesters_improved"),
+        F.col("letter_grade").alias("overall_grade"),
     )
     return rank_by_tally(figures, ["semester"], "avg_grade_10", "rank_in_semester")
 
 
 def cohort_figures(silver: DataFrame) -> DataFrame:
     """Grade statistics by semester, gender and age band."""
-    return summarise(
-        derive(silver, age_band=scales.age_band("age")),
-        ["semester", "gender", "age_band"],
-        student_count="count(*)",
-        avg_grade_10=mean_of_rounded("grade_10"),
-        max_grade_10="max(grade_10)",
-        min_grade_10="min(grade_10)",
-        grade_10_stddev=grade_deviation("grade_10"),
-        avg_attendance_ratio=mean_of_rounded("attendance_ratio"),
-        avg_gpa_delta=mean_of_rounded("gpa_delta"),
-        pct_grade_a=_share("letter_grade = 'A'"),
-        pct_fail=_share("letter_grade = 'F'"),
-        pct_improved=_share("is_improved"),
+    grade, letter = F.col("grade_10"), F.col("letter_grade")
+    return (
+        silver.withColumn("age_band", scales.age_band(F.col("age")))
+        .groupBy(*COHORT_KEY)
+        .agg(
+            F.count("*").alias("student_count"),
+            mean_of_rounded(grade).alias("avg_grade_10"),
+            F.max(grade).alias("max_grade_10"),
+            F.min(grade).alias("min_grade_10"),
+            grade_deviation(grade).alias("grade_10_stddev"),
+            mean_of_rounded(F.col("attendance_ratio")).alias("avg_attendance_ratio"),
+            mean_of_rounded(F.col("gpa_delta")).alias("avg_gpa_delta"),
+            _share(letter == "A").alias("pct_grade_a"),
+            _share(letter == "F").alias("pct_fail"),
+            _share(F.col("is_improved")).alias("pct_improved"),
+        )
     )
 
 
 def cohort_analytics(silver: DataFrame) -> DataFrame:
     """``cohort_figures`` with each cohort's ``performance_rank`` in its semester."""
-    rank = "bigint(rank() OVER (PARTITION BY semester ORDER BY avg_grade_10 DESC))"
-    return derive(cohort_figures(silver), performance_rank=rank)
+    best_first = Window.partitionBy("semester").orderBy(F.desc("avg_grade_10"))
+    rank = F.rank().over(best_first).cast("bigint")
+    return cohort_figures(silver).withColumn("performance_rank", rank)
 
 
 def attendance_analytics(silver: DataFrame) -> DataFrame:
     """Grades and failure by semester and attendance bin."""
-    bins = summarise(
-        derive(silver, attendance_bin=scales.ATTENDANCE_BINS.label("attendance_ratio")),
-        ["semester", "attendance_bin"],
-        student_count="count(*)",
-        avg_grade_10=mean_of_rounded("grade_10"),
-        avg_total_score=mean_of_rounded("total_score_100"),
-        avg_quiz_total=mean_of_rounded("quiz_total_30"),
-        avg_midterm=mean_of_marks("midterm_marks"),
-        avg_final=mean_of_marks("final_marks"),
-        pass_a_rate=_share("letter_grade = 'A'"),
-        fail_rate=_share("letter_grade = 'F'"),
-        attendance_grade_corr=correlation("attendance_ratio", "grade_10"),
+    grade, letter, attendance = F.col("grade_10"), F.col("letter_grade"), F.col("attendance_ratio")
+    return (
+        silver.groupBy("semester", scales.ATTENDANCE_BINS.label(attendance).alias("attendance_bin"))
+        .agg(
+            F.count("*").alias("student_count"),
+            mean_of_rounded(grade).alias("avg_grade_10"),
+            mean_of_rounded(F.col("total_score_100")).alias("avg_total_score"),
+            mean_of_rounded(F.col("quiz_total_30")).alias("avg_quiz_total"),
+            mean_of_marks(F.col("midterm_marks")).alias("avg_midterm"),
+            mean_of_marks(F.col("final_marks")).alias("avg_final"),
+            _share(letter == "A").alias("pass_a_rate"),
+            _share(letter == "F").alias("fail_rate"),
+            correlation(attendance, grade).alias("attendance_grade_corr"),
+        )
+        .withColumn("difficulty_label", scales.DIFFICULTY.label(F.col("fail_rate")))
     )
-    return derive(bins, difficulty_label=scales.DIFFICULTY.label("fail_rate"))
 
 
 def ml_features(silver: DataFrame) -> DataFrame:
     """The records as model input, neither imputed nor scaled, with the at-risk label."""
-    label = f"int(grade_10 < {scales.AT_RISK_GRADE_10}) AS label_at_risk"
-    return silver.selectExpr(*FEATURE_COLUMNS, label)
+    at_risk = F.col("grade_10") < scales.AT_RISK_GRADE_10
+    return silver.select(*FEATURE_COLUMNS, at_risk.cast("int").alias("label_at_risk"))
 
 
 def grade_dashboard(summary: DataFrame) -> DataFrame:
     """Students, mean grade and mean attendance per letter of a ``student_summary``."""
-    return summarise(
-        summary,
-        ["overall_grade"],
-        students="count(*)",
-        mean_grade_10=mean_of_rounded("avg_grade_10"),
-        mean_attendance_ratio=mean_of_rounded("avg_attendance_ratio"),
+    return summary.groupBy("overall_grade").agg(
+        F.count("*").alias("students"),
+        mean_of_rounded(F.col("avg_grade_10")).alias("mean_grade_10"),
+        mean_of_rounded(F.col("avg_attendance_ratio")).alias("mean_attendance_ratio"),
     )
 
 
 def top_cohorts(cohorts: DataFrame, count: int = 10) -> DataFrame:
     """The cohorts with the best mean grade over all semesters, however small."""
-    cohort = ("semester", "gender", "age_band")
-    shown = cohorts.select(*cohort, "avg_grade_10", "student_count", "pct_fail")
-    return top_rows(shown, ["avg_grade_10 DESC", *cohort], count, "sort_order")
+    shown = cohorts.select(*COHORT_KEY, "avg_grade_10", "student_count", "pct_fail")
+    return top_rows(shown, [F.desc("avg_grade_10"), *COHORT_KEY], count, "sort_order")
 
 
 def tier_distribution(silver: DataFrame) -> DataFrame:
     """Count the records of each performance tier, numbered from the largest."""
-    counts = summarise(silver, ["performance_tier"], row_count="count(*)")
-    order = ["row_count DESC", "performance_tier"]
-    numbered = top_rows(counts, order, len(scales.TIERS), "sort_order")
+    counts = silver.groupBy("performance_tier").agg(F.count("*").alias("row_count"))
+    largest_first = [F.desc("row_count"), "performance_tier"]
+    numbered = top_rows(counts, largest_first, len(scales.TIERS), "sort_order")
     return numbered.select("performance_tier", "row_count", "sort_order")
 
 
 def grade_stats(silver: DataFrame) -> DataFrame:
     """The spread of the ten-point grades, in one row."""
-    return summarise(
-        silver,
-        row_count="count(*)",
-        min_grade_10="min(grade_10)",
-        avg_grade_10=mean_of_rounded("grade_10"),
-        max_grade_10="max(grade_10)",
-        stddev_grade_10=grade_deviation("grade_10"),
+    grade = F.col("grade_10")
+    return silver.agg(
+        F.count("*").alias("row_count"),
+        F.min(grade).alias("min_grade_10"),
+        mean_of_rounded(grade).alias("avg_grade_10"),
+        F.max(grade).alias("max_grade_10"),
+        grade_deviation(grade).alias("stddev_grade_10"),
     )
 
 
 def at_risk_rate(features: DataFrame) -> DataFrame:
     """The share of at-risk labels, in one row; it is null if there are no rows."""
-    counts = summarise(features, at_risk_rows="count_if(label_at_risk = 1)", total_rows="count(*)")
-    return derive(counts, at_risk_pct=round_binary(percentage("at_risk_rows", "total_rows"), 1))
+    at_risk = F.col("label_at_risk") == 1
+    return features.agg(
+        F.count_if(at_risk).alias("at_risk_rows"),
+        F.count("*").alias("total_rows"),
+        round_binary(percentage_where(at_risk), 1).alias("at_risk_pct"),
+    )
 
 
-def _share(condition: str) -> str:
-    return round_decimal(percentage(f"count_if({condition})"), 1)
+def _share(condition: Column) -> Column:
+    return round_decimal(percentage_where(condition), 1)

@@ -5,88 +5,131 @@ records in the lake, and the *hundred-point* scheme for the score store and its
 
 Each part of a total is its share of the paper times its weight. In doubles ``x / 50 * 50`` is not
 always ``x``, and the difference can decide a rounding, so the formulas must not be simplified.
+Every step refers to the columns of the step before it, so that each is computed once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from marklake.functions import scales
 from marklake.functions.rounding import round_binary, round_decimal, round_sum
-from marklake.functions.sql import derive, summarise
 from marklake.functions.statistics import mean_of_rounded
 
 # The sessions of lectures and labs that count as full attendance under each scheme.
 TEN_POINT_SESSIONS = 20
 HUNDRED_POINT_SESSIONS = 18
 
-_QUIZZES = "(quiz1_marks + quiz2_marks + quiz3_marks)"
+TEN_POINT_COLUMNS = (
+    "quiz_total_30",
+    "midterm_component_20",
+    "final_component_50",
+    "total_score_100",
+    "grade_10",
+    "gpa_est_4",
+    "gpa_delta",
+    "is_improved",
+    "attendance_total",
+    "attendance_ratio",
+    "letter_grade",
+    "performance_tier",
+    "attendance_category",
+)
+HUNDRED_POINT_COLUMNS = (
+    "quiz_score",
+    "midterm_score",
+    "final_score",
+    "total_score",
+    "grade",
+    "grade_point",
+    "performance_tier",
+    "is_pass",
+    "pass_fail",
+    "attendance_rate",
+)
+
+
+def quiz_sum() -> Column:
+    """The marks of the three quizzes together, out of 30."""
+    return F.col("quiz1_marks") + F.col("quiz2_marks") + F.col("quiz3_marks")
 
 
 def ten_point_grades(marks: DataFrame) -> DataFrame:
-    """Grade out of ten: quizzes weigh 30, the midterm 20 and the final 50."""
-    graded = derive(
-        marks,
-        quiz_total_30=round_decimal(_QUIZZES, 2),
-        midterm_component_20=round_decimal("midterm_marks / 30 * 20", 2),
-        final_component_50=round_decimal("final_marks / 50 * 50", 2),
-        attendance_total="bigint(lectures_attended) + labs_attended",
-    )
-    graded = derive(
-        graded,
-        total_score_100=round_sum("quiz_total_30 + midterm_component_20 + final_component_50", 2),
-        attendance_ratio=round_decimal(f"attendance_total / {TEN_POINT_SESSIONS}", 3),
-    )
-    graded = derive(
-        graded,
-        grade_10=round_decimal("total_score_100 / 10", 2),
-        attendance_category=scales.ATTENDANCE_CATEGORIES.label("attendance_ratio"),
-    )
-    graded = derive(
-        graded,
-        gpa_est_4=round_decimal("grade_10 / 10 * 4", 2),
-        letter_grade=scales.TEN_POINT_LETTERS.label("grade_10"),
+    """Add ``TEN_POINT_COLUMNS``: quizzes weigh 30, the midterm 20 and the final 50."""
+    parts = F.col("quiz_total_30") + F.col("midterm_component_20") + F.col("final_component_50")
+    grade, attendance = F.col("grade_10"), F.col("attendance_ratio")
+    attended = _sessions_attended()
+    return (
+        marks.withColumns(
+            {
+                "quiz_total_30": round_decimal(quiz_sum(), 2),
+                "midterm_component_20": round_decimal(F.col("midterm_marks") / 30 * 20, 2),
+                "final_component_50": round_decimal(F.col("final_marks") / 50 * 50, 2),
+                "attendance_total": attended,
+                "attendance_ratio": round_decimal(attended / TEN_POINT_SESSIONS, 3),
+            }
+        )
+        .withColumns(
+            {
+                "total_score_100": round_sum(parts, 2),
+                "attendance_category": scales.ATTENDANCE_CATEGORIES.label(attendance),
+            }
+        )
+        .withColumn("grade_10", round_decimal(F.col("total_score_100") / 10, 2))
+        .withColumns(
+            {
+                "gpa_est_4": round_decimal(grade / 10 * 4, 2),
+                "letter_grade": scales.TEN_POINT_LETTERS.label(grade),
+            }
+        )
+        .withColumn("gpa_delta", round_decimal(F.col("gpa_est_4") - F.col("previous_gpa"), 2))
+        .withColumns(
+            {
+                "is_improved": F.col("gpa_delta") > 0,
+                "performance_tier": scales.tier(F.col("letter_grade")),
+            }
+        )
     )
-    graded = derive(
-        graded,
-        gpa_delta=round_decimal("gpa_est_4 - previous_gpa", 2),
-        performance_tier=scales.tier("letter_grade"),
-    )
-    return derive(graded, is_improved="gpa_delta > 0")
 
 
 def hundred_point_grades(marks: DataFrame) -> DataFrame:
-    """Grade out of a hundred: quizzes weigh 20, the midterm 30 and the final 50.
-
-    Computed columns that are already there are replaced. A null count is no session attended.
-    """
-    attended = "(coalesce(lectures_attended, 0L) + coalesce(labs_attended, 0L))"
-    graded = derive(
-        marks,
-        quiz_score=round_binary(f"{_QUIZZES} / 3 / 10 * 20", 2),
-        midterm_score=round_binary("midterm_marks / 30 * 30", 2),
-        final_score=round_binary("final_marks / 50 * 50", 2),
-        attendance_rate=round_binary(f"{attended} / {HUNDRED_POINT_SESSIONS}", 3),
-    )
-    graded = derive(graded, total_score=round_sum("quiz_score + midterm_score + final_score", 2))
-    graded = derive(
-        graded,
-        grade=scales.HUNDRED_POINT_LETTERS.label("total_score"),
-        is_pass=f"total_score >= {scales.PASS_TOTAL}",
-    )
-    return derive(
-        graded,
-        grade_point=scales.grade_point("grade"),
-        performance_tier=scales.tier("grade"),
-        pass_fail="if(is_pass, 'PASS', 'FAIL')",
+    """Add or replace ``HUNDRED_POINT_COLUMNS``: quizzes weigh 20, the midterm 30, the final 50."""
+    parts = F.col("quiz_score") + F.col("midterm_score") + F.col("final_score")
+    total, grade = F.col("total_score"), F.col("grade")
+    passes = total >= scales.PASS_TOTAL
+    return (
+        marks.withColumns(
+            {
+                "quiz_score": round_binary(quiz_sum() / 3 / 10 * 20, 2),
+                "midterm_score": round_binary(F.col("midterm_marks") / 30 * 30, 2),
+                "final_score": round_binary(F.col("final_marks") / 50 * 50, 2),
+                "attendance_rate": round_binary(_sessions_attended() / HUNDRED_POINT_SESSIONS, 3),
+            }
+        )
+        .withColumn("total_score", round_sum(parts, 2))
+        .withColumn("grade", scales.HUNDRED_POINT_LETTERS.label(total))
+        .withColumns(
+            {
+                "grade_point": scales.grade_point(grade),
+                "performance_tier": scales.tier(grade),
+                "is_pass": passes,
+                "pass_fail": F.when(passes, "PASS").otherwise("FAIL"),
+            }
+        )
     )
 
 
 def compare_schemes(silver: DataFrame) -> DataFrame:
     """Count semester records by their letter under each scheme, with the mean gap of the totals."""
-    both = hundred_point_grades(silver).withColumnRenamed("grade", "service_grade")
-    pairs = summarise(
-        both,
-        ["letter_grade", "service_grade"],
-        row_count="count(*)",
-        mean_total_gap=mean_of_rounded("total_score_100 - total_score"),
+    gap = F.col("total_score_100") - F.col("total_score")
+    return (
+        hundred_point_grades(silver)
+        .groupBy("letter_grade", F.col("grade").alias("service_grade"))
+        .agg(F.count("*").alias("row_count"), mean_of_rounded(gap).alias("mean_total_gap"))
+        .withColumn("agrees", F.col("letter_grade") == F.col("service_grade"))
     )
-    return derive(pairs, agrees="letter_grade = service_grade")
+
+
+def _sessions_attended() -> Column:
+    """Lectures plus labs, wide enough for any two counts; a null count is no session."""
+    none = F.lit(0).cast("bigint")
+    return F.coalesce("lectures_attended", none) + F.coalesce("labs_attended", none)

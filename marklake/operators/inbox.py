@@ -6,10 +6,11 @@ to one per notification or recipient before they change a flag.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, summarise
+from marklake.functions.conditions import holds
 from marklake.operators.keyed import join_unique
-from marklake.operators.ordering import exact_median, ordered_groups, sum_before, total
+from marklake.operators.running import exact_median, group_size, ordered_groups, rows_before
 from marklake.sources.scratch import checkpoint
 
 _ADDRESSED = ["notification_id", "recipient_id"]
@@ -17,13 +18,13 @@ _ADDRESSED = ["notification_id", "recipient_id"]
 
 def mark_read(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
     """Apply the ``read`` receipts; ``changed`` tells which flags they set."""
-    read = derive(_single_reads(receipts).select(*_ADDRESSED).distinct(), _read="true")
-    marked = derive(
-        notifications.join(read, _ADDRESSED, "left"),
-        is_read="coalesce(_read, is_read)",
-        changed="_read IS TRUE AND is_read IS NOT TRUE",
+    opened = _single_reads(receipts).select(*_ADDRESSED, F.lit(True).alias("opened")).distinct()
+    changed = holds(F.col("opened")) & ~holds(F.col("is_read"))
+    return (
+        notifications.join(opened, _ADDRESSED, "left")
+        .withColumns({"is_read": F.coalesce("opened", "is_read"), "changed": changed})
+        .drop("opened")
     )
-    return marked.drop("_read")
 
 
 def unmatched_receipts(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -34,35 +35,38 @@ def unmatched_receipts(notifications: DataFrame, receipts: DataFrame) -> DataFra
 
 def mark_all_read(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
     """Apply the ``read_all`` receipts; a null flag stays null. ``changed`` tells which they set."""
-    latest = summarise(
-        receipts.where("action = 'read_all'"), ["recipient_id"], _read_until="max(received_at)"
+    latest = (
+        receipts.where(F.col("action") == "read_all")
+        .groupBy("recipient_id")
+        .agg(F.max("received_at").alias("read_until"))
     )
-    covered = "(is_read = false AND coalesce(created_at, _read_until) <= _read_until) IS TRUE"
-    marked = derive(
-        join_unique(notifications, latest, ["recipient_id"]),
-        is_read=f"if({covered}, true, is_read)",
-        changed=covered,
+    is_read, read_until = F.col("is_read"), F.col("read_until")
+    changed = holds(~is_read & (F.coalesce("created_at", read_until) <= read_until))
+    return (
+        join_unique(notifications, latest, ["recipient_id"])
+        .withColumns({"is_read": is_read | changed, "changed": changed})
+        .drop("read_until")
     )
-    return marked.drop("_read_until")
 
 
 def unread_counts(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
     """Each recipient's number of notifications, and of those unread after all receipts."""
     marked = mark_all_read(mark_read(notifications, receipts), receipts)
-    return summarise(
-        marked, ["recipient_id"], total_count="count(*)", unread_count="count_if(is_read = false)"
+    return marked.groupBy("recipient_id").agg(
+        F.count("*").alias("total_count"), F.count_if(~F.col("is_read")).alias("unread_count")
     )
 
 
 def inboxes(notifications: DataFrame, unread_only: bool = False) -> DataFrame:
     """Number each recipient's notifications from the newest, and add how many they have."""
-    shown = notifications.where("is_read = false") if unread_only else notifications
+    shown = notifications.where(~F.col("is_read")) if unread_only else notifications
     shown = shown.select("notification_id", "recipient_id", "event_type", "title", "created_at")
-    newest_first = ["created_at DESC", "notification_id DESC"]
+    newest_first = [F.desc("created_at"), F.desc("notification_id")]
     numbered = ordered_groups(shown, ["recipient_id"], newest_first).scan(
-        inbox_order=sum_before("1"), inbox_total=total("1")
+        newer=rows_before(), inbox_total=group_size()
     )
-    return derive(numbered.rows, inbox_order="inbox_order + 1")
+    inbox_order = (F.col("newer") + 1).alias("inbox_order")
+    return numbered.rows.select(*shown.columns, inbox_order, "inbox_total")
 
 
 def delivery_stats(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -71,27 +75,29 @@ def delivery_stats(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
     The wait of a sent notification runs from its creation to its first ``read`` receipt since.
     """
     group = ["channel", "event_type"]
-    sent = notifications.where("status = 'sent'").select(*_ADDRESSED, *group, "created_at")
-    seconds = "cast(received_at - created_at AS decimal(18, 6))"
+    status, created_at, received_at = F.col("status"), F.col("created_at"), F.col("received_at")
+    was_sent = status == "sent"
+    sent = notifications.where(was_sent).select(*_ADDRESSED, *group, created_at)
+    seconds = F.when(received_at >= created_at, (received_at - created_at).cast("decimal(18, 6)"))
     opened = checkpoint(
-        summarise(
-            join_unique(_single_reads(receipts), sent, _ADDRESSED, "inner"),
-            ["notification_id", *group],
-            wait=f"min({seconds}) FILTER (WHERE received_at >= created_at)",
-        )
+        join_unique(_single_reads(receipts), sent, _ADDRESSED, "inner")
+        .groupBy("notification_id", *group)
+        .agg(F.min(seconds).alias("wait"), F.lit(True).alias("opened"))
     )
-    flags = opened.selectExpr("notification_id", "true AS _opened")
-    counts = summarise(
-        mark_all_read(notifications, receipts).join(flags, "notification_id", "left"),
-        group,
-        total_count="count(*)",
-        sent_count="count_if(status = 'sent')",
-        failed_count="count_if(status = 'failed')",
-        read_count="count_if(status = 'sent' AND (is_read OR _opened))",
+    return (
+        mark_all_read(notifications, receipts)
+        .join(opened.select("notification_id", "opened"), "notification_id", "left")
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("total_count"),
+            F.count_if(was_sent).alias("sent_count"),
+            F.count_if(status == "failed").alias("failed_count"),
+            F.count_if(was_sent & (F.col("is_read") | F.col("opened"))).alias("read_count"),
+        )
+        .withColumn("read_rate", F.try_divide("read_count", "sent_count"))
+        .join(exact_median(opened, group, "wait", "median_wait_seconds"), group, "left")
     )
-    rates = derive(counts, read_rate="try_divide(read_count, sent_count)")
-    return rates.join(exact_median(opened, group, "wait", "median_wait_seconds"), group, "left")
 
 
 def _single_reads(receipts: DataFrame) -> DataFrame:
-    return receipts.where("action = 'read'")
+    return receipts.where(F.col("action") == "read")

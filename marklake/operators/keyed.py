@@ -3,19 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marklake.functions.sql import all_of
-from marklake.sources.scratch import checkpoint
+from marklake.functions.conditions import all_of
 
 # The most rows of a few keys and numbers that are copied to every executor.
 BROADCAST_ROWS = 100_000
 
-# A group with more rows than this setting is never handed to one task.
-LARGE_GROUP_SETTING = "spark.marklake.largeGroupRows"
-LARGE_GROUP_ROWS = 50_000
-
 
 def join_unique(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
@@ -27,7 +22,7 @@ def join_unique(
     null-safe comparison hashes differently from a grouping, so here the split always applies.
     """
     theirs = {key: f"_their_{key}" for key in keys}
-    same_key = F.expr(all_of(f"{key} <=> {their}" for key, their in theirs.items()))
+    same_key = all_of(F.col(key).eqNullSafe(F.col(their)) for key, their in theirs.items())
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
@@ -36,14 +31,13 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Keep the first row of each key in ``order``.
 
     Spark applies this limit before the shuffle too, so a key sends at most one row per map task.
     """
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-    placed = rows.selectExpr("*", f"row_number() OVER ({window}) AS _place")
-    return placed.where("_place = 1").drop("_place")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def upsert(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,18 +50,3 @@ def upsert(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str]) ->
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-
-
-def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Part the rows of groups that one task can take from those of larger groups, if any.
-
-    This counts the groups at once, and both parts scan ``rows`` again: pass a stored table or a
-    checkpoint rather than a long computation.
-    """
-    limit = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
-    large_keys = rows.groupBy(*keys).count().where(f"count > {limit}").drop("count")
-    found = large_keys.count()
-    if not found:
-        return rows, None
-    large_keys = broadcast_if_small(checkpoint(large_keys), found)
-    return join_unique(rows, large_keys, keys, "anti"), join_unique(rows, large_keys, keys, "semi")

@@ -1,190 +1,69 @@
-"""Row numbers, ranks and running values that never put a large group in one task.
-
-An ``order`` is a list of column names, each optionally followed by ``DESC``. Nulls are smallest.
-"""
+"""Top lists, row numbers and ranks that never sort a whole table or semester in one task."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marklake.functions.sql import aliased, derive, summarise
-from marklake.operators.keyed import broadcast_if_small, join_unique, split_large_groups
+from marklake.operators.keyed import broadcast_if_small, join_unique
 from marklake.sources.scratch import checkpoint
 
-
-def top_rows(rows: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:
-    """The first ``count`` rows in ``order``, numbered from 1 in a leading column ``name``."""
-    top = rows.orderBy(*_sort_columns(order)).limit(count)
-    return top.selectExpr(f"bigint(row_number() OVER (ORDER BY {', '.join(order)})) AS {name}", "*")
-
-
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
-    """Number all rows from 1 in ``order``; also return how many there are.
-
-    The rows are sorted into consecutive slices. Only the size of each slice is collected, and the
-    sizes before it turn a row's place in its slice into its place overall.
-    """
-    sliced = _slice(rows, order)
-    sizes = summarise(sliced, ["_slice"], first_row="min(_row)", size="count(*)").collect()
-    shifts = [0] * (max((size["_slice"] for size in sizes), default=0) + 1)
-    numbered = 0
-    for index, first_row, size in sorted(sizes):
-        shifts[index] = numbered + 1 - first_row
-        numbered += size
-    place = f"_row + array({', '.join(f'{shift}L' for shift in shifts)})[_slice]"
-    return derive(sliced, **{name: place}).drop("_slice", "_row"), numbered
+Order = Sequence[Column | str]
 
 
-def rank_by_tally(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Rank rows within ``keys`` by a ``value`` with few distinct values, such as a rounded grade.
+def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
+    """The first ``count`` rows in ``order``, numbered from 1 in a leading column ``name``.
 
-    The highest value ranks first; ties share a rank and leave a gap. The window runs over one
-    count per value, and the rows themselves are not sorted. They are read more than once.
+    Every task keeps only its own best rows, and the window sees no more than ``count`` rows.
     """
-    tally = summarise(rows, [*keys, value], _rows="count(*)")
-    higher = f"sum(_rows) OVER (PARTITION BY {', '.join(keys)} ORDER BY {value} DESC) - _rows"
-    ranks = tally.selectExpr(*keys, value, f"1 + {higher} AS {name}")
-    return join_unique(rows, broadcast_if_small(ranks, tally.count()), [*keys, value])
+    place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return rows.orderBy(*order).limit(count).select(place.alias(name), "*")
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of the non-null values of each group; ``median`` would gather them in one task."""
-    values = rows.where(f"{value} IS NOT NULL").select(*keys, value)
-    placed = ordered_groups(values, keys, [value]).scan(_before=sum_before("1"), _size=total("1"))
-    middle = placed.rows.where("_before IN ((_size - 1) div 2, _size div 2)")
-    return summarise(middle, keys, **{name: f"double(avg({value}))"})
+def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort rows into consecutive slices, one per task, as marked by ``with_slice_positions``.
 
-
-class Scan(NamedTuple):
-    """A window function that can be put together from the slices of a group.
-
-    ``function`` runs over the rows of a slice, and again over one ``summary`` per slice.
-    ``merge`` combines the two results.
+    Spark draws the bounds between slices anew in each job, so a checkpoint fixes them.
     """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(with_slice_positions(in_order))
 
-    value: str
-    function: str
-    summary: str
-    merge: str
 
-
-def last_before(value: str) -> Scan:
-    """The last non-null value among the group's earlier rows."""
-    return Scan(
-        value,
-        "last({value}, true) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-        "max_by({value}, _row) FILTER (WHERE ({value}) IS NOT NULL)",
-        "coalesce({within}, {across})",
+def with_slice_positions(rows: DataFrame) -> DataFrame:
+    """Add the ``_slice``, or partition, of each row and a ``_row`` that counts up by one in it."""
+    return rows.withColumns(
+        {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     )
 
 
-def first_after(value: str) -> Scan:
-    """The first non-null value among the group's later rows."""
-    return Scan(
-        value,
-        "lead({value}) IGNORE NULLS OVER ({window})",
-        "min_by({value}, _row) FILTER (WHERE ({value}) IS NOT NULL)",
-        "coalesce({within}, {across})",
-    )
-
-
-def sum_before(value: str) -> Scan:
-    """The sum of a non-null integer over the group's earlier rows."""
-    return Scan(
-        value,
-        "(sum({value}) OVER ({window} ROWS UNBOUNDED PRECEDING) - ({value}))",
-        "sum({value})",
-        "{within} + {across}",
-    )
+def number_slices(sliced: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Number rows from 1 through all their slices; also return how many there are.
 
+    Only the size of each slice is collected. The sizes before a slice turn a row's place in it into
+    its place overall. The slices must be fixed, which they are if they come from a checkpoint.
+    """
+    sizes = sorted(sliced.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect())
+    shifts = [0] * (sizes[-1]["_slice"] + 1 if sizes else 1)
+    numbered = 0
+    for index, first_row, size in sizes:
+        shifts[index] = numbered + 1 - first_row
+        numbered += size
+    place = F.col("_row") + F.lit(shifts)[F.col("_slice")]
+    return sliced.withColumn(name, place).drop("_slice", "_row"), numbered
 
-def total(value: str) -> Scan:
-    """The sum over all rows of the group."""
-    return Scan(
-        value,
-        "sum({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
-        "sum({value})",
-        "{across}",
-    )
 
+def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """Number all rows from 1 in ``order``; also return how many there are."""
+    return number_slices(sorted_slices(rows, order), name)
 
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Rows in groups of any size, each with an order, ready for ``scan``.
 
-    Ordinary groups get a plain window. A large group is cut into consecutive slices, each with a
-    window of its own, and only one summary row per slice passes between them.
-    """
+def rank_by_tally(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Rank rows within ``keys`` by a ``value`` with few distinct values, such as a rounded grade.
 
-    keys: Sequence[str]
-    order: Sequence[str]
-    ordinary: DataFrame
-    sliced: DataFrame | None
-
-    @property
-    def rows(self) -> DataFrame:
-        """All rows, with the columns added so far."""
-        if self.sliced is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.sliced.drop("_slice", "_row"))
-
-    def derive(self, **expressions: str) -> Self:
-        """Add columns that depend on their own row only."""
-        sliced = None if self.sliced is None else derive(self.sliced, **expressions)
-        return replace(self, ordinary=derive(self.ordinary, **expressions), sliced=sliced)
-
-    def scan(self, **scans: Scan) -> Self:
-        """Add one column per scan. Successive scans of ordinary groups share one sort."""
-        columns = {
-            name: _over(scan, scan.value, self.keys, self.order) for name, scan in scans.items()
-        }
-        sliced = None if self.sliced is None else self._scan_slices(scans)
-        return replace(self, ordinary=derive(self.ordinary, **columns), sliced=sliced)
-
-    def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
-        slice_keys = [*self.keys, "_slice"]
-        summaries, across, merged = {}, {}, {}
-        for name, scan in scans.items():
-            summary, carried = f"_summary_{name}", f"_across_{name}"
-            summaries[summary] = scan.summary.format(value=scan.value)
-            across[carried] = _over(scan, summary, self.keys, ["_slice"])
-            within = _over(scan, scan.value, slice_keys, ["_row"])
-            merged[name] = scan.merge.format(within=within, across=carried)
-        per_slice = summarise(self.sliced, slice_keys, **summaries)
-        carries = checkpoint(per_slice.selectExpr(*slice_keys, *aliased(across)))
-        joined = join_unique(self.sliced, broadcast_if_small(carries, carries.count()), slice_keys)
-        return derive(joined, **merged).drop(*across)
-
-
-def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-    """Group ``rows`` for running calculations; they should be cheap to read more than once."""
-    ordinary, large = split_large_groups(rows, keys)
-    sliced = None if large is None else _slice(large, [*keys, *order])
-    return OrderedGroups(keys, order, ordinary, sliced)
-
-
-def _over(scan: Scan, value: str, keys: Sequence[str], order: Sequence[str]) -> str:
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-    return scan.function.format(value=value, window=window)
-
-
-def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort rows into slices numbered by ``_slice``; ``_row`` counts up by one within each.
-
-    The bounds between slices come from a sample, so a checkpoint fixes them for all readers.
+    The highest value ranks first; ties share a rank and leave a gap. The window runs over one
+    count per value, and the rows themselves are neither sorted nor shuffled. They are read twice.
     """
-    columns = _sort_columns(order)
-    in_order = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    return checkpoint(
-        derive(in_order, _slice="spark_partition_id()", _row="monotonically_increasing_id()")
-    )
-
-
-def _sort_columns(order: Sequence[str]) -> list[Column]:
-    return [
-        F.desc(term.removesuffix(" DESC")) if term.endswith(" DESC") else F.asc(term)
-        for term in order
-    ]
+    tally = rows.groupBy(*keys, value).count()
+    at_least_as_high = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.desc(value)))
+    ranks = checkpoint(tally.withColumn(name, at_least_as_high - F.col("count") + 1).drop("count"))
+    return join_unique(rows, broadcast_if_small(ranks, ranks.count()), [*keys, value])

@@ -1,175 +1,73 @@
-"""The profile store: settling and applying requests while ids and emails stay unique.
-
-Unique emails make students depend on one another: a request is refused if somebody else holds its
-address at that moment, which depends on what was refused before. That only concerns the students
-in a *circle*, those connected by claiming the same addresses, and circles never affect each other.
-So the clashes are worked out circle by circle, and everything else then follows per student.
-"""
+"""The profile store: settling and applying requests while ids and emails stay unique."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
-from marklake.functions.checks import too_long
-from marklake.functions.sql import derive, first_label, switch
-from marklake.operators.components import connected_components
-from marklake.operators.keyed import join_unique, split_large_groups, union_all
-from marklake.operators.ordering import OrderedGroups, last_before, ordered_groups, sum_before
-from marklake.operators.records import IS_STORED_ROW, apply_changes
-from marklake.operators.shared_emails import email_links
-from marklake.schemas import LIVE, PROFILE_LENGTHS
-from marklake.sources.scratch import checkpoint
-
-PATCHABLE = ("name", "age", "gender", "email", "previous_gpa", "status")
-PROFILE_COLUMNS = ("student_id", "name", "age", "gender", "email", "previous_gpa", "role", "status")
-CREATED_DEFAULTS = {"role": "coalesce(role, 'student')", "status": "'active'"}
-
-# A create ignores the status that it is sent, and a patch the role.
-_LONG_CREATE = too_long({name: most for name, most in PROFILE_LENGTHS.items() if name != "status"})
-_LONG_PATCH = too_long({name: most for name, most in PROFILE_LENGTHS.items() if name != "role"})
-_INCOMPLETE = "(student_id IS NULL OR name IS NULL)"
-
-# What a request would do if the store allowed it; null if it can never change anything.
-_ACTION = first_label(
-    [
-        ("create", f"op = 'create' AND NOT {_INCOMPLETE} AND NOT {_LONG_CREATE}"),
-        ("patch", f"op = 'patch' AND NOT {_LONG_PATCH}"),
-        ("delete", "op = 'delete'"),
-    ]
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marklake.functions.conditions import is_live
+from marklake.operators.email_clashes import email_clashes
+from marklake.operators.keyed import join_unique, union_all
+from marklake.operators.profile_log import (
+    CREATABLE,
+    PATCHABLE,
+    follow_profiles,
+    is_incomplete,
+    profile_log,
+    sets_too_long,
+)
+from marklake.operators.records import (
+    apply_changes,
+    as_new_rows,
+    is_stored_row,
+    outcome_is,
+    request_outcome,
 )
 
-_IS_LIVE = "(_exists IS TRUE AND _gone IS NOT TRUE)"
-_NOT_FOUND = ("not_found", f"NOT {_IS_LIVE}")
-_EMAIL_TAKEN = ("email_taken", "_clash")
-_OUTCOMES = {
-    "create": first_label(
-        [
-            ("invalid", _INCOMPLETE),
-            ("duplicate", "_exists"),
-            ("too_long", _LONG_CREATE),
-            _EMAIL_TAKEN,
-        ],
-        "created",
-    ),
-    "patch": first_label([_NOT_FOUND, ("too_long", _LONG_PATCH), _EMAIL_TAKEN], "updated"),
-    "delete": first_label([_NOT_FOUND], "deleted"),
-    "get": first_label([_NOT_FOUND], "found"),
-}
+PROFILE_COLUMNS = ("student_id", *CREATABLE, "status")
 
 
 def lookup_students(students: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add the live profile, and whether it was ``found``, to rows with a ``student_id``."""
-    live = students.where(LIVE).selectExpr(*PROFILE_COLUMNS, "true AS found")
-    return derive(join_unique(wanted, live, ["student_id"]), found="found IS TRUE")
+    answers = students.where(is_live()).select(*PROFILE_COLUMNS, F.lit(True).alias("found"))
+    return join_unique(wanted, answers, ["student_id"]).fillna(False, subset="found")
 
 
 def settle_requests(students: DataFrame, requests: DataFrame) -> DataFrame:
     """Give every request its ``outcome``. A deleted profile keeps both its id and its address."""
-    stored = students.selectExpr("student_id", "email", f"if({LIVE}, 'live', 'gone') AS action")
-    log = union_all([derive(requests, action=_ACTION), stored])
-    actions = log.where("action IS NOT NULL").select("request_id", "student_id", "email", "action")
-    turns = _follow_students(log, _email_clashes(actions)).rows.where(f"NOT {IS_STORED_ROW}")
-    outcome = switch("op", _OUTCOMES, "'unsupported'")
-    return turns.selectExpr(*requests.columns, f"{outcome} AS outcome")
+    clashes = F.col("clashes")
+    of_create = (
+        F.when(is_incomplete(), "invalid")
+        .when(F.col("finds_row"), "duplicate")
+        .when(sets_too_long(CREATABLE), "too_long")
+        .when(clashes, "email_taken")
+        .otherwise("created")
+    )
+    of_patch = (
+        F.when(sets_too_long(PATCHABLE), "too_long")
+        .when(clashes, "email_taken")
+        .otherwise("updated")
+    )
+    outcome = request_outcome(F.col("finds_live_row"), of_create, of_patch)
+    log = profile_log(students, requests)
+    turns = follow_profiles(log, email_clashes(log)).rows.where(~is_stored_row())
+    return turns.select(*requests.columns, outcome.alias("outcome"))
+
+
+def created_values() -> dict[str, Column]:
+    """The role and status of a new profile."""
+    return {"role": F.coalesce("role", F.lit("student")), "status": F.lit("active")}
+
+
+def created_profiles(settled: DataFrame, now: datetime | None = None) -> DataFrame:
+    """The rows that the settled requests create."""
+    created = settled.where(outcome_is("created")).select(*PROFILE_COLUMNS)
+    return as_new_rows(created.withColumns(created_values()), now)
 
 
 def apply_requests(
     students: DataFrame, settled: DataFrame, now: datetime | None = None
 ) -> DataFrame:
     """The whole store after the settled requests; deleted rows stay, flagged."""
-    accepted = settled.where("outcome = 'created'").selectExpr(*PROFILE_COLUMNS)
-    created = derive(accepted, **CREATED_DEFAULTS)
-    return apply_changes(students, created, settled, "student_id", PATCHABLE, now)
-
-
-def _follow_students(log: DataFrame, clashes: DataFrame | None) -> OrderedGroups:
-    """Add whether the profile ``_exists`` and is ``_gone`` at each turn, given all ``clashes``."""
-    if clashes is None:
-        marked = derive(log, _clash="false")
-    else:
-        marked = join_unique(log, derive(clashes, _clash="true"), ["student_id", "request_id"])
-    makes_row = f"{IS_STORED_ROW} OR action = 'create' AND _clash IS NOT TRUE"
-    ends_row = "action = 'gone' OR action = 'delete' AND _exists"
-    turns = ordered_groups(marked, ["student_id"], ["request_id"])
-    turns = turns.scan(_exists=last_before(f"if({makes_row}, true, NULL)"))
-    return turns.scan(_gone=last_before(f"if({ends_row}, true, NULL)"))
-
-
-def _email_clashes(actions: DataFrame) -> DataFrame | None:
-    """The requests whose address somebody else holds at their turn; None if none is shared."""
-    links = checkpoint(email_links(actions))
-    if links.isEmpty():
-        return None
-    circles = connected_components(links).selectExpr("node AS student_id", "component AS circle")
-    contested = checkpoint(join_unique(actions, circles, ["student_id"], "inner"))
-    small, large = split_large_groups(contested, ["circle"])
-    clashes = checkpoint(_clashes_in_turn(small))
-    return clashes if large is None else clashes.unionByName(_clashes_by_refinement(large))
-
-
-def _clashes_in_turn(actions: DataFrame) -> DataFrame:
-    """Walk through each circle in order of arrival; for circles small enough for one task."""
-
-    # Nested, so that it travels with the job and executors need no copy of this package.
-    def walk(batches):
-        from collections import Counter
-
-        walking = None
-        for batch in batches:
-            clashes = []
-            for circle, student, _, email, action in zip(*batch.to_pydict().values()):
-                if circle != walking:
-                    walking, is_live, held, holders = circle, {}, {}, Counter()
-                taken = email is not None and holders[email] > (held.get(student) == email)
-                clashes.append(taken and action in ("create", "patch"))
-                if clashes[-1]:
-                    continue
-                if action in ("live", "gone", "create") and student not in is_live:
-                    is_live[student], held[student] = action != "gone", email
-                    holders[email] += 1
-                elif action == "patch" and is_live.get(student) and email is not None:
-                    holders[held[student]] -= 1
-                    holders[email] += 1
-                    held[student] = email
-                elif action == "delete" and student in is_live:
-                    is_live[student] = False
-            yield batch.select(["student_id", "request_id"]).filter(clashes)
-
-    columns = actions.select("circle", "student_id", "request_id", "email", "action")
-    in_order = columns.repartition("circle").sortWithinPartitions("circle", "request_id")
-    return in_order.mapInArrow(walk, "student_id bigint, request_id bigint")
-
-
-def _clashes_by_refinement(actions: DataFrame) -> DataFrame:
-    """Find the clashes of circles of any size by correcting a guess until it confirms itself.
-
-    A clash depends only on earlier requests, so each pass gets right at least the earliest request
-    that the last one got wrong. It takes one pass per link of the longest chain of refusals that
-    cause one another, however many requests there are.
-    """
-    actions = checkpoint(actions)
-    guess = checkpoint(_clashes_given(actions, None))
-    while True:
-        better = checkpoint(_clashes_given(actions, guess))
-        if guess.union(better).groupBy("request_id").count().where("count = 1").isEmpty():
-            return better
-        guess = better
-
-
-def _clashes_given(actions: DataFrame, guess: DataFrame | None) -> DataFrame:
-    """The requests that meet another holder of their address if just those in ``guess`` clash."""
-    allowed = f"action = 'create' AND _exists IS NULL OR action = 'patch' AND {_IS_LIVE}"
-    takes = f"email IS NOT NULL AND ({IS_STORED_ROW} OR _clash IS NOT TRUE AND ({allowed}))"
-    turns = _follow_students(actions, guess).derive(_takes=takes)
-    turns = turns.scan(_held=last_before("if(_takes, email, NULL)"))
-
-    # Each claim is an entry in the ledger of its address, and of the address that it gives up.
-    moves = "int(_takes AND NOT (email <=> _held))"
-    claim = f"struct(email, {moves} AS holders_added, int(email <=> _held) AS own_hold)"
-    release = f"struct(_held AS email, -{moves} AS holders_added, int(NULL) AS own_hold)"
-    claims = turns.rows.where("email IS NOT NULL AND action != 'delete'")
-    entries = claims.selectExpr("student_id", "request_id", f"inline(array({claim}, {release}))")
-    ledger = ordered_groups(checkpoint(entries.dropna(subset="email")), ["email"], ["request_id"])
-    counted = ledger.scan(holders=sum_before("holders_added")).rows
-    clashes = counted.where(f"NOT {IS_STORED_ROW} AND holders > own_hold")
-    return clashes.select("student_id", "request_id")
+    extended = union_all([students, created_profiles(settled, now)])
+    return apply_changes(extended, settled, "student_id", PATCHABLE, now)

@@ -1,57 +1,58 @@
 """Following students from semester to semester.
 
 Semesters sort as text. Silver has one row per student and semester, so a window over one student
-is never longer than the academic calendar.
+is never longer than the academic calendar, not even for a placeholder id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from marklake.functions.rounding import round_sum
 from marklake.functions.scales import AT_RISK_GRADE_10
-from marklake.functions.sql import derive, summarise
 from marklake.functions.statistics import thousandths
-from marklake.operators.ordering import number_rows
 from marklake.sources.scratch import checkpoint
 
-_CAREER = "OVER (PARTITION BY student_id ORDER BY semester)"
-
 
 def student_transcript(silver: DataFrame) -> DataFrame:
     """Each record with the running mean, the change since the last one and the at-risk streak."""
-    running = derive(
-        silver,
-        semester_no=f"bigint(row_number() {_CAREER})",
-        grade_sum=f"sum({thousandths('grade_10')}) {_CAREER}",
-        previous_grade=f"lag(grade_10) {_CAREER}",
-        semesters_improved=f"sum(int(is_improved)) {_CAREER}",
-    )
-    last_safe = f"max(if(grade_10 < {AT_RISK_GRADE_10}, 0, semester_no)) {_CAREER}"
-    return running.selectExpr(
+    career = _career()
+    grade, number = F.col("grade_10"), F.col("semester_no")
+    running = silver.select(
         "student_id",
         "semester",
-        "semester_no",
-        "grade_10",
-        "grade_sum / (semester_no * 1000) AS cumulative_grade_10",
-        f"{round_sum('grade_10 - previous_grade', 2)} AS grade_change",
-        "semesters_improved",
-        f"semester_no - {last_safe} AS at_risk_streak",
+        F.count("*").over(career).alias("semester_no"),
+        grade,
+        (F.avg(thousandths(grade)).over(career) / 1000).alias("cumulative_grade_10"),
+        round_sum(grade - F.lag(grade).over(career), 2).alias("grade_change"),
+        F.count_if("is_improved").over(career).alias("semesters_improved"),
     )
+    last_safe = F.max(F.when(grade < AT_RISK_GRADE_10, 0).otherwise(number)).over(career)
+    return running.withColumn("at_risk_streak", number - last_safe)
 
 
 def grade_transitions(silver: DataFrame) -> DataFrame:
     """Count the moves from each letter to the letter of the very next semester, or to ``none``."""
-    steps = silver.selectExpr(
+    career = _career()
+    steps = silver.select(
         "semester",
-        "letter_grade AS from_grade",
-        f"lead(semester) {_CAREER} AS seen_next_in",
-        f"lead(letter_grade) {_CAREER} AS next_grade",
+        F.col("letter_grade").alias("from_grade"),
+        F.lead("semester").over(career).alias("seen_next_in"),
+        F.lead("letter_grade").over(career).alias("next_grade"),
     )
-    steps = checkpoint(summarise(steps, steps.columns, students="count(*)"))
-    calendar, _ = number_rows(steps.select("semester").distinct(), ["semester"], "term")
-    following = calendar.selectExpr("semester AS next_semester", "term - 1 AS term")
-    moves = derive(
-        steps.join(calendar.join(following, "term"), "semester"),
-        to_grade="if(seen_next_in = next_semester, next_grade, 'none')",
+    steps = checkpoint(steps.groupBy(*steps.columns).count())
+
+    semesters = sorted(row.semester for row in steps.select("semester").distinct().collect())
+    calendar = F.lit(semesters).cast("array<string>")
+    following = F.get(calendar, F.array_position(calendar, F.col("semester")).cast("int"))
+    to_grade = F.when(F.col("seen_next_in") == following, F.col("next_grade")).otherwise("none")
+    all_moves = F.sum("students").over(Window.partitionBy("semester", "from_grade"))
+    return (
+        steps.where(following.isNotNull())
+        .groupBy("semester", "from_grade", to_grade.alias("to_grade"))
+        .agg(F.sum("count").alias("students"))
+        .withColumn("share", F.col("students") / all_moves)
     )
-    counts = summarise(moves, ["semester", "from_grade", "to_grade"], students="sum(students)")
-    return derive(counts, share="students / sum(students) OVER (PARTITION BY semester, from_grade)")
+
+
+def _career() -> WindowSpec:
+    return Window.partitionBy("student_id").orderBy("semester")

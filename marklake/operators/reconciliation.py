@@ -1,62 +1,74 @@
 """Views across the lake and the stores, which are filled separately and can drift apart."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, first_label, summarise
+from marklake.functions.conditions import holds, is_live
 from marklake.operators.keyed import first_per_key, join_unique
 from marklake.operators.scores import current_scores
-from marklake.schemas import LIVE, MARKS
+from marklake.schemas import MARKS
 
 
 def reconcile_stores(silver: DataFrame, students: DataFrame, scores: DataFrame) -> DataFrame:
-    """Compare each student's latest semester record with their current score and their profile."""
-    latest = first_per_key(silver, ["student_id"], ["semester DESC"]).selectExpr(
-        "student_id", "semester", *(f"{name} AS silver_{name}" for name in MARKS)
+    """Compare each student's latest semester record with their current score and their profile.
+
+    Every side is reduced to one row per student before the joins.
+    """
+    latest = first_per_key(silver, ["student_id"], F.desc("semester")).select(
+        "student_id", "semester", *(F.col(name).alias(f"silver_{name}") for name in MARKS)
     )
     current = current_scores(scores).select("student_id", "score_id", *MARKS)
-    profiles = students.where(LIVE).selectExpr("student_id", "true AS has_profile")
-    differing = " + ".join(f"int({name} != silver_{name})" for name in MARKS)
-    everyone = latest.join(current, "student_id", "full").join(profiles, "student_id", "full")
-    compared = everyone.selectExpr(
-        "student_id",
-        "has_profile IS TRUE AS has_profile",
-        "semester",
-        "score_id",
-        f"{differing} AS marks_differing",
+    profiles = students.where(is_live()).select("student_id", F.lit(True).alias("has_profile"))
+
+    differing = sum((F.col(name) != F.col(f"silver_{name}")).cast("int") for name in MARKS)
+    state = (
+        F.when(differing == 0, "match")
+        .when(differing > 0, "mismatch")
+        .when(F.col("semester").isNotNull(), "silver_only")
+        .when(F.col("score_id").isNotNull(), "score_only")
+        .otherwise("profile_only")
+    )
+    return (
+        latest.join(current, "student_id", "full")
+        .join(profiles, "student_id", "full")
+        .select(
+            "student_id",
+            holds(F.col("has_profile")).alias("has_profile"),
+            "semester",
+            "score_id",
+            differing.alias("marks_differing"),
+            state.alias("state"),
+        )
     )
-    states = [
-        ("match", "marks_differing = 0"),
-        ("mismatch", "marks_differing > 0"),
-        ("silver_only", "semester IS NOT NULL"),
-        ("score_only", "score_id IS NOT NULL"),
-    ]
-    return derive(compared, state=first_label(states, "profile_only"))
 
 
 def advisor_worklist(
     at_risk: DataFrame, students: DataFrame, notifications: DataFrame
 ) -> DataFrame:
     """Add contact details to ``reports.at_risk_scores``, and whether an alert was sent and read."""
-    profiles = students.where(LIVE).selectExpr("student_id", "email", "status AS profile_status")
-    alerts = summarise(
-        notifications.where("event_type = 'at_risk_alert' AND status = 'sent'"),
-        ["recipient_id"],
-        alerts_sent="count(*)",
-        alerts_read="count_if(is_read)",
-        last_alert_at="max(created_at)",
+    profiles = students.where(is_live()).select(
+        "student_id", "email", F.col("status").alias("profile_status")
+    )
+    alerts = (
+        notifications.where((F.col("event_type") == "at_risk_alert") & (F.col("status") == "sent"))
+        .groupBy("recipient_id")
+        .agg(
+            F.count("*").alias("alerts_sent"),
+            F.count_if("is_read").alias("alerts_read"),
+            F.max("created_at").alias("last_alert_at"),
+        )
+    )
+    cases = at_risk.select("score_id", "student_id", "total_score", "risk_level")
+    cases = join_unique(cases, profiles, ["student_id"])
+    cases = cases.withColumn("recipient_id", F.col("student_id").cast("string"))
+    follow_up = (
+        F.when(F.col("alerts_sent") == 0, "not_alerted")
+        .when(F.col("alerts_read") == 0, "unread")
+        .otherwise("read")
     )
-    cases = derive(at_risk, recipient_id="string(student_id)")
-    cases = join_unique(join_unique(cases, profiles, ["student_id"]), alerts, ["recipient_id"])
-    follow_ups = [("not_alerted", "alerts_sent IS NULL"), ("unread", "alerts_read = 0")]
-    return cases.selectExpr(
-        "score_id",
-        "student_id",
-        "total_score",
-        "risk_level",
-        "email",
-        "profile_status",
-        "coalesce(alerts_sent, 0) AS alerts_sent",
-        "coalesce(alerts_read, 0) AS alerts_read",
-        "last_alert_at",
-        f"{first_label(follow_ups, 'read')} AS follow_up",
+    return (
+        join_unique(cases, alerts, ["recipient_id"])
+        .drop("recipient_id")
+        .fillna(0, subset=["alerts_sent", "alerts_read"])
+        .withColumn("follow_up", follow_up)
     )

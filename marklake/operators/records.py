@@ -9,66 +9,91 @@ accepted requests into the stored rows, and no longer cares about order between
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, summarise, timestamp
-from marklake.operators.keyed import union_all
-from marklake.operators.ordering import ordered_groups, sum_before
-from marklake.schemas import LIVE
+from marklake.functions.clock import timestamp
+from marklake.functions.conditions import holds, is_live
+from marklake.operators.running import ordered_groups, rows_before
 
-IS_REFUSED = "outcome NOT IN ('created', 'updated', 'deleted', 'found')"
-
-# A stored row takes part in settling as an entry without a request id, which sorts first.
-IS_STORED_ROW = "(request_id IS NULL)"
+# The outcomes of requests that changed the store, and of all that were not refused.
+CHANGES = ("created", "updated", "deleted")
+SUCCESSES = (*CHANGES, "found")
 
 
 def only(requests: DataFrame, op: str) -> DataFrame:
     """The requests of one kind."""
-    return requests.where(requests["op"] == op)
+    return requests.where(F.col("op") == op)
+
+
+def outcome_is(*outcomes: str) -> Column:
+    """Whether a settled request ended in one of these ways."""
+    return F.col("outcome").isin(*outcomes)
+
+
+def is_stored_row() -> Column:
+    """A stored row takes part in settling as an entry without a request id, which sorts first."""
+    return F.col("request_id").isNull()
+
+
+def request_outcome(finds_row: Column, of_create: Column, of_patch: Column) -> Column:
+    """The outcome of any request, given whether it ``finds_row`` live at its turn."""
+    op = F.col("op")
+    return (
+        F.when(op == "create", of_create)
+        .when(~op.isin("patch", "delete", "get"), "unsupported")
+        .when(~holds(finds_row), "not_found")
+        .when(op == "patch", of_patch)
+        .when(op == "delete", "deleted")
+        .when(op == "get", "found")
+    )
 
 
 def outcome_counts(settled: DataFrame) -> DataFrame:
     """Count settled requests by kind and outcome."""
-    return summarise(settled, ["op", "outcome"], request_count="count(*)")
+    return settled.groupBy("op", "outcome").agg(F.count("*").alias("request_count"))
+
+
+def as_new_rows(rows: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Stamp rows as just created and live."""
+    return rows.withColumns({"created_at": timestamp(now), "is_deleted": F.lit(False)})
 
 
 def apply_changes(
     stored: DataFrame,
-    created: DataFrame | None,
     settled: DataFrame,
     row_id: str,
     patchable: Sequence[str],
     now: datetime | None = None,
 ) -> DataFrame:
-    """Add the ``created`` rows, then apply the accepted patches and deletes of ``settled``.
+    """Apply the accepted patches and deletes of ``settled`` to the rows with their ``row_id``.
 
     Per column the last non-null value wins. The changes are folded to one per row before the join,
     however many a row has. ``patches_applied`` counts the patches of this call.
     """
-    moment = timestamp(now)
-    if created is not None:
-        stored = union_all([stored, derive(created, created_at=moment, is_deleted="false")])
-    latest = {
-        f"_new_{name}": (
-            f"max_by({name}, request_id) FILTER (WHERE outcome = 'updated' AND {name} IS NOT NULL)"
-        )
+    is_patch = outcome_is("updated")
+    last_sent = {
+        f"_new_{name}": F.max_by(name, F.when(is_patch & F.isnotnull(name), F.col("request_id")))
         for name in patchable
     }
-    changes = summarise(
-        settled.where("outcome IN ('updated', 'deleted')"),
-        [row_id],
-        _patches="count_if(outcome = 'updated')",
-        _deleted="bool_or(outcome = 'deleted')",
-        **latest,
-    )
-    changed = derive(
-        stored.join(changes, row_id, "left"),
-        **{name: f"coalesce(_new_{name}, {name})" for name in patchable},
-        updated_at=f"if(_patches IS NULL, updated_at, {moment})",
-        is_deleted="if(_deleted, true, is_deleted)",
-        patches_applied="coalesce(_patches, 0)",
+    changes = (
+        settled.where(outcome_is("updated", "deleted"))
+        .groupBy(row_id)
+        .agg(
+            F.count_if(is_patch).alias("_patches"),
+            F.bool_or(~is_patch).alias("_deleted"),
+            *(value.alias(name) for name, value in last_sent.items()),
+        )
     )
-    return changed.drop("_patches", "_deleted", *latest)
+    is_changed = F.isnotnull("_patches")
+    new_values = {
+        **{name: F.coalesce(f"_new_{name}", name) for name in patchable},
+        "updated_at": F.when(is_changed, timestamp(now)).otherwise(F.col("updated_at")),
+        "is_deleted": F.when(F.col("_deleted"), True).otherwise(F.col("is_deleted")),
+        "patches_applied": F.coalesce("_patches", F.lit(0)),
+    }
+    changed = stored.join(changes, row_id, "left").withColumns(new_values)
+    return changed.drop("_patches", "_deleted", *last_sent)
 
 
 def settle_deletes(stored: DataFrame, deletes: DataFrame, row_id: str) -> DataFrame:
@@ -76,19 +101,17 @@ def settle_deletes(stored: DataFrame, deletes: DataFrame, row_id: str) -> DataFr
 
     A student's nth delete meets their nth live row, counted from the greatest id.
     """
-    live = stored.where(LIVE).selectExpr("student_id", f"{row_id} AS row_id")
-    targets, queue = (
-        ordered_groups(rows, ["student_id"], [order]).scan(_turn=sum_before("1")).rows
-        for rows, order in ((live, "row_id DESC"), (deletes, "request_id"))
-    )
-    met = queue.join(targets, ["student_id", "_turn"], "left")
-    outcome = "if(row_id IS NULL, 'not_found', 'deleted') AS outcome"
-    return met.selectExpr(*deletes.columns, outcome, "row_id")
+    live = stored.where(is_live()).select("student_id", F.col(row_id).alias("row_id"))
+    targets = ordered_groups(live, ["student_id"], [F.desc("row_id")]).scan(turn=rows_before())
+    queue = ordered_groups(deletes, ["student_id"], ["request_id"]).scan(turn=rows_before())
+    outcome = F.when(F.isnull("row_id"), "not_found").otherwise("deleted")
+    met = queue.rows.join(targets.rows, ["student_id", "turn"], "left")
+    return met.select(*deletes.columns, outcome.alias("outcome"), "row_id")
 
 
 def flag_deleted(
     stored: DataFrame, settled: DataFrame, row_id: str, now: datetime | None = None
 ) -> DataFrame:
     """Set ``is_deleted`` on the rows that ``settle_deletes`` chose, and keep every row."""
-    flags = settled.selectExpr(f"row_id AS {row_id}", "outcome")
-    return apply_changes(stored, None, flags, row_id, (), now).selectExpr(*stored.columns)
+    flags = settled.select(F.col("row_id").alias(row_id), "outcome")
+    return apply_changes(stored, flags, row_id, (), now).select(*stored.columns)

@@ -5,109 +5,98 @@ They count scores, so a student with two live scores counts twice.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from marklake.functions import messages, scales
 from marklake.functions.rounding import round_binary
-from marklake.functions.sql import derive, quoted, summarise
-from marklake.functions.statistics import nearest_mean, percentage
+from marklake.functions.statistics import nearest_mean, percentage, percentage_where
 from marklake.operators.ordering import number_rows, top_rows
-from marklake.sources.scratch import checkpoint
 
 LONGEST_TOP_LIST = 50
 
-_PASSES = "count_if(is_pass)"
-_FAILS = "count_if(NOT is_pass)"
-_MEAN_TOTAL = round_binary(nearest_mean("total_score"), 2)
-_HEADLINE = {
-    "total_students": "count(*)",
-    "pass_count": _PASSES,
-    "fail_count": _FAILS,
-    "pass_rate_pct": round_binary(percentage(_PASSES), 2),
-    "fail_rate_pct": round_binary(percentage(_FAILS), 2),
-}
-
 
 def class_summary(graded: DataFrame) -> DataFrame:
     """Passes, failures and letters, with zero totals left out of the mean; no row for no scores."""
-    mean = round_binary(nearest_mean("if(total_score != 0, total_score, NULL)"), 2)
-    letters = {f"grade_{key.lower()}": f"count_if(grade = '{key}')" for key in scales.TIERS}
-    summary = summarise(graded, **_HEADLINE, avg_total_score=f"coalesce({mean}, 0)", **letters)
-    return summary.where("total_students > 0")
+    total, grade = F.col("total_score"), F.col("grade")
+    return graded.agg(
+        *_headline_figures(),
+        F.coalesce(_mean(F.when(total != 0, total)), F.lit(0.0)).alias("avg_total_score"),
+        *(F.count_if(grade == letter).alias(f"grade_{letter.lower()}") for letter in scales.TIERS),
+    ).where(F.col("total_students") > 0)
 
 
 def class_overview(graded: DataFrame) -> DataFrame:
     """The headline figures, zero totals included, with maps of counts; no row for no scores."""
-    overview = summarise(
-        graded,
-        **_HEADLINE,
-        avg_total_score=_MEAN_TOTAL,
-        max_total_score="max(total_score)",
-        min_total_score="min(total_score)",
-        grade_distribution=_occurring(_tally("grade", scales.TIERS)),
-        performance_distribution=_occurring(_tally("performance_tier", scales.TIERS.values())),
-    )
-    return overview.where("total_students > 0")
+    total = F.col("total_score")
+    letters = _tally(F.col("grade"), scales.TIERS)
+    tiers = _tally(F.col("performance_tier"), scales.TIERS.values())
+    return graded.agg(
+        *_headline_figures(),
+        _mean(total).alias("avg_total_score"),
+        F.max(total).alias("max_total_score"),
+        F.min(total).alias("min_total_score"),
+        _occurring(letters).alias("grade_distribution"),
+        _occurring(tiers).alias("performance_distribution"),
+    ).where(F.col("total_students") > 0)
 
 
 def grade_distribution(graded: DataFrame) -> DataFrame:
     """The count and share of each letter that occurs."""
-    tally = summarise(graded, letters=_occurring(_tally("grade", scales.TIERS)), scores="count(*)")
-    letters = tally.selectExpr("explode(letters) AS (grade, student_count)", "scores")
-    share = round_binary(percentage("student_count", "scores"), 2)
-    return letters.selectExpr("grade", "student_count", f"{share} AS percentage")
+    letters = _histogram(graded, "grade", scales.TIERS).where(F.col("student_count") > 0)
+    share = round_binary(F.col("share"), 2)
+    return letters.select("grade", "student_count", share.alias("percentage"))
 
 
 def score_bands(graded: DataFrame) -> DataFrame:
     """The histogram of totals: always all eight bands, highest first."""
-    banded = derive(graded, band=scales.SCORE_BANDS.label("total_score"))
-    tally = summarise(banded, bands=_tally("band", scales.SCORE_BANDS.labels), scores="count(*)")
-    bands = tally.selectExpr("posexplode(bands) AS (place, band, student_count)", "scores")
-    share = round_binary(percentage("student_count", "scores"), 1)
-    return bands.selectExpr(
-        "band", "place + 1L AS sort_order", "student_count", f"coalesce({share}, 0) AS pct"
+    banded = graded.withColumn("band", scales.SCORE_BANDS.label(F.col("total_score")))
+    return _histogram(banded, "band", scales.SCORE_BANDS.labels).select(
+        "band",
+        (F.col("place") + 1).cast("bigint").alias("sort_order"),
+        "student_count",
+        F.coalesce(round_binary(F.col("share"), 1), F.lit(0.0)).alias("pct"),
     )
 
 
 def gender_breakdown(graded: DataFrame) -> DataFrame:
     """Results by gender as it was recorded, numbered from the highest mean."""
-    groups = summarise(
-        derive(graded, gender="if(gender != '', gender, 'Unknown')"),
-        ["gender"],
-        student_count="count(*)",
-        avg_score=_MEAN_TOTAL,
-        pass_count=_PASSES,
-        fail_count=_FAILS,
-        pass_rate_pct=round_binary(percentage(_PASSES), 1),
+    gender, passed = F.col("gender"), F.col("is_pass")
+    groups = graded.groupBy(F.when(gender != "", gender).otherwise("Unknown").alias("gender")).agg(
+        F.count("*").alias("student_count"),
+        _mean(F.col("total_score")).alias("avg_score"),
+        F.count_if(passed).alias("pass_count"),
+        F.count_if(~passed).alias("fail_count"),
+        round_binary(percentage_where(passed), 1).alias("pass_rate_pct"),
     )
     # Gender is free text, so nothing bounds the number of groups.
-    numbered, _ = number_rows(checkpoint(groups), ["avg_score DESC", "gender"], "sort_order")
+    numbered, _ = number_rows(groups, [F.desc("avg_score"), "gender"], "sort_order")
     return numbered
 
 
 def attendance_impact(graded: DataFrame) -> DataFrame:
     """Results by attendance bucket."""
-    return summarise(
-        derive(graded, attendance_bucket=scales.ATTENDANCE_BINS.label("attendance_rate")),
-        ["attendance_bucket"],
-        student_count="count(*)",
-        avg_total_score=_MEAN_TOTAL,
-        pass_rate_pct=round_binary(percentage(_PASSES), 1),
+    bucket = scales.ATTENDANCE_BINS.label(F.col("attendance_rate"))
+    return graded.groupBy(bucket.alias("attendance_bucket")).agg(
+        F.count("*").alias("student_count"),
+        _mean(F.col("total_score")).alias("avg_total_score"),
+        round_binary(percentage_where(F.col("is_pass")), 1).alias("pass_rate_pct"),
     )
 
 
 def at_risk_scores(graded: DataFrame) -> DataFrame:
     """The scores that fail or whose attendance is low, with a risk level and a reason."""
-    return graded.where(scales.is_at_risk("total_score", "attendance_rate")).selectExpr(
+    total, attendance = F.col("total_score"), F.col("attendance_rate")
+    return graded.where(scales.is_at_risk(total, attendance)).select(
         "score_id",
         "student_id",
         "name",
-        "total_score",
+        total,
         "pass_fail",
         "grade",
-        "attendance_rate",
-        f"{scales.risk_level('total_score', 'attendance_rate')} AS risk_level",
-        "if(is_pass, 'Low attendance', 'Low score') AS reason",
+        attendance,
+        scales.risk_level(total, attendance).alias("risk_level"),
+        F.when(F.col("is_pass"), "Low attendance").otherwise("Low score").alias("reason"),
     )
 
 
@@ -122,12 +111,12 @@ def top_students(graded: DataFrame, count: int = 10) -> DataFrame:
     if not 1 <= count <= LONGEST_TOP_LIST:
         raise ValueError(f"count must lie between 1 and {LONGEST_TOP_LIST}")
     shown = graded.select("score_id", "student_id", "name", "total_score", "grade", "pass_fail")
-    return top_rows(shown, ["total_score DESC", "score_id"], count, "rank")
+    return top_rows(shown, [F.desc("total_score"), "score_id"], count, "rank")
 
 
 def pass_fail_statements(graded: DataFrame) -> DataFrame:
     """Each score's result, its parts and a one-line statement."""
-    return graded.selectExpr(
+    return graded.select(
         "score_id",
         "student_id",
         "name",
@@ -146,33 +135,63 @@ def pass_fail_statements(graded: DataFrame) -> DataFrame:
 
 def report_cards(graded: DataFrame) -> DataFrame:
     """A nested report card for each score."""
-    return graded.selectExpr(
+    papers = ("quiz1", "quiz2", "quiz3", "midterm", "final")
+    parts = ("quiz", "midterm", "final")
+    breakdown = F.struct(
+        *(F.col(f"{paper}_marks").alias(paper) for paper in papers),
+        *(F.col(f"{part}_score").alias(f"{part}_weighted") for part in parts),
+        "total_score",
+    )
+    result = F.struct("grade", "grade_point", "pass_fail", "is_pass", "performance_tier")
+    return graded.select(
         "score_id",
         "student_id",
         "name",
-        """struct(
-            quiz1_marks AS quiz1, quiz2_marks AS quiz2, quiz3_marks AS quiz3,
-            midterm_marks AS midterm, final_marks AS final,
-            quiz_score AS quiz_weighted, midterm_score AS midterm_weighted,
-            final_score AS final_weighted, total_score
-        ) AS score_breakdown""",
-        "struct(grade, grade_point, pass_fail, is_pass, performance_tier) AS result",
-        "struct(lectures_attended, labs_attended, attendance_rate) AS attendance",
+        breakdown.alias("score_breakdown"),
+        result.alias("result"),
+        F.struct("lectures_attended", "labs_attended", "attendance_rate").alias("attendance"),
         "previous_gpa",
         _message(messages.REPORT_CARD),
     )
 
 
-def _message(template: str) -> str:
-    text = messages.render_result(template, "pass_fail", total="string(total_score)")
-    return f"{text} AS message"
+def _headline_figures() -> list[Column]:
+    passed = F.col("is_pass")
+    return [
+        F.count("*").alias("total_students"),
+        F.count_if(passed).alias("pass_count"),
+        F.count_if(~passed).alias("fail_count"),
+        round_binary(percentage_where(passed), 2).alias("pass_rate_pct"),
+        round_binary(percentage_where(~passed), 2).alias("fail_rate_pct"),
+    ]
+
 
+def _mean(total: Column) -> Column:
+    return round_binary(nearest_mean(total), 2)
 
-def _tally(column: str, labels: Iterable[str]) -> str:
+
+def _message(template: str) -> Column:
+    text = messages.render_result(template, F.col("pass_fail"), total=F.col("total_score"))
+    return text.alias("message")
+
+
+def _tally(value: Column, labels: Iterable[str]) -> Column:
     """An aggregate map from each label, in the order given, to its number of rows."""
-    counts = (f"{label}, count_if({column} = {label})" for label in map(quoted, labels))
-    return f"map({', '.join(counts)})"
+    labels = list(labels)
+    counts = [F.count_if(value == label) for label in labels]
+    return F.map_from_arrays(F.lit(labels), F.array(*counts))
+
+
+def _occurring(tally: Column) -> Column:
+    return F.map_filter(tally, lambda label, count: count > 0)
+
 
+def _histogram(rows: DataFrame, column: str, labels: Iterable[str]) -> DataFrame:
+    """One row per label with its ``place`` from 0, ``student_count`` and percentage ``share``.
 
-def _occurring(tally: str) -> str:
-    return f"map_filter({tally}, (label, found) -> found > 0)"
+    The counts and their total come from one aggregate, so no join is needed to relate them.
+    """
+    bars = rows.agg(
+        _tally(F.col(column), labels).alias("tally"), F.count("*").alias("all_rows")
+    ).select(F.posexplode("tally").alias("place", column, "student_count"), "all_rows")
+    return bars.withColumn("share", percentage(F.col("student_count"), F.col("all_rows")))

@@ -1,49 +1,47 @@
-"""The forgiving reading of mark sheets that fills the profile and score stores.
-
-The functions take the text cells that ``sources.mark_sheets.split_lines`` returns.
-"""
+"""The forgiving reading of mark sheets that fills the profile and score stores."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marklake.functions.sql import all_of
+from marklake.functions.conditions import all_of
 from marklake.functions.text import parse_number, strip
 from marklake.schemas import COUNTS, SHEET_LIMITS, SHEET_TYPES
 
 EMAIL_DOMAIN = "campus.example"
-PROFILE_CELLS = ("student_id", "name", "age", "gender", "previous_gpa")
-
-
-def lenient_marks(cells: DataFrame) -> DataFrame:
-    """The numbers of every line. An unreadable id is null and any other unreadable number 0."""
-    numbers = [f"coalesce({_number(name)}, 0) AS {name}" for name in (*SHEET_LIMITS, *COUNTS)]
-    return cells.selectExpr("line_id", f"{_number('student_id')} AS student_id", *numbers)
-
 
-def roster(cells: DataFrame, domain: str = EMAIL_DOMAIN) -> DataFrame:
-    """A profile with a generated address for every line whose id, age and GPA can be read."""
-    profiles = cells.where(_gives_profile()).selectExpr(
-        "line_id",
-        f"{_number('student_id')} AS student_id",
-        f"coalesce({strip('name')}, '') AS name",
-        f"{_number('age')} AS age",
-        f"{strip('gender')} AS gender",
-        f"{_number('previous_gpa')} AS previous_gpa",
-    )
-    email = F.concat(F.lit("student"), F.expr("string(student_id)"), F.lit(f"@{domain}"))
-    return profiles.withColumns({"email": email, "role": F.lit("student")})
 
+def read_cells(cells: DataFrame) -> DataFrame:
+    """Type the text cells of ``split_lines``, ignoring white space; an unreadable number is null.
 
-def lines_without_profile(cells: DataFrame) -> DataFrame:
-    """The lines that ``roster`` leaves out."""
-    return cells.where(f"NOT {_gives_profile()}")
+    A line ``gives_profile`` if it has an id and a second cell, and its age and GPA are each either
+    empty or readable.
+    """
+    values = {
+        name: strip(F.col(name))
+        if column_type == "string"
+        else parse_number(F.col(name), column_type, padded=True)
+        for name, column_type in SHEET_TYPES.items()
+    }
+    optional = [F.isnull(name) | values[name].isNotNull() for name in ("age", "previous_gpa")]
+    gives_profile = all_of([F.col("has_separator"), values["student_id"].isNotNull(), *optional])
+    return cells.withColumns({**values, "gives_profile": gives_profile}).drop("has_separator")
 
 
-def _number(name: str) -> str:
-    return parse_number(name, SHEET_TYPES[name], padded=True)
+def lenient_marks(lines: DataFrame) -> DataFrame:
+    """The id and numbers of every line from ``read_cells``; an unreadable number is 0."""
+    numbers = [F.coalesce(name, F.lit(0)).alias(name) for name in (*SHEET_LIMITS, *COUNTS)]
+    return lines.select("line_id", "student_id", *numbers)
 
 
-def _gives_profile() -> str:
-    optional = ("age", "previous_gpa")
-    readable = [f"{name} IS NULL OR {_number(name)} IS NOT NULL" for name in optional]
-    return all_of(["has_separator", f"{_number('student_id')} IS NOT NULL", *readable])
+def roster(lines: DataFrame, domain: str = EMAIL_DOMAIN) -> DataFrame:
+    """A profile with a generated address for every line from ``read_cells`` that gives one."""
+    return lines.where("gives_profile").select(
+        "line_id",
+        "student_id",
+        F.coalesce("name", F.lit("")).alias("name"),
+        "age",
+        "gender",
+        "previous_gpa",
+        F.concat(F.lit("student"), "student_id", F.lit(f"@{domain}")).alias("email"),
+        F.lit("student").alias("role"),
+    )

@@ -6,67 +6,47 @@ carry the ``score_id`` of the row that they create or act on.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from marklake.functions.checks import broken_rules, in_range, too_long
+from marklake.functions.conditions import all_of, broken_rules, holds, in_range, is_live, too_long
 from marklake.functions.rounding import round_binary
-from marklake.functions.scales import risk_level
-from marklake.functions.sql import aliased, all_of, derive, first_label, summarise, switch
-from marklake.operators.grading import hundred_point_grades
+from marklake.operators.grading import HUNDRED_POINT_COLUMNS, hundred_point_grades
 from marklake.operators.keyed import first_per_key, join_unique, union_all
-from marklake.operators.ordering import last_before, ordered_groups
-from marklake.operators.records import IS_STORED_ROW, apply_changes
-from marklake.schemas import COUNTS, LIVE, MARK_LIMITS, MARKS, SCORE_LENGTHS, SHEET_COLUMNS
+from marklake.operators.records import (
+    apply_changes,
+    as_new_rows,
+    is_stored_row,
+    outcome_is,
+    request_outcome,
+)
+from marklake.operators.running import OrderedGroups, last_before, ordered_groups
+from marklake.schemas import COUNTS, MARK_LIMITS, MARKS, SCORE_LENGTHS, SHEET_COLUMNS
 
 PATCHABLE = (*MARKS, *COUNTS)
 
-# What must hold for a new score, under the message that is recorded when it does not.
-_CREATE_RULES = {
-    "missing student_id": "student_id IS NOT NULL",
-    **{f"invalid {name}": in_range(name, limit) for name, limit in MARK_LIMITS.items()},
-}
-_VALID_CREATE = f"({all_of(_CREATE_RULES.values())} IS TRUE)"
-_STORABLE = f"({_VALID_CREATE} AND NOT {too_long(SCORE_LENGTHS)})"
-_BAD_PATCH = f"({all_of(in_range(name, limit) for name, limit in MARK_LIMITS.items())} IS FALSE)"
-
-# A create stores marks to one decimal and counts that default to zero; a patch, what it sends.
-_CREATED_VALUES = {
-    **{name: round_binary(name, 1) for name in MARKS},
-    **{name: f"coalesce({name}, 0)" for name in COUNTS},
-}
-
-# The outcome of each kind of request, given whether the student `_has_score` at its turn.
-_NOT_FOUND = ("not_found", "_has_score IS NOT TRUE")
-_OUTCOMES = {
-    "create": first_label(
-        [
-            ("invalid", f"NOT {_VALID_CREATE}"),
-            ("duplicate", "_has_score"),
-            ("too_long", too_long(SCORE_LENGTHS)),
-        ],
-        "created",
-    ),
-    "patch": first_label([_NOT_FOUND, ("invalid", _BAD_PATCH)], "updated"),
-    "delete": first_label([_NOT_FOUND], "deleted"),
-    "get": first_label([_NOT_FOUND], "found"),
-}
-
 
 def graded_live_scores(scores: DataFrame) -> DataFrame:
     """All live rows with their computed fields; a student may have several."""
-    return hundred_point_grades(scores.where(LIVE))
+    return hundred_point_grades(scores.where(is_live()))
 
 
 def current_scores(scores: DataFrame) -> DataFrame:
     """Each student's current score."""
-    return first_per_key(scores.where(LIVE), ["student_id"], ["score_id DESC"])
+    return first_per_key(scores.where(is_live()), ["student_id"], F.desc("score_id"))
 
 
 def flag_superseded(scores: DataFrame) -> DataFrame:
     """Add ``is_superseded``: the row is live, but so is a later one of the same student."""
-    live = summarise(scores.where(LIVE), ["student_id"], _newest="max(score_id)", _rows="count(*)")
-    doubled = join_unique(scores, live.where("_rows > 1").drop("_rows"), ["student_id"])
-    return derive(doubled, is_superseded=f"({LIVE} AND score_id < _newest) IS TRUE").drop("_newest")
+    doubled = (
+        scores.where(is_live())
+        .groupBy("student_id")
+        .agg(F.max("score_id").alias("current_id"), F.count("*").alias("live_rows"))
+        .where(F.col("live_rows") > 1)
+    )
+    is_superseded = holds(is_live() & (F.col("score_id") < F.col("current_id")))
+    compared = join_unique(scores, doubled, ["student_id"])
+    return compared.withColumn("is_superseded", is_superseded).drop("current_id", "live_rows")
 
 
 def lookup_scores(scores: DataFrame, wanted: DataFrame, by: str = "student_id") -> DataFrame:
@@ -76,123 +56,132 @@ def lookup_scores(scores: DataFrame, wanted: DataFrame, by: str = "student_id")
     """
     if by not in ("student_id", "score_id"):
         raise ValueError(f"scores are looked up by student_id or score_id, not by {by}")
-    candidates = current_scores(scores) if by == "student_id" else scores.where(LIVE)
-    answers = join_unique(wanted, derive(hundred_point_grades(candidates), found="true"), [by])
-    return derive(answers, found="found IS TRUE")
+    candidates = current_scores(scores) if by == "student_id" else scores.where(is_live())
+    answers = hundred_point_grades(candidates).withColumn("found", F.lit(True))
+    return join_unique(wanted, answers, [by]).fillna(False, subset="found")
 
 
 def validate_creates(creates: DataFrame) -> DataFrame:
     """List the ``errors`` of requests for new scores, and normalise the values of the accepted."""
-    checked = derive(creates, accepted=_VALID_CREATE)
-    return checked.selectExpr(
+    rules, accepted = _create_rules(), F.col("accepted")
+    errors = F.when(accepted, "").otherwise(F.array_join(broken_rules(rules), "; "))
+    return creates.withColumn("accepted", holds(all_of(rules.values()))).select(
         "request_id",
         "student_id",
-        "accepted",
-        f"if(accepted, '', array_join({broken_rules(_CREATE_RULES)}, '; ')) AS errors",
-        *aliased({name: f"if(accepted, {value}, NULL)" for name, value in _CREATED_VALUES.items()}),
+        accepted,
+        errors.alias("errors"),
+        *(F.when(accepted, value).alias(name) for name, value in created_values().items()),
     )
 
 
+def created_values() -> dict[str, Column]:
+    """What a create stores: marks to one decimal and counts that default to zero.
+
+    A patch, in contrast, stores exactly what it sends.
+    """
+    marks = {name: round_binary(F.col(name), 1) for name in MARKS}
+    return marks | {name: F.coalesce(name, F.lit(0)) for name in COUNTS}
+
+
 def settle_creates(scores: DataFrame, creates: DataFrame) -> DataFrame:
     """Settle a log of creates alone: a student without a score gets their first storable one.
 
-    An aggregate finds that request, so nothing is sorted as in ``settle_requests``. ``after`` holds
-    the marks and counts that a request stores.
+    An aggregate finds that request, so nothing is sorted as in ``settle_requests``.
     """
-    claims = union_all(
-        [
-            creates.where(_STORABLE).select("student_id", "request_id"),
-            scores.where(LIVE).select("student_id"),
-        ]
-    )
-    holders = summarise(
-        claims, ["student_id"], _stored=f"bool_or({IS_STORED_ROW})", _first="min(request_id)"
+    storable = creates.where(_is_storable()).select("student_id", "request_id")
+    holders = (
+        union_all([storable, scores.where(is_live()).select("student_id")])
+        .groupBy("student_id")
+        .agg(F.bool_or(is_stored_row()).alias("is_stored"), F.min("request_id").alias("first"))
     )
-    turns = derive(
-        join_unique(creates, holders, ["student_id"]), _has_score="_stored OR _first < request_id"
-    )
-    return derive(turns, outcome=_OUTCOMES["create"]).selectExpr(
-        *creates.columns,
-        "outcome",
-        f"if(outcome = 'created', {_unused_id(scores, creates)}, NULL) AS score_id",
-        f"if(outcome = 'created', struct({', '.join(aliased(_CREATED_VALUES))}), NULL) AS after",
+    has_score = F.col("is_stored") | (F.col("first") < F.col("request_id"))
+    return (
+        join_unique(creates, holders, ["student_id"])
+        .select(*creates.columns, _create_outcome(has_score).alias("outcome"))
+        .withColumn("score_id", F.when(outcome_is("created"), _unused_id(scores, creates)))
     )
 
 
 def settle_patches(scores: DataFrame, patches: DataFrame) -> DataFrame:
     """Settle a log of patches alone; no outcome then depends on another, so nothing is sorted."""
-    targets = summarise(scores.where(LIVE), ["student_id"], score_id="max(score_id)")
-    turns = derive(join_unique(patches, targets, ["student_id"]), _has_score="score_id IS NOT NULL")
-    return derive(turns, outcome=_OUTCOMES["patch"]).drop("_has_score")
+    targets = scores.where(is_live()).groupBy("student_id").agg(F.max("score_id").alias("score_id"))
+    outcome = F.when(F.isnull("score_id"), "not_found").otherwise(_patch_outcome())
+    return join_unique(patches, targets, ["student_id"]).withColumn("outcome", outcome)
 
 
-def settle_requests(scores: DataFrame, requests: DataFrame) -> DataFrame:
-    """Settle a log of any requests; ``before`` and ``after`` hold the marks and counts around each.
+def follow_scores(scores: DataFrame, requests: DataFrame) -> OrderedGroups:
+    """Each student's live rows and then their requests, with ``finds_score`` and ``outcome``.
 
     After a storable create the student has a score, whether or not it was this one that made it,
-    and after a delete they have none. So whether a request meets a score depends only on the last
-    of those before it, and each value of that score on the last accepted request that set it.
+    and after a delete they have none. So whether a request finds a score depends only on the last
+    of those before it, and no request has to wait for the outcome of another.
     """
-    stored = current_scores(scores).selectExpr("student_id", "score_id", *PATCHABLE)
-    log = ordered_groups(union_all([requests, stored]), ["student_id"], ["request_id"])
-    leaves_score = (
-        f"CASE WHEN {IS_STORED_ROW} OR op = 'create' AND {_STORABLE} THEN true "
-        "WHEN op = 'delete' THEN false END"
-    )
-    log = log.scan(_has_score=last_before(leaves_score))
-    log = log.derive(outcome=switch("op", _OUTCOMES, "'unsupported'"))
-
-    created = {"score_id": _unused_id(scores, requests), **_CREATED_VALUES}
-    written = {
-        f"_set_{name}": (
-            f"CASE WHEN outcome = 'created' THEN {value} "
-            f"WHEN outcome = 'updated' OR {IS_STORED_ROW} THEN {name} END"
-        )
-        for name, value in created.items()
-    }
-    log = log.derive(**written)
-    log = log.scan(**{f"_had_{name}": last_before(f"_set_{name}") for name in created})
-
-    before = ", ".join(f"_had_{name} AS {name}" for name in PATCHABLE)
-    after = ", ".join(f"coalesce(_set_{name}, _had_{name}) AS {name}" for name in PATCHABLE)
-    keeps_score = "outcome = 'created' OR _has_score AND outcome != 'deleted'"
-    return log.rows.where(f"NOT {IS_STORED_ROW}").selectExpr(
-        *requests.columns,
-        "outcome",
-        "if(_has_score, _had_score_id, _set_score_id) AS score_id",
-        f"if(_has_score, struct({before}), NULL) AS before",
-        f"if({keeps_score}, struct({after}), NULL) AS after",
-    )
+    live = scores.where(is_live()).select("student_id", "score_id", *PATCHABLE)
+    log = ordered_groups(union_all([requests, live]), ["student_id"], ["request_id", "score_id"])
+    op, finds_score = F.col("op"), F.col("finds_score")
+    gives_score = is_stored_row() | ((op == "create") & _is_storable())
+    log = log.scan(finds_score=last_before(F.when(gives_score, True).when(op == "delete", False)))
+    outcome = request_outcome(finds_score, _create_outcome(finds_score), _patch_outcome())
+    return log.with_columns(outcome=outcome)
+
+
+def settle_requests(scores: DataFrame, requests: DataFrame) -> DataFrame:
+    """Settle a log of any requests."""
+    new_id = F.when(outcome_is("created"), _unused_id(scores, requests))
+    log = follow_scores(scores, requests).scan(found_id=last_before(F.coalesce(new_id, "score_id")))
+    score_id = F.when(F.col("finds_score"), F.col("found_id")).otherwise(new_id)
+    settled = log.rows.where(~is_stored_row())
+    return settled.select(*requests.columns, "outcome", score_id.alias("score_id"))
+
+
+def created_scores(settled: DataFrame, now: datetime | None = None) -> DataFrame:
+    """The rows, not yet graded, that the settled requests create."""
+    created = settled.where(outcome_is("created")).select("score_id", *SHEET_COLUMNS)
+    return as_new_rows(created.withColumns(created_values()), now)
 
 
 def apply_requests(scores: DataFrame, settled: DataFrame, now: datetime | None = None) -> DataFrame:
     """The whole store after the settled requests, regraded; deleted rows stay, flagged."""
-    values = {name: _CREATED_VALUES.get(name, name) for name in SHEET_COLUMNS}
-    created = settled.where("outcome = 'created'").selectExpr("score_id", *aliased(values))
-    return hundred_point_grades(apply_changes(scores, created, settled, "score_id", PATCHABLE, now))
-
-
-def grades_after(settled: DataFrame) -> DataFrame:
-    """Grade the score that each settled request leaves; the fields are null if it leaves none."""
-    kept = ("request_id", "student_id", "outcome", "score_id")
-    graded = hundred_point_grades(settled.selectExpr(*kept, "after", "after.*"))
-    shown = ("total_score", "grade", "pass_fail", "attendance_rate")
-    return graded.selectExpr(*kept, *(f"if(after IS NULL, NULL, {name}) AS {name}" for name in shown))
-
-
-def risk_levels(settled: DataFrame) -> DataFrame:
-    """The risk level around each change from ``settle_requests``; it is NONE without a score."""
-    level = f"if(total_score IS NULL, 'NONE', {risk_level('total_score', 'attendance_rate')})"
-    accepted = settled.where("outcome IN ('created', 'updated', 'deleted')")
-    old = hundred_point_grades(accepted.select("request_id", "student_id", "after", "before.*"))
-    old = old.selectExpr("request_id", "student_id", f"{level} AS old_level", "after.*")
-    return hundred_point_grades(old).selectExpr(
-        "request_id", "student_id", "old_level", f"{level} AS new_level", "total_score"
+    extended = union_all([scores, created_scores(settled, now)])
+    return hundred_point_grades(apply_changes(extended, settled, "score_id", PATCHABLE, now))
+
+
+def with_created_grades(settled: DataFrame) -> DataFrame:
+    """Add the computed fields of the score that each request created; null if it created none."""
+    created = outcome_is("created")
+    if_created = {name: F.when(created, F.col(name)) for name in HUNDRED_POINT_COLUMNS}
+    return hundred_point_grades(settled.withColumns(created_values())).withColumns(if_created)
+
+
+def _mark_rules() -> dict[str, Column]:
+    return {f"invalid {name}": in_range(name, limit) for name, limit in MARK_LIMITS.items()}
+
+
+def _create_rules() -> dict[str, Column]:
+    return {"missing student_id": F.col("student_id").isNotNull(), **_mark_rules()}
+
+
+def _is_storable() -> Column:
+    """Whether a create would succeed for a student without a score."""
+    return all_of(_create_rules().values()) & ~too_long(SCORE_LENGTHS)
+
+
+def _create_outcome(has_score: Column) -> Column:
+    return (
+        F.when(~holds(all_of(_create_rules().values())), "invalid")
+        .when(has_score, "duplicate")
+        .when(too_long(SCORE_LENGTHS), "too_long")
+        .otherwise("created")
     )
 
 
-def _unused_id(scores: DataFrame, requests: DataFrame) -> str:
+def _patch_outcome() -> Column:
+    """A mark that was not sent makes its rule null, and only a false rule refuses a patch."""
+    return F.when(~all_of(_mark_rules().values()), "invalid").otherwise("updated")
+
+
+def _unused_id(scores: DataFrame, requests: DataFrame) -> Column:
     """An id for the row that a request creates: above all stored ids, and in order of arrival."""
     ids = union_all([scores.select("score_id"), requests.select("request_id")])
-    last_id, first_request = ids.selectExpr("max(score_id)", "min(request_id)").first()
-    return f"request_id + {(last_id or 0) + 1 - (first_request or 0)}L"
+    last_id, first_request = ids.agg(F.max("score_id"), F.min("request_id")).first()
+    return F.col("request_id") - (first_request or 0) + ((last_id or 0) + 1)

@@ -7,13 +7,15 @@ does not matter.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive
+from marklake.functions.conditions import is_live
 from marklake.operators.ordering import number_rows
-from marklake.schemas import LIVE
 
 PAGE_SIZE = 20
 LARGEST_PAGE = 100
 
+# Up to this row a page is cut from a top list. For a later one that list would overload one task.
+_DEEPEST_TOP_LIST = 100_000
+
 
 def filter_scores(
     graded: DataFrame, pass_fail: str = "", grade: str = "", gender: str = ""
@@ -27,7 +29,7 @@ def filter_scores(
 
 def search_students(students: DataFrame, gender: str = "", name: str = "") -> DataFrame:
     """The live profiles whose gender and name contain the patterns; ``male`` finds ``Female``."""
-    found = students.where(LIVE)
+    found = students.where(is_live())
     for column, pattern in (("gender", gender), ("name", name)):
         if pattern:
             found = found.where(_matches(column, f"%{pattern}%"))
@@ -37,15 +39,19 @@ def search_students(students: DataFrame, gender: str = "", name: str = "") -> Da
 def one_page(matches: DataFrame, key: str, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
     """One page in ``key`` order, with the ``total_matches`` before paging."""
     _check_paging(page, page_size)
+    if page * page_size > _DEEPEST_TOP_LIST:
+        return all_pages(matches, key, page_size).where(F.col("page") == page).drop("page")
     rows = matches.orderBy(key).offset((page - 1) * page_size).limit(page_size)
-    return rows.withColumn("total_matches", matches.selectExpr("count(*)").scalar())
+    return rows.withColumn("total_matches", matches.select(F.count("*")).scalar())
 
 
 def all_pages(matches: DataFrame, key: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Every match with the number of its ``page`` in ``key`` order, and the ``total_matches``."""
     _check_paging(1, page_size)
-    numbered, total = number_rows(matches, [key], "page")
-    return derive(numbered, page=f"(page - 1) div {page_size} + 1", total_matches=f"{total}L")
+    numbered, total = number_rows(matches, [key], "place")
+    return numbered.withColumns(
+        {"page": F.ceil(F.col("place") / page_size), "total_matches": F.lit(total).cast("bigint")}
+    ).drop("place")
 
 
 def _matches(column: str, pattern: str) -> Column:

@@ -1,10 +1,10 @@
 """Students who are tied together by claiming the same email address."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import summarise
 from marklake.operators.components import connected_components
-from marklake.operators.keyed import join_unique, union_all
+from marklake.operators.keyed import join_unique
 
 
 def email_links(claims: DataFrame) -> DataFrame:
@@ -12,10 +12,14 @@ def email_links(claims: DataFrame) -> DataFrame:
 
     Each claimant is linked to the smallest one, so n claims make fewer than n edges, not n² pairs.
     """
-    claims = claims.where("student_id IS NOT NULL AND email IS NOT NULL")
-    claimants = summarise(claims, ["email"], b="min(student_id)", _last="max(student_id)")
-    shared = join_unique(claims, claimants.where("b < _last"), ["email"], "inner")
-    return shared.where("student_id != b").selectExpr("student_id AS a", "b")
+    claims = claims.select(F.col("student_id").alias("a"), "email").dropna()
+    shared = (
+        claims.groupBy("email")
+        .agg(F.min("a").alias("b"), F.max("a").alias("largest"))
+        .where(F.col("b") < F.col("largest"))
+    )
+    links = join_unique(claims, shared, ["email"], "inner")
+    return links.where(F.col("a") != F.col("b")).select("a", "b")
 
 
 def duplicate_profile_clusters(students: DataFrame, requests: DataFrame) -> DataFrame:
@@ -23,9 +27,8 @@ def duplicate_profile_clusters(students: DataFrame, requests: DataFrame) -> Data
 
     Every stored row and every request counts. Ids that share nothing are left out.
     """
-    claim = ("student_id", "lower(trim(email)) AS email")
-    claims = union_all([students.selectExpr(*claim), requests.selectExpr(*claim)])
-    components = connected_components(email_links(claims.where("email != ''")))
-    members = components.selectExpr("node AS student_id", "component AS cluster_id")
-    sizes = summarise(members, ["cluster_id"], cluster_size="count(*)")
+    claim = ("student_id", F.lower(F.trim("email")).alias("email"))
+    claims = students.select(*claim).union(requests.select(*claim)).where(F.col("email") != "")
+    members = connected_components(email_links(claims)).toDF("student_id", "cluster_id")
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return join_unique(members, sizes, ["cluster_id"])

@@ -1,30 +1,36 @@
 """Silver, the semester records: one cleaned and graded row per student and semester."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, first_label
+from marklake.functions.conditions import holds
 from marklake.operators.bronze import RECORD_KEY, as_versions, earliest_sightings
 from marklake.operators.grading import ten_point_grades
 from marklake.operators.keyed import first_per_key
-from marklake.operators.ordering import first_after, last_before, ordered_groups, sum_before
-from marklake.operators.validation import clean_sheets, valid_rows
+from marklake.operators.running import last_before, next_value, ordered_groups, rows_before
+from marklake.operators.validation import tidy_text, valid_rows
 from marklake.schemas import SHEET_COLUMNS
 from marklake.sources.scratch import checkpoint
 
-# The hash decides between versions of one load, so that every run picks the same one.
-_NEWEST_FIRST = ("bronze_loaded_at DESC", "record_hash DESC")
+_KEPT_FROM_BRONZE = ("semester", *SHEET_COLUMNS, "business_key", "record_hash", "bronze_loaded_at")
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """Keep the version in force for each student and semester."""
-    return first_per_key(versions, RECORD_KEY, _NEWEST_FIRST)
+    """Keep the version in force for each student and semester.
+
+    The hash decides between versions of one load, so that every run picks the same one.
+    """
+    return first_per_key(versions, RECORD_KEY, F.desc("bronze_loaded_at"), F.desc("record_hash"))
+
+
+def as_records(versions: DataFrame) -> DataFrame:
+    """Tidy and grade versions, keeping their key, hash and load time but no other metadata."""
+    return ten_point_grades(tidy_text(versions.select(*_KEPT_FROM_BRONZE)))
 
 
 def build_silver(bronze: DataFrame) -> DataFrame:
-    """Clean and grade the versions in force, keeping their key, hash and load time."""
-    lineage = ("business_key", "record_hash", "bronze_loaded_at")
-    current = latest_versions(bronze.selectExpr("semester", *SHEET_COLUMNS, *lineage))
-    return ten_point_grades(clean_sheets(current))
+    """The record of each student and semester in a mark history."""
+    return as_records(latest_versions(bronze))
 
 
 def silver_from_sheets(sheets: DataFrame) -> DataFrame:
@@ -35,33 +41,42 @@ def silver_from_sheets(sheets: DataFrame) -> DataFrame:
 def silver_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Mark each record of ``after`` as inserted, updated or unchanged, beside its former grade."""
     compared = ("record_hash", "grade_10", "letter_grade")
-    previous = before.selectExpr(*RECORD_KEY, *(f"{name} AS previous_{name}" for name in compared))
-    changes = [
-        ("inserted", "previous_record_hash IS NULL"),
-        ("updated", "previous_record_hash != record_hash"),
-    ]
-    both = after.select(*RECORD_KEY, *compared).join(previous, list(RECORD_KEY), "left")
-    return derive(both, change=first_label(changes, "unchanged")).drop("previous_record_hash")
+    former = [F.col(name).alias(f"previous_{name}") for name in compared]
+    former_hash = F.col("previous_record_hash")
+    change = (
+        F.when(former_hash.isNull(), "inserted")
+        .when(former_hash != F.col("record_hash"), "updated")
+        .otherwise("unchanged")
+    )
+    return (
+        after.select(*RECORD_KEY, *compared)
+        .join(before.select(*RECORD_KEY, *former), list(RECORD_KEY), "left")
+        .withColumn("change", change)
+        .drop("previous_record_hash")
+    )
 
 
 def version_history(bronze: DataFrame) -> DataFrame:
     """The successive versions in force of each record, with the span in which each held."""
-    in_force = first_per_key(bronze, [*RECORD_KEY, "bronze_loaded_at"], ["record_hash DESC"])
-    graded = ten_point_grades(in_force).selectExpr(
-        *RECORD_KEY, "record_hash", "bronze_loaded_at AS valid_from", "grade_10", "letter_grade"
+    letter = F.col("letter_grade")
+    in_force = first_per_key(bronze, [*RECORD_KEY, "bronze_loaded_at"], F.desc("record_hash"))
+    graded = (
+        ten_point_grades(in_force)
+        .withColumnRenamed("bronze_loaded_at", "valid_from")
+        .select(*RECORD_KEY, "record_hash", "valid_from", "grade_10", letter)
     )
     history = ordered_groups(checkpoint(graded), RECORD_KEY, ["valid_from"]).scan(
-        _earlier=sum_before("1"),
-        _previous_letter=last_before("letter_grade"),
-        valid_to=first_after("valid_from"),
+        earlier_versions=rows_before(),
+        previous_letter=last_before(letter),
+        valid_to=next_value(F.col("valid_from")),
     )
-    return history.rows.selectExpr(
+    return history.rows.select(
         *RECORD_KEY,
-        "_earlier + 1 AS version_no",
+        (F.col("earlier_versions") + 1).alias("version_no"),
         "record_hash",
         "valid_from",
         "valid_to",
         "grade_10",
-        "letter_grade",
-        "(letter_grade != _previous_letter) IS TRUE AS letter_changed",
+        letter,
+        holds(letter != F.col("previous_letter")).alias("letter_changed"),
     )

@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marklake.functions.sql import summarise
-
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
 # A cut-off is at most one in this many rows away from its true rank.
@@ -17,18 +15,22 @@ _LOG_REGISTERS = 14
 
 # A frequent-items sketch of this size is off by less than 0.2% of the rows.
 _TRACKED_IDS = 2_000
+_SMALLEST_SHARE = 0.005
 
 
 def score_quantiles(silver: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentile cut-offs of the total score per semester, and overall under a null semester."""
     shares = [percentile / 100 for percentile in percentiles]
-    groups = silver.rollup("semester").agg(
-        F.count("*").alias("row_count"),
-        F.percentile_approx("total_score_100", shares, _RANK_ACCURACY).alias("cutoff"),
-        F.lit(list(percentiles)).alias("percentile"),
+    return (
+        silver.rollup("semester")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.percentile_approx("total_score_100", shares, _RANK_ACCURACY).alias("cutoff"),
+            F.lit(list(percentiles)).alias("percentile"),
+        )
+        .select("semester", "row_count", F.inline(F.arrays_zip("percentile", "cutoff")))
+        .select("semester", "percentile", "row_count", "cutoff")
     )
-    cutoffs = groups.selectExpr("semester", "row_count", "inline(arrays_zip(percentile, cutoff))")
-    return cutoffs.select("semester", "percentile", "row_count", "cutoff")
 
 
 def notification_reach(notifications: DataFrame) -> DataFrame:
@@ -36,36 +38,35 @@ def notification_reach(notifications: DataFrame) -> DataFrame:
 
     The figure to date merges the weekly sketches, so the notifications are read only once.
     """
-    sent = notifications.where("status = 'sent' AND created_at IS NOT NULL").selectExpr(
-        "event_type", "trunc(date(created_at), 'week') AS week_start", "recipient_id"
-    )
-    weeks = summarise(
-        sent,
-        ["event_type", "week_start"],
-        sent_count="count(*)",
-        reached=f"hll_sketch_agg(xxhash64(recipient_id), {_LOG_REGISTERS})",
+    created_at = F.col("created_at")
+    # The sketch would ignore an empty recipient id, but not its hash.
+    recipients = F.hll_sketch_agg(F.xxhash64("recipient_id"), _LOG_REGISTERS)
+    weeks = (
+        notifications.where((F.col("status") == "sent") & created_at.isNotNull())
+        .groupBy("event_type", F.trunc(created_at.cast("date"), "week").alias("week_start"))
+        .agg(F.count("*").alias("sent_count"), recipients.alias("reached"))
     )
-    so_far = "hll_union_agg(reached) OVER (PARTITION BY event_type ORDER BY week_start)"
-    return weeks.selectExpr(
+    so_far = F.hll_union_agg("reached").over(Window.partitionBy("event_type").orderBy("week_start"))
+    return weeks.select(
         "event_type",
         "week_start",
         "sent_count",
-        "hll_sketch_estimate(reached) AS weekly_reach",
-        f"hll_sketch_estimate({so_far}) AS reach_to_date",
+        F.hll_sketch_estimate("reached").alias("weekly_reach"),
+        F.hll_sketch_estimate(so_far).alias("reach_to_date"),
     )
 
 
 def overused_student_ids(sheets: DataFrame, share: float = 0.015) -> DataFrame:
     """The ids estimated to fill at least ``share`` of a semester's rows, such as placeholders."""
-    if not 0.005 <= share <= 1:
-        raise ValueError("share must lie between 0.005 and 1; the sketch cannot see rarer ids")
-    semesters = summarise(
-        sheets.where("student_id IS NOT NULL"),
-        ["semester"],
-        semester_rows="count(*)",
-        frequent=f"approx_top_k(student_id, {_TRACKED_IDS}, {_TRACKED_IDS})",
-    )
-    ids = semesters.selectExpr("*", "inline(frequent) AS (student_id, estimated_rows)")
-    return ids.where(F.col("estimated_rows") >= F.col("semester_rows") * share).select(
-        "semester", "student_id", "semester_rows", "estimated_rows"
+    if not _SMALLEST_SHARE <= share <= 1:
+        raise ValueError(f"share must lie between {_SMALLEST_SHARE} and 1")
+    tracked = F.lit(_TRACKED_IDS)
+    frequent = F.call_function("approx_top_k", F.col("student_id"), tracked, tracked)
+    return (
+        sheets.where(F.col("student_id").isNotNull())
+        .groupBy("semester")
+        .agg(F.count("*").alias("semester_rows"), frequent.alias("frequent"))
+        .select("*", F.inline("frequent").alias("student_id", "estimated_rows"))
+        .where(F.col("estimated_rows") >= F.col("semester_rows") * share)
+        .select("semester", "student_id", "semester_rows", "estimated_rows")
     )

@@ -1,13 +1,12 @@
 """Results by subject: one row per exam sitting, with resits and repeated rows all counted."""
 
-from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marklake.functions import scales
-from marklake.functions.checks import in_range
-from marklake.functions.sql import aliased, all_of, derive, first_label, quoted, summarise
+from marklake.functions.conditions import all_of, holds, in_range
 from marklake.functions.statistics import (
     exact_percentage,
     mean_of_marks,
@@ -15,153 +14,162 @@ from marklake.functions.statistics import (
     nearest_mean,
 )
 
-IS_USABLE = all_of(
-    [
-        "student_id IS NOT NULL AND subject IS NOT NULL AND semester IS NOT NULL",
-        in_range("midterm_score", 10),
-        in_range("final_score", 10),
-        in_range("attendance_rate", 1),
-    ]
-)
+# The highest value of each number of a sitting, and the weights of its two exams.
+SITTING_LIMITS = {"midterm_score": 10, "final_score": 10, "attendance_rate": 1}
+MIDTERM_WEIGHT = Decimal("0.3")
+FINAL_WEIGHT = Decimal("0.7")
+
 SNAPSHOT_KEY = ("snapshot_type", "dimension", "semester")
 SNAPSHOT_PAYLOAD = "row_count bigint, fail_count bigint, avg_gpa double"
 
-_FAILS = "count_if(grade = 'F')"
-_STUDENT_AT_RISK = scales.is_at_risk("avg_gpa", "attendance_avg", out_of=10)
+_ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def grade_sittings(sittings: DataFrame) -> DataFrame:
-    """Grade the usable sittings: 30% midterm and 70% final, times the attendance rate.
-
-    ``gpa`` is the decimal result to three places, halves up. Doubles give that except right at a
-    tie, so only those rows are worked in decimals. A malformed ``exam_date`` becomes null.
-    """
-    estimate = "(midterm_score * 300 + final_score * 700) * attendance_rate"
-    weighted = (
-        "cast(midterm_score AS decimal(19, 17)) * 0.3 + cast(final_score AS decimal(19, 17)) * 0.7"
+    """Give the usable sittings a ``gpa`` and a ``grade``; a malformed ``exam_date`` becomes null."""
+    exam_date = F.col("exam_date")
+    return (
+        sittings.where(_is_usable())
+        .select(
+            "student_id",
+            "semester",
+            "major",
+            "subject",
+            F.when(exam_date.rlike(_ISO_DAY), exam_date.try_cast("date")).alias("exam_date"),
+            *SITTING_LIMITS,
+            _gpa().alias("gpa"),
+        )
+        .withColumn("grade", scales.TEN_POINT_LETTERS.label(F.col("gpa")))
     )
-    exact = f"cast({weighted} AS decimal(20, 18)) * cast(attendance_rate AS decimal(18, 17))"
-    near_tie = f"abs({estimate} - rint({estimate})) > 0.4999"
-    iso_day = quoted(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-    graded = sittings.where(IS_USABLE).selectExpr(
-        "student_id",
-        "semester",
-        "major",
-        "subject",
-        f"if(exam_date RLIKE {iso_day}, try_cast(exam_date AS date), NULL) AS exam_date",
-        "midterm_score",
-        "final_score",
-        "attendance_rate",
-        f"if({near_tie}, double(round({exact}, 3)), rint({estimate}) / 1000 + 0D) AS gpa",
-    )
-    return derive(graded, grade=scales.TEN_POINT_LETTERS.label("gpa"))
 
 
 def unusable_sittings(sittings: DataFrame) -> DataFrame:
     """The rows that ``grade_sittings`` leaves out: a key is missing or a number is out of range."""
-    return sittings.where(f"{IS_USABLE} IS NOT TRUE")
+    return sittings.where(~holds(_is_usable()))
 
 
 def major_stats(graded: DataFrame) -> DataFrame:
     """Distinct students, mean grade and pass rate of each major."""
-    return summarise(
-        graded,
-        ["major"],
-        student_count="count(DISTINCT student_id)",
-        avg_gpa=mean_of_rounded("gpa"),
-        pass_rate=exact_percentage(f"count(*) - {_FAILS}"),
-        fail_rate=exact_percentage(_FAILS),
+    sittings, fails = F.count("*"), _fails()
+    return graded.groupBy("major").agg(
+        F.count_distinct("student_id").alias("student_count"),
+        mean_of_rounded(F.col("gpa")).alias("avg_gpa"),
+        exact_percentage(sittings - fails, sittings).alias("pass_rate"),
+        exact_percentage(fails, sittings).alias("fail_rate"),
     )
 
 
 def subject_stats(graded: DataFrame) -> DataFrame:
     """Sittings, mean marks, fail rate and difficulty of each subject."""
-    figures = summarise(
-        graded,
-        ["subject"],
-        enrollments="count(*)",
-        avg_gpa=mean_of_rounded("gpa"),
-        avg_midterm=mean_of_marks("midterm_score"),
-        avg_final=mean_of_marks("final_score"),
-        fail_rate=exact_percentage(_FAILS),
+    figures = graded.groupBy("subject").agg(
+        F.count("*").alias("enrollments"),
+        mean_of_rounded(F.col("gpa")).alias("avg_gpa"),
+        mean_of_marks(F.col("midterm_score")).alias("avg_midterm"),
+        mean_of_marks(F.col("final_score")).alias("avg_final"),
+        exact_percentage(_fails(), F.count("*")).alias("fail_rate"),
     )
-    return derive(figures, difficulty=scales.DIFFICULTY.label("fail_rate"))
+    return figures.withColumn("difficulty", scales.DIFFICULTY.label(F.col("fail_rate")))
 
 
 def student_risk_profile(graded: DataFrame) -> DataFrame:
     """The students whose mean grade or mean attendance over all their sittings is too low."""
-    students = summarise(
-        graded,
-        ["student_id"],
-        avg_gpa=mean_of_rounded("gpa"),
-        fail_count=_FAILS,
-        attendance_avg=mean_of_marks("attendance_rate"),
+    students = graded.groupBy("student_id").agg(
+        mean_of_rounded(F.col("gpa")).alias("avg_gpa"),
+        _fails().alias("fail_count"),
+        mean_of_marks(F.col("attendance_rate")).alias("attendance_avg"),
     )
-    level = scales.risk_level("avg_gpa", "attendance_avg", out_of=10)
-    return derive(students.where(_STUDENT_AT_RISK), risk_level=level)
+    means = F.col("avg_gpa"), F.col("attendance_avg")
+    at_risk = students.where(scales.is_at_risk(*means, out_of=10))
+    return at_risk.withColumn("risk_level", scales.risk_level(*means, out_of=10))
 
 
 def semester_overview(graded: DataFrame) -> DataFrame:
-    """Each semester's totals, best major and hardest subject; ties go to the first name."""
-    groups = _by_semester_and_each(
-        graded,
-        ["student_id", "major", "subject"],
-        with_whole=True,
-        sittings="count(*)",
-        fails=_FAILS,
-        excellent="count_if(grade = 'A')",
-        mean_gpa=nearest_mean("gpa"),
-        avg_gpa=mean_of_rounded("gpa"),
-        attendance_avg=mean_of_marks("attendance_rate"),
+    """Each semester's totals, best major and hardest subject; ties go to the first name.
+
+    One scan groups each semester's sittings as a whole, by student, by major and by subject. A
+    second aggregate then picks each figure from the groups that it concerns.
+    """
+    gpa = F.col("gpa")
+    dimensions = ["student_id", "major", "subject"]
+    groups = graded.groupingSets(
+        [["semester"], *(["semester", name] for name in dimensions)], "semester", *dimensions
+    ).agg(
+        all_of(F.grouping(name) == 1 for name in dimensions).alias("is_whole"),
+        F.count("*").alias("sittings"),
+        _fails().alias("fails"),
+        F.count_if(F.col("grade") == "A").alias("excellent"),
+        nearest_mean(gpa).alias("mean_gpa"),
+        mean_of_rounded(gpa).alias("avg_gpa"),
+        mean_of_marks(F.col("attendance_rate")).alias("attendance_avg"),
     )
-    whole = "FILTER (WHERE grouped_by IS NULL)"
-    return summarise(
-        groups,
-        ["semester"],
-        total_students="count(student_id)",
-        total_scores=f"max(sittings) {whole}",
-        avg_gpa=f"max(avg_gpa) {whole}",
-        pass_rate=f"max({exact_percentage('sittings - fails', 'sittings')}) {whole}",
-        excellent_rate=f"max({exact_percentage('excellent', 'sittings')}) {whole}",
-        at_risk_count=f"count(student_id) FILTER (WHERE {_STUDENT_AT_RISK})",
-        top_major="(min(struct(-mean_gpa, major)) FILTER (WHERE major IS NOT NULL)).major",
-        hardest_subject=(
-            "(min(struct(-fails / sittings, subject)) FILTER (WHERE subject IS NOT NULL)).subject"
-        ),
+
+    def of_whole(value: Column) -> Column:
+        return F.max(F.when(F.col("is_whole"), value))
+
+    def highest(name: str, value: Column) -> Column:
+        return F.min(F.when(F.col(name).isNotNull(), F.struct(-value, name)))[name]
+
+    sittings, fails = F.col("sittings"), F.col("fails")
+    is_student = F.col("student_id").isNotNull()
+    at_risk = scales.is_at_risk(F.col("avg_gpa"), F.col("attendance_avg"), out_of=10)
+    return groups.groupBy("semester").agg(
+        F.count_if(is_student).alias("total_students"),
+        of_whole(sittings).alias("total_scores"),
+        of_whole(F.col("avg_gpa")).alias("avg_gpa"),
+        of_whole(exact_percentage(sittings - fails, sittings)).alias("pass_rate"),
+        of_whole(exact_percentage(F.col("excellent"), sittings)).alias("excellent_rate"),
+        F.count_if(is_student & at_risk).alias("at_risk_count"),
+        highest("major", F.col("mean_gpa")).alias("top_major"),
+        highest("subject", fails / sittings).alias("hardest_subject"),
     )
 
 
 def snapshots(graded: DataFrame) -> DataFrame:
     """JSON summaries per semester of each major, subject and grade, and of the sittings at risk."""
-    flagged = derive(graded, at_risk=scales.is_at_risk("gpa", "attendance_rate", out_of=10))
-    groups = _by_semester_and_each(
-        flagged,
-        ["major", "subject", "grade", "at_risk"],
-        row_count="count(*)",
-        fail_count=_FAILS,
-        avg_gpa=mean_of_rounded("gpa"),
+    at_risk = scales.is_at_risk(F.col("gpa"), F.col("attendance_rate"), out_of=10)
+    dimensions = ["major", "subject", "grade", "at_risk"]
+    snapshot_type = (
+        F.when(F.grouping("major") == 0, "major_summary")
+        .when(F.grouping("subject") == 0, "subject_summary")
+        .when(F.grouping("grade") == 0, "gpa_distribution")
+        .when(F.col("at_risk"), "at_risk")
+    )
+    figures = F.struct(
+        F.count("*").alias("row_count"),
+        _fails().alias("fail_count"),
+        mean_of_rounded(F.col("gpa")).alias("avg_gpa"),
     )
-    types = [
-        ("major_summary", "grouped_by = 'major'"),
-        ("subject_summary", "grouped_by = 'subject'"),
-        ("gpa_distribution", "grouped_by = 'grade'"),
-    ]
-    return groups.where("at_risk IS NOT FALSE").selectExpr(
-        f"{first_label(types, 'at_risk')} AS snapshot_type",
-        "coalesce(major, subject, grade) AS dimension",
-        "semester",
-        "to_json(struct(row_count, fail_count, avg_gpa)) AS data",
+    return (
+        graded.withColumn("at_risk", at_risk)
+        .groupingSets([["semester", name] for name in dimensions], "semester", *dimensions)
+        .agg(snapshot_type.alias("snapshot_type"), F.to_json(figures).alias("data"))
+        .dropna(subset="snapshot_type")
+        .withColumn("dimension", F.coalesce("major", "subject", "grade"))
+        .select(*SNAPSHOT_KEY, "data")
     )
 
 
-def _by_semester_and_each(
-    graded: DataFrame, dimensions: Sequence[str], with_whole: bool = False, **aggregates: str
-) -> DataFrame:
-    """Aggregate by semester and each dimension in turn, in one scan.
+def _is_usable() -> Column:
+    keys = [F.col(name).isNotNull() for name in ("student_id", "subject", "semester")]
+    return all_of([*keys, *(in_range(name, limit) for name, limit in SITTING_LIMITS.items())])
+
+
+def _gpa() -> Column:
+    """The weighted marks times the attendance rate, in decimals and to three places, halves up.
 
-    ``grouped_by`` names the dimension of a row; it is null for the semester as a whole.
+    Doubles give that result except right at a tie, so only those rows are worked in decimals.
     """
-    sets = [["semester", name] for name in dimensions] + ([["semester"]] if with_whole else [])
-    grouped_by = first_label((name, f"grouping({name}) = 0") for name in dimensions)
-    columns = aliased({"grouped_by": grouped_by, **aggregates})
-    return graded.groupingSets(sets, "semester", *dimensions).agg(*map(F.expr, columns))
+    midterm, final, attendance = map(F.col, SITTING_LIMITS)
+    estimate = (midterm * float(MIDTERM_WEIGHT) + final * float(FINAL_WEIGHT)) * attendance * 1000
+    near_tie = F.abs(estimate - F.rint(estimate)) > 0.4999
+
+    mark_type = "decimal(19, 17)"
+    weighted = midterm.cast(mark_type) * MIDTERM_WEIGHT + final.cast(mark_type) * FINAL_WEIGHT
+    exact = weighted.cast("decimal(20, 18)") * attendance.cast("decimal(18, 17)")
+    return F.when(near_tie, F.round(exact, 3).cast("double")).otherwise(
+        F.abs(F.rint(estimate)) / 1000
+    )
+
+
+def _fails() -> Column:
+    return F.count_if(F.col("grade") == "F")

@@ -2,58 +2,71 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from marklake.functions.checks import broken_rules, in_range
+from marklake.functions.conditions import all_of, broken_rules, holds, in_range
 from marklake.functions.rounding import round_binary, round_decimal
 from marklake.functions.scales import TEN_POINT_LETTERS
-from marklake.functions.sql import all_of, derive, first_label, summarise
 from marklake.functions.statistics import percentage
 from marklake.functions.text import title_case
-from marklake.operators.ordering import first_after, last_before, ordered_groups
+from marklake.operators.grading import quiz_sum
+from marklake.operators.running import group_sum, last_before, ordered_groups
 from marklake.schemas import COUNTS, SHEET_COLUMNS, SHEET_LIMITS
 
-# What must hold for a row, under the message that is recorded when it does not.
-SHEET_RULES = {
-    "missing student_id": "student_id IS NOT NULL",
-    "missing name": "trim(name) != ''",
-    **{f"invalid {name}": in_range(name, limit) for name, limit in SHEET_LIMITS.items()},
-    **{f"invalid {name}": f"{name} >= 0" for name in COUNTS},
-}
-IS_VALID = all_of(SHEET_RULES.values())
+
+def sheet_rules() -> dict[str, Column]:
+    """What must hold for a row, under the message that is recorded when it does not."""
+    return {
+        "missing student_id": F.col("student_id").isNotNull(),
+        "missing name": F.trim("name") != "",
+        **{f"invalid {name}": in_range(name, limit) for name, limit in SHEET_LIMITS.items()},
+        **{f"invalid {name}": F.col(name) >= 0 for name in COUNTS},
+    }
+
+
+def is_valid() -> Column:
+    """True for a row that breaks no rule; false or null for any other."""
+    return all_of(sheet_rules().values())
 
 
 def valid_rows(sheets: DataFrame) -> DataFrame:
     """The rows that break no rule, unchanged."""
-    return sheets.where(IS_VALID)
+    return sheets.where(is_valid())
 
 
 def invalid_rows(sheets: DataFrame) -> DataFrame:
     """All other rows, each with the array of its ``errors``."""
-    return derive(sheets.where(f"{IS_VALID} IS NOT TRUE"), errors=broken_rules(SHEET_RULES))
+    rules = sheet_rules()
+    return sheets.where(~holds(all_of(rules.values()))).withColumn("errors", broken_rules(rules))
 
 
 def validation_summary(sheets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count valid and invalid rows; the pass rate of no rows is 0."""
-    counts = summarise(sheets, by, total_rows="count(*)", valid_rows=f"count_if({IS_VALID})")
-    return derive(
-        counts,
-        invalid_rows="total_rows - valid_rows",
-        pass_rate=f"coalesce({round_binary(percentage('valid_rows', 'total_rows'), 2)}, 0)",
+    total, valid = F.count("*"), F.count_if(is_valid())
+    return sheets.groupBy(*by).agg(
+        total.alias("total_rows"),
+        valid.alias("valid_rows"),
+        (total - valid).alias("invalid_rows"),
+        F.coalesce(round_binary(percentage(valid, total), 2), F.lit(0.0)).alias("pass_rate"),
     )
 
 
 def error_profile(rejected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count how many of the rows from ``invalid_rows`` break each rule."""
-    errors = rejected.selectExpr(*by, "explode(errors) AS error")
-    return summarise(errors, [*by, "error"], row_count="count(*)")
+    errors = rejected.select(*by, F.explode("errors").alias("error"))
+    return errors.groupBy(*by, "error").agg(F.count("*").alias("row_count"))
 
 
 def null_profile(sheets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the nulls of every sheet column that has some, in one scan."""
-    counts = summarise(sheets, by, **{name: f"count_if({name} IS NULL)" for name in SHEET_COLUMNS})
-    per_column = counts.unpivot(list(by), list(SHEET_COLUMNS), "column_name", "null_count")
-    return per_column.where("null_count > 0")
+    nulls = [F.count_if(F.isnull(name)).alias(name) for name in SHEET_COLUMNS]
+    return (
+        sheets.groupBy(*by)
+        .agg(*nulls)
+        .unpivot(list(by), list(SHEET_COLUMNS), "column_name", "null_count")
+        .where(F.col("null_count") > 0)
+    )
 
 
 def grade_preview(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -61,23 +74,28 @@ def grade_preview(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Only the total is rounded, so 84.97 previews as B although its final grade, 8.5, is an A.
     """
-    total = "quiz1_marks + quiz2_marks + quiz3_marks + midterm_marks / 30 * 20 + final_marks"
-    previews = derive(valid, preview=f"{round_decimal(total, 2)} / 10")
-    letters = derive(previews, letter_grade=TEN_POINT_LETTERS.label("preview"))
-    return summarise(letters, [*by, "letter_grade"], row_count="count(*)")
-
-
-def clean_sheets(sheets: DataFrame) -> DataFrame:
-    """Tidy names and genders and clamp numbers; null becomes 0 and NaN the upper bound."""
-    return derive(
-        sheets,
-        name=title_case("name"),
-        gender=title_case("gender"),
-        **{name: f"least(greatest({name}, 0), {limit})" for name, limit in SHEET_LIMITS.items()},
-        **{name: f"greatest({name}, 0)" for name in COUNTS},
+    total = quiz_sum() + F.col("midterm_marks") / 30 * 20 + F.col("final_marks")
+    return (
+        valid.withColumn("preview", round_decimal(total, 2) / 10)
+        .groupBy(*by, TEN_POINT_LETTERS.label(F.col("preview")).alias("letter_grade"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 
+def tidy_text(sheets: DataFrame) -> DataFrame:
+    """Bring names and genders into title case, without spaces around them."""
+    return sheets.withColumns({name: title_case(F.col(name)) for name in ("name", "gender")})
+
+
+def clamp_numbers(sheets: DataFrame) -> DataFrame:
+    """Force numbers into their ranges; null becomes 0 and NaN the upper bound."""
+    zero = F.lit(0)
+    clamped = {name: F.greatest(name, zero) for name in (*SHEET_LIMITS, *COUNTS)}
+    for name, limit in SHEET_LIMITS.items():
+        clamped[name] = F.least(clamped[name], F.lit(limit))
+    return sheets.withColumns(clamped)
+
+
 def quarantine_recovery(submissions: DataFrame) -> DataFrame:
     """Say of each rejected row whether a valid one for its student and semester ever came.
 
@@ -85,17 +103,22 @@ def quarantine_recovery(submissions: DataFrame) -> DataFrame:
     earlier load), ``open`` (the student has no grade) or ``no_key`` (the row names no student).
     """
     keys = ["student_id", "semester"]
-    checked = submissions.selectExpr(
-        "submission_id", *keys, "loaded_at", f"{IS_VALID} IS TRUE AS is_valid"
+    valid = F.col("valid")
+    checked = submissions.select(
+        "submission_id", *keys, "loaded_at", holds(is_valid()).alias("valid")
+    )
+    # Going back in time, with the rejected rows of a load first, the last valid row seen before a
+    # rejected one is the earliest of a strictly later load.
+    backwards = ordered_groups(checked, keys, [F.desc("loaded_at"), "valid", "submission_id"])
+    backwards = backwards.scan(
+        fixed_at=last_before(F.when(valid, F.col("loaded_at"))),
+        valid_rows=group_sum(valid.cast("int")),
     )
-    valid_at = "if(is_valid, loaded_at, NULL)"
-    timeline = ordered_groups(checked, keys, ["loaded_at", "is_valid DESC", "submission_id"])
-    timeline = timeline.scan(fixed_at=first_after(valid_at), _covered_at=last_before(valid_at))
-    states = [
-        ("no_key", "student_id IS NULL"),
-        ("fixed", "fixed_at IS NOT NULL"),
-        ("covered", "_covered_at IS NOT NULL"),
-    ]
-    return timeline.rows.where("NOT is_valid").selectExpr(
-        "submission_id", *keys, f"{first_label(states, 'open')} AS state", "fixed_at"
+    state = (
+        F.when(F.col("student_id").isNull(), "no_key")
+        .when(F.col("fixed_at").isNotNull(), "fixed")
+        .when(F.col("valid_rows") > 0, "covered")
+        .otherwise("open")
     )
+    rejected = backwards.rows.where(~valid)
+    return rejected.select("submission_id", *keys, state.alias("state"), "fixed_at")

@@ -8,14 +8,15 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, timestamp
+from marklake.functions.clock import timestamp
 from marklake.operators import gold
 from marklake.operators.bronze import as_versions, new_versions
 from marklake.operators.keyed import join_unique, union_all
-from marklake.operators.silver import build_silver, latest_versions
+from marklake.operators.silver import as_records, build_silver, latest_versions
 from marklake.operators.validation import invalid_rows, valid_rows, validation_summary
-from marklake.plans.running import concurrently
+from marklake.plans.steps import concurrently
 from marklake.sources.scratch import cached
 from marklake.sources.tables import Table
 
@@ -41,9 +42,11 @@ class Lake:
         self.staging = Table(spark, f"{root}/staging")
         self.quarantine = Table(spark, f"{root}/quarantine")
         self.bronze = Table(
-            spark, f"{root}/bronze", ("semester", "bronze_loaded_date"), ("student_id",)
+            spark, f"{root}/bronze", ("semester", "bronze_loaded_date"), sort_by=("student_id",)
+        )
+        self.silver = Table(
+            spark, f"{root}/silver", ("semester", "letter_grade"), sort_by=("student_id",)
         )
-        self.silver = Table(spark, f"{root}/silver", ("semester", "letter_grade"), ("student_id",))
         self.gold = {name: Table(spark, f"{root}/gold/{name}") for name in GOLD_VIEWS}
         self.run_log = Table(spark, f"{root}/run_log")
 
@@ -64,19 +67,21 @@ def stage_sheets(lake: Lake, sheets: DataFrame) -> dict[str, float]:
 
     A delivery that was quarantined before is not quarantined again.
     """
-    delivery = ["source_file", "loaded_at"]
-    with cached(sheets):
-        counts = validation_summary(sheets).first().asDict()
+
+    def stage() -> None:
+        valid = valid_rows(sheets).withColumnRenamed("loaded_at", "ingested_at")
+        lake.staging.replace(valid.withColumn("stage", F.lit("staging")))
+
+    def quarantine() -> None:
         rejected = invalid_rows(sheets)
         if lake.quarantine.exists():
-            known = lake.quarantine.read().select(*delivery).distinct()
-            rejected = join_unique(rejected, known, delivery, "anti")
-        staged = derive(valid_rows(sheets), stage="'staging'")
-        concurrently(
-            lake.spark,
-            lambda: lake.staging.replace(staged.withColumnRenamed("loaded_at", "ingested_at")),
-            lambda: lake.quarantine.append(rejected),
-        )
+            known = lake.quarantine.read().select("source_file", "loaded_at").distinct()
+            rejected = join_unique(rejected, known, known.columns, "anti")
+        lake.quarantine.append(rejected)
+
+    with cached(sheets):
+        counts = validation_summary(sheets).first().asDict()
+        concurrently(lake.spark, stage, quarantine)
     log.info("staged mark sheets: %s", counts)
     return counts
 
@@ -104,14 +109,16 @@ def refresh_silver(lake: Lake, now: datetime | None = None) -> None:
     Only the semesters with new versions are rewritten, and each of them whole, so a record whose
     letter changed cannot stay behind in its former partition.
     """
-    tags = [write.tag or "" for write in lake.silver.writes()]
-    seen = [int(tag.removeprefix(_BRONZE_TAG)) for tag in tags if tag.startswith(_BRONZE_TAG)]
-    newest = max((write.number for write in lake.bronze.writes()), default=0)
-    arrived = lake.bronze.read(after=max(seen, default=0), until=newest)
-    records = derive(build_silver(arrived), silver_processed_at=timestamp(now))
+    seen, newest = _bronze_seen_by_silver(lake), lake.bronze.last_write()
+    arrived = lake.bronze.read(after=seen, until=newest)
+    if seen == newest:
+        return
+    stamp = {"silver_processed_at": timestamp(now)}
     stored = lake.silver.read_partitions_of(arrived)
-    if stored is not None:
-        records = latest_versions(stored.unionByName(records))
+    if stored is None:
+        records = build_silver(arrived).withColumns(stamp)
+    else:
+        records = latest_versions(stored.unionByName(as_records(arrived).withColumns(stamp)))
     lake.silver.replace_partitions(records, f"{_BRONZE_TAG}{newest}")
 
 
@@ -130,15 +137,24 @@ def refresh_gold(lake: Lake, now: datetime | None = None) -> dict[str, int]:
 
 def publish(table: Table, rows: DataFrame, now: datetime | None = None) -> DataFrame:
     """Replace a gold table, stamped with the time, and return its rows as read back, unstamped."""
-    table.replace(derive(rows, gold_updated_at=timestamp(now)))
+    table.replace(rows.withColumn("gold_updated_at", timestamp(now)))
     return table.read().drop("gold_updated_at")
 
 
 def audit_layers(lake: Lake) -> DataFrame:
-    """Whether each layer exists, and its number of rows."""
-    return union_all(
-        table.read().selectExpr(f"'{name}' AS table_name", "true AS written", "count(*) AS row_count")
-        if table.exists()
-        else lake.spark.sql(f"SELECT '{name}' AS table_name, false AS written, 0L AS row_count")
-        for name, table in lake.layers.items()
-    )
+    """Whether each layer has been ``written``, and its ``row_count``."""
+
+    def audit(name: str, rows: DataFrame | None) -> DataFrame:
+        return (lake.spark.range(0) if rows is None else rows).agg(
+            F.lit(name).alias("table_name"),
+            F.lit(rows is not None).alias("written"),
+            F.count("*").alias("row_count"),
+        )
+
+    return union_all(audit(name, table.read_if_written()) for name, table in lake.layers.items())
+
+
+def _bronze_seen_by_silver(lake: Lake) -> int:
+    tags = [write.tag or "" for write in lake.silver.writes()]
+    seen = [int(tag.removeprefix(_BRONZE_TAG)) for tag in tags if tag.startswith(_BRONZE_TAG)]
+    return max(seen, default=0)

@@ -13,9 +13,10 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, utc_now
+from marklake.functions.clock import as_utc
 from marklake.operators.validation import valid_rows
 from marklake.plans.lake import (
     Lake,
@@ -25,7 +26,7 @@ from marklake.plans.lake import (
     refresh_silver,
     stage_sheets,
 )
-from marklake.plans.running import concurrently
+from marklake.plans.steps import concurrently
 from marklake.sources.inputs import local_rows
 from marklake.sources.mark_sheets import read_landing_folder, read_sheets
 
@@ -100,7 +101,7 @@ def run_load(
     ``RUN_MODES`` runs no stage. ``stop_before`` is asked with the name of each stage and can end
     the run there, for example when a maintenance window begins.
     """
-    run = Run(run_id or uuid.uuid4().hex, source_path, semester, run_mode, now or utc_now())
+    run = Run(run_id or uuid.uuid4().hex, source_path, semester, run_mode, as_utc(now))
 
     def ingest() -> None:
         if semester is None:
@@ -124,7 +125,7 @@ def load_rows(
     stop_before: Callable[[str], bool] | None = None,
 ) -> Run:
     """Like ``run_load``, for rows that are already typed and so need no staging."""
-    run = Run(run_id or uuid.uuid4().hex, None, None, "typed_rows", now or utc_now())
+    run = Run(run_id or uuid.uuid4().hex, None, None, "typed_rows", as_utc(now))
     merge = partial(merge_into_bronze, lake, valid_rows(sheets))
     return _execute(lake, run, {"bronze": merge, **_refreshes(lake, run)}, stop_before)
 
@@ -134,20 +135,21 @@ def run_history(lake: Lake, layers: Mapping[str, str]) -> DataFrame:
 
     ``layers`` maps the name of each count column to the layer that it counts.
     """
-    runs = derive(
-        lake.run_log.read(),
-        stages=f"from_json(stages, '{STAGES_SCHEMA}')",
-        last_writes="from_json(last_writes, 'map<string, int>')",
-    )
+    stages = F.from_json("stages", STAGES_SCHEMA)
+    succeeded = F.filter(stages, lambda stage: stage.status == "SUCCESS")
+    last_writes = F.from_json("last_writes", "map<string, int>")
 
-    def size_after_run(layer: str) -> str:
+    def rows_after_run(layer: str) -> Column:
         table = lake.layers[layer]
-        sizes = [f"{w.number}, {table.read(until=w.number).count()}L" for w in table.writes()]
-        return f"map({', '.join(['0, 0L', *sizes])})[last_writes['{layer}']]"
-
-    sizes = concurrently(lake.spark, *(partial(size_after_run, name) for name in layers.values()))
-    done = "array_join(filter(stages, stage -> stage.status = 'SUCCESS').stage, ',')"
-    return derive(runs, stages_done=done, **dict(zip(layers, sizes)))
+        numbers = [write.number for write in table.writes()]
+        sizes = [table.read(until=number).count() for number in numbers]
+        size_after_write = F.map_from_arrays(F.lit([0, *numbers]), F.lit([0, *sizes]))
+        return size_after_write[last_writes[layer]].cast("bigint")
+
+    counts = concurrently(lake.spark, *(partial(rows_after_run, name) for name in layers.values()))
+    return lake.run_log.read().withColumns(
+        {"stages_done": F.array_join(succeeded.stage, ","), **dict(zip(layers, counts))}
+    )
 
 
 def _refreshes(lake: Lake, run: Run) -> dict[str, Callable[[], object]]:
@@ -180,10 +182,8 @@ def _execute(
 
 
 def _log_run(lake: Lake, run: Run, seconds: float) -> None:
-    last_writes = {
-        name: max((write.number for write in table.writes()), default=0)
-        for name, table in lake.layers.items()
-    }
+    # With these numbers, `Table.read(until=...)` shows any layer as this run left it.
+    last_writes = {name: table.last_write() for name, table in lake.layers.items()}
     entry = {
         "run_id": run.run_id,
         "status": run.status,

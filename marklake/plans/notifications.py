@@ -8,20 +8,16 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, one_of
 from marklake.operators import inbox
-from marklake.operators.events import (
-    as_sent,
-    interpret_events,
-    notifications_of,
-    refused_events,
-    risk_alerts,
-)
-from marklake.operators.ordering import number_rows
+from marklake.operators.announcements import as_sent, risk_alerts
+from marklake.operators.events import interpret_events, notifications_of, refused_events
+from marklake.operators.keyed import union_all
+from marklake.operators.ordering import number_slices, with_slice_positions
 from marklake.operators.reports import at_risk_scores
 from marklake.operators.scores import graded_live_scores
-from marklake.plans.running import concurrently, report_outcomes
+from marklake.plans.steps import concurrently, report_outcomes
 from marklake.plans.stores import Store
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
@@ -46,8 +42,9 @@ def send_events(
     now: datetime | None = None,
     batch_tag: str | None = None,
 ) -> DataFrame:
-    """Send what the calls of these ``kinds`` ask for, and return those calls with their outcomes."""
-    calls = checkpoint(interpret_events(events.where(one_of("kind", kinds)), kinds))
+    """Send what the distinct calls of these ``kinds`` ask for, and return them with outcomes."""
+    wanted = events.where(F.col("kind").isin(*kinds)).distinct()
+    calls = checkpoint(interpret_events(wanted, kinds))
     concurrently(
         outbox.spark,
         lambda: outbox.sent.append(as_sent(notifications_of(calls), now), batch_tag),
@@ -57,26 +54,26 @@ def send_events(
 
 
 def dispatch_events(store: Store, events: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Add what all calls ask for to the notification store, and return the calls with outcomes.
+    """Add what the distinct calls ask for to the notification store, and return them with outcomes.
 
-    New ids continue after the greatest stored one, in the order of calls and their entries.
+    New ids continue after the greatest stored one, in the order of calls and their entries. Only
+    the calls are sorted for that, before they are expanded to one row per recipient.
     """
+    calls, last_id = concurrently(
+        store.spark,
+        lambda: checkpoint(interpret_events(events.distinct().orderBy("event_id"))),
+        lambda: store.read().agg(F.max("notification_id")).first()[0] or 0,
+    )
 
-    def number_new_rows() -> tuple[DataFrame, DataFrame]:
-        calls = checkpoint(interpret_events(events))
-        numbered, _ = number_rows(notifications_of(calls), ["event_id", "entry_no"], "place")
-        return calls, numbered
-
-    def last_stored_id() -> int:
-        if not store.table.exists():
-            store.table.replace(store.read())
-        return store.read().selectExpr("coalesce(max(notification_id), 0)").first()[0]
+    def append_notifications() -> None:
+        numbered, _ = number_slices(with_slice_positions(notifications_of(calls)), "place")
+        added = as_sent(numbered, now).withColumn("notification_id", F.col("place") + last_id)
+        added = added.drop("event_id", "entry_no", "place")
+        store.table.append(union_all([store.unwritten(), added]))
 
-    (calls, numbered), last_id = concurrently(store.spark, number_new_rows, last_stored_id)
-    added = derive(as_sent(numbered, now), notification_id=f"place + {last_id}L")
     concurrently(
         store.spark,
-        lambda: store.table.append(added.selectExpr(*store.read().columns)),
+        append_notifications,
         lambda: store.quarantine.append(refused_events(calls)),
         lambda: report_outcomes("notification calls", calls),
     )
@@ -85,8 +82,8 @@ def dispatch_events(store: Store, events: DataFrame, now: datetime | None = None
 
 def send_risk_alerts(outbox: Table, scores: DataFrame, now: datetime | None = None) -> int:
     """Append an alert for every live score at risk, and return how many were sent."""
-    outbox.append(as_sent(risk_alerts(at_risk_scores(graded_live_scores(scores))), now))
-    sent = _last_added(outbox).count()
+    alerts = risk_alerts(at_risk_scores(graded_live_scores(scores)))
+    sent = _append_and_count(outbox, as_sent(alerts, now))
     log.info("sent %d at-risk alerts", sent)
     return sent
 
@@ -94,12 +91,11 @@ def send_risk_alerts(outbox: Table, scores: DataFrame, now: datetime | None = No
 def mark_read(store: Store, receipts: DataFrame, not_found: Table) -> int:
     """Apply the ``read`` receipts; those that match nothing go to ``not_found`` and are counted."""
     stored = store.read()
-    concurrently(
+    _, unmatched = concurrently(
         store.spark,
         lambda: store.table.replace(inbox.mark_read(stored, receipts)),
-        lambda: not_found.append(inbox.unmatched_receipts(stored, receipts)),
+        lambda: _append_and_count(not_found, inbox.unmatched_receipts(stored, receipts)),
     )
-    unmatched = _last_added(not_found).count()
     log.info("%d read receipts matched no notification", unmatched)
     return unmatched
 
@@ -109,5 +105,7 @@ def mark_all_read(store: Store, receipts: DataFrame) -> None:
     store.table.replace(inbox.mark_all_read(store.read(), receipts))
 
 
-def _last_added(table: Table) -> DataFrame:
-    return table.read(after=table.writes()[-1].number - 1)
+def _append_and_count(table: Table, rows: DataFrame) -> int:
+    before = table.last_write()
+    table.append(rows)
+    return table.read(after=before).count()

@@ -1,29 +1,39 @@
 """Jobs that publish reports and precomputed summaries for dashboards."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, timestamp
+from marklake.functions.clock import timestamp
 from marklake.operators import reports
-from marklake.operators.keyed import join_unique, union_all, upsert
+from marklake.operators.keyed import first_per_key, union_all
 from marklake.operators.scores import graded_live_scores
 from marklake.operators.subjects import SNAPSHOT_KEY, SNAPSHOT_PAYLOAD, snapshots
-from marklake.plans.running import concurrently
+from marklake.plans.steps import concurrently
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
 
-# Each report, and the aggregate over its documents that tells how many scores they describe.
+
+class ClassReport(NamedTuple):
+    """How a report is built, and the column that counts a document's scores if it has several."""
+
+    build: Callable[[DataFrame], DataFrame]
+    counted_by: str | None = None
+
+
 CLASS_REPORTS = {
-    "class_overview": (reports.class_overview, "sum(total_students)"),
-    "grade_distribution": (reports.grade_distribution, "sum(student_count)"),
-    "score_bands": (reports.score_bands, "sum(student_count)"),
-    "gender_breakdown": (reports.gender_breakdown, "sum(student_count)"),
-    "attendance_impact": (reports.attendance_impact, "sum(student_count)"),
-    "at_risk_students": (reports.at_risk_students, "count(*)"),
-    "top_students": (reports.top_students, "count(*)"),
-    "student_report": (reports.report_cards, "count(*)"),
+    "class_overview": ClassReport(reports.class_overview, "total_students"),
+    "grade_distribution": ClassReport(reports.grade_distribution, "student_count"),
+    "score_bands": ClassReport(reports.score_bands, "student_count"),
+    "gender_breakdown": ClassReport(reports.gender_breakdown, "student_count"),
+    "attendance_impact": ClassReport(reports.attendance_impact, "student_count"),
+    "at_risk_students": ClassReport(reports.at_risk_students),
+    "top_students": ClassReport(reports.top_students),
+    "student_report": ClassReport(reports.report_cards),
 }
 
 
@@ -41,31 +51,31 @@ def publish_class_reports(scores: DataFrame, root: str) -> DataFrame:
     """
     graded = checkpoint(graded_live_scores(scores))
 
-    def publish_report(name: str) -> DataFrame:
-        report, coverage = CLASS_REPORTS[name]
-        return publish_documents(report(graded), f"{root}/{name}").selectExpr(
-            f"'{name}' AS report",
-            "count(*) AS documents",
-            f"coalesce({coverage}, 0) AS scores_covered",
+    def publish_report(name: str, report: ClassReport) -> DataFrame:
+        covered = F.sum(report.counted_by) if report.counted_by else F.count("*")
+        return publish_documents(report.build(graded), f"{root}/{name}").agg(
+            F.lit(name).alias("report"),
+            F.count("*").alias("documents"),
+            F.coalesce(covered, F.lit(0)).alias("scores_covered"),
         )
 
-    steps = [partial(publish_report, name) for name in CLASS_REPORTS]
+    steps = [partial(publish_report, name, report) for name, report in CLASS_REPORTS.items()]
     return union_all(concurrently(scores.sparkSession, *steps))
 
 
 def refresh_snapshots(table: Table, graded: DataFrame, now: datetime | None = None) -> None:
     """Upsert the summaries of graded sittings; ``computed_at`` stays at a key's first time."""
     moment = timestamp(now)
-    fresh = derive(snapshots(graded), computed_at=moment, updated_at=moment)
-    stored = table.read_if_written()
-    if stored is not None:
-        first_times = stored.selectExpr(*SNAPSHOT_KEY, "computed_at AS _first")
-        fresh = join_unique(checkpoint(fresh), first_times, SNAPSHOT_KEY)
-        fresh = derive(fresh, computed_at="coalesce(_first, computed_at)").drop("_first")
-    table.replace(upsert(stored, fresh, SNAPSHOT_KEY))
+    rows = snapshots(graded).withColumns({"computed_at": moment, "updated_at": moment})
+    if table.exists():
+        both = union_all([rows.withColumn("is_fresh", F.lit(True)), table.read()])
+        stored_first = Window.partitionBy(*SNAPSHOT_KEY).orderBy(F.asc_nulls_first("is_fresh"))
+        both = both.withColumn("computed_at", F.first("computed_at").over(stored_first))
+        rows = first_per_key(both, SNAPSHOT_KEY, F.desc_nulls_last("is_fresh")).drop("is_fresh")
+    table.replace(rows)
 
 
 def read_snapshots(table: Table) -> DataFrame:
     """The stored summaries, with the figures of each payload as columns beside it."""
-    parsed = derive(table.read(), figures=f"from_json(data, '{SNAPSHOT_PAYLOAD}')")
+    parsed = table.read().withColumn("figures", F.from_json("data", SNAPSHOT_PAYLOAD))
     return parsed.select(*SNAPSHOT_KEY, "data", "figures.*", "computed_at", "updated_at")

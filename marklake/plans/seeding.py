@@ -4,25 +4,26 @@ import logging
 from datetime import datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, switch
-from marklake.operators.events import as_sent, result_notifications
+from marklake.functions.conditions import is_live, too_long
+from marklake.functions.messages import RESULT_TITLE
+from marklake.operators.announcements import as_sent, result_notifications, result_text
 from marklake.operators.keyed import join_unique
+from marklake.operators.records import outcome_is
 from marklake.operators.reports import class_summary
-from marklake.operators.roster import EMAIL_DOMAIN, lenient_marks, roster
-from marklake.operators.scores import grades_after
-from marklake.plans.running import concurrently, report_outcomes
+from marklake.operators.roster import EMAIL_DOMAIN, lenient_marks, read_cells, roster
+from marklake.operators.scores import with_created_grades
+from marklake.plans.steps import concurrently, report_outcomes
 from marklake.plans.stores import Store, insert_scores, insert_students
-from marklake.schemas import LIVE
+from marklake.schemas import SCORE_LENGTHS
 from marklake.sources.mark_sheets import split_lines
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-_LINE_OUTCOME = switch("outcome", {"created": "'created'", "duplicate": "'skipped'"}, "'failed'")
-
 
 class Seeding(NamedTuple):
     """What became of each line, the counts for both stores and the summary of all live scores."""
@@ -46,45 +47,50 @@ def seed_stores(
     Students who are already there are skipped, so loading the same lines again creates and sends
     nothing. A score takes its name, age and gender from the student's profile, if there is one.
     """
-    spark = lines.sparkSession
-    cells = split_lines(lines)
-    new_profiles = derive(_as_creates(roster(cells, domain)), status="string(NULL)")
-    registered, marks = concurrently(
-        spark,
-        lambda: insert_students(students, checkpoint(new_profiles), now).settled,
-        lambda: checkpoint(_as_creates(lenient_marks(cells))),
-    )
-    people = students.read().select("student_id", "name", "age", "gender")
-    scored = grades_after(insert_scores(scores, join_unique(marks, people, ["student_id"]), now).settled)
-    outbox.append(as_sent(result_notifications(scored.where("outcome = 'created'")), now))
+    parsed = checkpoint(read_cells(split_lines(lines)))
+    new_profiles = roster(parsed, domain).withColumn("status", F.lit(None).cast("string"))
+    registered = insert_students(students, _as_creates(new_profiles), now).settled
+
+    people = students.read().where(~too_long(SCORE_LENGTHS))
+    people = people.select("student_id", "name", "age", "gender")
+    new_scores = checkpoint(join_unique(lenient_marks(parsed), people, ["student_id"]))
+    scored = with_created_grades(insert_scores(scores, _as_creates(new_scores), now).settled)
+    announcements = as_sent(result_notifications(scored.where(outcome_is("created"))), now)
 
     outcomes = _outcomes_by_line(registered, scored)
-    student_counts, score_counts, summary = concurrently(
-        spark,
-        lambda: report_outcomes("seeded students", derive(outcomes, outcome="student_outcome")),
-        lambda: report_outcomes("seeded scores", derive(scored, outcome=_LINE_OUTCOME)),
-        lambda: class_summary(scores.read().where(LIVE)).first(),
+    _, student_counts, score_counts, summary = concurrently(
+        lines.sparkSession,
+        lambda: outbox.append(announcements),
+        lambda: report_outcomes("seeded students", outcomes, "student_outcome"),
+        lambda: report_outcomes("seeded scores", scored.withColumn("outcome", _line_outcome())),
+        lambda: class_summary(scores.read().where(is_live())).first(),
     )
     summary = summary.asDict() if summary else {}
     log.info("class summary: %s", summary)
-    titles = outbox.read().selectExpr("score_id", "title AS notification_title")
-    announced = join_unique(outcomes, titles, ["score_id"])
-    return Seeding(announced.drop("score_id"), student_counts, score_counts, summary)
+    return Seeding(outcomes, student_counts, score_counts, summary)
 
 
 def _as_creates(rows: DataFrame) -> DataFrame:
-    requests = rows.withColumnRenamed("line_id", "request_id")
-    return derive(requests, op="'create'", requested_at="cast(NULL AS timestamp_ntz)")
+    request = {"op": F.lit("create"), "requested_at": F.lit(None).cast("timestamp_ntz")}
+    return rows.withColumnRenamed("line_id", "request_id").withColumns(request)
+
+
+def _line_outcome() -> Column:
+    return (
+        F.when(outcome_is("created"), "created")
+        .when(outcome_is("duplicate"), "skipped")
+        .otherwise("failed")
+    )
 
 
 def _outcomes_by_line(registered: DataFrame, scored: DataFrame) -> DataFrame:
-    profiles = registered.selectExpr("request_id", f"{_LINE_OUTCOME} AS student_outcome")
-    return scored.join(profiles, "request_id", "left").selectExpr(
-        "request_id AS line_id",
+    profiles = registered.select("request_id", _line_outcome().alias("student_outcome"))
+    return scored.join(profiles, "request_id", "left").select(
+        F.col("request_id").alias("line_id"),
         "student_id",
-        "coalesce(student_outcome, 'failed') AS student_outcome",
-        f"{_LINE_OUTCOME} AS score_outcome",
+        F.coalesce("student_outcome", F.lit("failed")).alias("student_outcome"),
+        _line_outcome().alias("score_outcome"),
         "total_score",
         "grade",
-        "score_id",
+        result_text(RESULT_TITLE).alias("notification_title"),
     )

@@ -23,8 +23,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
-def report_outcomes(job: str, rows: DataFrame) -> dict[str, int]:
-    """Log and return the number of rows with each of the few values of ``outcome``."""
-    counts = dict(sorted(rows.groupBy("outcome").count().collect()))
+def report_outcomes(job: str, rows: DataFrame, column: str = "outcome") -> dict[str, int]:
+    """Log and return the number of rows with each of the few values of an outcome column."""
+    counts = dict(sorted(rows.groupBy(column).count().collect()))
     log.info("%s: %s", job, counts)
     return counts

@@ -1,18 +1,30 @@
-"""Jobs that apply logs of requests to the profile and score stores."""
+"""Jobs that apply logs of requests to the profile and score stores.
+
+Each job writes the store, appends the refused requests to its quarantine with the reason, and
+returns every request with its outcome.
+"""
 
 from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marklake.operators import profiles, records, scores
-from marklake.plans.running import concurrently, report_outcomes
+from marklake.operators.grading import hundred_point_grades
+from marklake.operators.keyed import union_all
+from marklake.plans.steps import concurrently, report_outcomes
 from marklake.schemas import INPUT_SCHEMAS
 from marklake.sources.inputs import local_rows
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
 
+# The input table that holds the requests to each store.
+REQUEST_LOGS = {"students": "student_requests", "scores": "score_requests"}
+
+_ROW_IDS = {"students": "student_id", "scores": "score_id"}
+
 
 class Store:
     """The ``students``, ``scores`` or ``notifications`` under ``root``, and what they refused.
@@ -25,15 +37,15 @@ class Store:
         self.name = name
         self.table = Table(spark, f"{root}/{name}")
         self.quarantine = Table(spark, f"{root}/{name}_quarantine")
-        self._initial = initial
+        self._initial = local_rows(spark, [], INPUT_SCHEMAS[name]) if initial is None else initial
 
     def read(self) -> DataFrame:
         """The current rows, deleted ones included."""
-        if self.table.exists():
-            return self.table.read()
-        if self._initial is None:
-            return local_rows(self.spark, [], INPUT_SCHEMAS[self.name])
-        return self._initial
+        return self.table.read() if self.table.exists() else self._initial
+
+    def unwritten(self) -> DataFrame:
+        """The rows that an append has to bring along: the initial ones, or later none."""
+        return self.table.read().limit(0) if self.table.exists() else self._initial
 
 
 class Change(NamedTuple):
@@ -49,71 +61,59 @@ def replay_scores(store: Store, requests: DataFrame, now: datetime | None = None
     Live rows that were superseded before take no part; they stay, with ``is_superseded`` set.
     """
     stored = store.read()
-    settled = scores.settle_requests(stored, requests).drop("before", "after")
-    flagged = scores.flag_superseded(stored)
-    return _commit(store, requests, settled, _rewrite(store, scores.apply_requests, flagged, now))
+    settled = checkpoint(scores.settle_requests(stored, requests))
+    changed = scores.apply_requests(scores.flag_superseded(stored), settled, now)
+    return _commit(store, requests, settled, lambda: store.table.replace(changed))
 
 
 def insert_scores(store: Store, creates: DataFrame, now: datetime | None = None) -> Change:
-    """Add a graded score for each student who has no live one."""
-    stored = store.read()
-    settled = scores.settle_creates(stored, creates)
-    return _commit(store, creates, settled, _extend(store, scores.apply_requests, stored, now))
+    """Append a graded score for each student who has no live one."""
+    settled = checkpoint(scores.settle_creates(store.read(), creates))
+    added = union_all([store.unwritten(), scores.created_scores(settled, now)])
+    return _commit(store, creates, settled, lambda: store.table.append(hundred_point_grades(added)))
 
 
 def patch_scores(store: Store, patches: DataFrame, now: datetime | None = None) -> Change:
     """Correct and regrade current scores."""
     stored = store.read()
-    settled = scores.settle_patches(stored, patches)
-    return _commit(store, patches, settled, _rewrite(store, scores.apply_requests, stored, now))
+    settled = checkpoint(scores.settle_patches(stored, patches))
+    changed = scores.apply_requests(stored, settled, now)
+    return _commit(store, patches, settled, lambda: store.table.replace(changed))
 
 
 def replay_students(store: Store, requests: DataFrame, now: datetime | None = None) -> Change:
     """Apply creates, patches and deletes in order of arrival, keeping ids and emails unique."""
     stored = store.read()
-    settled = profiles.settle_requests(stored, requests)
-    return _commit(store, requests, settled, _rewrite(store, profiles.apply_requests, stored, now))
+    settled = checkpoint(profiles.settle_requests(stored, requests))
+    changed = profiles.apply_requests(stored, settled, now)
+    return _commit(store, requests, settled, lambda: store.table.replace(changed))
 
 
 def insert_students(store: Store, creates: DataFrame, now: datetime | None = None) -> Change:
-    """Register the profiles whose id and email are free."""
-    stored = store.read()
-    settled = profiles.settle_requests(stored, creates)
-    return _commit(store, creates, settled, _extend(store, profiles.apply_requests, stored, now))
+    """Append the profiles whose id and email are free."""
+    settled = checkpoint(profiles.settle_requests(store.read(), creates))
+    added = union_all([store.unwritten(), profiles.created_profiles(settled, now)])
+    return _commit(store, creates, settled, lambda: store.table.append(added))
 
 
 def soft_delete(store: Store, deletes: DataFrame, now: datetime | None = None) -> Change:
     """Flag one live row of the student for each request, in either store."""
-    stored = store.read()
-    row_id = {"students": "student_id", "scores": "score_id"}[store.name]
-
-    def write(settled: DataFrame) -> None:
-        store.table.replace(records.flag_deleted(stored, settled, row_id, now))
-
-    return _commit(store, deletes, records.settle_deletes(stored, deletes, row_id), write)
+    stored, row_id = store.read(), _ROW_IDS[store.name]
+    settled = checkpoint(records.settle_deletes(stored, deletes, row_id))
+    changed = records.flag_deleted(stored, settled, row_id, now)
+    return _commit(store, deletes, settled, lambda: store.table.replace(changed))
 
 
-_Apply = Callable[[DataFrame, DataFrame, datetime | None], DataFrame]
-_Write = Callable[[DataFrame], None]
-
-
-def _rewrite(store: Store, apply: _Apply, stored: DataFrame, now: datetime | None) -> _Write:
-    return lambda settled: store.table.replace(apply(stored, settled, now))
-
-
-def _extend(store: Store, apply: _Apply, stored: DataFrame, now: datetime | None) -> _Write:
-    """Creates change no stored row, so a table that is already written only needs the new ones."""
-    unwritten = stored.limit(0) if store.table.exists() else stored
-    return lambda settled: store.table.append(apply(unwritten, settled, now))
-
-
-def _commit(store: Store, requests: DataFrame, settled: DataFrame, write: _Write) -> Change:
-    settled = checkpoint(settled)
-    refused = settled.where(records.IS_REFUSED).selectExpr(*requests.columns, "outcome AS reason")
-    counts, _, _ = concurrently(
+def _commit(
+    store: Store, requests: DataFrame, settled: DataFrame, write_store: Callable[[], None]
+) -> Change:
+    refused = settled.where(~records.outcome_is(*records.SUCCESSES)).select(
+        *requests.columns, F.col("outcome").alias("reason")
+    )
+    _, _, counts = concurrently(
         store.spark,
-        lambda: report_outcomes(f"requests to {store.name}", settled),
-        lambda: write(settled),
+        write_store,
         lambda: store.quarantine.append(refused),
+        lambda: report_outcomes(f"requests to {store.name}", settled),
     )
     return Change(settled, counts)

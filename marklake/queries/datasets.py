@@ -9,14 +9,14 @@ from marklake.sources.inputs import read_input, spread
 from marklake.sources.scratch import new_workspace
 
 
-def sheets_to_load(spark: SparkSession, tables: str) -> DataFrame:
-    """All submissions, spread over the cores for hashing."""
-    return spread(read_input(spark, tables, "submissions"), "submission_id")
-
-
 def semester_records(spark: SparkSession, tables: str) -> DataFrame:
     """The graded record in force for each student and semester."""
-    return silver_from_sheets(sheets_to_load(spark, tables))
+    return silver_from_sheets(spread(read_input(spark, tables, "submissions"), "submission_id"))
+
+
+def archived_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """All archived CSV lines, spread over the cores for parsing."""
+    return spread(read_input(spark, tables, "csv_lines"), "line_id")
 
 
 def graded_sittings(spark: SparkSession, tables: str) -> DataFrame:

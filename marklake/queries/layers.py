@@ -4,15 +4,16 @@ from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import summarise, timestamp
+from marklake.functions.clock import timestamp
 from marklake.functions.statistics import thousandths
 from marklake.operators import bronze, silver
+from marklake.operators.grading import TEN_POINT_COLUMNS
 from marklake.operators.keyed import union_all
 from marklake.operators.validation import valid_rows
 from marklake.plans.lake import Lake, audit_layers, merge_into_bronze, refresh_silver
 from marklake.plans.layered_load import LoadFailedError, load_rows, run_history, run_load
-from marklake.queries.datasets import sheets_to_load
 from marklake.schemas import SHEET_COLUMNS
 from marklake.sources.inputs import read_input
 from marklake.sources.mark_sheets import delivery_paths, restore_deliveries
@@ -21,29 +22,13 @@ from marklake.sources.scratch import new_workspace
 # Where the incremental runs part the loads that are already stored from those still to come.
 LATER_LOADS_FROM = datetime(2025, 1, 1)
 
-_GRADED_COLUMNS = (
-    "quiz_total_30",
-    "midterm_component_20",
-    "final_component_50",
-    "total_score_100",
-    "grade_10",
-    "gpa_est_4",
-    "gpa_delta",
-    "is_improved",
-    "attendance_total",
-    "attendance_ratio",
-    "letter_grade",
-    "performance_tier",
-    "attendance_category",
-)
-
 
 def bronze_load(spark: SparkSession, tables: str) -> DataFrame:
     """Create the mark history from the first load, then merge all loads, that one again too."""
-    valid = valid_rows(sheets_to_load(spark, tables))
-    first_load = valid.selectExpr("min(loaded_at)").first()[0]
+    valid = valid_rows(read_input(spark, tables, "submissions"))
+    first_load = valid.agg(F.min("loaded_at")).first()[0]
     lake = Lake(spark, new_workspace(spark))
-    merge_into_bronze(lake, valid.where(f"loaded_at = {timestamp(first_load)}"))
+    merge_into_bronze(lake, valid.where(F.col("loaded_at") == timestamp(first_load)))
     merge_into_bronze(lake, valid)
     return lake.bronze.read().select(
         "submission_id",
@@ -74,20 +59,20 @@ def dedup_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def mark_version_history(spark: SparkSession, tables: str) -> DataFrame:
     """Each record's successive versions, with the time span in which each was in force."""
-    versions = bronze.as_versions(valid_rows(sheets_to_load(spark, tables)))
+    versions = bronze.as_versions(valid_rows(read_input(spark, tables, "submissions")))
     return silver.version_history(bronze.earliest_sightings(versions))
 
 
 def silver_build(spark: SparkSession, tables: str) -> DataFrame:
     """Store the mark history and build from it one graded record per student and semester."""
     lake = Lake(spark, new_workspace(spark))
-    _load_to_silver(lake, sheets_to_load(spark, tables))
-    return lake.silver.read().selectExpr("semester", *SHEET_COLUMNS, *_GRADED_COLUMNS)
+    _load_to_silver(lake, read_input(spark, tables, "submissions"))
+    return lake.silver.read().select("semester", *SHEET_COLUMNS, *TEN_POINT_COLUMNS)
 
 
 def silver_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Store silver for the earlier loads, upsert the later ones and show what that changed."""
-    earlier, later = _split_loads(sheets_to_load(spark, tables))
+    earlier, later = _split_loads(read_input(spark, tables, "submissions"))
     lake = Lake(spark, new_workspace(spark))
     _load_to_silver(lake, earlier)
     before = lake.silver.read()
@@ -98,9 +83,9 @@ def silver_upsert(spark: SparkSession, tables: str) -> DataFrame:
 def etl_full_run(spark: SparkSession, tables: str) -> DataFrame:
     """Load all archived CSV files through every layer, and return the published student summary."""
     lake = _load_archive(spark, tables)
-    versions = summarise(lake.bronze.read(), bronze.RECORD_KEY, bronze_rows="count(*)")
+    versions = lake.bronze.read().groupBy(*bronze.RECORD_KEY).agg(F.count("*").alias("bronze_rows"))
     summary = lake.gold["student_summary"].read()
-    return summary.join(versions, list(bronze.RECORD_KEY)).selectExpr(
+    return summary.join(versions, list(bronze.RECORD_KEY)).select(
         *bronze.RECORD_KEY,
         "name",
         "gender",
@@ -144,14 +129,13 @@ def etl_run_modes(spark: SparkSession, tables: str) -> DataFrame:
         "silver_rows": "silver",
         "gold_rows": "student_summary",
     }
-    return run_history(lake, counted).selectExpr(
-        "bigint(run_id) AS run_id", "run_mode", "status", "stages_done", *counted, "total_duration"
-    )
+    history = run_history(lake, counted).withColumn("run_id", F.col("run_id").cast("bigint"))
+    return history.select("run_id", "run_mode", "status", "stages_done", *counted, "total_duration")
 
 
 def etl_restart(spark: SparkSession, tables: str) -> DataFrame:
     """Stop a load between bronze and silver, start it again and count every layer by semester."""
-    earlier, later = _split_loads(sheets_to_load(spark, tables))
+    earlier, later = _split_loads(read_input(spark, tables, "submissions"))
     lake = Lake(spark, new_workspace(spark))
     load_rows(lake, earlier)
     with suppress(LoadFailedError):
@@ -166,27 +150,29 @@ def etl_restart(spark: SparkSession, tables: str) -> DataFrame:
         "attendance_rows": "attendance_analytics",
     }
     layers = [
-        lake.layers[name].read().selectExpr("semester", f"'{name}' AS layer")
-        for name in counted.values()
+        lake.layers[name].read().select("semester", F.lit(1).alias(column))
+        for column, name in counted.items()
     ]
     features = lake.gold["ml_features"].read().select("semester", "label_at_risk", "grade_10")
-    return summarise(
-        union_all([*layers, features]),
-        ["semester"],
-        **{column: f"count_if(layer = '{name}')" for column, name in counted.items()},
-        at_risk_rows="sum(label_at_risk)",
-        grade_10_sum=f"sum({thousandths('grade_10')}) / 1000",
+    return (
+        union_all([*layers, features])
+        .groupBy("semester")
+        .agg(
+            *(F.count(column).alias(column) for column in counted),
+            F.sum("label_at_risk").alias("at_risk_rows"),
+            (F.sum(thousandths(F.col("grade_10"))) / 1000).alias("grade_10_sum"),
+        )
     )
 
 
 def _history(spark: SparkSession, tables: str) -> DataFrame:
-    valid = valid_rows(sheets_to_load(spark, tables))
+    valid = valid_rows(read_input(spark, tables, "submissions"))
     return bronze.new_versions(bronze.as_versions(valid))
 
 
 def _split_loads(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_later = f"loaded_at >= {timestamp(LATER_LOADS_FROM)}"
-    return submissions.where(f"NOT {is_later}"), submissions.where(is_later)
+    is_later = F.col("loaded_at") >= timestamp(LATER_LOADS_FROM)
+    return submissions.where(~is_later), submissions.where(is_later)
 
 
 def _load_to_silver(lake: Lake, submissions: DataFrame) -> None:

@@ -3,11 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marklake.operators import roster, validation
+from marklake.operators.keyed import union_all
 from marklake.plans.lake import Lake, stage_sheets
-from marklake.plans.running import concurrently
-from marklake.schemas import SHEET_COLUMNS
+from marklake.plans.steps import concurrently
+from marklake.queries.datasets import archived_lines
+from marklake.schemas import COUNTS, MARKS, SHEET_COLUMNS
 from marklake.sources.inputs import read_input
 from marklake.sources.mark_sheets import read_landing_folder, restore_deliveries, split_lines
 from marklake.sources.scratch import checkpoint, new_workspace
@@ -24,9 +27,12 @@ def validate_marks(spark: SparkSession, tables: str) -> DataFrame:
         lambda: lake.staging.replace(validation.valid_rows(submissions)),
         lambda: lake.quarantine.append(validation.invalid_rows(submissions)),
     )
-    key = ("submission_id", "student_id")
-    valid = lake.staging.read().selectExpr(*key, "true AS is_valid", "'' AS errors")
-    return valid.union(lake.quarantine.read().selectExpr(*key, "false", "array_join(errors, '; ')"))
+    return union_all([lake.staging.read(), lake.quarantine.read()]).select(
+        "submission_id",
+        "student_id",
+        F.isnull("errors").alias("is_valid"),
+        F.concat_ws("; ", "errors").alias("errors"),
+    )
 
 
 def validation_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,8 +60,8 @@ def null_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def clean_marks(spark: SparkSession, tables: str) -> DataFrame:
     """Every submission, valid or not, with its text tidied and its numbers forced into range."""
-    cleaned = validation.clean_sheets(read_input(spark, tables, "submissions"))
-    return cleaned.selectExpr("submission_id", *SHEET_COLUMNS)
+    sheets = read_input(spark, tables, "submissions").select("submission_id", *SHEET_COLUMNS)
+    return validation.clamp_numbers(validation.tidy_text(sheets))
 
 
 def quarantine_recovery(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,7 +74,7 @@ def csv_scan_typed(spark: SparkSession, tables: str) -> DataFrame:
     landing = new_workspace(spark)
     restore_deliveries(read_input(spark, tables, "csv_lines"), landing)
     sheets = read_landing_folder(spark, landing)
-    return sheets.selectExpr("source_file", "semester", "loaded_at", *SHEET_COLUMNS)
+    return sheets.select("source_file", "semester", "loaded_at", *SHEET_COLUMNS)
 
 
 def ingest_marks_csv(spark: SparkSession, tables: str) -> DataFrame:
@@ -80,14 +86,14 @@ def ingest_marks_csv(spark: SparkSession, tables: str) -> DataFrame:
 
 def csv_scan_lenient(spark: SparkSession, tables: str) -> DataFrame:
     """The numbers of every archived line as the stores are seeded: unreadable ones are zero."""
-    return roster.lenient_marks(split_lines(read_input(spark, tables, "csv_lines")))
+    return roster.lenient_marks(roster.read_cells(split_lines(archived_lines(spark, tables))))
 
 
 def roster_from_csv(
     spark: SparkSession, tables: str, domain: str = roster.EMAIL_DOMAIN
 ) -> DataFrame:
     """A student profile with a generated email address for each readable archived line."""
-    cells = split_lines(read_input(spark, tables, "csv_lines"))
-    cells = checkpoint(cells.selectExpr("line_id", "has_separator", *roster.PROFILE_CELLS))
-    log.info("%d lines give no profile", roster.lines_without_profile(cells).count())
-    return roster.roster(cells, domain)
+    lines = roster.read_cells(split_lines(archived_lines(spark, tables)))
+    lines = checkpoint(lines.drop(*MARKS, *COUNTS))
+    log.info("%d lines give no profile", lines.where(~F.col("gives_profile")).count())
+    return roster.roster(lines, domain)

@@ -62,7 +62,9 @@ FROM (SELECT source_file, unnest(string_split(errors, '; ')) AS error
       FROM {_CHECKED} WHERE NOT is_valid)
 GROUP BY ALL"""
 
-_PREVIEW = half_up("quiz1_marks + quiz2_marks + quiz3_marks + midterm_marks / 30 * 20 + final_marks")
+_PREVIEW = half_up(
+    "quiz1_marks + quiz2_marks + quiz3_marks + midterm_marks / 30 * 20 + final_marks"
+)
 
 GRADE_PREVIEW = f"""
 SELECT source_file, {ten_point_letter("preview")} AS letter_grade, count(*) AS row_count

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marklake.operators import inbox
-from marklake.operators.events import MESSAGE_COLUMNS
+from marklake.operators.announcements import MESSAGE_COLUMNS
 from marklake.plans import notifications
 from marklake.queries.datasets import open_store
 from marklake.sources.inputs import read_input
@@ -45,7 +45,7 @@ def at_risk_alert_run(spark: SparkSession, tables: str) -> DataFrame:
     """Find the live scores at risk and write an alert for each to the outbox."""
     outbox = Table(spark, new_workspace(spark))
     notifications.send_risk_alerts(outbox, read_input(spark, tables, "scores"))
-    return outbox.read().selectExpr("score_id", *_SENT)
+    return outbox.read().select("score_id", *_SENT)
 
 
 def mark_read(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,4 +78,4 @@ def notification_delivery_stats(spark: SparkSession, tables: str) -> DataFrame:
 def _send(spark: SparkSession, tables: str, kind: str) -> DataFrame:
     outbox = notifications.Outbox(spark, new_workspace(spark))
     notifications.send_events(outbox, read_input(spark, tables, "notify_events"), [kind])
-    return outbox.sent.read().selectExpr("event_id", "entry_no", *_SENT)
+    return outbox.sent.read().select("event_id", "entry_no", *_SENT)

@@ -38,7 +38,8 @@ _WORDING = f"""{_CHANNEL} AS channel, j ->> 'event_type' AS event_type, j ->> 't
 _SENT = "'sent' AS status, false AS is_read"
 
 CALLS = r"""(
-    SELECT *, if(json_valid(payload) AND regexp_matches(payload, '^\s*\{'), payload, NULL)::JSON AS j
+    SELECT *,
+        if(json_valid(payload) AND regexp_matches(payload, '^\s*\{'), payload, NULL)::JSON AS j
     FROM (SELECT DISTINCT * FROM notify_events))"""
 
 RECORD_NOTIFICATIONS = f"""

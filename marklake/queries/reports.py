@@ -1,10 +1,11 @@
 """Class reports over the live scores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive
 from marklake.functions.text import map_text
 from marklake.operators import reconciliation, reports, search
+from marklake.operators.grading import HUNDRED_POINT_COLUMNS
 from marklake.operators.scores import graded_live_scores
 from marklake.plans.publishing import publish_class_reports, publish_documents
 from marklake.sources.inputs import read_input
@@ -13,21 +14,7 @@ from marklake.sources.scratch import new_workspace
 
 def score_grading(spark: SparkSession, tables: str) -> DataFrame:
     """The weighted parts, total, grade, result and attendance rate of every live score."""
-    return _graded(spark, tables).selectExpr(
-        "score_id",
-        "student_id",
-        "name",
-        "quiz_score",
-        "midterm_score",
-        "final_score",
-        "total_score",
-        "grade",
-        "grade_point",
-        "performance_tier",
-        "is_pass",
-        "pass_fail",
-        "attendance_rate",
-    )
+    return _graded(spark, tables).select("score_id", "student_id", "name", *HUNDRED_POINT_COLUMNS)
 
 
 def class_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -39,7 +26,7 @@ def class_overview(spark: SparkSession, tables: str) -> DataFrame:
     """The headline figures, with the counts of letters and tiers as ``A=3,B=10`` text."""
     maps = ("grade_distribution", "performance_distribution")
     overview = reports.class_overview(_graded(spark, tables))
-    return derive(overview, **{name: map_text(name) for name in maps})
+    return overview.withColumns({name: map_text(F.col(name)) for name in maps})
 
 
 def grade_distribution(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,7 @@ from marklake.sources.scratch import checkpoint, new_workspace
 
 def gold_student_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Publish each student's semester figures with their rank in that semester."""
-    records = semester_records(spark, tables).selectExpr(*gold.FEATURE_COLUMNS)
+    records = semester_records(spark, tables).select(*gold.FEATURE_COLUMNS)
     return _publish_view(checkpoint(records), "student_summary")
 
 

@@ -3,16 +3,16 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive
+from marklake.functions.conditions import holds, is_live
 from marklake.operators import constraints, profiles, scores, search, shared_emails
 from marklake.operators.keyed import union_all
-from marklake.operators.records import only, outcome_counts
+from marklake.operators.records import only, outcome_counts, outcome_is
 from marklake.plans import stores
-from marklake.plans.running import concurrently
 from marklake.plans.seeding import seed_stores
-from marklake.queries.datasets import open_store
-from marklake.schemas import LIVE
+from marklake.plans.steps import concurrently
+from marklake.queries.datasets import archived_lines, open_store
 from marklake.sources.inputs import read_input
 from marklake.sources.scratch import new_workspace
 from marklake.sources.tables import Table
@@ -24,7 +24,7 @@ def seed_load(spark: SparkSession, tables: str) -> DataFrame:
     """Fill empty stores from the archived CSV lines, and tell what became of each line."""
     root = new_workspace(spark)
     seeding = seed_stores(
-        read_input(spark, tables, "csv_lines"),
+        archived_lines(spark, tables),
         stores.Store(spark, root, "students"),
         stores.Store(spark, root, "scores"),
         Table(spark, f"{root}/outbox"),
@@ -36,8 +36,8 @@ def score_store_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the whole score log in order of arrival, and return each student's current score."""
     store = open_store(spark, tables, "scores")
     stores.replay_scores(store, read_input(spark, tables, "score_requests"))
-    current = store.read().where(f"{LIVE} AND is_superseded IS NOT TRUE")
-    return current.selectExpr("student_id", "name", *_SCORE_STATE)
+    current = store.read().where(is_live() & ~holds(F.col("is_superseded")))
+    return current.select("student_id", "name", *_SCORE_STATE)
 
 
 def score_request_outcomes(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,21 +55,24 @@ def insert_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Insert the requested scores in bulk, and return each request's outcome and grade."""
     creates = only(read_input(spark, tables, "score_requests"), "create")
     change = stores.insert_scores(open_store(spark, tables, "scores"), creates)
-    return scores.grades_after(change.settled).drop("score_id", "pass_fail")
+    return scores.with_created_grades(change.settled).select(
+        "request_id", "student_id", "outcome", "total_score", "grade", "attendance_rate"
+    )
 
 
 def patch_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the score corrections, and return the regraded store."""
     store = open_store(spark, tables, "scores")
     stores.patch_scores(store, only(read_input(spark, tables, "score_requests"), "patch"))
-    return store.read().selectExpr("score_id", "student_id", *_SCORE_STATE, "patches_applied")
+    return store.read().select("score_id", "student_id", *_SCORE_STATE, "patches_applied")
 
 
 def lookup_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Answer the score lookups from the store as it is, marking the misses."""
-    gets = only(read_input(spark, tables, "score_requests"), "get").select("request_id", "student_id")
-    return scores.lookup_scores(read_input(spark, tables, "scores"), gets).selectExpr(
-        *gets.columns,
+    gets = only(read_input(spark, tables, "score_requests"), "get")
+    wanted = gets.select("request_id", "student_id")
+    return scores.lookup_scores(read_input(spark, tables, "scores"), wanted).select(
+        *wanted.columns,
         "found",
         "score_id",
         "name",
@@ -84,7 +87,7 @@ def student_store_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the whole profile log in order of arrival, and return the final store."""
     store = open_store(spark, tables, "students")
     stores.replay_students(store, read_input(spark, tables, "student_requests"))
-    return store.read().selectExpr(*profiles.PROFILE_COLUMNS, "is_deleted")
+    return store.read().select(*profiles.PROFILE_COLUMNS, "is_deleted")
 
 
 def student_request_outcomes(spark: SparkSession, tables: str) -> DataFrame:
@@ -97,19 +100,18 @@ def insert_students(spark: SparkSession, tables: str) -> DataFrame:
     """Register the requested profiles, and return each request's outcome."""
     creates = only(read_input(spark, tables, "student_requests"), "create")
     change = stores.insert_students(open_store(spark, tables, "students"), creates)
-    defaults = {
-        name: f"if(outcome = 'created', {value}, NULL)"
-        for name, value in profiles.CREATED_DEFAULTS.items()
-    }
-    answered = derive(change.settled, **defaults)
-    return answered.select("request_id", "student_id", "email", "outcome", "role", "status")
+    stored_values = [
+        F.when(outcome_is("created"), value).alias(name)
+        for name, value in profiles.created_values().items()
+    ]
+    return change.settled.select("request_id", "student_id", "email", "outcome", *stored_values)
 
 
 def patch_students(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the profile changes, keeping emails unique, and return the store."""
     store = open_store(spark, tables, "students")
     stores.replay_students(store, only(read_input(spark, tables, "student_requests"), "patch"))
-    return store.read().selectExpr(*profiles.PROFILE_COLUMNS, "patches_applied")
+    return store.read().select(*profiles.PROFILE_COLUMNS, "patches_applied")
 
 
 def lookup_students(spark: SparkSession, tables: str) -> DataFrame:
@@ -117,7 +119,7 @@ def lookup_students(spark: SparkSession, tables: str) -> DataFrame:
     gets = only(read_input(spark, tables, "student_requests"), "get")
     wanted = gets.select("request_id", "student_id")
     answers = profiles.lookup_students(read_input(spark, tables, "students"), wanted)
-    return answers.selectExpr("request_id", "found", *profiles.PROFILE_COLUMNS)
+    return answers.select("request_id", "found", *profiles.PROFILE_COLUMNS)
 
 
 def search_students(
@@ -139,28 +141,33 @@ def soft_delete(spark: SparkSession, tables: str) -> DataFrame:
     def delete_from(name: str, log: str) -> DataFrame:
         deletes = only(read_input(spark, tables, log), "delete")
         settled = stores.soft_delete(open_store(spark, tables, name), deletes).settled
-        return settled.selectExpr(f"'{name}' AS store", "request_id", "student_id", "outcome", "row_id")
+        store = F.lit(name).alias("store")
+        return settled.select(store, "request_id", "student_id", "outcome", "row_id")
 
-    logs = {"students": "student_requests", "scores": "score_requests"}
-    return union_all(concurrently(spark, *(partial(delete_from, *pair) for pair in logs.items())))
+    steps = [partial(delete_from, name, log) for name, log in stores.REQUEST_LOGS.items()]
+    return union_all(concurrently(spark, *steps))
 
 
 def constraint_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored row and every requested new row that breaks a constraint of its store."""
     read = partial(read_input, spark, tables)
+
+    def creates(log: str) -> DataFrame:
+        return only(read(log), "create")
+
     violations = {
         "students": constraints.audit_students(read("students")),
         "scores": constraints.audit_scores(read("scores")),
         "notifications": constraints.audit_notifications(read("notifications")),
         "student_requests": constraints.row_violations(
-            only(read("student_requests"), "create"), "request_id", constraints.PROFILE_CONSTRAINTS
+            creates("student_requests"), "request_id", constraints.profile_constraints()
         ),
         "score_requests": constraints.row_violations(
-            only(read("score_requests"), "create"), "request_id", constraints.SCORE_CONSTRAINTS
+            creates("score_requests"), "request_id", constraints.score_constraints()
         ),
     }
     return union_all(
-        found.selectExpr(f"'{name}' AS table_name", "*") for name, found in violations.items()
+        found.select(F.lit(name).alias("table_name"), "*") for name, found in violations.items()
     )
 
 

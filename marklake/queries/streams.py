@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marklake.operators.events import MESSAGE_COLUMNS
+from marklake.operators.announcements import MESSAGE_COLUMNS
 from marklake.plans.lake import Lake, merge_into_bronze
 from marklake.plans.notifications import Outbox
 from marklake.sources.inputs import read_input
@@ -70,7 +70,7 @@ def notification_stream(spark: SparkSession, tables: str) -> DataFrame:
     progress = f"{outbox.root}/progress"
     backfill(spark, [feed], lambda: stream_notifications(outbox, feed.inbox, progress))
     sent = outbox.sent.read()
-    return sent.selectExpr("event_id", "entry_no", *MESSAGE_COLUMNS, "status", "is_read")
+    return sent.select("event_id", "entry_no", *MESSAGE_COLUMNS, "status", "is_read")
 
 
 def event_counts_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -28,7 +28,8 @@ def subject_gpa(spark: SparkSession, tables: str) -> DataFrame:
 
 def major_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the students, mean grade and pass rate of each major."""
-    return publish(Table(spark, new_workspace(spark)), subjects.major_stats(graded_sittings(spark, tables)))
+    figures = subjects.major_stats(graded_sittings(spark, tables))
+    return publish(Table(spark, new_workspace(spark)), figures)
 
 
 def subject_stats(spark: SparkSession, tables: str) -> DataFrame:

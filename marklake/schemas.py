@@ -47,9 +47,6 @@ STORED_CHANNELS = ("email", "push", "sms", "in_app")
 NOTIFICATION_STATUSES = ("pending", "sent", "failed", "cancelled")
 REQUEST_CHANNELS = ("email", "push", "in_app")
 
-# A row with a null flag is not live.
-LIVE = "is_deleted = false"
-
 
 def ddl(types: Mapping[str, str]) -> str:
     """Spell a mapping of column names to types as a schema string."""

@@ -1,7 +1,11 @@
 """The few folder operations that the jobs need, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``. It offers no way to delete."""
@@ -14,14 +18,14 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._hadoop.exists(self._path(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match a pattern, sorted."""
-        matches = self._hadoop.globStatus(self._path(pattern)) or []
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths under a folder that match a pattern, sorted; none if the folder is missing."""
+        matches = self._hadoop.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
         return sorted(match.getPath().toString() for match in matches)
 
     def children(self, folder: str, pattern: str) -> list[str]:
-        """The names in a folder that match a pattern, sorted; none if the folder is missing."""
-        return [path.rpartition("/")[2] for path in self.glob(f"{folder}/{pattern}")]
+        """The names in a folder that match a pattern, sorted."""
+        return [path.rpartition("/")[2] for path in self.glob(folder, pattern)]
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
@@ -47,3 +51,8 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches exactly ``path``; Spark's readers take every path for a pattern."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)

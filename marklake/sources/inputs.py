@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from marklake.schemas import INPUT_SCHEMAS
 
-_SMALLEST_SPLIT = 4 * 2**20
-_BYTES_WORTH_A_TASK = 2**18
+# Sharing an input out pays for its shuffle only if it puts this many times more cores to work.
+_LEAST_SPEED_UP = 4
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,16 +18,15 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share out a small input, by a unique ``key``, before work that is costly per row.
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share out a small scan, by a unique ``key``, before work that is costly per row.
 
     Spark gives a few megabytes of Parquet to a single task, though they may be many thousands of
-    rows to hash or parse. An input that is large enough to occupy every core is left as it is.
+    rows to hash or parse. A scan that is large enough to occupy the cores is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, key) if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_narrow = scan.rdd.getNumPartitions() * _LEAST_SPEED_UP <= cores
+    return scan.repartition(key) if is_narrow else scan
 
 
 def watch_input(
@@ -41,8 +40,11 @@ def watch_input(
 def stream_reader(
     spark: SparkSession, schema: str, files_per_batch: int | None
 ) -> DataStreamReader:
-    """A reader of arriving files; without a limit, each batch takes all that have arrived."""
-    reader = spark.readStream.schema(schema)
+    """A reader of arriving files; without a limit, each batch takes all that have arrived.
+
+    By default Spark would pass over a file that is a week older than the newest one it has seen.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

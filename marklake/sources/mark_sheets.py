@@ -11,11 +11,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marklake.functions.sql import derive, quoted, timestamp
+from marklake.functions.clock import timestamp
 from marklake.functions.text import parse_number
 from marklake.schemas import SHEET_COLUMNS, SHEET_TYPES, ddl
 from marklake.sources.filesystem import FileSystem
-from marklake.sources.inputs import spread, stream_reader
+from marklake.sources.inputs import stream_reader
+
+HEADER = ",".join(SHEET_COLUMNS)
 
 _DELIVERY_TYPES = {"loaded_at": "timestamp_ntz", "semester": "string", "source_file": "string"}
 
@@ -38,6 +40,9 @@ _VERBATIM = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A line without such a character is blank, as it is for the CSV reader.
+_VISIBLE_CHARACTER = r"[^\x00-\x20]"
+
 
 def read_sheets(spark: SparkSession, path: str, semester: str, loaded_at: datetime) -> DataFrame:
     """Read one delivery, a UTF-8 CSV file or a folder of them, as typed rows of one load.
@@ -46,11 +51,11 @@ def read_sheets(spark: SparkSession, path: str, semester: str, loaded_at: dateti
     """
     reader = spark.read.schema(_CELLS).options(header=True, recursiveFileLookup=True, **_DIALECT)
     delivery = {
-        "loaded_at": F.expr(timestamp(loaded_at)),
+        "loaded_at": timestamp(loaded_at),
         "semester": F.lit(semester),
         "source_file": F.lit(path),
     }
-    return _typed(reader.csv(path)).withColumns(delivery)
+    return _typed(reader.csv(path).withColumns(delivery))
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,18 +72,17 @@ def watch_landing_folder(
 
 
 def restore_deliveries(lines: DataFrame, folder: str) -> None:
-    """Write archived lines to a new landing folder.
+    """Write archived lines, unchanged, to a new landing folder.
 
     Nothing is shuffled: a large delivery becomes many files, each with its own header.
     """
-    header = ",".join(SHEET_COLUMNS)
-    writer = lines.selectExpr(*_DELIVERY_TYPES, f"line AS `{header}`").write
+    writer = lines.select(*_DELIVERY_TYPES, F.col("line").alias(HEADER)).write
     writer.partitionBy(*_DELIVERY_TYPES).options(header=True, **_VERBATIM).csv(folder)
 
 
 def delivery_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of the latest delivery of each source file in a landing folder."""
-    paths = FileSystem(spark, folder).glob(f"{folder}/loaded_at=*/semester=*/source_file=*")
+    paths = FileSystem(spark, folder).glob(folder, "loaded_at=*/semester=*/source_file=*")
     return {unquote(path.rpartition("/source_file=")[2]): path for path in paths}
 
 
@@ -87,15 +91,20 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
     Empty and missing cells are null; ``has_separator`` tells a lone cell from one before empties.
     """
-    visible = quoted(r"[^\x00-\x20]")
-    filled = spread(lines, "line_id").where(f"line RLIKE {visible}")
-    split = filled.withColumn("cells", F.from_csv("line", _CELLS, _DIALECT))
+    line = F.col("line")
+    cells = F.from_csv(line, _CELLS, _DIALECT)
     # No filter moves through `inline`, so none can parse the line again for each cell it tests.
-    return split.selectExpr(
-        "line_id", "inline(array(cells))", "contains(line, ',') AS has_separator"
+    return lines.where(line.rlike(_VISIBLE_CHARACTER)).select(
+        "line_id", F.inline(F.array(cells)), line.contains(",").alias("has_separator")
     )
 
 
 def _typed(cells: DataFrame) -> DataFrame:
-    numbers = {name: kind for name, kind in SHEET_TYPES.items() if kind != "string"}
-    return derive(cells, **{name: parse_number(name, kind) for name, kind in numbers.items()})
+    numbers = {
+        name: parse_number(F.col(name), column_type)
+        for name, column_type in SHEET_TYPES.items()
+        if column_type != "string"
+    }
+    # A folder name cannot tell an empty string from null.
+    labels = {name: F.coalesce(name, F.lit("")) for name in ("semester", "source_file")}
+    return cells.withColumns(numbers | labels)

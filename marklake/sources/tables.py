@@ -1,8 +1,8 @@
 """Stored tables that stay readable when a write fails.
 
 Spark's overwrite mode deletes the old rows before it writes the new ones, and refuses a table that
-the same job is reading. So every write goes to a folder of its own, and counts once Spark has put
-``_SUCCESS`` there::
+the same job is reading. So every write is an ordinary Spark write to a folder of its own, and
+counts once Spark has put ``_SUCCESS`` there::
 
     silver/write=000001-replace/semester=2024-1/letter_grade=A/part-...
     silver/write=000002-partitions/semester=2024-1/letter_grade=B/part-...
@@ -20,11 +20,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from marklake.sources.filesystem import FileSystem
+from marklake.sources.filesystem import FileSystem, escape_glob
 
 _WRITE_NAME = re.compile(r"write=(\d+)-(replace|append|partitions)(?:-(.+))?")
+_TAG = re.compile(r"[\w.-]+")
 _SCHEMA_FILE = "_schema.json"
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -47,7 +48,7 @@ class Write(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet or JSON table at ``path``."""
+    """A Parquet or JSON table at ``path``. Values of the partition columns must not be null."""
 
     spark: SparkSession
     path: str
@@ -57,9 +58,13 @@ class Table:
 
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
-        markers = self._files.glob(f"{self.path}/write=*/_SUCCESS")
+        markers = self._files.glob(self.path, "write=*/_SUCCESS")
         return sorted(self._describe(marker.split("/")[-2]) for marker in markers)
 
+    def last_write(self) -> int:
+        """The number of the latest finished write; 0 if there is none."""
+        return max((write.number for write in self.writes()), default=0)
+
     def exists(self) -> bool:
         """Whether any write has finished, even one without rows."""
         return bool(self.writes())
@@ -69,9 +74,9 @@ class Table:
         return any(write.tag == tag for write in self.writes())
 
     def read(self, after: int = 0, until: int | None = None) -> DataFrame:
-        """The rows as they are, or were after write number ``until``.
+        """The rows as they are now, or as they were after write number ``until``.
 
-        With ``after`` only the rows that later writes than that one brought are read.
+        With ``after``, only the rows that later writes than that one brought are read.
         """
         writes = [write for write in self.writes() if until is None or write.number <= until]
         if not writes:
@@ -80,14 +85,11 @@ class Table:
         schema = StructType.fromJson(json.loads(stored_schema))
         folders = self._current_folders([write for write in writes if write.number > after])
         reader = self.spark.read.format(self.file_format).schema(schema)
-        # Folder names cannot tell an empty string from null, and partition values are never null.
-        columns = [
-            f"coalesce(`{field.name}`, '') AS `{field.name}`"
-            if field.name in self.partition_by and field.dataType == StringType()
-            else f"`{field.name}`"
-            for field in schema
-        ]
-        return reader.option("basePath", self.path).load(folders).selectExpr(*columns)
+        rows = reader.option("basePath", self.path).load(list(map(escape_glob, folders)))
+        if self.partition_by:
+            # A folder name cannot tell an empty string from null.
+            rows = rows.fillna("", subset=list(self.partition_by))
+        return rows.to(schema.toNullable())
 
     def read_if_written(self) -> DataFrame | None:
         """The current rows, or None before any write."""
@@ -101,7 +103,7 @@ class Table:
         if not self.exists():
             return None
         column = self.partition_by[0]
-        touched = [row[0] for row in rows.select(column).distinct().collect()]
+        touched = [row[column] for row in rows.select(column).distinct().collect()]
         return self.read().where(F.col(column).isin(touched))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
@@ -148,14 +150,15 @@ class Table:
         return [self._describe(name) for name in self._files.children(self.path, "write=*")]
 
     def _current_folders(self, writes: Sequence[Write]) -> list[str]:
+        """The folders to read: back to the last full replacement, less the replaced partitions."""
         folders: list[str] = []
-        superseded: set[str] = set()
+        replaced: set[str] = set()
         for write in reversed(writes):
-            if superseded or write.mode == "partitions":
+            if replaced or write.mode == "partitions":
                 names = self._files.children(write.folder, "*=*")
-                folders += [f"{write.folder}/{name}" for name in names if name not in superseded]
+                folders += [f"{write.folder}/{name}" for name in names if name not in replaced]
                 if write.mode == "partitions":
-                    superseded.update(names)
+                    replaced.update(names)
             else:
                 folders.append(write.folder)
             if write.mode == "replace":
@@ -163,10 +166,13 @@ class Table:
         return folders
 
     def _write(self, rows: DataFrame, mode: str, tag: str | None) -> None:
+        if tag and not _TAG.fullmatch(tag):
+            raise ValueError(f"a tag consists of letters, digits, '.', '_' and '-', unlike {tag!r}")
         if tag and self.has_write(tag):
             return
         number = max((write.number for write in self._started_writes()), default=0) + 1
         folder = f"{self.path}/write={number:06d}-{mode}" + (f"-{tag}" if tag else "")
+        # A write without rows may leave no data file to take the schema from.
         self._files.create_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
         if self.partition_by:
             # Unlike a repartition, a rebalance spreads a large partition over many tasks.

@@ -12,7 +12,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marklake.plans.running import concurrently
+from marklake.plans.steps import concurrently
 from marklake.sources.filesystem import FileSystem
 
 WAVES = 3

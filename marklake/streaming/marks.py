@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marklake.functions.sql import derive, timestamp
+from marklake.functions.clock import timestamp
 from marklake.operators.bronze import RECORD_KEY, as_versions, earliest_sightings
-from marklake.operators.keyed import join_unique, upsert
+from marklake.operators.keyed import join_unique
 from marklake.operators.silver import build_silver
 from marklake.operators.validation import invalid_rows, valid_rows
 from marklake.plans.lake import Lake, merge_into_bronze
-from marklake.plans.running import concurrently
+from marklake.plans.steps import concurrently
 from marklake.sources.inputs import watch_input
 from marklake.sources.mark_sheets import watch_landing_folder
 from marklake.sources.scratch import cached, checkpoint
@@ -51,23 +51,30 @@ def stream_into_silver(
     that had lost. Therefore every sighting of a version is kept, and each batch decides anew, for
     just the records that it touches, which version is in force.
     """
-    sightings = Table(lake.spark, f"{lake.root}/sightings", ("semester",), ("student_id",))
+    sightings = Table(lake.spark, f"{lake.root}/sightings", ("semester",))
 
     def upsert_silver(submissions: DataFrame, tag: str) -> None:
-        arrived = checkpoint(earliest_sightings(as_versions(valid_rows(submissions))))
+        arrived = checkpoint(as_versions(valid_rows(submissions)))
         earlier = sightings.read_partitions_of(arrived)
-
-        def regrade() -> None:
-            versions = arrived
-            if earlier is not None:
-                touched = arrived.select(*RECORD_KEY).distinct()
-                rivals = join_unique(earlier, touched, RECORD_KEY, "semi")
-                versions = earliest_sightings(rivals.unionByName(arrived))
-            records = derive(build_silver(versions), silver_processed_at=timestamp())
-            stored = lake.silver.read_partitions_of(arrived)
-            lake.silver.replace_partitions(upsert(stored, checkpoint(records), RECORD_KEY), tag)
-
-        concurrently(lake.spark, regrade, lambda: sightings.append(arrived, tag))
+        concurrently(
+            lake.spark,
+            lambda: lake.silver.replace_partitions(_regraded(lake.silver, earlier, arrived), tag),
+            lambda: sightings.append(arrived, tag),
+        )
 
     arriving = watch_input(lake.spark, inbox, "submissions", files_per_batch)
     return for_each_batch(arriving, progress, upsert_silver, every)
+
+
+def _regraded(silver: Table, earlier: DataFrame | None, arrived: DataFrame) -> DataFrame:
+    """The semesters of ``arrived``, with the records that it touches decided and graded anew."""
+    touched = arrived.select(*RECORD_KEY).distinct()
+    versions = arrived
+    if earlier is not None:
+        versions = arrived.unionByName(join_unique(earlier, touched, RECORD_KEY, "semi"))
+    records = build_silver(earliest_sightings(versions))
+    records = records.withColumn("silver_processed_at", timestamp())
+    stored = silver.read_partitions_of(arrived)
+    if stored is None:
+        return records
+    return join_unique(stored, touched, RECORD_KEY, "anti").unionByName(records)

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marklake.functions.sql import timestamp
+from marklake.functions.clock import timestamp
 from marklake.operators.events import hourly_counts
 from marklake.operators.inbox import unread_counts
 from marklake.operators.keyed import join_unique, union_all, upsert
@@ -36,9 +37,9 @@ def stream_notifications(
 
     def send(events: DataFrame, tag: str) -> None:
         if handled.exists():
-            first, last = events.selectExpr("min(occurred_at)", "max(occurred_at)").first()
-            span = f"occurred_at BETWEEN {timestamp(first)} AND {timestamp(last)}"
-            known = handled.read().where(span).select("event_id")
+            first, last = events.agg(F.min("occurred_at"), F.max("occurred_at")).first()
+            in_span = F.col("occurred_at").between(timestamp(first), timestamp(last))
+            known = handled.read().where(in_span).select("event_id")
             events = join_unique(events, known, ["event_id"], "anti")
         calls = send_events(outbox, events, kinds, batch_tag=tag)
         handled.append(calls.select("event_id", "occurred_at"), tag)
@@ -88,7 +89,7 @@ def stream_unread_counts(
         facts.append(arrived, tag)
         mentioned = arrived.select("recipient_id").distinct()
         known = checkpoint(join_unique(facts.read(), mentioned, ["recipient_id"], "semi"))
-        notifications = known.where("action IS NULL").select(*_NOTIFICATION_FACTS)
+        notifications = known.where(F.isnull("action")).select(*_NOTIFICATION_FACTS)
         changed = checkpoint(unread_counts(notifications, known.select(*_RECEIPT_FACTS)))
         counts.replace(upsert(counts.read_if_written(), changed, ["recipient_id"]), tag)
 

@@ -1,16 +1,20 @@
 """Following students' risk levels as their scores change."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marklake.functions.conditions import is_live
 from marklake.operators.keyed import first_per_key, join_unique, union_all
-from marklake.operators.scores import PATCHABLE, risk_levels, settle_requests
-from marklake.schemas import LIVE
+from marklake.operators.risk import level_changes, risk_timeline
+from marklake.operators.scores import PATCHABLE
 from marklake.sources.inputs import watch_input
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
 from marklake.streaming.batches import for_each_batch
 
+_STATE = ("student_id", *PATCHABLE, "is_deleted")
+
 
 def stream_risk_changes(
     scores: DataFrame,
@@ -23,7 +27,7 @@ def stream_risk_changes(
     """Append a row to ``changes`` for every score request that moves a student's risk level.
 
     Requests must arrive in ``request_id`` order and start from the stored ``scores``. Each batch
-    adds to ``journal`` where it left the students that it changed, so what it writes and shuffles
+    adds to ``journal`` where it left the students that it changed, so what it writes and sorts
     grows with the batch and not with the store.
     """
 
@@ -31,27 +35,21 @@ def stream_risk_changes(
         # The journal is written last, so a batch that it lacks still finds the state before it.
         if journal.has_write(tag):
             return
-        standing = checkpoint(_standing_scores(scores, journal.read_if_written(), requests))
-        settled = checkpoint(settle_requests(standing, requests))
-        changes.append(checkpoint(risk_levels(settled)).where("old_level != new_level"), tag)
-        journal.append(_final_scores(settled), tag)
+        standing = checkpoint(_standing_scores(scores, journal, requests))
+        timeline = checkpoint(risk_timeline(standing, requests))
+        changes.append(level_changes(timeline), tag)
+        states = timeline.select("request_id", *_STATE)
+        journal.append(first_per_key(states, ["student_id"], F.desc("request_id")), tag)
 
     arriving = watch_input(scores.sparkSession, inbox, "score_requests")
     return for_each_batch(arriving, progress, follow, every)
 
 
-def _standing_scores(scores: DataFrame, journal: DataFrame | None, requests: DataFrame) -> DataFrame:
+def _standing_scores(scores: DataFrame, journal: Table, requests: DataFrame) -> DataFrame:
     """The latest state of each student with a request: from the journal, else from the store."""
-    live = scores.where(LIVE).selectExpr(
-        "student_id", "bigint(NULL) AS request_id", "score_id", *PATCHABLE, "is_deleted"
-    )
-    states = live if journal is None else union_all([live, journal])
+    before_any_request = F.lit(None).cast("bigint").alias("request_id")
+    states = scores.where(is_live()).select(before_any_request, "score_id", *_STATE)
+    if journal.exists():
+        states = union_all([states, journal.read()])
     involved = join_unique(states, requests.select("student_id").distinct(), ["student_id"], "semi")
-    return first_per_key(involved, ["student_id"], ["request_id DESC", "score_id DESC"])
-
-
-def _final_scores(settled: DataFrame) -> DataFrame:
-    accepted = settled.where("outcome IN ('created', 'updated', 'deleted')")
-    return first_per_key(accepted, ["student_id"], ["request_id DESC"]).selectExpr(
-        "student_id", "request_id", "score_id", "after.*", "after IS NULL AS is_deleted"
-    )
+    return first_per_key(involved, ["student_id"], F.desc("request_id"), F.desc("score_id"))

@@ -56,7 +56,8 @@ def graded(spark, submissions):
 
 def area_under_roc(labels, values):
     positives, negatives = labels.sum(), (1 - labels).sum()
-    return (values.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / negatives
+    pairs_in_order = values.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
 
 
 def test_quantiles_are_close_in_rank(silver, records):
@@ -86,7 +87,9 @@ def test_reach_counts_a_recipient_once_over_the_weeks(spark):
 
 def test_overused_ids_stand_out_among_many_rare_ones(spark):
     student = "CASE WHEN n < 20 THEN -1 WHEN n < 29 THEN -2 WHEN n < 362 THEN -3 ELSE id END"
-    rows = spark.range(100_000).selectExpr("'s' AS semester", "id % 1000 AS n", f"{student} student_id")
+    rows = spark.range(100_000).selectExpr(
+        "'s' AS semester", "id % 1000 AS n", f"{student} AS student_id"
+    )
     unnamed = spark.range(50_000).selectExpr("'s'", "0", "NULL")
     found = listed(sketches.overused_student_ids(rows.union(unnamed)), "*")
     assert [row[:3] for row in found] == [("s", -3, 100_000), ("s", -1, 100_000)]
@@ -106,7 +109,8 @@ def test_subject_effects_are_those_of_the_direct_solution(spark):
     columns = [exams.subject == name for name in subjects]
     columns += [exams.student_id == name for name in set(exams.student_id)]
     design, mean = np.column_stack(columns).astype(float), exams.gpa.mean()
-    effects = np.linalg.solve(design.T @ design + 5 * np.eye(len(columns)), design.T @ (exams.gpa - mean))
+    penalised = design.T @ design + 5 * np.eye(len(columns))
+    effects = np.linalg.solve(penalised, design.T @ (exams.gpa - mean))
 
     fitted = local(fit_subject_difficulty(usable)).sort_values("subject")
     assert list(fitted.adjusted_gpa) == pytest.approx(mean + effects[: len(subjects)], abs=1e-7)

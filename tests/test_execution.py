@@ -5,10 +5,12 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from marklake.operators.constraints import SCORE_CONSTRAINTS, row_violations
+from marklake.operators.constraints import row_violations, score_constraints
+from marklake.operators.gold import grade_stats
 from marklake.operators.keyed import BROADCAST_ROWS, broadcast_if_small, join_unique
+from marklake.operators.silver import silver_from_sheets
 from marklake.operators.validation import invalid_rows
-from marklake.queries import reports, semesters
+from marklake.queries import reports
 from marklake.sources.inputs import read_input
 from marklake.sources.tables import Table
 from tests.rows import NAN, arrow_table, listed, submission
@@ -49,7 +51,7 @@ def test_only_a_table_of_few_rows_is_broadcast(spark, configure):
 
 
 def test_versions_are_thinned_before_each_shuffle_and_validation_reaches_the_scan(spark, tables):
-    plan = plan_of(semesters.grade_stats(spark, tables))
+    plan = plan_of(grade_stats(silver_from_sheets(read_input(spark, tables, "submissions"))))
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 2
     assert plan.count("Exchange hashpartitioning") == 2
     assert "LessThanOrEqual(final_marks,50.0)" in plan
@@ -61,7 +63,7 @@ def test_pushed_filters_skip_no_file_whose_only_fault_is_nan(spark, tmp_path):
     pq.write_table(arrow_table("submissions", rows), tmp_path / "submissions.parquet")
     sheets = read_input(spark, str(tmp_path), "submissions")
     assert listed(invalid_rows(sheets), "submission_id") == [(2,)]
-    assert listed(row_violations(sheets, "submission_id", SCORE_CONSTRAINTS), "row_id") == [(2,)]
+    assert listed(row_violations(sheets, "submission_id", score_constraints()), "row_id") == [(2,)]
 
 
 def test_a_report_reads_only_its_columns_in_one_scan(spark, tables):

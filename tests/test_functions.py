@@ -5,10 +5,10 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from marklake.functions import statistics, text
 from marklake.functions.rounding import round_binary, round_decimal
-from marklake.functions.sql import summarise
 from marklake.operators.grading import hundred_point_grades, ten_point_grades
 from tests.rows import frame, listed, marks, score
 
@@ -19,7 +19,7 @@ def half_up(value, places):
 
 def evaluate(spark, kind, values, *expressions):
     rows = frame(spark, f"x {kind}", [{"x": value} for value in values])
-    return [tuple(row) for row in rows.selectExpr(*expressions).collect()]
+    return [tuple(row) for row in rows.select(*expressions).collect()]
 
 
 @pytest.mark.parametrize("places", [1, 2, 3])
@@ -29,12 +29,14 @@ def test_both_roundings_are_exact_at_ties_and_next_to_them(spark, places):
     ties = [(step / 2) / 10**places for step in steps]
     values = [math.nextafter(tie, way) for tie in ties for way in (-math.inf, tie, math.inf)]
     values += [draw.uniform(-100, 100) for _ in range(500)]
-    found = evaluate(spark, "double", values, round_binary("x", places), round_decimal("x", places))
+    x = F.col("x")
+    found = evaluate(spark, "double", values, round_binary(x, places), round_decimal(x, places))
     assert found == [(round(value, places), half_up(value, places)) for value in values]
 
 
 def test_rounding_keeps_null_and_gives_no_negative_zero(spark):
-    found = evaluate(spark, "double", [None, -0.001], round_binary("x", 2), round_decimal("x", 2))
+    x = F.col("x")
+    found = evaluate(spark, "double", [None, -0.001], round_binary(x, 2), round_decimal(x, 2))
     assert str(found) == "[(None, None), (0.0, 0.0)]"
 
 
@@ -44,11 +46,10 @@ def test_means_are_exact_however_the_rows_are_partitioned(spark):
     groups[200] = [0.0049999, 0.0050001]
     groups[201] = [0.0049999, 0.005]
     rows = [{"key": key, "x": value} for key, values in groups.items() for value in values]
-    means = summarise(
-        frame(spark, "key int, x double", rows).repartition(7),
-        ["key"],
-        marks=statistics.mean_of_marks("x"),
-        rounded=statistics.mean_of_rounded("x"),
+    scattered = frame(spark, "key int, x double", rows).repartition(7)
+    means = scattered.groupBy("key").agg(
+        statistics.mean_of_marks(F.col("x")).alias("marks"),
+        statistics.mean_of_rounded(F.col("x")).alias("rounded"),
     )
     found = listed(means, "key", "marks", "rounded")
     exact = [half_up(sum(Decimal(str(x)) for x in xs) / len(xs), 2) for xs in groups.values()]
@@ -59,24 +60,22 @@ def test_means_are_exact_however_the_rows_are_partitioned(spark):
 def test_deviation_and_correlation_of_degenerate_groups(spark):
     groups = {"alone": [(1, 5)], "flat": [(0.9, 5), (0.9, 7)], "tie": [(1, 1)] * 3 + [(0, 1.25)]}
     rows = [{"key": key, "x": x, "y": y} for key, pairs in groups.items() for x, y in pairs]
-    figures = summarise(
-        frame(spark, "key string, x double, y double", rows),
-        ["key"],
-        deviation=statistics.grade_deviation("y"),
-        correlation=statistics.correlation("x", "y"),
-    )
+    by_key = frame(spark, "key string, x double, y double", rows).groupBy("key")
+    x, y = F.col("x"), F.col("y")
+    figures = by_key.agg(statistics.grade_deviation(y), statistics.correlation(x, y))
     assert listed(figures, "*") == [("alone", None, None), ("flat", 1.41, None), ("tie", 0.13, -1)]
 
 
 def test_numbers_print_in_full_with_a_point(spark):
     values = [73.0, 78.48, 0.0, 0.0005, -12500000.0, 0.1 + 0.2]
-    found = evaluate(spark, "double", [*values, None], text.number_text("x"))
+    found = evaluate(spark, "double", [*values, None], text.number_text(F.col("x")))
     assert found == [*((repr(value),) for value in values), (None,)]
 
 
 def test_only_a_space_starts_a_word_but_any_white_space_is_stripped(spark):
     values = [" vela-lo mcTOV II", " đứa\tbé\t", "  ", None]
-    assert evaluate(spark, "string", values, text.title_case("x"), text.strip("x")) == [
+    x = F.col("x")
+    assert evaluate(spark, "string", values, text.title_case(x), text.strip(x)) == [
         ("Vela-lo Mctov Ii", "vela-lo mcTOV II"),
         (" đứa\tbé\t", "đứa\tbé"),
         ("", ""),

@@ -5,8 +5,9 @@ import statistics
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from marklake.operators import ordering
+from marklake.operators import ordering, running
 from marklake.operators.components import connected_components
 from tests.comparing import assert_same_rows
 from tests.rows import frame, listed
@@ -43,27 +44,27 @@ def grouped(rows):
 
 
 def test_scans_carry_across_the_slices_of_large_groups(spark, rows):
-    groups = ordering.ordered_groups(frame(spark, SCHEMA, rows), ["key"], ["place DESC", "id"])
+    groups = running.ordered_groups(frame(spark, SCHEMA, rows), ["key"], [F.desc("place"), "id"])
     assert groups.sliced.where("key = 'hot'").select("_slice").distinct().count() > 2
     scanned = groups.scan(
-        earlier=ordering.last_before("value"),
-        later=ordering.first_after("value"),
-        size=ordering.total("1"),
-    ).scan(running=ordering.sum_before("coalesce(earlier, 0)"))
+        earlier=running.last_before(F.col("value")),
+        next_id=running.next_value(F.col("id")),
+        size=running.group_size(),
+    ).scan(so_far=running.sum_before(F.coalesce("earlier", F.lit(0))))
 
     expected = []
     for group in grouped(rows).values():
-        values, running = [row["value"] for row in group], 0
-        for place, row in enumerate(group):
-            earlier = next((v for v in reversed(values[:place]) if v is not None), None)
-            later = next((v for v in values[place + 1 :] if v is not None), None)
-            expected.append((row["id"], earlier, later, len(group), running))
-            running += earlier or 0
-    assert_same_rows(listed(scanned.rows, "id", "earlier", "later", "size", "running"), expected)
+        earlier, so_far = None, 0
+        for row, following in zip(group, [*group[1:], {"id": None}]):
+            expected.append((row["id"], earlier, following["id"], len(group), so_far))
+            so_far += earlier or 0
+            earlier = earlier if row["value"] is None else row["value"]
+    assert_same_rows(listed(scanned.rows, "id", "earlier", "next_id", "size", "so_far"), expected)
 
 
 def test_rows_are_numbered_without_gaps_across_slices(spark, rows):
-    numbered, total = ordering.number_rows(frame(spark, SCHEMA, rows), ["place DESC", "id"], "n")
+    order = [F.desc("place"), "id"]
+    numbered, total = ordering.number_rows(frame(spark, SCHEMA, rows), order, "n")
     in_order = [row["id"] for row in sorted(rows, key=newest_first)]
     assert (listed(numbered, "n", "id"), total) == (list(enumerate(in_order, 1)), len(rows))
 
@@ -74,7 +75,7 @@ def test_no_rows_are_numbered_as_none(spark):
 
 
 def test_median_of_sliced_groups(spark, rows):
-    medians = ordering.exact_median(frame(spark, SCHEMA, rows), ["key"], "id", "median")
+    medians = running.exact_median(frame(spark, SCHEMA, rows), ["key"], "id", "median")
     expected = [
         (key, statistics.median(row["id"] for row in group)) for key, group in grouped(rows).items()
     ]

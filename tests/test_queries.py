@@ -16,8 +16,12 @@ def results(request, spark, tables):
     """The result of each query that a selected test names. Small runs go faster side by side."""
     tests = [item for item in request.session.items if item.module is request.module]
     names = {item.callspec.params["name"]: None for item in tests}
+
+    def run(name):
+        return checkpoint(QUERIES[name](spark, tables))
+
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(lambda n: checkpoint(QUERIES[n](spark, tables)), name) for name in names}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

@@ -8,7 +8,6 @@ from marklake.operators import profiles, scores, search
 from marklake.operators.reports import top_students
 from marklake.plans import stores
 from marklake.plans.seeding import seed_stores
-from marklake.schemas import LIVE
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
 from tests import one_by_one
@@ -25,7 +24,8 @@ def contested_profile_log(seed, size, people, addresses):
     def address():
         return draw.choice([None, "hot@post.example", f"{draw.randrange(addresses)}@post.example"])
 
-    stored = [student(n, address(), draw.choice([False] * 4 + [True, None])) for n in range(0, people, 3)]
+    flags = [False] * 4 + [True, None]
+    stored = [student(n, address(), draw.choice(flags)) for n in range(0, people, 3)]
     log = [
         request(
             number,
@@ -99,7 +99,7 @@ def test_score_log_with_a_hot_student(spark, tmp_path):
     change = stores.replay_scores(store, frame(spark, "score_requests", log))
     assert dict(listed(change.settled, "request_id", "outcome")) == outcomes
     columns = ("student_id", "name", *scores.PATCHABLE)
-    current = listed(store.read().where(f"{LIVE} AND is_superseded IS NOT TRUE"), *columns)
+    current = listed(store.read().where("NOT is_deleted AND is_superseded IS NOT TRUE"), *columns)
     assert_same_rows(current, [map(row.get, columns) for row in final.values()])
 
     ids = listed(store.read(), "score_id")
@@ -112,9 +112,9 @@ def test_score_log_with_a_hot_student(spark, tmp_path):
 def test_successive_jobs_build_on_the_same_score_store(spark, tmp_path):
     store = stores.Store(spark, str(tmp_path), "scores")
     steps = [
-        (stores.insert_scores, [request(7, "create", **sheet(1)), request(8, "create", **sheet(2))]),
+        (stores.insert_scores, [request(6 + n, "create", **sheet(n)) for n in (1, 2)]),
         (stores.soft_delete, [request(1, "delete", 1), request(2, "delete", 1)]),
-        (stores.insert_scores, [request(1, "create", **sheet(1)), request(2, "create", **sheet(2))]),
+        (stores.insert_scores, [request(n, "create", **sheet(n)) for n in (1, 2)]),
         (stores.patch_scores, [request(1, "patch", 1, final_marks=50), request(2, "patch", 3)]),
     ]
     counts = [
@@ -149,9 +149,8 @@ def test_seeding_again_creates_and_sends_nothing(spark, tmp_path):
     assert second.class_summary["avg_total_score"] == 70
     assert listed(students.read(), "name", "email") == [("Ila", "student1@uni.example")]
     assert listed(marks.read(), "name", "gender", "total_score") == [("Ila", "Female", 70)]
-    assert listed(outbox.read(), "channel", "title", "body") == [
-        ("in_app", "✅ Result: PASS — 70.0/100", "Student 1: total_score=70.0, grade=B, result=PASS.")
-    ]
+    title, body = "✅ Result: PASS — 70.0/100", "Student 1: total_score=70.0, grade=B, result=PASS."
+    assert listed(outbox.read(), "channel", "title", "body") == [("in_app", title, body)]
 
 
 def test_score_filter_matches_whole_genders_and_search_matches_parts(spark):
@@ -164,7 +163,8 @@ def test_score_filter_matches_whole_genders_and_search_matches_parts(spark):
     assert listed(search.filter_scores(graded, gender="m\\l_"), "score_id") == [(3,)]
     assert listed(search.search_students(people, "male", "A_v"), "student_id") == [(0,), (1,), (2,)]
     assert search.search_students(people).count() == search.filter_scores(graded).count() == 5
-    assert listed(search.one_page(graded, "score_id", 3, 2), "score_id", "total_matches") == [(4, 5)]
+    last_page = search.one_page(graded, "score_id", page=3, page_size=2)
+    assert listed(last_page, "score_id", "total_matches") == [(4, 5)]
     for page, size in [(0, 20), (1, 0), (1, 101)]:
         with pytest.raises(ValueError):
             search.one_page(graded, "score_id", page, size)

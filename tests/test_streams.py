@@ -86,7 +86,9 @@ def test_a_call_is_sent_once_across_a_crash_and_a_late_copy(
     assert listed(outbox.quarantine.read(), "event_id") == [(2,)]
 
 
-def test_calls_are_counted_once_across_a_crash(spark, tmp_path, progress, arrive, crash_after_write):
+def test_calls_are_counted_once_across_a_crash(
+    spark, tmp_path, progress, arrive, crash_after_write
+):
     first = event(1, "ping", {}, occurred=9)
     inbox = arrive("notify_events", first, first)
     counts = Table(spark, str(tmp_path / "counts"))
