@@ -15,3 +15,13 @@ def as_utc(moment: datetime | None = None) -> datetime:
 def timestamp(moment: datetime | None = None) -> Column:
     """``as_utc(moment)`` as a literal; ``lit`` alone would read it in the machine's own zone."""
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
+
+
+def compact_time(moment: Column) -> Column:
+    """A zoneless time as ``yyyyMMdd_HHmmss``.
+
+    ``date_format`` would pass it through the session's zone, which may lack that hour.
+    """
+    day = F.year(moment) * 10_000 + F.month(moment) * 100 + F.day(moment)
+    time = F.hour(moment) * 10_000 + F.minute(moment) * 100 + F.second(moment)
+    return F.concat_ws("_", F.lpad(day, 8, "0"), F.lpad(time, 6, "0"))

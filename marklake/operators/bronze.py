@@ -8,6 +8,7 @@ price is that marks cannot be changed back: after A, B, A the second A is taken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marklake.functions.clock import compact_time
 from marklake.functions.text import fingerprint
 from marklake.operators.keyed import first_per_key, union_all
 from marklake.operators.large_groups import with_group_aggregates
@@ -20,16 +21,11 @@ VERSION_KEY = (*RECORD_KEY, "record_hash")
 
 
 def as_versions(valid: DataFrame) -> DataFrame:
-    """Add the key, content hash and load metadata of bronze to valid rows."""
-    loaded_at = F.col("bronze_loaded_at")
-    # yyyyMMdd_HHmmss. Unlike date_format, a cast to text never passes through the session's zone.
-    batch_id = F.translate(F.substring_index(loaded_at.cast("string"), ".", 1), " -:", "_")
+    """Add the hashes of their key and of their content to valid rows."""
     return valid.withColumnRenamed("loaded_at", "bronze_loaded_at").withColumns(
         {
             "business_key": fingerprint(RECORD_KEY),
             "record_hash": fingerprint([*SHEET_COLUMNS, "semester"]),
-            "bronze_loaded_date": loaded_at.cast("date"),
-            "bronze_batch_id": batch_id,
         }
     )
 
@@ -52,7 +48,10 @@ def new_versions(
     owner = F.when(stored_load.isNull(), F.col("first_load"))
     if partial_loads:
         owner = owner.otherwise(stored_load)
-    return sightings.where(loaded_at == owner).drop("stored_at", *loads)
+    kept = sightings.where(loaded_at == owner).drop("stored_at", *loads)
+    return kept.withColumns(
+        {"bronze_loaded_date": loaded_at.cast("date"), "bronze_batch_id": compact_time(loaded_at)}
+    )
 
 
 def earliest_sightings(versions: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ addresses, and circles never affect each other. Nearly all circles are tiny and
 through. One that is too large for a task is solved by repeated passes of windows instead.
 """
 
+import itertools
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from marklake.operators.running import last_before, ordered_groups, sum_before
 from marklake.operators.shared_emails import email_links
 from marklake.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 
 def email_clashes(log: DataFrame) -> DataFrame | None:
     """The ``student_id`` and ``request_id`` of the clashes in a ``profile_log``.
@@ -30,7 +35,7 @@ def email_clashes(log: DataFrame) -> DataFrame | None:
         return None
     circles = connected_components(links).toDF("student_id", "circle")
     contested = checkpoint(join_unique(actions, circles, ["student_id"], "inner"))
-    small, large = split_large_groups(contested, ["circle"])
+    small, large, _ = split_large_groups(contested, ["circle"])
     clashes = checkpoint(_walk_circles(small))
     return clashes if large is None else clashes.unionByName(_refine_clashes(checkpoint(large)))
 
@@ -80,10 +85,11 @@ def _refine_clashes(actions: DataFrame) -> DataFrame:
     cause one another, however many requests there are.
     """
     guess = checkpoint(_clashes_given(actions, None))
-    while True:
+    for passes in itertools.count(2):
         better = checkpoint(_clashes_given(actions, guess))
         in_one_only = guess.union(better).groupBy("request_id").count().where(F.col("count") == 1)
         if in_one_only.isEmpty():
+            log.info("settled the large circles of shared addresses in %d passes", passes)
             return better
         guess = better
 
@@ -103,7 +109,8 @@ def _clashes_given(actions: DataFrame, guess: DataFrame | None) -> DataFrame:
     taking = F.struct(email, moves.alias("added"), holds_already.cast("int").alias("own_hold"))
     leaving = F.struct(held.alias("email"), (-moves).alias("added"), F.lit(None).alias("own_hold"))
     entries = claims.select("student_id", "request_id", F.inline(F.array(taking, leaving)))
-    ledger = ordered_groups(checkpoint(entries.dropna(subset="email")), ["email"], ["request_id"])
+    entries = checkpoint(entries.dropna(subset="email"))
+    ledger = ordered_groups(entries, ["email"], ["request_id", "student_id"])
     counted = ledger.scan(holders=sum_before(F.col("added"))).rows
     clashes = counted.where(~is_stored_row() & (F.col("holders") > F.col("own_hold")))
     return clashes.select("student_id", "request_id")

@@ -81,18 +81,21 @@ def refused_events(interpreted: DataFrame) -> DataFrame:
     return refused.select("event_id", "kind", "occurred_at", "payload", "outcome", "reason")
 
 
-def hourly_counts(events: DataFrame) -> DataFrame:
-    """Count the distinct calls, and the malformed ones, per clock hour and kind.
+def hourly_counts(calls: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Count distinct calls, and the malformed ones, per clock hour and kind.
 
-    ``events`` may be a stream. It has no watermark, since a call counts however late it comes.
+    ``earlier`` is a result of this function for other calls, and is added in.
     """
-    return (
-        with_json_fields(events, F.col("payload"), (), "raw")
-        .select("event_id", "kind", "occurred_at", F.isnull("raw").alias("malformed"))
-        .dropDuplicates(["event_id"])
-        .groupBy(F.window("occurred_at", "1 hour").start.alias("hour_start"), "kind")
-        .agg(F.count("*").alias("event_count"), F.count_if("malformed").alias("malformed_count"))
+    counts = with_json_fields(calls, F.col("payload"), (), "raw").select(
+        F.window("occurred_at", "1 hour").start.alias("hour_start"),
+        "kind",
+        F.lit(1).alias("event_count"),
+        F.isnull("raw").cast("int").alias("malformed_count"),
     )
+    if earlier is not None:
+        counts = counts.unionByName(earlier)
+    sums = [F.sum(name).alias(name) for name in ("event_count", "malformed_count")]
+    return counts.groupBy("hour_start", "kind").agg(*sums)
 
 
 def _first_fault() -> Column:

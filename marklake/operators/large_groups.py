@@ -6,14 +6,14 @@ process every row and give the same result; which one a group takes only decides
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marklake.operators.keyed import broadcast_if_small, join_unique, union_all
-from marklake.sources.scratch import checkpoint
 
-# A group with more rows than about this setting is not handed to one task.
+# A group with fewer rows than about this setting is never worth splitting.
 LARGE_GROUP_SETTING = "spark.marklake.largeGroupRows"
 LARGE_GROUP_ROWS = 50_000
 
@@ -22,24 +22,47 @@ LARGE_GROUP_ROWS = 50_000
 _KEYS_SEEN_AT_LIMIT = 100
 
 
+class GroupSplit(NamedTuple):
+    """The rows of the ordinary groups, those of the large ones if any, and the latter's number."""
+
+    ordinary: DataFrame
+    large: DataFrame | None
+    large_groups: int
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The most tasks that a shuffle spreads its rows over."""
+    before_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return int(before_merging or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def split_large_groups(
     rows: DataFrame, keys: Sequence[str], sources: Sequence[DataFrame] = ()
-) -> tuple[DataFrame, DataFrame | None]:
-    """Part the rows of ordinary groups from those of large ones; the latter are None if absent.
+) -> GroupSplit:
+    """Part the rows of ordinary groups from those of large ones.
 
     This runs a job that reads the keys. If ``rows`` are costly to compute, pass the ``sources``
     that their keys come from and those are read instead.
+
+    At most one hash per shuffle partition is collected. That is enough: with n partitions, a group
+    that is not among the n largest has fewer rows than the average task gets anyway.
     """
-    limit = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
     share = min(1.0, _KEYS_SEEN_AT_LIMIT / limit)
-    seen = union_all(part.select(*keys).sample(share, seed=0) for part in sources or [rows])
-    sizes = seen.groupBy(*keys).count()
-    large_keys = checkpoint(sizes.where(F.col("count") > limit * share).drop("count"))
-    found = large_keys.count()
-    if not found:
-        return rows, None
-    large_keys = broadcast_if_small(large_keys, found)
-    return join_unique(rows, large_keys, keys, "anti"), join_unique(rows, large_keys, keys, "semi")
+    group = F.xxhash64(*keys)
+    largest = (
+        union_all(part.select(*keys).sample(share, seed=0) for part in sources or [rows])
+        .groupBy(group.alias("group"))
+        .count()
+        .where(F.col("count") > limit * share)
+        .orderBy(F.desc("count"))
+        .take(shuffle_partitions(spark))
+    )
+    if not largest:
+        return GroupSplit(rows, None, 0)
+    is_large = group.isin([row.group for row in largest])
+    return GroupSplit(rows.where(~is_large), rows.where(is_large), len(largest))
 
 
 def with_group_aggregates(
@@ -52,11 +75,10 @@ def with_group_aggregates(
 
     Ordinary groups get a window and so one shuffle. Large ones are aggregated and joined back.
     """
-    ordinary, large = split_large_groups(rows, keys, sources)
+    ordinary, large, large_groups = split_large_groups(rows, keys, sources)
     group = Window.partitionBy(*keys)
     result = ordinary.withColumns({name: value.over(group) for name, value in aggregates.items()})
     if large is None:
         return result
-    named = [value.alias(name) for name, value in aggregates.items()]
-    totals = checkpoint(large.groupBy(*keys).agg(*named))
-    return result.unionByName(join_unique(large, broadcast_if_small(totals, totals.count()), keys))
+    totals = large.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return result.unionByName(join_unique(large, broadcast_if_small(totals, large_groups), keys))

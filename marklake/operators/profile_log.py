@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marklake.functions.conditions import holds, is_live, too_long
 from marklake.operators.keyed import join_unique, union_all
 from marklake.operators.records import is_stored_row
-from marklake.operators.running import OrderedGroups, last_before, ordered_groups
+from marklake.operators.running import OrderedGroups, last_before, min_before, ordered_groups
 from marklake.schemas import PROFILE_LENGTHS
 
 # The fields that each kind of request sets. A create ignores a status, and a patch a role.
@@ -53,13 +53,17 @@ def follow_profiles(log: DataFrame, clashes: DataFrame | None) -> OrderedGroups:
     else:
         flags = clashes.withColumn("clashes", F.lit(True))
         marked = join_unique(log, flags, ["student_id", "request_id"]).fillna(False, "clashes")
-    action, finds_row = F.col("action"), F.col("finds_row")
-    makes_row = is_stored_row() | ((action == "create") & ~F.col("clashes"))
-    ends_row = (action == "gone") | ((action == "delete") & finds_row)
-    return (
-        ordered_groups(marked, ["student_id"], ["request_id"], sources=[log])
-        .scan(was_made=last_before(F.when(makes_row, True)))
-        .with_columns(finds_row=holds(F.col("was_made")))
-        .scan(was_ended=last_before(F.when(ends_row, True)))
-        .with_columns(finds_live_row=finds_row & F.isnull("was_ended"))
+    action, request_id = F.col("action"), F.col("request_id")
+    turns = ordered_groups(marked, ["student_id"], [request_id], sources=[log]).scan(
+        stored_as=last_before(F.when(is_stored_row(), action)),
+        first_create=min_before(F.when((action == "create") & ~F.col("clashes"), request_id)),
+        last_delete=last_before(F.when(action == "delete", request_id)),
+    )
+    # An id is never free again, so only the first create counts, and any delete after it.
+    was_stored, was_created = F.isnotnull("stored_as"), F.isnotnull("first_create")
+    stored_is_live = (F.col("stored_as") == "live") & F.isnull("last_delete")
+    created_is_live = was_created & ~holds(F.col("last_delete") > F.col("first_create"))
+    return turns.with_columns(
+        finds_row=was_stored | was_created,
+        finds_live_row=F.when(was_stored, stored_is_live).otherwise(created_is_live),
     )

@@ -17,40 +17,45 @@ def risk_timeline(scores: DataFrame, requests: DataFrame) -> DataFrame:
 
     The marks and counts are those that the request leaves, unless the score ``is_deleted``.
     """
-    is_stored = is_stored_row()
-    is_created, is_patched, is_deleted = map(outcome_is, ("created", "updated", "deleted"))
-    # What each entry writes. A stored null count is written as 0, to hide those of older rows.
-    written = {
-        name: F.when(is_created, created_value)
-        .when(is_patched, F.col(name))
-        .when(is_stored, F.coalesce(name, F.lit(0)))
-        for name, created_value in created_values().items()
-    }
-    level = F.when(is_deleted, NO_SCORE).when(
-        is_stored | is_created | is_patched,
-        risk_level(F.col("total_score"), F.col("attendance_rate")),
-    )
-    timeline = (
-        follow_scores(scores, requests)
-        .with_columns(**written)
-        .scan(**{f"earlier_{name}": last_before(F.col(name)) for name in PATCHABLE})
-        .with_columns(**{name: F.coalesce(name, f"earlier_{name}") for name in PATCHABLE})
-        .row_by_row(hundred_point_grades)
-        .with_columns(new_level=level)
-        .scan(old_level=last_before(F.col("new_level")))
-    )
-    return timeline.rows.where(outcome_is(*CHANGES)).select(
-        "request_id",
-        "student_id",
-        F.coalesce("old_level", F.lit(NO_SCORE)).alias("old_level"),
-        "new_level",
-        F.when(~is_deleted, F.col("total_score")).alias("total_score"),
-        *PATCHABLE,
-        is_deleted.alias("is_deleted"),
+    is_created, is_deleted = outcome_is("created"), outcome_is("deleted")
+    level = risk_level(F.col("total_score"), F.col("attendance_rate"))
+    return (
+        _score_changes(scores, requests)
+        .transform(hundred_point_grades)
+        .withColumn("old_level", F.when(is_created, NO_SCORE).otherwise(level))
+        .withColumns({name: F.coalesce(f"new_{name}", name) for name in PATCHABLE})
+        .transform(hundred_point_grades)
+        .select(
+            "request_id",
+            "student_id",
+            "old_level",
+            F.when(is_deleted, NO_SCORE).otherwise(level).alias("new_level"),
+            F.when(~is_deleted, F.col("total_score")).alias("total_score"),
+            *PATCHABLE,
+            is_deleted.alias("is_deleted"),
+        )
     )
 
 
 def level_changes(timeline: DataFrame) -> DataFrame:
-    """The rows of a ``risk_timeline`` at which the level moves."""
+    """The rows of a stored or checkpointed ``risk_timeline`` at which the level moves."""
     moves = timeline.where(F.col("old_level") != F.col("new_level"))
     return moves.select("request_id", "student_id", "old_level", "new_level", "total_score")
+
+
+def _score_changes(scores: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each accepted change, with the marks and counts before it and the ``new_*`` ones it sets."""
+    is_stored, is_created, is_patch = is_stored_row(), outcome_is("created"), outcome_is("updated")
+    # A stored null count is written as 0, or the count of an older live row would show through.
+    written = {
+        f"new_{name}": F.when(is_stored, F.coalesce(name, F.lit(0)))
+        .when(is_created, created_value)
+        .when(is_patch, F.col(name))
+        for name, created_value in created_values().items()
+    }
+    log = (
+        follow_scores(scores, requests)
+        .with_columns(**written)
+        .scan(**{name: last_before(F.col(f"new_{name}")) for name in PATCHABLE})
+    )
+    return log.rows.where(outcome_is(*CHANGES))

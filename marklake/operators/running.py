@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marklake.operators.keyed import broadcast_if_small, join_unique
-from marklake.operators.large_groups import split_large_groups
+from marklake.operators.large_groups import shuffle_partitions, split_large_groups
 from marklake.operators.ordering import Order, sorted_slices
 from marklake.sources.scratch import checkpoint
 
@@ -40,8 +40,7 @@ def last_before(value: Column) -> Scan:
     """The last non-null value among the group's earlier rows."""
 
     def over(values: Column, group: WindowSpec) -> Column:
-        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(values, ignorenulls=True).over(earlier)
+        return F.last(values, ignorenulls=True).over(_earlier(group))
 
     def last_of_slice(values: Column) -> Column:
         return F.max_by(values, F.when(values.isNotNull(), F.col("_row")))
@@ -49,6 +48,11 @@ def last_before(value: Column) -> Scan:
     return Scan(value, over, last_of_slice, F.coalesce)
 
 
+def min_before(value: Column) -> Scan:
+    """The smallest non-null value among the group's earlier rows."""
+    return Scan(value, lambda values, group: F.min(values).over(_earlier(group)), F.min, F.least)
+
+
 def next_value(value: Column) -> Scan:
     """The value, which must not be null, of the group's next row; null for its last row."""
     return Scan(
@@ -89,6 +93,10 @@ def group_size() -> Scan:
     return group_sum(F.lit(1))
 
 
+def _earlier(group: WindowSpec) -> WindowSpec:
+    return group.rowsBetween(Window.unboundedPreceding, -1)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in ordered groups: those of the ``ordinary`` groups, and the ``sliced`` large ones."""
@@ -97,6 +105,7 @@ class OrderedGroups:
     order: Order
     ordinary: DataFrame
     sliced: DataFrame | None
+    most_slices: int
 
     @property
     def rows(self) -> DataFrame:
@@ -105,17 +114,13 @@ class OrderedGroups:
             return self.ordinary
         return self.ordinary.unionByName(self.sliced.drop("_slice", "_row"))
 
-    def row_by_row(self, step: Callable[[DataFrame], DataFrame]) -> Self:
-        """Apply a step that keeps all columns and looks at one row at a time."""
-        sliced = None if self.sliced is None else step(self.sliced)
-        return replace(self, ordinary=step(self.ordinary), sliced=sliced)
-
     def with_columns(self, **columns: Column) -> Self:
         """Add or replace columns that depend on their own row only."""
-        return self.row_by_row(lambda rows: rows.withColumns(columns))
+        sliced = None if self.sliced is None else self.sliced.withColumns(columns)
+        return replace(self, ordinary=self.ordinary.withColumns(columns), sliced=sliced)
 
     def scan(self, **scans: Scan) -> Self:
-        """Add one column per scan. Successive scans of ordinary groups share one sort."""
+        """Set one column per scan. Successive scans of ordinary groups share one sort."""
         group = Window.partitionBy(*self.keys).orderBy(*self.order)
         columns = {name: scan.over(scan.value, group) for name, scan in scans.items()}
         sliced = None if self.sliced is None else self._scan_slices(scans)
@@ -132,17 +137,22 @@ class OrderedGroups:
             across[carry] = scan.over(F.col(carry), slices_of_group)
             merged[name] = scan.merge(scan.over(scan.value, rows_of_slice), F.col(carry))
         carries = checkpoint(self.sliced.groupBy(*slice_keys).agg(*summaries).withColumns(across))
-        joined = join_unique(self.sliced, broadcast_if_small(carries, carries.count()), slice_keys)
+        joined = join_unique(self.sliced, broadcast_if_small(carries, self.most_slices), slice_keys)
         return joined.withColumns(merged).drop(*across)
 
 
 def ordered_groups(
     rows: DataFrame, keys: Sequence[str], order: Order, sources: Sequence[DataFrame] = ()
 ) -> OrderedGroups:
-    """Group ``rows`` for ``scan``. See ``split_large_groups`` for ``sources``."""
-    ordinary, large = split_large_groups(rows, keys, sources)
+    """Group ``rows`` for ``scan``. See ``split_large_groups`` for ``sources``.
+
+    Rows that tie in ``order`` share a slice, so the order should end in a unique column.
+    """
+    ordinary, large, large_groups = split_large_groups(rows, keys, sources)
     sliced = None if large is None else sorted_slices(large, [*keys, *order])
-    return OrderedGroups(keys, order, ordinary, sliced)
+    # A slice begins only where a group or a partition begins.
+    most_slices = large_groups + shuffle_partitions(rows.sparkSession)
+    return OrderedGroups(keys, order, ordinary, sliced, most_slices)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

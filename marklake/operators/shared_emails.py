@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marklake.operators.components import connected_components
 from marklake.operators.keyed import join_unique
+from marklake.operators.large_groups import with_group_aggregates
 
 
 def email_links(claims: DataFrame) -> DataFrame:
@@ -13,13 +14,8 @@ def email_links(claims: DataFrame) -> DataFrame:
     Each claimant is linked to the smallest one, so n claims make fewer than n edges, not n² pairs.
     """
     claims = claims.select(F.col("student_id").alias("a"), "email").dropna()
-    shared = (
-        claims.groupBy("email")
-        .agg(F.min("a").alias("b"), F.max("a").alias("largest"))
-        .where(F.col("b") < F.col("largest"))
-    )
-    links = join_unique(claims, shared, ["email"], "inner")
-    return links.where(F.col("a") != F.col("b")).select("a", "b")
+    links = with_group_aggregates(claims, ["email"], {"b": F.min("a")})
+    return links.where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 
 def duplicate_profile_clusters(students: DataFrame, requests: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def grade_sittings(sittings: DataFrame) -> DataFrame:
-    """Give the usable sittings a ``gpa`` and a ``grade``; a malformed ``exam_date`` becomes null."""
+    """Give the usable sittings a ``gpa`` and a ``grade``; a malformed date becomes null."""
     exam_date = F.col("exam_date")
     return (
         sittings.where(_is_usable())

@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load or a stream batch runs a few hundred generated classes, and the next one reuses them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site costs a dozen JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,22 +1,24 @@
 """Feeding archived rows through a streaming job, to build its tables from history.
 
-The archive is cut into *waves*. After each wave the job stops, and it resumes from its saved
-progress for the next, so a long backfill can be paused and holds no cluster in between.
+The archive is cut into *waves* that together hold every row once, unchanged. After each wave the
+job stops, and it resumes from its saved progress for the next, so a long backfill can be paused
+and holds no cluster in between.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marklake.plans.steps import concurrently
 from marklake.sources.filesystem import FileSystem
 
 WAVES = 3
 
+# Names that Spark reads; the others are its markers and checksums.
+_DATA_NAMES = "[!_.]*"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -37,15 +39,14 @@ class Feed:
 
 def feed_in_any_order(rows: DataFrame, root: str, waves: int = WAVES) -> Feed:
     """Write all rows as waves of about equal size, for a job that accepts any order."""
-    return _write_waves(rows.randomSplit([1.0] * waves, seed=0), root)
+    return _write_waves(rows, F.floor(F.rand(seed=0) * waves), root)
 
 
 def feed_in_order(rows: DataFrame, key: str, root: str, waves: int = WAVES) -> Feed:
     """Write all rows as waves of consecutive ranges of a non-null integer ``key``."""
-    first, last = rows.selectExpr(f"coalesce(min({key}), 0)", f"coalesce(max({key}), 0)").first()
-    starts = [first + (last + 1 - first) * wave // waves for wave in range(waves + 1)]
-    ranges = [rows.where(rows[key].between(start, end - 1)) for start, end in pairwise(starts)]
-    return _write_waves(ranges, root)
+    first, last = rows.agg(F.min(key), F.max(key)).fillna(0).first()
+    share_before = (F.col(key) - float(first)) / float(last - first + 1)
+    return _write_waves(rows, F.floor(share_before * waves), root)
 
 
 def backfill(
@@ -56,7 +57,7 @@ def backfill(
 ) -> None:
     """Release the waiting files of all feeds in ``waves``, and run the job once for each."""
     files = FileSystem(spark, feeds[0].root)
-    waiting = {feed: files.children(feed.waiting, "[!_.]*") for feed in feeds}
+    waiting = {feed: files.children(feed.waiting, _DATA_NAMES) for feed in feeds}
     for wave in range(waves):
         for feed, names in waiting.items():
             files.make_folder(feed.inbox)
@@ -65,11 +66,11 @@ def backfill(
         start_job().awaitTermination()
 
 
-def _write_waves(waves: Sequence[DataFrame], root: str) -> Feed:
+def _write_waves(rows: DataFrame, wave: Column, root: str) -> Feed:
+    """Write one folder per wave, in one scan and without a shuffle."""
     feed = Feed(root)
-    writes = [
-        partial(wave.write.parquet, f"{feed.waiting}/wave-{number:04d}")
-        for number, wave in enumerate(waves)
-    ]
-    concurrently(waves[0].sparkSession, *writes)
+    rows.withColumn("wave", F.lpad(wave, 4, "0")).write.partitionBy("wave").parquet(feed.waiting)
+    if not FileSystem(rows.sparkSession, root).children(feed.waiting, _DATA_NAMES):
+        # An empty archive still gets one batch, so that the job creates its tables.
+        rows.write.parquet(f"{feed.waiting}/wave=0000")
     return feed

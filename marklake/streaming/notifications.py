@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,31 @@ _NOTIFICATION_FACTS = ("notification_id", "recipient_id", "created_at", "is_read
 _RECEIPT_FACTS = ("notification_id", "recipient_id", "action", "received_at")
 
 
+class HandledCalls:
+    """The calls that a stream has dealt with.
+
+    A copy may come at any time, so no watermark could ever clear their ids from a state store.
+    They are kept in a table instead, sorted by time. Copies of a call have the same time, so a
+    batch reads only the part of the table within its own time span.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, sort_by=("occurred_at",))
+
+    def unseen(self, events: DataFrame) -> DataFrame:
+        """The events whose call no earlier batch has handled."""
+        if not self.table.exists():
+            return events
+        first, last = events.agg(F.min("occurred_at"), F.max("occurred_at")).first()
+        in_span = F.col("occurred_at").between(timestamp(first), timestamp(last))
+        known = self.table.read().where(in_span).select("event_id")
+        return join_unique(events, known, ["event_id"], "anti")
+
+    def add(self, calls: DataFrame, tag: str) -> None:
+        """Record calls as the last write of their batch, so that a repeat finds them unseen."""
+        self.table.append(calls.select("event_id", "occurred_at"), tag)
+
+
 def stream_notifications(
     outbox: Outbox,
     inbox: str,
@@ -28,21 +53,12 @@ def stream_notifications(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Send what arriving calls ask for, once per ``event_id`` however far apart its copies come.
-
-    The handled ids are kept in a table, since executors could not hold them for ever. Copies of a
-    call have the same time, so a batch reads only the part of that table within its own time span.
-    """
-    handled = Table(outbox.spark, f"{outbox.root}/handled_events", sort_by=("occurred_at",))
+    """Send what arriving calls ask for, once per ``event_id`` however late a copy comes."""
+    handled = HandledCalls(outbox.spark, f"{outbox.root}/handled_calls")
 
     def send(events: DataFrame, tag: str) -> None:
-        if handled.exists():
-            first, last = events.agg(F.min("occurred_at"), F.max("occurred_at")).first()
-            in_span = F.col("occurred_at").between(timestamp(first), timestamp(last))
-            known = handled.read().where(in_span).select("event_id")
-            events = join_unique(events, known, ["event_id"], "anti")
-        calls = send_events(outbox, events, kinds, batch_tag=tag)
-        handled.append(calls.select("event_id", "occurred_at"), tag)
+        calls = send_events(outbox, handled.unseen(events), kinds, batch_tag=tag)
+        handled.add(calls, tag)
 
     arriving = watch_input(outbox.spark, inbox, "notify_events", files_per_batch)
     return for_each_batch(arriving, progress, send, every)
@@ -55,19 +71,16 @@ def stream_event_counts(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``counts`` at the number of distinct calls per hour and kind.
-
-    Spark's state store holds the counts and one key per call. For a long history it should be the
-    RocksDB one, which ``session.build_session`` selects.
-    """
+    """Keep ``counts`` at the number of distinct calls per hour and kind."""
+    handled = HandledCalls(counts.spark, f"{counts.path}_handled_calls")
 
-    def store(changed: DataFrame, tag: str) -> None:
-        # The state advances only if the batch is read in full, even when its write is skipped.
-        changed = checkpoint(changed)
-        counts.replace(upsert(counts.read_if_written(), changed, ["hour_start", "kind"]), tag)
+    def count(events: DataFrame, tag: str) -> None:
+        calls = checkpoint(handled.unseen(events.distinct()))
+        counts.replace(hourly_counts(calls, counts.read_if_written()), tag)
+        handled.add(calls, tag)
 
     arriving = watch_input(counts.spark, inbox, "notify_events", files_per_batch)
-    return for_each_batch(hourly_counts(arriving), progress, store, every, output_mode="update")
+    return for_each_batch(arriving, progress, count, every)
 
 
 def stream_unread_counts(
