@@ -1,4 +1,4 @@
-"""The command line: list and run the ready-made queries, and load mark sheets into a lake."""
+"""Run the jobs on a lake of marks or on a folder of record stores, or run a ready-made query."""
 
 import argparse
 import inspect
@@ -6,15 +6,23 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from marklake.operators.roster import EMAIL_DOMAIN
 from marklake.plans.lake import Lake, audit_layers
 from marklake.plans.layered_load import RUN_MODES, LoadFailedError, run_load
+from marklake.plans.notifications import dispatch_events, send_risk_alerts
+from marklake.plans.publishing import publish_class_reports
+from marklake.plans.seeding import read_lines, seed_stores
+from marklake.plans.stores import REQUEST_LOGS, Store, replay_scores, replay_students
 from marklake.queries.catalog import QUERIES
 from marklake.session import build_session
+from marklake.sources.inputs import read_as
+from marklake.sources.tables import Table
 from marklake.streaming.marks import stream_into_bronze
 
 log = logging.getLogger(__name__)
 
 _BOOLEANS = {"true": True, "false": False}
+_REPLAYS = {"students": replay_students, "scores": replay_scores}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -39,15 +47,6 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("list", _list)
-
-    query = add("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("parameters", nargs="*", metavar="KEY=VALUE")
-    query.add_argument("--tables", required=True, help="the folder of the input tables")
-    query.add_argument("--output", help="a new folder for all rows; else the first are printed")
-    query.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
-
     load = add("load", _load)
     load.add_argument("lake")
     load.add_argument("source", help="a CSV file or folder; a landing folder without --semester")
@@ -60,25 +59,36 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     add("audit", _audit).add_argument("lake")
-    return parser
 
+    seed = add("seed", _seed)
+    seed.add_argument("stores")
+    seed.add_argument("source", help="a CSV file or folder")
+    seed.add_argument("--domain", default=EMAIL_DOMAIN, help="of the generated email addresses")
 
-def _list(options: argparse.Namespace) -> None:
-    """List the queries with their parameters and defaults."""
-    for name, query in QUERIES.items():
-        parameters = "".join(f" {key}={value}" for key, value in _defaults(query).items())
-        print(f"{name}{parameters}\n    {inspect.getdoc(query).splitlines()[0]}")
+    apply = add("apply", _apply)
+    apply.add_argument("stores")
+    apply.add_argument("store", choices=_REPLAYS)
+    apply.add_argument("requests", help="a Parquet file or folder")
 
+    dispatch = add("dispatch", _dispatch)
+    dispatch.add_argument("stores")
+    dispatch.add_argument("events", help="a Parquet file or folder")
 
-def _query(options: argparse.Namespace) -> None:
-    """Run a query over a folder of input tables."""
-    query = QUERIES[options.name]
-    parameters = _parse_parameters(options.parameters, _defaults(query))
-    result = query(build_session(), options.tables, **parameters)
-    if options.output:
-        result.write.format(options.format).option("header", True).save(options.output)
-    else:
-        result.show(truncate=60)
+    add("alert", _alert).add_argument("stores")
+
+    publish = add("publish", _publish)
+    publish.add_argument("stores")
+    publish.add_argument("reports", help="the folder that gets one subfolder per report")
+
+    add("list", _list)
+
+    query = add("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("parameters", nargs="*", metavar="KEY=VALUE")
+    query.add_argument("--tables", required=True, help="the folder of the input tables")
+    query.add_argument("--output", help="a new folder for all rows; else the first are printed")
+    query.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    return parser
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -98,6 +108,62 @@ def _audit(options: argparse.Namespace) -> None:
     audit_layers(Lake(build_session(), options.lake)).show()
 
 
+def _seed(options: argparse.Namespace) -> None:
+    """Create the profiles and scores of a mark sheet, and announce the new results."""
+    spark = build_session()
+    students, scores = (Store(spark, options.stores, name) for name in ("students", "scores"))
+    lines = read_lines(spark, options.source)
+    seed_stores(lines, students, scores, _announcements(options), options.domain)
+
+
+def _apply(options: argparse.Namespace) -> None:
+    """Apply a log of creates, patches and deletes to the profile or score store."""
+    spark = build_session()
+    requests = read_as(spark, options.requests, REQUEST_LOGS[options.store])
+    _REPLAYS[options.store](Store(spark, options.stores, options.store), requests)
+
+
+def _dispatch(options: argparse.Namespace) -> None:
+    """Store the notifications that a log of calls asks for."""
+    spark = build_session()
+    events = read_as(spark, options.events, "notify_events")
+    dispatch_events(Store(spark, options.stores, "notifications"), events)
+
+
+def _alert(options: argparse.Namespace) -> None:
+    """Write an alert for every live score at risk."""
+    scores = Store(build_session(), options.stores, "scores")
+    send_risk_alerts(_announcements(options), scores.read())
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Publish all class reports as JSON, and print how many scores each covers."""
+    scores = Store(build_session(), options.stores, "scores")
+    publish_class_reports(scores.read(), options.reports).show()
+
+
+def _list(options: argparse.Namespace) -> None:
+    """List the queries with their parameters and defaults."""
+    for name, query in QUERIES.items():
+        parameters = "".join(f" {key}={value}" for key, value in _defaults(query).items())
+        print(f"{name}{parameters}\n    {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _query(options: argparse.Namespace) -> None:
+    """Run a query over a folder of input tables."""
+    query = QUERIES[options.name]
+    parameters = _parse_parameters(options.parameters, _defaults(query))
+    result = query(build_session(), options.tables, **parameters)
+    if options.output:
+        result.write.format(options.format).option("header", True).save(options.output)
+    else:
+        result.show(truncate=60)
+
+
+def _announcements(options: argparse.Namespace) -> Table:
+    return Table(build_session(), f"{options.stores}/announcements")
+
+
 def _defaults(query: Callable) -> dict[str, Any]:
     parameters = inspect.signature(query).parameters.values()
     return {each.name: each.default for each in parameters if each.default is not each.empty}

@@ -147,7 +147,8 @@ def run_history(lake: Lake, layers: Mapping[str, str]) -> DataFrame:
         return size_after_write[last_writes[layer]].cast("bigint")
 
     counts = concurrently(lake.spark, *(partial(rows_after_run, name) for name in layers.values()))
-    return lake.run_log.read().withColumns(
+    runs = lake.run_log.read_if_written()
+    return (local_rows(lake.spark, [], _RUN_LOG_SCHEMA) if runs is None else runs).withColumns(
         {"stages_done": F.array_join(succeeded.stage, ","), **dict(zip(layers, counts))}
     )
 

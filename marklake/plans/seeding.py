@@ -4,13 +4,14 @@ import logging
 from datetime import datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marklake.functions.conditions import is_live, too_long
 from marklake.functions.messages import RESULT_TITLE
 from marklake.operators.announcements import as_sent, result_notifications, result_text
 from marklake.operators.keyed import join_unique
+from marklake.operators.ordering import number_rows
 from marklake.operators.records import outcome_is
 from marklake.operators.reports import class_summary
 from marklake.operators.roster import EMAIL_DOMAIN, lenient_marks, read_cells, roster
@@ -18,7 +19,7 @@ from marklake.operators.scores import with_created_grades
 from marklake.plans.steps import concurrently, report_outcomes
 from marklake.plans.stores import Store, insert_scores, insert_students
 from marklake.schemas import SCORE_LENGTHS
-from marklake.sources.mark_sheets import split_lines
+from marklake.sources.mark_sheets import HEADER, split_lines
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
 
@@ -34,6 +35,18 @@ class Seeding(NamedTuple):
     class_summary: dict[str, Any]
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a mark-sheet CSV file or folder, headers aside, with a ``line_id`` in order."""
+    place = {
+        "file": F.col("_metadata.file_path"),
+        "block": F.col("_metadata.file_block_start"),
+        "row": F.monotonically_increasing_id(),
+    }
+    lines = spark.read.text(path).withColumns(place).where(F.col("value") != HEADER)
+    numbered, _ = number_rows(lines, list(place), "line_id")
+    return numbered.select("line_id", F.col("value").alias("line"))
+
+
 def seed_stores(
     lines: DataFrame,
     students: Store,

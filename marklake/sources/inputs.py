@@ -14,8 +14,13 @@ _LEAST_SPEED_UP = 4
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Read the input table ``name`` from a folder of input tables."""
+    return read_as(spark, f"{folder}/{name}.parquet", name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files with the schema of input table ``name``, rather than inferring one."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

@@ -40,6 +40,9 @@ _VERBATIM = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# What Spark puts in a folder name for an empty string.
+_EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 # A line without such a character is blank, as it is for the CSV reader.
 _VISIBLE_CHARACTER = r"[^\x00-\x20]"
 
@@ -83,7 +86,8 @@ def restore_deliveries(lines: DataFrame, folder: str) -> None:
 def delivery_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of the latest delivery of each source file in a landing folder."""
     paths = FileSystem(spark, folder).glob(folder, "loaded_at=*/semester=*/source_file=*")
-    return {unquote(path.rpartition("/source_file=")[2]): path for path in paths}
+    names = [unquote(path.rpartition("/source_file=")[2]) for path in paths]
+    return {"" if name == _EMPTY_FOLDER_VALUE else name: path for name, path in zip(names, paths)}
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """The command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from marklake.cli import main
 from marklake.queries.catalog import QUERIES
-from tests.rows import HEADER, listed
+from marklake.sources.tables import Table
+from tests.rows import HEADER, arrow_table, event, listed, request
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -34,3 +36,36 @@ def test_the_exit_status_tells_whether_a_load_failed(tmp_path, capsys):
     source.write_text(f"{HEADER}\n1,Ila Vorn,20,Female,7,7,7,21,35,2.5,10,5\n")
     assert main(load) == main(["audit", lake]) == 0
     assert "|staging|true|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_class_is_seeded_corrected_alerted_and_reported(spark, tmp_path):
+    def parquet(table, *rows):
+        pq.write_table(arrow_table(table, list(rows)), tmp_path / table)
+        return str(tmp_path / table)
+
+    def stored(name, *columns, file_format="parquet"):
+        return listed(Table(spark, f"{stores}/{name}", file_format=file_format).read(), *columns)
+
+    stores, source = str(tmp_path / "stores"), tmp_path / "marks.csv"
+    source.write_text(f"{HEADER}\n1,Ila,20,F,7,7,7,21,35,2.5,10,5\n1,Twin,20,F,1,1,1,1,1,1,1,1\n")
+    new_name = parquet("student_requests", request(1, "patch", 1, name="Ila Vorn"))
+    new_final = parquet("score_requests", request(1, "patch", 1, final_marks=4.5))
+    calls = parquet("notify_events", event(1, "at_risk", {"students": [{"student_id": "2"}]}))
+    commands = [
+        ["seed", stores, str(source), "--domain", "uni.example"],
+        ["apply", stores, "students", new_name],
+        ["apply", stores, "scores", new_final],
+        ["alert", stores],
+        ["dispatch", stores, calls],
+        ["publish", stores, f"{stores}/reports"],
+    ]
+    assert [main(command) for command in commands] == [0] * len(commands)
+
+    assert stored("students", "name", "email") == [("Ila Vorn", "student1@uni.example")]
+    assert stored("announcements", "body") == [
+        ("Student 1 is HIGH risk. Total score: 39.5. Please contact for support.",),
+        ("Student 1: total_score=70.0, grade=B, result=PASS.",),
+    ]
+    assert stored("notifications", "notification_id", "recipient_id") == [(1, "2")]
+    cards = stored("reports/student_report", "message", file_format="json")
+    assert cards == [("❌ FAILED — 39.5/100",)]

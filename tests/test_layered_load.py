@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marklake.plans.lake import Lake, audit_layers
-from marklake.plans.layered_load import LoadFailedError, load_rows, run_load
+from marklake.plans.layered_load import LoadFailedError, load_rows, run_history, run_load
 from marklake.queries.layers import etl_run_modes
 from marklake.sources.mark_sheets import read_sheets
 from tests.rows import HEADER, arrow_table, day, frame, listed, submission
@@ -86,6 +86,10 @@ def test_a_missing_file_changes_no_layer(lake, tmp_path):
     assert listed(lake.run_log.read(), "status", "semester") == [("FAILED", "2024-1")]
 
 
+def test_a_lake_without_runs_has_an_empty_history(lake):
+    assert run_history(lake, {"bronze_rows": "bronze"}).collect() == []
+
+
 def test_every_run_mode_does_its_own_stages(spark, tmp_path):
     files = {"a.csv": [FAILING, FAILING, OTHER, INVALID], "b.csv": [CORRECTED], "blank.csv": [""]}
     runs = [

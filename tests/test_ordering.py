@@ -48,18 +48,20 @@ def test_scans_carry_across_the_slices_of_large_groups(spark, rows):
     assert groups.sliced.where("key = 'hot'").select("_slice").distinct().count() > 2
     scanned = groups.scan(
         earlier=running.last_before(F.col("value")),
+        smallest=running.min_before(F.col("value")),
         next_id=running.next_value(F.col("id")),
         size=running.group_size(),
     ).scan(so_far=running.sum_before(F.coalesce("earlier", F.lit(0))))
 
     expected = []
     for group in grouped(rows).values():
-        earlier, so_far = None, 0
+        seen, so_far = [], 0
         for row, following in zip(group, [*group[1:], {"id": None}]):
-            expected.append((row["id"], earlier, following["id"], len(group), so_far))
+            earlier, smallest = (seen[-1], min(seen)) if seen else (None, None)
+            expected.append((row["id"], earlier, smallest, following["id"], len(group), so_far))
             so_far += earlier or 0
-            earlier = earlier if row["value"] is None else row["value"]
-    assert_same_rows(listed(scanned.rows, "id", "earlier", "next_id", "size", "so_far"), expected)
+            seen += [] if row["value"] is None else [row["value"]]
+    assert_same_rows(scanned.rows.drop("key", "place", "value").collect(), expected)
 
 
 def test_rows_are_numbered_without_gaps_across_slices(spark, rows):

@@ -7,12 +7,12 @@ import pytest
 from marklake.operators import profiles, scores, search
 from marklake.operators.reports import top_students
 from marklake.plans import stores
-from marklake.plans.seeding import seed_stores
+from marklake.plans.seeding import read_lines, seed_stores
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
 from tests import one_by_one
 from tests.comparing import assert_same_rows
-from tests.rows import NAN, day, frame, listed, request, score, sheet, student
+from tests.rows import HEADER, NAN, day, frame, listed, request, score, sheet, student
 
 OPS = ["create"] * 4 + ["patch"] * 5 + ["delete", "get", "put"]
 
@@ -153,6 +153,20 @@ def test_seeding_again_creates_and_sends_nothing(spark, tmp_path):
     assert listed(outbox.read(), "channel", "title", "body") == [("in_app", title, body)]
 
 
+def test_lines_keep_their_order_when_files_are_read_in_pieces(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "1"})
+    files = {"a.csv": range(40, 20, -1), "b.csv": range(100, 200)}
+    for name, numbers in files.items():
+        (tmp_path / name).write_text("\n".join([HEADER, *map(str, numbers)]))
+    expected = [str(number) for numbers in files.values() for number in numbers]
+    assert listed(read_lines(spark, str(tmp_path)), "*") == list(enumerate(expected, 1))
+
+
+def test_a_page_far_down_the_list_holds_the_right_rows(spark):
+    page = search.one_page(spark.range(150_003, 0, -1), "id", page=1_501, page_size=100)
+    assert listed(page, "*") == [(150_001, 150_003), (150_002, 150_003), (150_003, 150_003)]
+
+
 def test_score_filter_matches_whole_genders_and_search_matches_parts(spark):
     genders = ["Male", "Female", "male ", "m\\le", None]
     graded = scores.graded_live_scores(

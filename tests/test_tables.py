@@ -2,11 +2,12 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
-from marklake.sources.scratch import new_workspace, shared_folder
+from marklake.sources.scratch import checkpoint, new_workspace, shared_folder
 from marklake.sources.tables import MissingTableError, Table
 from tests.rows import listed
 
@@ -67,6 +68,17 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
     assert (table.read().dtypes, table.read().count()) == (rows.dtypes, 0)
 
 
+def test_a_path_is_not_taken_for_a_pattern(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "marks [draft] {2}*"))
+    table.append(spark.range(2))
+    assert listed(table.read(), "id") == [(0,), (1,)]
+
+
+def test_a_tag_cannot_lead_out_of_the_table(spark, tmp_path):
+    with pytest.raises(ValueError, match="a tag consists of"):
+        Table(spark, str(tmp_path)).append(spark.range(1), tag="../elsewhere")
+
+
 def test_workspaces_lie_in_the_folder_that_the_session_names(tmp_path):
     session = Mock(conf={"spark.checkpoint.dir": str(tmp_path)})
     assert Path(new_workspace(session)).parent == tmp_path
@@ -79,3 +91,10 @@ def test_a_cluster_gets_no_folder_on_one_machine():
     session.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_a_lineage_cut_is_written_to_the_shared_folder(spark):
+    kept = checkpoint(spark.range(3))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    assert folder.is_relative_to(urlparse(shared_folder(spark)).path)
+    assert any(folder.glob("rdd-*/part-*")) and kept.count() == 3
