@@ -4,12 +4,13 @@ Asked for a string, ``from_json`` quietly returns the text of a number or a list
 parsed as variants, which remember their JSON type, and the ``as_*`` functions decode them.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marklake.functions.text import number_text
+from marklake.schemas import ddl
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_payload"
@@ -25,8 +26,7 @@ def with_json_fields(rows: DataFrame, text: Column, fields: Iterable[str], name:
     one. So the text is parsed as the first element of a list, and counts only if an end marker
     that holds its hash comes out as the second.
     """
-    members = [f"{field} variant" for field in fields]
-    schema = f"array<struct<{', '.join([*members, f'{_END} bigint'])}>>"
+    schema = _list_of_objects({**dict.fromkeys(fields, "variant"), _END: "bigint"})
     listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), F.xxhash64(text), F.lit("}]"))
     parsed = rows.withColumn(name, F.from_json(listed, schema, _STANDARD_JSON))
     is_whole = F.get(name, 1)[_END] == F.xxhash64(text)
@@ -38,11 +38,6 @@ def is_absent(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def member(value: Column, field: str) -> Column:
-    """A field of a JSON object; null if it is missing or the value is no object."""
-    return F.variant_get(value, f"$.{field}", "variant")
-
-
 def as_string(value: Column) -> Column:
     """A JSON string, decoded; null for any other value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
@@ -63,3 +58,12 @@ def as_identifier(value: Column) -> Column:
 def as_list(value: Column) -> Column:
     """A JSON list as an array of variants; null for any other value."""
     return value.try_cast("array<variant>")
+
+
+def as_objects(value: Column, fields: Iterable[str]) -> Column:
+    """A JSON list as structs of variant ``fields``; an entry that is no object is null."""
+    return value.try_cast(_list_of_objects(dict.fromkeys(fields, "variant")))
+
+
+def _list_of_objects(types: Mapping[str, str]) -> str:
+    return f"array<struct<{ddl(types)}>>"

@@ -17,9 +17,9 @@ from marklake.functions.json_values import (
     as_identifier,
     as_list,
     as_number_text,
+    as_objects,
     as_string,
     is_absent,
-    member,
     with_json_fields,
 )
 from marklake.schemas import NOTIFICATION_LENGTHS, REQUEST_CHANNELS
@@ -126,14 +126,14 @@ def _as_strings(value: Column) -> Column:
 
 def _as_students(value: Column) -> Column:
     def decode(student: Column) -> Column:
-        level, total = member(student, "risk_level"), member(student, "total_score")
+        level, total = student.risk_level, student.total_score
         return F.struct(
-            as_identifier(member(student, "student_id")).alias("id"),
+            as_identifier(student.student_id).alias("id"),
             F.coalesce(level.cast("string"), F.lit("MEDIUM")).alias("level"),
             F.coalesce(as_number_text(total), total.cast("string"), F.lit("?")).alias("total"),
         )
 
-    return F.transform(as_list(value), decode)
+    return F.transform(as_objects(value, ("student_id", "risk_level", "total_score")), decode)
 
 
 def _entry(recipient: Column, title: Column | None = None, body: Column | None = None) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marklake.functions.conditions import all_of
+from marklake.sources.scratch import checkpoint
 
 # The most rows of a few keys and numbers that are copied to every executor.
 BROADCAST_ROWS = 100_000
@@ -40,11 +41,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def upsert(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace matching rows whole, insert new keys and keep the rest; one change per key."""
+def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``rows``, computed once, for ``having_keys`` and ``upsert``.
+
+    If they are few, as in a small batch, the table that they are matched with is not shuffled.
+    """
+    found = checkpoint(rows.select(*keys).distinct())
+    return broadcast_if_small(found, found.count())
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in a ``key_set``."""
+    return join_unique(rows, keys, keys.columns, "semi")
+
+
+def upsert(stored: DataFrame | None, keys: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Put the ``replacements`` in place of the stored rows whose key is in a ``key_set``."""
     if stored is None:
-        return changes
-    return join_unique(stored, changes.select(*keys), keys, "anti").unionByName(changes)
+        return replacements
+    return join_unique(stored, keys, keys.columns, "anti").unionByName(replacements)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

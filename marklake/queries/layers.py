@@ -140,6 +140,7 @@ def etl_restart(spark: SparkSession, tables: str) -> DataFrame:
     load_rows(lake, earlier)
     with suppress(LoadFailedError):
         load_rows(lake, later, stop_before=lambda stage: stage == "silver")
+    lake = Lake(spark, lake.root)
     load_rows(lake, later)
 
     counted = {

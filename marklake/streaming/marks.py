@@ -5,14 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marklake.functions.clock import timestamp
 from marklake.operators.bronze import RECORD_KEY, as_versions, earliest_sightings
-from marklake.operators.keyed import join_unique
+from marklake.operators.keyed import having_keys, key_set, upsert
 from marklake.operators.silver import build_silver
 from marklake.operators.validation import invalid_rows, valid_rows
 from marklake.plans.lake import Lake, merge_into_bronze
 from marklake.plans.steps import concurrently
 from marklake.sources.inputs import watch_input
 from marklake.sources.mark_sheets import watch_landing_folder
-from marklake.sources.scratch import cached, checkpoint
+from marklake.sources.scratch import cached
 from marklake.sources.tables import Table
 from marklake.streaming.batches import for_each_batch
 
@@ -54,27 +54,17 @@ def stream_into_silver(
     sightings = Table(lake.spark, f"{lake.root}/sightings", ("semester",))
 
     def upsert_silver(submissions: DataFrame, tag: str) -> None:
-        arrived = checkpoint(as_versions(valid_rows(submissions)))
-        earlier = sightings.read_partitions_of(arrived)
-        concurrently(
+        valid = valid_rows(submissions)
+        _, touched, stored = concurrently(
             lake.spark,
-            lambda: lake.silver.replace_partitions(_regraded(lake.silver, earlier, arrived), tag),
-            lambda: sightings.append(arrived, tag),
+            lambda: sightings.append(as_versions(valid), tag),
+            lambda: key_set(valid, RECORD_KEY),
+            lambda: lake.silver.read_partitions_of(valid),
         )
+        rivals = having_keys(sightings.read_partitions_of(valid), touched)
+        records = build_silver(earliest_sightings(rivals))
+        records = records.withColumn("silver_processed_at", timestamp())
+        lake.silver.replace_partitions(upsert(stored, touched, records), tag)
 
     arriving = watch_input(lake.spark, inbox, "submissions", files_per_batch)
     return for_each_batch(arriving, progress, upsert_silver, every)
-
-
-def _regraded(silver: Table, earlier: DataFrame | None, arrived: DataFrame) -> DataFrame:
-    """The semesters of ``arrived``, with the records that it touches decided and graded anew."""
-    touched = arrived.select(*RECORD_KEY).distinct()
-    versions = arrived
-    if earlier is not None:
-        versions = arrived.unionByName(join_unique(earlier, touched, RECORD_KEY, "semi"))
-    records = build_silver(earliest_sightings(versions))
-    records = records.withColumn("silver_processed_at", timestamp())
-    stored = silver.read_partitions_of(arrived)
-    if stored is None:
-        return records
-    return join_unique(stored, touched, RECORD_KEY, "anti").unionByName(records)

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from marklake.functions.clock import timestamp
 from marklake.operators.events import hourly_counts
 from marklake.operators.inbox import unread_counts
-from marklake.operators.keyed import join_unique, union_all, upsert
+from marklake.operators.keyed import having_keys, join_unique, key_set, union_all, upsert
 from marklake.plans.notifications import Outbox, send_events
+from marklake.plans.steps import concurrently
 from marklake.sources.inputs import watch_input
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
@@ -97,16 +98,17 @@ def stream_unread_counts(
     A receipt may come long before its notification. So the few columns of both that matter are
     kept in ``facts``, and each batch recounts just the recipients that it mentions.
     """
+    spark = counts.spark
 
     def recount(arrived: DataFrame, tag: str) -> None:
-        facts.append(arrived, tag)
-        mentioned = arrived.select("recipient_id").distinct()
-        known = checkpoint(join_unique(facts.read(), mentioned, ["recipient_id"], "semi"))
+        _, mentioned = concurrently(
+            spark, lambda: facts.append(arrived, tag), lambda: key_set(arrived, ["recipient_id"])
+        )
+        known = checkpoint(having_keys(facts.read(), mentioned))
         notifications = known.where(F.isnull("action")).select(*_NOTIFICATION_FACTS)
-        changed = checkpoint(unread_counts(notifications, known.select(*_RECEIPT_FACTS)))
-        counts.replace(upsert(counts.read_if_written(), changed, ["recipient_id"]), tag)
+        recounted = unread_counts(notifications, known.select(*_RECEIPT_FACTS))
+        counts.replace(upsert(counts.read_if_written(), mentioned, recounted), tag)
 
-    spark = counts.spark
     sent = watch_input(spark, notification_inbox, "notifications", files_per_batch)
     read = watch_input(spark, receipt_inbox, "read_receipts", files_per_batch)
     arriving = union_all([sent.select(*_NOTIFICATION_FACTS), read.select(*_RECEIPT_FACTS)])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marklake.functions.conditions import is_live
-from marklake.operators.keyed import first_per_key, join_unique, union_all
+from marklake.operators.keyed import first_per_key, having_keys, key_set, union_all
 from marklake.operators.risk import level_changes, risk_timeline
 from marklake.operators.scores import PATCHABLE
 from marklake.sources.inputs import watch_input
@@ -51,5 +51,5 @@ def _standing_scores(scores: DataFrame, journal: Table, requests: DataFrame) ->
     states = scores.where(is_live()).select(before_any_request, "score_id", *_STATE)
     if journal.exists():
         states = union_all([states, journal.read()])
-    involved = join_unique(states, requests.select("student_id").distinct(), ["student_id"], "semi")
+    involved = having_keys(states, key_set(requests, ["student_id"]))
     return first_per_key(involved, ["student_id"], F.desc("request_id"), F.desc("score_id"))
