@@ -21,6 +21,8 @@ from marklake.streaming.marks import stream_into_bronze
 
 log = logging.getLogger(__name__)
 
+_Command = Callable[[argparse.Namespace], None]
+
 _BOOLEANS = {"true": True, "false": False}
 _REPLAYS = {"students": replay_students, "scores": replay_scores}
 
@@ -42,11 +44,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marklake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+    def add(name: str, command: _Command) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
+    def add_store_job(name: str, command: _Command) -> argparse.ArgumentParser:
+        subparser = add(name, command)
+        subparser.add_argument("stores")
+        subparser.add_argument("--batch", help="a new name for this input; a retry reuses it")
+        return subparser
+
     load = add("load", _load)
     load.add_argument("lake")
     load.add_argument("source", help="a CSV file or folder; a landing folder without --semester")
@@ -60,21 +68,18 @@ def _parser() -> argparse.ArgumentParser:
 
     add("audit", _audit).add_argument("lake")
 
-    seed = add("seed", _seed)
-    seed.add_argument("stores")
+    seed = add_store_job("seed", _seed)
     seed.add_argument("source", help="a CSV file or folder")
     seed.add_argument("--domain", default=EMAIL_DOMAIN, help="of the generated email addresses")
 
-    apply = add("apply", _apply)
-    apply.add_argument("stores")
+    apply = add_store_job("apply", _apply)
     apply.add_argument("store", choices=_REPLAYS)
     apply.add_argument("requests", help="a Parquet file or folder")
 
-    dispatch = add("dispatch", _dispatch)
-    dispatch.add_argument("stores")
+    dispatch = add_store_job("dispatch", _dispatch)
     dispatch.add_argument("events", help="a Parquet file or folder")
 
-    add("alert", _alert).add_argument("stores")
+    add_store_job("alert", _alert)
 
     publish = add("publish", _publish)
     publish.add_argument("stores")
@@ -110,30 +115,27 @@ def _audit(options: argparse.Namespace) -> None:
 
 def _seed(options: argparse.Namespace) -> None:
     """Create the profiles and scores of a mark sheet, and announce the new results."""
-    spark = build_session()
-    students, scores = (Store(spark, options.stores, name) for name in ("students", "scores"))
-    lines = read_lines(spark, options.source)
+    lines = read_lines(build_session(), options.source)
+    students, scores = _store(options, "students"), _store(options, "scores")
     seed_stores(lines, students, scores, _announcements(options), options.domain)
 
 
 def _apply(options: argparse.Namespace) -> None:
     """Apply a log of creates, patches and deletes to the profile or score store."""
-    spark = build_session()
-    requests = read_as(spark, options.requests, REQUEST_LOGS[options.store])
-    _REPLAYS[options.store](Store(spark, options.stores, options.store), requests)
+    requests = read_as(build_session(), options.requests, REQUEST_LOGS[options.store])
+    _REPLAYS[options.store](_store(options, options.store), requests)
 
 
 def _dispatch(options: argparse.Namespace) -> None:
     """Store the notifications that a log of calls asks for."""
-    spark = build_session()
-    events = read_as(spark, options.events, "notify_events")
-    dispatch_events(Store(spark, options.stores, "notifications"), events)
+    events = read_as(build_session(), options.events, "notify_events")
+    dispatch_events(_store(options, "notifications"), events)
 
 
 def _alert(options: argparse.Namespace) -> None:
     """Write an alert for every live score at risk."""
-    scores = Store(build_session(), options.stores, "scores")
-    send_risk_alerts(_announcements(options), scores.read())
+    scores = _store(options, "scores").read()
+    send_risk_alerts(_announcements(options), scores, batch_tag=options.batch)
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -160,6 +162,10 @@ def _query(options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _store(options: argparse.Namespace, name: str) -> Store:
+    return Store(build_session(), options.stores, name, batch_tag=options.batch)
+
+
 def _announcements(options: argparse.Namespace) -> Table:
     return Table(build_session(), f"{options.stores}/announcements")
 

@@ -81,6 +81,13 @@ def refused_events(interpreted: DataFrame) -> DataFrame:
     return refused.select("event_id", "kind", "occurred_at", "payload", "outcome", "reason")
 
 
+def outcome_counts(interpreted: DataFrame) -> DataFrame:
+    """Count the calls, and the notifications that they make, by kind, outcome and reason."""
+    return interpreted.groupBy("kind", "outcome", "reason").agg(
+        F.count("*").alias("call_count"), F.sum("sent").alias("sent")
+    )
+
+
 def hourly_counts(calls: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Count distinct calls, and the malformed ones, per clock hour and kind.
 

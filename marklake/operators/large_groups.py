@@ -44,25 +44,29 @@ def split_large_groups(
     This runs a job that reads the keys. If ``rows`` are costly to compute, pass the ``sources``
     that their keys come from and those are read instead.
 
-    At most one hash per shuffle partition is collected. That is enough: with n partitions, a group
-    that is not among the n largest has fewer rows than the average task gets anyway.
+    A group is large if it is above the setting and would by itself add half to an average task.
+    So there are at most two large groups per shuffle partition, and their hashes are collected.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
     share = min(1.0, _KEYS_SEEN_AT_LIMIT / limit)
+    most_groups = 2 * shuffle_partitions(spark)
     group = F.xxhash64(*keys)
-    largest = (
+    # The rollup adds the size of all groups together, which sorts first.
+    sizes = (
         union_all(part.select(*keys).sample(share, seed=0) for part in sources or [rows])
-        .groupBy(group.alias("group"))
-        .count()
-        .where(F.col("count") > limit * share)
-        .orderBy(F.desc("count"))
-        .take(shuffle_partitions(spark))
+        .select(group.alias("group"))
+        .rollup("group")
+        .agg(F.count("*").alias("size"))
+        .where(F.col("size") > limit * share)
+        .orderBy(F.desc("size"), F.asc_nulls_first("group"))
+        .take(most_groups + 1)
     )
-    if not largest:
+    large = [row.group for row in sizes[1:] if row.size * most_groups > sizes[0].size]
+    if not large:
         return GroupSplit(rows, None, 0)
-    is_large = group.isin([row.group for row in largest])
-    return GroupSplit(rows.where(~is_large), rows.where(is_large), len(largest))
+    is_large = group.isin(large)
+    return GroupSplit(rows.where(~is_large), rows.where(is_large), len(large))
 
 
 def with_group_aggregates(

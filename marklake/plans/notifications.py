@@ -62,50 +62,52 @@ def dispatch_events(store: Store, events: DataFrame, now: datetime | None = None
     calls, last_id = concurrently(
         store.spark,
         lambda: checkpoint(interpret_events(events.distinct().orderBy("event_id"))),
-        lambda: store.read().agg(F.max("notification_id")).first()[0] or 0,
+        lambda: store.starting_rows().agg(F.max("notification_id")).first()[0] or 0,
     )
 
     def append_notifications() -> None:
         numbered, _ = number_slices(with_slice_positions(notifications_of(calls)), "place")
         added = as_sent(numbered, now).withColumn("notification_id", F.col("place") + last_id)
         added = added.drop("event_id", "entry_no", "place")
-        store.table.append(union_all([store.unwritten(), added]))
+        store.append(union_all([store.unwritten_rows(), added]))
 
     concurrently(
         store.spark,
         append_notifications,
-        lambda: store.quarantine.append(refused_events(calls)),
+        lambda: store.refuse(refused_events(calls)),
         lambda: report_outcomes("notification calls", calls),
     )
     return calls
 
 
-def send_risk_alerts(outbox: Table, scores: DataFrame, now: datetime | None = None) -> int:
+def send_risk_alerts(
+    outbox: Table, scores: DataFrame, now: datetime | None = None, batch_tag: str | None = None
+) -> int:
     """Append an alert for every live score at risk, and return how many were sent."""
     alerts = risk_alerts(at_risk_scores(graded_live_scores(scores)))
-    sent = _append_and_count(outbox, as_sent(alerts, now))
+    sent = _append_and_count(outbox, as_sent(alerts, now), batch_tag)
     log.info("sent %d at-risk alerts", sent)
     return sent
 
 
 def mark_read(store: Store, receipts: DataFrame, not_found: Table) -> int:
     """Apply the ``read`` receipts; those that match nothing go to ``not_found`` and are counted."""
-    stored = store.read()
-    _, unmatched = concurrently(
+    stored = store.starting_rows()
+    unmatched = inbox.unmatched_receipts(stored, receipts)
+    _, count = concurrently(
         store.spark,
-        lambda: store.table.replace(inbox.mark_read(stored, receipts)),
-        lambda: _append_and_count(not_found, inbox.unmatched_receipts(stored, receipts)),
+        lambda: store.replace(inbox.mark_read(stored, receipts)),
+        lambda: _append_and_count(not_found, unmatched, store.batch_tag),
     )
-    log.info("%d read receipts matched no notification", unmatched)
-    return unmatched
+    log.info("%d read receipts matched no notification", count)
+    return count
 
 
 def mark_all_read(store: Store, receipts: DataFrame) -> None:
     """Apply the ``read_all`` receipts; one that finds nothing unread is no error."""
-    store.table.replace(inbox.mark_all_read(store.read(), receipts))
+    store.replace(inbox.mark_all_read(store.starting_rows(), receipts))
 
 
-def _append_and_count(table: Table, rows: DataFrame) -> int:
-    before = table.last_write()
-    table.append(rows)
-    return table.read(after=before).count()
+def _append_and_count(table: Table, rows: DataFrame, tag: str | None) -> int:
+    write = table.append(rows, tag)
+    return table.read(after=write - 1, until=write).count()

@@ -73,7 +73,7 @@ def seed_stores(
     outcomes = _outcomes_by_line(registered, scored)
     _, student_counts, score_counts, summary = concurrently(
         lines.sparkSession,
-        lambda: outbox.append(announcements),
+        lambda: outbox.append(announcements, scores.batch_tag),
         lambda: report_outcomes("seeded students", outcomes, "student_outcome"),
         lambda: report_outcomes("seeded scores", scored.withColumn("outcome", _line_outcome())),
         lambda: class_summary(scores.read().where(is_live())).first(),

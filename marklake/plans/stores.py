@@ -30,11 +30,22 @@ class Store:
     """The ``students``, ``scores`` or ``notifications`` under ``root``, and what they refused.
 
     Until its table is first written, the store holds the ``initial`` rows, by default none.
+
+    Open it with a ``batch_tag`` that names one job's input to make that job safe to retry. It then
+    starts from the same rows as the first time, and makes only the writes that are still missing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, initial: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        initial: DataFrame | None = None,
+        batch_tag: str | None = None,
+    ):
         self.spark = spark
         self.name = name
+        self.batch_tag = batch_tag
         self.table = Table(spark, f"{root}/{name}")
         self.quarantine = Table(spark, f"{root}/{name}_quarantine")
         self._initial = local_rows(spark, [], INPUT_SCHEMAS[name]) if initial is None else initial
@@ -43,10 +54,27 @@ class Store:
         """The current rows, deleted ones included."""
         return self.table.read() if self.table.exists() else self._initial
 
-    def unwritten(self) -> DataFrame:
+    def starting_rows(self) -> DataFrame:
+        """The rows that a job starts from: the current ones, or on a retry those before it."""
+        last_write = self.table.last_write(before_tag=self.batch_tag)
+        return self.table.read(until=last_write) if last_write else self._initial
+
+    def unwritten_rows(self) -> DataFrame:
         """The rows that an append has to bring along: the initial ones, or later none."""
         return self.table.read().limit(0) if self.table.exists() else self._initial
 
+    def replace(self, rows: DataFrame) -> None:
+        """Replace all rows."""
+        self.table.replace(rows, self.batch_tag)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, which must include the ``unwritten_rows``."""
+        self.table.append(rows, self.batch_tag)
+
+    def refuse(self, requests: DataFrame) -> None:
+        """Add requests, with their reasons, to the quarantine."""
+        self.quarantine.append(requests, self.batch_tag)
+
 
 class Change(NamedTuple):
     """The requests of one job with their outcomes, and the number of each outcome."""
@@ -60,48 +88,48 @@ def replay_scores(store: Store, requests: DataFrame, now: datetime | None = None
 
     Live rows that were superseded before take no part; they stay, with ``is_superseded`` set.
     """
-    stored = store.read()
+    stored = store.starting_rows()
     settled = checkpoint(scores.settle_requests(stored, requests))
     changed = scores.apply_requests(scores.flag_superseded(stored), settled, now)
-    return _commit(store, requests, settled, lambda: store.table.replace(changed))
+    return _commit(store, requests, settled, lambda: store.replace(changed))
 
 
 def insert_scores(store: Store, creates: DataFrame, now: datetime | None = None) -> Change:
     """Append a graded score for each student who has no live one."""
-    settled = checkpoint(scores.settle_creates(store.read(), creates))
-    added = union_all([store.unwritten(), scores.created_scores(settled, now)])
-    return _commit(store, creates, settled, lambda: store.table.append(hundred_point_grades(added)))
+    settled = checkpoint(scores.settle_creates(store.starting_rows(), creates))
+    added = union_all([store.unwritten_rows(), scores.created_scores(settled, now)])
+    return _commit(store, creates, settled, lambda: store.append(hundred_point_grades(added)))
 
 
 def patch_scores(store: Store, patches: DataFrame, now: datetime | None = None) -> Change:
     """Correct and regrade current scores."""
-    stored = store.read()
+    stored = store.starting_rows()
     settled = checkpoint(scores.settle_patches(stored, patches))
     changed = scores.apply_requests(stored, settled, now)
-    return _commit(store, patches, settled, lambda: store.table.replace(changed))
+    return _commit(store, patches, settled, lambda: store.replace(changed))
 
 
 def replay_students(store: Store, requests: DataFrame, now: datetime | None = None) -> Change:
     """Apply creates, patches and deletes in order of arrival, keeping ids and emails unique."""
-    stored = store.read()
+    stored = store.starting_rows()
     settled = checkpoint(profiles.settle_requests(stored, requests))
     changed = profiles.apply_requests(stored, settled, now)
-    return _commit(store, requests, settled, lambda: store.table.replace(changed))
+    return _commit(store, requests, settled, lambda: store.replace(changed))
 
 
 def insert_students(store: Store, creates: DataFrame, now: datetime | None = None) -> Change:
     """Append the profiles whose id and email are free."""
-    settled = checkpoint(profiles.settle_requests(store.read(), creates))
-    added = union_all([store.unwritten(), profiles.created_profiles(settled, now)])
-    return _commit(store, creates, settled, lambda: store.table.append(added))
+    settled = checkpoint(profiles.settle_requests(store.starting_rows(), creates))
+    added = union_all([store.unwritten_rows(), profiles.created_profiles(settled, now)])
+    return _commit(store, creates, settled, lambda: store.append(added))
 
 
 def soft_delete(store: Store, deletes: DataFrame, now: datetime | None = None) -> Change:
     """Flag one live row of the student for each request, in either store."""
-    stored, row_id = store.read(), _ROW_IDS[store.name]
+    stored, row_id = store.starting_rows(), _ROW_IDS[store.name]
     settled = checkpoint(records.settle_deletes(stored, deletes, row_id))
     changed = records.flag_deleted(stored, settled, row_id, now)
-    return _commit(store, deletes, settled, lambda: store.table.replace(changed))
+    return _commit(store, deletes, settled, lambda: store.replace(changed))
 
 
 def _commit(
@@ -113,7 +141,7 @@ def _commit(
     _, _, counts = concurrently(
         store.spark,
         write_store,
-        lambda: store.quarantine.append(refused),
+        lambda: store.refuse(refused),
         lambda: report_outcomes(f"requests to {store.name}", settled),
     )
     return Change(settled, counts)

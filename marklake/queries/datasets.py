@@ -9,9 +9,14 @@ from marklake.sources.inputs import read_input, spread
 from marklake.sources.scratch import new_workspace
 
 
+def sheets_to_hash(spark: SparkSession, tables: str) -> DataFrame:
+    """All submissions, spread over the cores for hashing."""
+    return spread(read_input(spark, tables, "submissions"), "submission_id")
+
+
 def semester_records(spark: SparkSession, tables: str) -> DataFrame:
     """The graded record in force for each student and semester."""
-    return silver_from_sheets(spread(read_input(spark, tables, "submissions"), "submission_id"))
+    return silver_from_sheets(sheets_to_hash(spark, tables))
 
 
 def archived_lines(spark: SparkSession, tables: str) -> DataFrame:

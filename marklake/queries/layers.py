@@ -14,6 +14,7 @@ from marklake.operators.keyed import union_all
 from marklake.operators.validation import valid_rows
 from marklake.plans.lake import Lake, audit_layers, merge_into_bronze, refresh_silver
 from marklake.plans.layered_load import LoadFailedError, load_rows, run_history, run_load
+from marklake.queries.datasets import sheets_to_hash
 from marklake.schemas import SHEET_COLUMNS
 from marklake.sources.inputs import read_input
 from marklake.sources.mark_sheets import delivery_paths, restore_deliveries
@@ -59,7 +60,7 @@ def dedup_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def mark_version_history(spark: SparkSession, tables: str) -> DataFrame:
     """Each record's successive versions, with the time span in which each was in force."""
-    versions = bronze.as_versions(valid_rows(read_input(spark, tables, "submissions")))
+    versions = bronze.as_versions(valid_rows(sheets_to_hash(spark, tables)))
     return silver.version_history(bronze.earliest_sightings(versions))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marklake.operators import inbox
+from marklake.operators import events, inbox
 from marklake.operators.announcements import MESSAGE_COLUMNS
 from marklake.plans import notifications
 from marklake.queries.datasets import open_store
@@ -16,11 +16,17 @@ _FLAGS = ("notification_id", "recipient_id", "is_read", "changed")
 
 def notification_dispatch(spark: SparkSession, tables: str) -> DataFrame:
     """Add what all logged calls ask for to the notification store, and account for every call."""
-    events = read_input(spark, tables, "notify_events")
-    calls = notifications.dispatch_events(open_store(spark, tables, "notifications"), events)
+    logged = read_input(spark, tables, "notify_events")
+    calls = notifications.dispatch_events(open_store(spark, tables, "notifications"), logged)
     return calls.select("event_id", "kind", "outcome", "sent")
 
 
+def notification_call_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """Count the calls of each kind that would be accepted, or refused and why; send nothing."""
+    calls = read_input(spark, tables, "notify_events").distinct()
+    return events.outcome_counts(events.interpret_events(calls))
+
+
 def record_notifications(spark: SparkSession, tables: str) -> DataFrame:
     """Store each valid request for a single notification as sent."""
     return _send(spark, tables, "send").drop("entry_no")
@@ -56,6 +62,13 @@ def mark_read(spark: SparkSession, tables: str) -> DataFrame:
     return store.read().select(*_FLAGS)
 
 
+def unmatched_read_receipts(spark: SparkSession, tables: str) -> DataFrame:
+    """The read receipts that name an unknown notification or somebody else's."""
+    return inbox.unmatched_receipts(
+        read_input(spark, tables, "notifications"), read_input(spark, tables, "read_receipts")
+    )
+
+
 def mark_all_read(spark: SparkSession, tables: str) -> DataFrame:
     """Mark as read all that each recipient had when they asked for that."""
     store = open_store(spark, tables, "notifications")

@@ -123,6 +123,10 @@ SELECT notification_id, recipient_id, opened OR is_read AS is_read,
     opened AND r.is_read IS NOT TRUE AS changed
 FROM {RECEIPTED} r"""
 
+UNMATCHED_READ_RECEIPTS = """
+SELECT DISTINCT r.* FROM read_receipts r
+ANTI JOIN notifications USING (notification_id, recipient_id) WHERE action = 'read'"""
+
 MARK_ALL_READ = f"""
 SELECT notification_id, recipient_id, swept OR is_read AS is_read, swept AS changed
 FROM {RECEIPTED}"""

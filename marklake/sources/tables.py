@@ -16,6 +16,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,17 +62,18 @@ class Table:
         markers = self._files.glob(self.path, "write=*/_SUCCESS")
         return sorted(self._describe(marker.split("/")[-2]) for marker in markers)
 
-    def last_write(self) -> int:
-        """The number of the latest finished write; 0 if there is none."""
-        return max((write.number for write in self.writes()), default=0)
+    def last_write(self, before_tag: str | None = None) -> int:
+        """The number of the latest finished write, or of the one before a tagged one; else 0."""
+        writes = takewhile(lambda write: not before_tag or write.tag != before_tag, self.writes())
+        return max((write.number for write in writes), default=0)
 
     def exists(self) -> bool:
         """Whether any write has finished, even one without rows."""
         return bool(self.writes())
 
-    def has_write(self, tag: str) -> bool:
-        """Whether a write with this tag has finished."""
-        return any(write.tag == tag for write in self.writes())
+    def write_with(self, tag: str) -> Write | None:
+        """The finished write with this tag, if there is one."""
+        return next((write for write in self.writes() if write.tag == tag), None)
 
     def read(self, after: int = 0, until: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were after write number ``until``.
@@ -106,19 +108,22 @@ class Table:
         touched = [row[column] for row in rows.select(column).distinct().collect()]
         return self.read().where(F.col(column).isin(touched))
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Replace all rows and the schema."""
-        self._write(rows, "replace", tag)
+    def append(self, rows: DataFrame, tag: str | None = None) -> int:
+        """Add rows, and return the number of the write.
+
+        Like every write, it is skipped if one with the same ``tag`` has finished.
+        """
+        return self._write(rows, "append", tag)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows. Like every write, it is skipped if one with the same ``tag`` has finished."""
-        self._write(rows, "append", tag)
+    def replace(self, rows: DataFrame, tag: str | None = None) -> int:
+        """Replace all rows and the schema."""
+        return self._write(rows, "replace", tag)
 
-    def replace_partitions(self, rows: DataFrame, tag: str | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, tag: str | None = None) -> int:
         """Replace, whole, the top-level partitions that ``rows`` fall in and keep the others."""
         if not self.partition_by:
             raise ValueError(f"table {self.path} is not partitioned")
-        self._write(rows, "partitions", tag)
+        return self._write(rows, "partitions", tag)
 
     def compact(self) -> None:
         """Rewrite the current rows as one write of evenly sized files."""
@@ -165,11 +170,11 @@ class Table:
                 break
         return folders
 
-    def _write(self, rows: DataFrame, mode: str, tag: str | None) -> None:
+    def _write(self, rows: DataFrame, mode: str, tag: str | None) -> int:
         if tag and not _TAG.fullmatch(tag):
             raise ValueError(f"a tag consists of letters, digits, '.', '_' and '-', unlike {tag!r}")
-        if tag and self.has_write(tag):
-            return
+        if tag and (finished := self.write_with(tag)):
+            return finished.number
         number = max((write.number for write in self._started_writes()), default=0) + 1
         folder = f"{self.path}/write={number:06d}-{mode}" + (f"-{tag}" if tag else "")
         # A write without rows may leave no data file to take the schema from.
@@ -181,3 +186,4 @@ class Table:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS).mode("append")
         writer.partitionBy(*self.partition_by).save(folder)
+        return number

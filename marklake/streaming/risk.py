@@ -33,7 +33,7 @@ def stream_risk_changes(
 
     def follow(requests: DataFrame, tag: str) -> None:
         # The journal is written last, so a batch that it lacks still finds the state before it.
-        if journal.has_write(tag):
+        if journal.write_with(tag):
             return
         standing = checkpoint(_standing_scores(scores, journal, requests))
         timeline = checkpoint(risk_timeline(standing, requests))

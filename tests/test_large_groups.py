@@ -49,10 +49,12 @@ def test_without_large_groups_there_is_no_second_route(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_no_more_groups_are_set_apart_than_there_are_partitions(spark):
-    rows = spark.range(20, 30).selectExpr("id AS size", "explode(sequence(1, id)) AS member")
+def test_only_a_group_that_would_hold_up_its_task_is_set_apart(spark):
+    sizes = spark.sql("SELECT explode(array(20, 30, 40, 50, 260)) AS size")
+    rows = sizes.selectExpr("size", "explode(sequence(1, size)) AS member")
+    # Each of five tasks gets 80 rows on average.
     large = split_large_groups(rows, ["size"]).large
-    assert listed(large.select("size").distinct(), "size") == [(25,), (26,), (27,), (28,), (29,)]
+    assert listed(large.select("size").distinct(), "size") == [(50,), (260,)]
 
     counted = with_group_aggregates(rows, ["size"], {"members": F.count("*")})
     assert listed(counted, "members", "member") == listed(rows, "size", "member")

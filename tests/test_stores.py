@@ -1,6 +1,7 @@
 """The stores under logs that are dense with conflicts, against one request at a time."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -137,6 +138,20 @@ def test_successive_jobs_build_on_the_same_score_store(spark, tmp_path):
     assert listed(by_id, "score_id", "found") == [(1, False), (2, True), (3, True), (4, False)]
 
 
+def test_a_retry_finishes_the_writes_and_deletes_no_second_row(spark, tmp_path, monkeypatch):
+    stored = frame(spark, "scores", [score(1, 7), score(2, 7)])
+    deletes = frame(spark, "score_requests", [request(1, "delete", 7), request(2, "delete", 8)])
+    store = stores.Store(spark, str(tmp_path), "scores", stored, batch_tag="monday")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(store, "refuse", Mock(side_effect=OSError))
+        stores.soft_delete(store, deletes)
+
+    for _ in range(2):
+        assert stores.soft_delete(store, deletes).counts == {"deleted": 1, "not_found": 1}
+    assert listed(store.read(), "score_id", "is_deleted") == [(1, False), (2, True)]
+    assert listed(store.quarantine.read(), "request_id", "reason") == [(2, "not_found")]
+
+
 def test_seeding_again_creates_and_sends_nothing(spark, tmp_path):
     texts = ["1, Ila ,20,Female,7,7,7,21,35,2.5,10,5", "1,Twin,20,Female,1,1,1,1,1,1,1,1", "S-2,Bo"]
     lines = frame(spark, "csv_lines", [{"line_id": n, "line": t} for n, t in enumerate(texts)])

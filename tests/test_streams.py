@@ -57,9 +57,10 @@ def crash_after_write(monkeypatch):
 
     def run(table, start):
         def write_then_fail(self, *arguments):
-            write(self, *arguments)
+            number = write(self, *arguments)
             if self.path == table.path:
                 raise OSError("the cluster went away")
+            return number
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="away"):
             patch.setattr(Table, "_write", write_then_fail)
