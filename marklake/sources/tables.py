@@ -83,15 +83,14 @@ class Table:
         writes = [write for write in self.writes() if until is None or write.number <= until]
         if not writes:
             raise MissingTableError(f"table {self.path} has never been written")
-        stored_schema = self._files.read_text(f"{writes[-1].folder}/{_SCHEMA_FILE}")
-        schema = StructType.fromJson(json.loads(stored_schema))
+        schema = self._schema_after(writes[-1])
         folders = self._current_folders([write for write in writes if write.number > after])
         reader = self.spark.read.format(self.file_format).schema(schema)
         rows = reader.option("basePath", self.path).load(list(map(escape_glob, folders)))
         if self.partition_by:
             # A folder name cannot tell an empty string from null.
             rows = rows.fillna("", subset=list(self.partition_by))
-        return rows.to(schema.toNullable())
+        return rows.to(schema)
 
     def read_if_written(self) -> DataFrame | None:
         """The current rows, or None before any write."""
@@ -109,7 +108,7 @@ class Table:
         return self.read().where(F.col(column).isin(touched))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Add rows, and return the number of the write.
+        """Add rows, which may lack columns or bring new ones, and return the write's number.
 
         Like every write, it is skipped if one with the same ``tag`` has finished.
         """
@@ -154,6 +153,10 @@ class Table:
     def _started_writes(self) -> list[Write]:
         return [self._describe(name) for name in self._files.children(self.path, "write=*")]
 
+    def _schema_after(self, write: Write) -> StructType:
+        text = self._files.read_text(f"{write.folder}/{_SCHEMA_FILE}")
+        return StructType.fromJson(json.loads(text))
+
     def _current_folders(self, writes: Sequence[Write]) -> list[str]:
         """The folders to read: back to the last full replacement, less the replaced partitions."""
         folders: list[str] = []
@@ -175,10 +178,13 @@ class Table:
             raise ValueError(f"a tag consists of letters, digits, '.', '_' and '-', unlike {tag!r}")
         if tag and (finished := self.write_with(tag)):
             return finished.number
+        schema = rows.schema.toNullable()
+        if mode != "replace" and (writes := self.writes()):
+            schema = _extended(self._schema_after(writes[-1]), schema)
         number = max((write.number for write in self._started_writes()), default=0) + 1
         folder = f"{self.path}/write={number:06d}-{mode}" + (f"-{tag}" if tag else "")
         # A write without rows may leave no data file to take the schema from.
-        self._files.create_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
+        self._files.create_text(f"{folder}/{_SCHEMA_FILE}", schema.json())
         if self.partition_by:
             # Unlike a repartition, a rebalance spreads a large partition over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -187,3 +193,12 @@ class Table:
         writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS).mode("append")
         writer.partitionBy(*self.partition_by).save(folder)
         return number
+
+
+def _extended(stored: StructType, added: StructType) -> StructType:
+    """The stored columns followed by the new ones; a column cannot change its type."""
+    fields = {field.name: field for field in stored}
+    for field in added:
+        if fields.setdefault(field.name, field).dataType != field.dataType:
+            raise ValueError(f"column {field.name} is stored as {stored[field.name].dataType}")
+    return StructType(list(fields.values()))

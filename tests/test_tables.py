@@ -33,6 +33,15 @@ def test_replacing_changes_the_schema_and_spares_earlier_readers(spark, tmp_path
     assert listed(before, "old") == listed(table.read(until=1), "old") == [(1,)]
 
 
+def test_appending_keeps_every_column_and_refuses_another_type(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.sql("SELECT 1 AS id, 'a' AS old"))
+    table.append(spark.sql("SELECT 'b' AS new, 2 AS id"))
+    with pytest.raises(ValueError, match="column id is stored as"):
+        table.append(spark.sql("SELECT '3' AS id"))
+    assert listed(table.read(), "*") == [(1, "a", None), (2, None, "b")]
+
+
 def test_a_failed_write_leaves_the_rows_and_its_tag_unused(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(spark.sql("SELECT 1L AS id"))
