@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They write no tables; ``plans`` does that."""
+"""Transformations from DataFrames to DataFrames. They write no tables; ``plans`` does that.
+
+Most only build a plan. Those that number rows, follow a log or look for large groups run Spark jobs
+when they are called, and may checkpoint to the folder named by ``spark.checkpoint.dir``.
+"""

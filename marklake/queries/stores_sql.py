@@ -50,10 +50,10 @@ _PATCHED = f"""(
     SELECT score_id, s.student_id, {_each("coalesce(p.{c}, s.{c}) AS {c}", _STATE)},
         coalesce(patches, 0) AS patches_applied
     FROM scores s LEFT JOIN (
-        SELECT score_id, count(*) AS patches, {_each("arg_max({c}, request_id) AS {c}", _STATE)}
-        FROM score_requests
+        FROM (SELECT student_id, count(*) AS patches,
+                  {_each("arg_max({c}, request_id) AS {c}", _STATE)}
+              FROM score_requests WHERE op = 'patch' AND {_GOOD_PATCH} GROUP BY student_id)
         JOIN (SELECT student_id, score_id FROM {CURRENT_SCORES}) USING (student_id)
-        WHERE op = 'patch' AND {_GOOD_PATCH} GROUP BY score_id
     ) p USING (score_id))"""
 
 PATCH_SCORES = f"""
@@ -191,10 +191,14 @@ DUPLICATE_PROFILE_CLUSTERS = """
 WITH RECURSIVE claims AS (
     SELECT student_id, lower(trim(email, ' ')) AS email FROM students
     UNION SELECT student_id, lower(trim(email, ' ')) FROM student_requests
+), spokes AS (
+    SELECT student_id AS a, min(student_id) OVER (PARTITION BY email) AS b
+    FROM claims WHERE email != '' QUALIFY a != b
 ), links AS MATERIALIZED (
-    SELECT DISTINCT x.student_id AS a, y.student_id AS b
-    FROM claims x JOIN claims y USING (email) WHERE email != '' AND x.student_id != y.student_id
-), reach(a, b) AS (
-    FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a
+    FROM spokes UNION SELECT b, a FROM spokes
+), reach(origin, student_id) AS (
+    SELECT a, a FROM links GROUP BY a HAVING a < min(b)
+    UNION SELECT origin, b FROM reach JOIN links ON a = student_id
 )
-SELECT a AS student_id, min(b) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY a"""
+SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
+FROM (SELECT student_id, min(origin) AS cluster_id FROM reach GROUP BY student_id)"""

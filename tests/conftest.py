@@ -1,13 +1,23 @@
 """The Spark session and the input tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from marklake.queries.catalog import QUERIES
 from marklake.session import build_session
+from marklake.sources.scratch import checkpoint
 from tests.awkward_tables import write_awkward_tables
 
+# Makes a few rows take the paths of many: small groups are sliced, and no tasks are merged.
+AS_IF_LARGE = {
+    "spark.marklake.largeGroupRows": "12",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -57,11 +67,32 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make a few rows take the paths of many: small groups are sliced, and no tasks are merged."""
-    configure(
-        {
-            "spark.marklake.largeGroupRows": "12",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "5",
-        }
-    )
+    configure(AS_IF_LARGE)
+
+
+@pytest.fixture(scope="session")
+def session_as_if_large(spark):
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture(scope="module")
+def start_queries(request):
+    """A function that starts the queries named by the module's selected tests, side by side.
+
+    Small runs mostly wait for planning, so they go much faster together. It returns their futures.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in tests if "name" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+
+    def start(session, tables):
+        def run(name):
+            return checkpoint(QUERIES[name](session, tables))
+
+        return {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from marklake.operators.large_groups import split_large_groups, with_group_aggregates
-from marklake.queries.catalog import QUERIES
 from marklake.schemas import INPUT_SCHEMAS
 from tests.comparing import assert_matches_sql, sql_of
 from tests.rows import listed, sheet
@@ -60,12 +59,18 @@ def test_only_a_group_that_would_hold_up_its_task_is_set_apart(spark):
     assert listed(counted, "members", "member") == listed(rows, "size", "member")
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.fixture(scope="module")
+def results(start_queries, session_as_if_large, skewed_tables):
+    return start_queries(session_as_if_large, skewed_tables)
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "bronze_load",
         "quarantine_recovery",
+        "seed_load",
+        "score_store_replay",
         "soft_delete",
         "duplicate_profile_clusters",
         "recipient_inbox",
@@ -73,5 +78,5 @@ def test_only_a_group_that_would_hold_up_its_task_is_set_apart(spark):
         "risk_change_stream",
     ],
 )
-def test_query_matches_its_sql_when_one_key_has_a_third_of_the_rows(spark, skewed_tables, name):
-    assert_matches_sql(QUERIES[name](spark, skewed_tables), sql_of(name), skewed_tables)
+def test_query_matches_its_sql_when_one_key_has_a_third_of_the_rows(name, results, skewed_tables):
+    assert_matches_sql(results[name].result(), sql_of(name), skewed_tables)

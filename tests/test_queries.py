@@ -1,28 +1,16 @@
 """Every exact query against its SQL, or against a replay of one request at a time."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pyarrow.parquet as pq
 import pytest
 
 from marklake.queries.catalog import QUERIES
-from marklake.sources.scratch import checkpoint
 from tests.comparing import assert_matches_sql, assert_same_rows, bag, sql_of
 from tests.one_by_one import replay_profiles
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, tables):
-    """The result of each query that a selected test names. Small runs go faster side by side."""
-    tests = [item for item in request.session.items if item.module is request.module]
-    names = {item.callspec.params["name"]: None for item in tests}
-
-    def run(name):
-        return checkpoint(QUERIES[name](spark, tables))
-
-    pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+def results(start_queries, spark, tables):
+    return start_queries(spark, tables)
 
 
 def replayed_profiles(tables, op):
