@@ -140,6 +140,13 @@ def created_scores(settled: DataFrame, now: datetime | None = None) -> DataFrame
     return as_new_rows(created.withColumns(created_values()), now)
 
 
+def with_profile_details(new_scores: DataFrame, students: DataFrame) -> DataFrame:
+    """Give new scores, one per student, the name, age and gender of a profile that fits them."""
+    details = ("name", "age", "gender")
+    people = students.where(~too_long(SCORE_LENGTHS)).select("student_id", *details)
+    return new_scores.drop(*details).join(people, "student_id", "left")
+
+
 def apply_requests(scores: DataFrame, settled: DataFrame, now: datetime | None = None) -> DataFrame:
     """The whole store after the settled requests, regraded; deleted rows stay, flagged."""
     extended = union_all([scores, created_scores(settled, now)])

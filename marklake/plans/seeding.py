@@ -7,24 +7,28 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marklake.functions.conditions import is_live, too_long
+from marklake.functions.conditions import first_match, is_live
 from marklake.functions.messages import RESULT_TITLE
 from marklake.operators.announcements import as_sent, result_notifications, result_text
-from marklake.operators.keyed import join_unique
+from marklake.operators.keyed import union_all
 from marklake.operators.ordering import number_rows
 from marklake.operators.records import outcome_is
 from marklake.operators.reports import class_summary
 from marklake.operators.roster import EMAIL_DOMAIN, lenient_marks, read_cells, roster
 from marklake.operators.scores import with_created_grades
-from marklake.plans.steps import concurrently, report_outcomes
-from marklake.plans.stores import Store, insert_scores, insert_students
-from marklake.schemas import SCORE_LENGTHS
+from marklake.plans.steps import concurrently
+from marklake.plans.stores import REQUEST_LOGS, Store, insert_scores, insert_students
+from marklake.schemas import INPUT_SCHEMAS
+from marklake.sources.inputs import local_rows
 from marklake.sources.mark_sheets import HEADER, split_lines
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# What the outcome of its request means for a line. Every other line has failed.
+_LINE_OUTCOMES = {"created": "created", "duplicate": "skipped"}
+
 
 class Seeding(NamedTuple):
     """What became of each line, the counts for both stores and the summary of all live scores."""
@@ -61,39 +65,43 @@ def seed_stores(
     nothing. A score takes its name, age and gender from the student's profile, if there is one.
     """
     parsed = checkpoint(read_cells(split_lines(lines)))
-    new_profiles = roster(parsed, domain).withColumn("status", F.lit(None).cast("string"))
-    registered = insert_students(students, _as_creates(new_profiles), now).settled
-
-    people = students.read().where(~too_long(SCORE_LENGTHS))
-    people = people.select("student_id", "name", "age", "gender")
-    new_scores = checkpoint(join_unique(lenient_marks(parsed), people, ["student_id"]))
-    scored = with_created_grades(insert_scores(scores, _as_creates(new_scores), now).settled)
-    announcements = as_sent(result_notifications(scored.where(outcome_is("created"))), now)
+    registered = insert_students(students, _as_creates(roster(parsed, domain), students), now)
+    scored = insert_scores(scores, _as_creates(lenient_marks(parsed), scores), now, students.read())
 
-    outcomes = _outcomes_by_line(registered, scored)
-    _, student_counts, score_counts, summary = concurrently(
+    graded = with_created_grades(scored.settled)
+    announcements = as_sent(result_notifications(graded.where(outcome_is("created"))), now)
+    _, summary = concurrently(
         lines.sparkSession,
         lambda: outbox.append(announcements, scores.batch_tag),
-        lambda: report_outcomes("seeded students", outcomes, "student_outcome"),
-        lambda: report_outcomes("seeded scores", scored.withColumn("outcome", _line_outcome())),
         lambda: class_summary(scores.read().where(is_live())).first(),
     )
-    summary = summary.asDict() if summary else {}
-    log.info("class summary: %s", summary)
-    return Seeding(outcomes, student_counts, score_counts, summary)
+    line_count = sum(scored.counts.values())
+    seeding = Seeding(
+        lines=_outcomes_by_line(registered.settled, graded),
+        student_counts=_line_counts(registered.counts, line_count),
+        score_counts=_line_counts(scored.counts, line_count),
+        class_summary=summary.asDict() if summary else {},
+    )
+    log.info("seeded students: %s, and scores: %s", seeding.student_counts, seeding.score_counts)
+    log.info("class summary: %s", seeding.class_summary)
+    return seeding
 
 
-def _as_creates(rows: DataFrame) -> DataFrame:
-    request = {"op": F.lit("create"), "requested_at": F.lit(None).cast("timestamp_ntz")}
-    return rows.withColumnRenamed("line_id", "request_id").withColumns(request)
+def _as_creates(rows: DataFrame, store: Store) -> DataFrame:
+    """Lines as requests to ``store``; the fields that they lack are not sent."""
+    no_requests = local_rows(store.spark, [], INPUT_SCHEMAS[REQUEST_LOGS[store.name]])
+    creates = rows.withColumnRenamed("line_id", "request_id").withColumn("op", F.lit("create"))
+    return union_all([no_requests, creates])
 
 
 def _line_outcome() -> Column:
-    return (
-        F.when(outcome_is("created"), "created")
-        .when(outcome_is("duplicate"), "skipped")
-        .otherwise("failed")
-    )
+    return first_match(((outcome_is(key), name) for key, name in _LINE_OUTCOMES.items()), "failed")
+
+
+def _line_counts(request_counts: dict[str, int], line_count: int) -> dict[str, int]:
+    counts = {name: request_counts.get(key, 0) for key, name in _LINE_OUTCOMES.items()}
+    counts["failed"] = line_count - sum(counts.values())
+    return {name: count for name, count in counts.items() if count}
 
 
 def _outcomes_by_line(registered: DataFrame, scored: DataFrame) -> DataFrame:

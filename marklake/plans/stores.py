@@ -94,10 +94,18 @@ def replay_scores(store: Store, requests: DataFrame, now: datetime | None = None
     return _commit(store, requests, settled, lambda: store.replace(changed))
 
 
-def insert_scores(store: Store, creates: DataFrame, now: datetime | None = None) -> Change:
-    """Append a graded score for each student who has no live one."""
+def insert_scores(
+    store: Store, creates: DataFrame, now: datetime | None = None, students: DataFrame | None = None
+) -> Change:
+    """Append a graded score for each student who has no live one.
+
+    With ``students``, a score takes its name, age and gender from there and not from its request.
+    """
     settled = checkpoint(scores.settle_creates(store.starting_rows(), creates))
-    added = union_all([store.unwritten_rows(), scores.created_scores(settled, now)])
+    created = scores.created_scores(settled, now)
+    if students is not None:
+        created = scores.with_profile_details(created, students)
+    added = union_all([store.unwritten_rows(), created])
     return _commit(store, creates, settled, lambda: store.append(hundred_point_grades(added)))
 
 

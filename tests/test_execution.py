@@ -4,10 +4,12 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marklake.operators.constraints import row_violations, score_constraints
 from marklake.operators.gold import grade_stats
 from marklake.operators.keyed import BROADCAST_ROWS, broadcast_if_small, join_unique
+from marklake.operators.ordering import number_rows
 from marklake.operators.silver import silver_from_sheets
 from marklake.operators.validation import invalid_rows
 from marklake.queries import reports
@@ -42,6 +44,17 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure, h
     assert "skew=true" in plan_of(every_column)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark):
+    numbered, _ = number_rows(spark.range(0, 5_000, 1, 4), [F.desc("id")], "place")
+    shuffled = numbered.repartition("id")
+    before = sorted(shuffled.collect())
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(shuffled.collect()) == before == [(n, 5_000 - n) for n in range(5_000)]
+
+
 def test_only_a_table_of_few_rows_is_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(10)
