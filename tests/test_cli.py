@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marklake.cli import main
+from marklake.plans.lake import Lake
 from marklake.queries.catalog import QUERIES
 from marklake.sources.tables import Table
 from tests.rows import HEADER, arrow_table, event, listed, request
@@ -38,6 +39,16 @@ def test_the_exit_status_tells_whether_a_load_failed(tmp_path, capsys):
     assert "|staging|true|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_watching_loads_each_delivery_once(spark, tmp_path):
+    delivery = tmp_path / "landing/loaded_at=2025-01-01 00%3A00%3A00/semester=s/source_file=a"
+    delivery.mkdir(parents=True)
+    (delivery / "marks.csv").write_text(f"{HEADER}\n1,Ila Vorn,20,Female,7,7,7,21,35,2.5,10,5\n")
+    lake = Lake(spark, str(tmp_path / "lake"))
+    for _ in range(2):
+        assert main(["watch", lake.root, str(tmp_path / "landing")]) == 0
+    assert listed(lake.bronze.read(), "student_id", "bronze_batch_id") == [(1, "20250101_000000")]
+
+
 def test_a_class_is_seeded_corrected_alerted_and_reported(spark, tmp_path):
     def parquet(table, *rows):
         pq.write_table(arrow_table(table, list(rows)), tmp_path / table)

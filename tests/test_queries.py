@@ -1,12 +1,57 @@
-"""Every exact query against its SQL, or against a replay of one request at a time."""
+"""Every query against its SQL, against a replay of one request at a time, or by its keys."""
 
 import pyarrow.parquet as pq
 import pytest
 
 from marklake.queries.catalog import QUERIES
+from marklake.queries.layers_sql import SILVER
+from marklake.queries.subjects_sql import SUBJECT_STATS
 from tests.comparing import assert_matches_sql, assert_same_rows, bag, sql_of
 from tests.one_by_one import replay_profiles
 
+_LATEST_SEMESTER = f"(FROM {SILVER} QUALIFY semester = max(semester) OVER ())"
+
+# The columns of each estimate that are exact, and their SQL. `test_estimates` judges the others.
+EXACT_PARTS = {
+    "approx_grade_quantiles": (
+        ["semester", "percentile", "row_count"],
+        f"""SELECT semester, unnest([1, 10, 25, 50, 75, 90, 99]) AS percentile, row_count
+        FROM (SELECT semester, count(*) AS row_count FROM {SILVER} GROUP BY ROLLUP (semester))""",
+    ),
+    "approx_notification_reach": (
+        ["event_type", "week_start", "sent_count"],
+        """SELECT event_type, date_trunc('week', created_at)::DATE AS week_start,
+            count(*) AS sent_count
+        FROM notifications WHERE status = 'sent' AND created_at IS NOT NULL GROUP BY ALL""",
+    ),
+    "approx_overused_student_ids": (
+        ["semester", "student_id"],
+        """SELECT semester, student_id FROM submissions WHERE student_id IS NOT NULL GROUP BY 1, 2
+        QUALIFY count(*) >= 0.015 * sum(count(*)) OVER (PARTITION BY semester)""",
+    ),
+    "subject_difficulty_fit": (
+        ["subject", "enrollments"],
+        f"SELECT subject, enrollments FROM ({SUBJECT_STATS})",
+    ),
+    "at_risk_classifier": (
+        ["student_id", "label_at_risk"],
+        f"SELECT student_id, (grade_10 < 5.5)::INT AS label_at_risk FROM {_LATEST_SEMESTER}",
+    ),
+    "dropout_prediction": (
+        ["student_id", "held_out", "dropped_out"],
+        f"""SELECT student_id, student_id % 5 = 0 AS held_out,
+            (status = 'inactive')::INT AS dropped_out
+        FROM students SEMI JOIN {SILVER} USING (student_id)
+        WHERE NOT is_deleted AND role = 'student'
+            AND status IN ('active', 'graduated', 'inactive')""",
+    ),
+    "final_mark_forecast": (
+        ["student_id", "final_marks"],
+        f"SELECT student_id, final_marks FROM {_LATEST_SEMESTER}",
+    ),
+    "student_segments": (["student_id", "semester"], f"SELECT student_id, semester FROM {SILVER}"),
+}
+
 
 @pytest.fixture(scope="module")
 def results(start_queries, spark, tables):
@@ -27,6 +72,12 @@ def test_query_matches_its_sql(name, results, tables):
     assert_matches_sql(results[name].result(), sql_of(name), tables)
 
 
+@pytest.mark.parametrize("name", EXACT_PARTS)
+def test_an_estimate_covers_exactly_its_rows(name, results, tables):
+    columns, sql = EXACT_PARTS[name]
+    assert_matches_sql(results[name].result().select(*columns), sql, tables)
+
+
 @pytest.mark.parametrize("name, op", [("student_store_replay", None), ("patch_students", "patch")])
 def test_profile_store_ends_as_after_one_request_at_a_time(name, op, results, tables):
     _, store, _ = replayed_profiles(tables, op)

@@ -103,7 +103,8 @@ def test_calls_are_counted_once_across_a_crash(
     assert listed(counts.read(), "*") == [(day(-400), "ping", 1, 0), (day(9), "ping", 2, 1)]
 
 
-def test_scores_carry_over_a_crash(spark, tmp_path, progress, arrive, crash_after_write):
+@pytest.mark.parametrize("written", ["changes", "journal"])
+def test_scores_carry_over_a_crash(spark, tmp_path, progress, arrive, crash_after_write, written):
     stored = frame(spark, "scores", [score(1, 7), score(2, 7)])
     changes, journal = (Table(spark, str(tmp_path / name)) for name in ("changes", "journal"))
     first = [request(1, "delete", 7), request(2, "create", **sheet(8, final_marks=10))]
@@ -112,7 +113,7 @@ def test_scores_carry_over_a_crash(spark, tmp_path, progress, arrive, crash_afte
     def start():
         return stream_risk_changes(stored, inbox, changes, journal, progress)
 
-    crash_after_write(changes, start)
+    crash_after_write(Table(spark, str(tmp_path / written)), start)
     patches = [request(3, "patch", 7, final_marks=0), request(4, "patch", 8, midterm_marks=15)]
     arrive("score_requests", *patches)
     start().awaitTermination()
