@@ -1,4 +1,4 @@
-"""The command line."""
+"""The command line, on made-up students."""
 
 import pyarrow.parquet as pq
 import pytest

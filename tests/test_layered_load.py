@@ -11,6 +11,7 @@ from marklake.queries.layers import etl_run_modes
 from marklake.sources.mark_sheets import read_sheets
 from tests.rows import HEADER, arrow_table, day, frame, listed, submission
 
+# Made-up mark-sheet lines; the last is broken on purpose.
 FAILING = "1,Ila Vorn,20,Female,1,1,1,3,5,2.5,10,5"
 CORRECTED = "1,Ila Vorn,20,Female,6,6,6,18,30,2.5,10,5"
 OTHER = "2,Bo Vik,21,Male,9,9,9,27,45,3.5,12,6"
