@@ -3,56 +3,63 @@
 Unique emails make students depend on one another: who holds an address depends on what was refused
 before. That only concerns the students in a *circle*, those connected by claiming the same
 addresses, and circles never affect each other. Nearly all circles are tiny and are simply walked
-through. One that is too large for a task is solved by repeated passes of windows instead.
+through. Those too large for a task are cut into *periods* of arrival that are walked side by side.
 """
 
 import itertools
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marklake.operators.components import connected_components
-from marklake.operators.keyed import join_unique
+from marklake.operators.keyed import join_unique, union_all
 from marklake.operators.large_groups import split_large_groups
+from marklake.operators.ordering import sorted_slices
 from marklake.operators.profile_log import follow_profiles
 from marklake.operators.records import is_stored_row
-from marklake.operators.running import last_before, ordered_groups, sum_before
+from marklake.operators.running import last_before
 from marklake.operators.shared_emails import email_links
 from marklake.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
+_ENTRY = ("student_id", "request_id", "email", "action")
 
-def email_clashes(log: DataFrame) -> DataFrame | None:
+
+def email_clashes(entries: DataFrame) -> DataFrame | None:
     """The ``student_id`` and ``request_id`` of the clashes in a ``profile_log``.
 
     The result is None if no address is claimed by two students.
     """
-    actions = log.dropna(subset="action").select("student_id", "request_id", "email", "action")
+    actions = entries.dropna(subset="action").select(*_ENTRY)
     links = checkpoint(email_links(actions))
     if links.isEmpty():
         return None
     circles = connected_components(links).toDF("student_id", "circle")
     contested = checkpoint(join_unique(actions, circles, ["student_id"], "inner"))
     small, large, _ = split_large_groups(contested, ["circle"])
-    clashes = checkpoint(_walk_circles(small))
-    return clashes if large is None else clashes.unionByName(_refine_clashes(checkpoint(large)))
+    clashes = checkpoint(_walk(small, "circle"))
+    return clashes if large is None else clashes.union(_walk_in_periods(large.drop("circle")))
+
 
+def _walk(actions: DataFrame, group: str) -> DataFrame:
+    """Go through each group in order of arrival, holding the state of one group at a time.
 
-def _walk_circles(actions: DataFrame) -> DataFrame:
-    """Go through each circle in order of arrival, holding the state of one circle at a time."""
+    Entries without a request id set that state up: a ``live`` or ``gone`` profile with its address,
+    or an address that is ``held`` by somebody outside the group.
+    """
 
     # Nested, so that it travels with the job and executors need no copy of this package.
     def walk(batches):
         from collections import defaultdict
 
-        current_circle = None
+        current_key = None
         for batch in batches:
             refused = []
-            for circle, student, _, email, action in zip(*batch.to_pydict().values()):
-                if circle != current_circle:
-                    current_circle, is_live, address, holders = circle, {}, {}, defaultdict(set)
+            for key, student, _, email, action in zip(*batch.to_pydict().values()):
+                if key != current_key:
+                    current_key, is_live, address, holders = key, {}, {}, defaultdict(set)
                 rivals = len(holders[email]) - (student in holders[email])
                 clashes = action in ("create", "patch") and email is not None and rivals > 0
                 refused.append(clashes)
@@ -67,50 +74,77 @@ def _walk_circles(actions: DataFrame) -> DataFrame:
                     address[student] = email
                 elif action == "delete" and student in is_live:
                     is_live[student] = False
+                elif action == "held":
+                    holders[email].add("outsider")
             yield batch.select(["student_id", "request_id"]).filter(refused)
 
     return (
-        actions.select("circle", "student_id", "request_id", "email", "action")
-        .repartition("circle")
-        .sortWithinPartitions("circle", "request_id")
+        actions.select(group, *_ENTRY)
+        .repartition(group)
+        .sortWithinPartitions(group, "request_id")
         .mapInArrow(walk, "student_id bigint, request_id bigint")
     )
 
 
-def _refine_clashes(actions: DataFrame) -> DataFrame:
+def _walk_in_periods(actions: DataFrame) -> DataFrame:
     """Find the clashes of circles of any size by correcting a guess until it confirms itself.
 
-    A clash depends only on earlier requests, so each pass gets right at least the earliest request
-    that the last one got wrong. It takes one pass per link of the longest chain of refusals that
-    cause one another, however many requests there are.
+    Each pass walks all periods at once, each from the state that the last guess implies at its
+    start. A period is right once those before it are, so every pass settles at least one more.
+    Usually a few passes settle all, because few refusals cause another in a later period.
     """
-    guess = checkpoint(_clashes_given(actions, None))
-    for passes in itertools.count(2):
-        better = checkpoint(_clashes_given(actions, guess))
-        in_one_only = guess.union(better).groupBy("request_id").count().where(F.col("count") == 1)
-        if in_one_only.isEmpty():
+    sliced = sorted_slices(actions.where(~is_stored_row()), ["request_id"])
+    requests = sliced.select(*_ENTRY, F.col("_slice").alias("period"))
+    entries = union_all([requests, actions.where(is_stored_row())])
+    guess = None
+    for passes in itertools.count(1):
+        openings = _opening_states(entries, guess)
+        found = checkpoint(_walk(union_all([requests, openings]), "period"))
+        if guess is not None and _same_requests(guess, found):
             log.info("settled the large circles of shared addresses in %d passes", passes)
-            return better
-        guess = better
-
-
-def _clashes_given(actions: DataFrame, guess: DataFrame | None) -> DataFrame:
-    """The requests that meet another holder of their address if just those in ``guess`` clash."""
-    action, email, held = F.col("action"), F.col("email"), F.col("held")
-    may_create = (action == "create") & ~F.col("finds_row")
-    may_patch = (action == "patch") & F.col("finds_live_row")
-    takes_email = is_stored_row() | ((may_create | may_patch) & ~F.col("clashes"))
-    turns = follow_profiles(actions, guess).scan(held=last_before(F.when(takes_email, email)))
-    claims = turns.rows.where(email.isNotNull() & (action != "delete"))
-
-    # Each claim is an entry in the ledger of its address, and of the address that it gives up.
-    holds_already = email.eqNullSafe(held)
-    moves = (takes_email & ~holds_already).cast("int")
-    taking = F.struct(email, moves.alias("added"), holds_already.cast("int").alias("own_hold"))
-    leaving = F.struct(held.alias("email"), (-moves).alias("added"), F.lit(None).alias("own_hold"))
-    entries = claims.select("student_id", "request_id", F.inline(F.array(taking, leaving)))
-    entries = checkpoint(entries.dropna(subset="email"))
-    ledger = ordered_groups(entries, ["email"], ["request_id", "student_id"])
-    counted = ledger.scan(holders=sum_before(F.col("added"))).rows
-    clashes = counted.where(~is_stored_row() & (F.col("holders") > F.col("own_hold")))
-    return clashes.select("student_id", "request_id")
+            return found
+        guess = found
+
+
+def _opening_states(entries: DataFrame, guess: DataFrame | None) -> DataFrame:
+    """The entries that set up each period for ``_walk``, if the requests in ``guess`` clash."""
+    action, email, period = F.col("action"), F.col("email"), F.col("period")
+    finds_row, finds_live_row = F.col("finds_row"), F.col("finds_live_row")
+    is_allowed = ((action == "create") & ~finds_row) | ((action == "patch") & finds_live_row)
+    taken = F.when(is_stored_row() | (is_allowed & ~F.col("clashes")), email)
+    turns = follow_profiles(entries, guess).with_columns(taken=taken)
+    turns = turns.scan(held=last_before(F.col("taken")), last_period=last_before(period))
+    turns = checkpoint(turns.rows)
+
+    held_email = F.col("held").alias("email")
+    state = F.when(finds_live_row, "live").otherwise("gone").alias("action")
+    first_in_period = turns.where(finds_row & ~period.eqNullSafe(F.col("last_period")))
+    insiders = first_in_period.select(period, "student_id", held_email, state)
+
+    # A refused claim gains nothing, but its period still needs to know who holds that address.
+    moves = F.isnotnull("taken")
+    claims = turns.select(period, email, moves.cast("int").alias("gained"))
+    releases = turns.where(moves).select(period, held_email, F.lit(-1).alias("gained"))
+    return union_all([insiders, _held_by_outsiders(claims.union(releases), insiders)])
+
+
+def _held_by_outsiders(changes: DataFrame, insiders: DataFrame) -> DataFrame:
+    """The addresses that start a period with more holders than its own students account for."""
+    per_period = (
+        union_all([changes, insiders])
+        .dropna(subset="email")
+        .groupBy("email", "period")
+        .agg(F.sum("gained").alias("gained"), F.count("student_id").alias("insiders"))
+    )
+    # An address has one row per period here. Stored rows have no period, and so come first.
+    in_order = Window.partitionBy("email").orderBy("period")
+    holders = F.sum("gained").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        per_period.withColumn("holders", holders)
+        .where(F.col("holders") > F.col("insiders"))
+        .select("period", "email", F.lit("held").alias("action"))
+    )
+
+
+def _same_requests(these: DataFrame, those: DataFrame) -> bool:
+    return these.union(those).groupBy("request_id").count().where(F.col("count") == 1).isEmpty()

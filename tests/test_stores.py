@@ -57,7 +57,11 @@ def test_contested_addresses_in_small_circles(spark):
     assert len(set(outcomes.values())) == 10
 
 
-def test_a_long_chain_of_handed_on_addresses_breaks_at_its_first_refusal(spark):
+@pytest.mark.parametrize("too_large_for_a_task", [False, True])
+def test_a_long_chain_of_handed_on_addresses_breaks_at_its_first_refusal(
+    spark, session_as_if_large, too_large_for_a_task
+):
+    spark = session_as_if_large if too_large_for_a_task else spark
     stored = [student(n, f"{n}@post.example") for n in range(1, 501)]
     log = [request(n, "patch", n, email=f"{n - 1}@post.example") for n in range(1, 501) if n != 200]
     outcomes = assert_profiles_replay(spark, stored, log)
