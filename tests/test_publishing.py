@@ -3,6 +3,8 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from marklake.operators.subjects import grade_sittings
 from marklake.plans import notifications
 from marklake.plans.publishing import publish_class_reports, read_snapshots, refresh_snapshots
@@ -13,6 +15,7 @@ from tests.rows import day, event, frame, listed, marks, notification, receipt,
 WORDING = {"event_type": "notice", "title": "Hello", "body": "Text"}
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_dispatch_keeps_the_store_and_accounts_for_every_call(spark, tmp_path):
     # The payloads are made up, and some are broken on purpose.
     bulk = event(2, "bulk", {**WORDING, "recipient_ids": ["b", "a", "b"]})
