@@ -1,9 +1,12 @@
 """Connected components by repeated contraction."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marklake.operators.keyed import join_unique
+from marklake.operators.large_groups import large_group_rows
 from marklake.sources.scratch import checkpoint
 
 
@@ -13,18 +16,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every task merges the nodes that its own share of the edges connects. A node that
     several tasks saw links their results, and those links are the next, smaller graph. A chain
     loses at least about a third of its nodes per pass, so the passes grow with its logarithm.
+    As the graph shrinks it gets fewer tasks, until the last few edges fit into one.
     """
     smallest_root = F.min("root").over(Window.partitionBy("node"))
+    edges_per_task = large_group_rows(edges.sparkSession)
     levels = []
-    while not levels or not edges.isEmpty():
-        roots = _merge_within_tasks(_gather_neighbours(edges, seed=len(levels)))
+    edges = checkpoint(edges)
+    while (tasks := math.ceil(edges.count() / edges_per_task)) > 1:
+        roots = _merge_within_tasks(_gather_neighbours(edges, seed=len(levels)).coalesce(tasks))
         # A node has at most one row per task, whatever its degree.
         roots = checkpoint(roots.withColumn("component", smallest_root))
         levels.append(roots.select("node", "component").distinct())
         links = roots.where(F.col("root") != F.col("component"))
-        edges = links.select(F.col("root").alias("a"), F.col("component").alias("b")).distinct()
+        edges = checkpoint(links.select("root", "component").distinct().toDF("a", "b"))
 
-    labels = levels.pop()
+    labels = checkpoint(_merge_within_tasks(edges.coalesce(1)))
     for level in reversed(levels):
         merged = join_unique(level, labels.toDF("component", "final"), ["component"])
         labels = checkpoint(merged.select("node", F.coalesce("final", "component")))

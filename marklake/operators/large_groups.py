@@ -30,6 +30,11 @@ class GroupSplit(NamedTuple):
     large_groups: int
 
 
+def large_group_rows(spark: SparkSession) -> int:
+    """The number of rows that one task takes without further thought."""
+    return int(spark.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The most tasks that a shuffle spreads its rows over."""
     before_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
@@ -48,7 +53,7 @@ def split_large_groups(
     So there are at most two large groups per shuffle partition, and their hashes are collected.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
+    limit = large_group_rows(spark)
     share = min(1.0, _KEYS_SEEN_AT_LIMIT / limit)
     most_groups = 2 * shuffle_partitions(spark)
     group = F.xxhash64(*keys)
