@@ -8,18 +8,31 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marklake.llm import bpe
 from marklake.llm.batches import vectorised
 from marklake.llm.decontamination import find_contamination
 from marklake.llm.language import identify_language, train_language_model
+from marklake.llm.main_text import extract_main_text
+from marklake.llm.near_duplicates import group_near_duplicates
+from marklake.llm.pii import find_personal_data, train_span_model
+from marklake.llm.quality import apply_quality_rules
 from marklake.llm.toxicity import score_toxicity, train_toxicity_model
+from marklake.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from marklake.sources.inputs import spread
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the corpus tables."""
@@ -66,6 +79,23 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its group of near duplicates, and keep the first of each."""
+    return group_near_duplicates(read_documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(spread(pages, "page_id"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page, by ``URL_RULES`` or else by the trust in its host."""
+    judged = filter_urls(read_table(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Grade every document: 0 is harmless, 1 is toxic, and 2 is toxic and otherwise junk too."""
     documents = read_documents(spark, folder)
@@ -76,6 +106,37 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", "expected_severity", "p_toxic", "toxic")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and digest every document's base spans, and list all its spans as kind:start:end."""
+    documents = read_table(spark, folder, "documents")
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        matching = F.filter(base, lambda span: span["kind"] == kind)
+        return F.size(matching).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        def printed(span: Column) -> Column:
+            return F.format_string("%s:%d:%d", span["kind"], span["start"], span["end"])
+
+        return F.array_join(F.transform(spans, printed), ",")
+
+    return find_personal_data(documents, train_span_model(documents)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality signals and verdict; its ``source`` stands for its host."""
+    signals = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return apply_quality_rules(read_table(spark, folder, "documents")).select(
+        "doc_id", *signals, "base_failed", "kept", "n_removed_lines", "n_removed_words"
+    )
+
+
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language by a model that never saw the held-out quarter."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
