@@ -51,7 +51,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``token_ids`` and ``n_tokens`` in place of the text; ``round_trips`` if they decode to it."""
+    """Put ``token_ids`` in place of the text; ``round_trips`` says that they decode to it."""
     vocabulary = standard_vocabulary()
     return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",

@@ -8,7 +8,7 @@ result. Arguments are checked against the tool's schema. All of it is DataFrame
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marklake.functions.conditions import first_match, holds
@@ -69,8 +69,8 @@ def format_chats(
     )
 
     stretch = ["conv_id", "stretch"]
-    sizes = given.groupBy("conv_id", F.floor(F.col("turn") / turns_per_row).alias("stretch")).count()
-    crowded = checkpoint(sizes.where(F.col("count") > messages_per_row))
+    stretches = given.groupBy("conv_id", F.floor(F.col("turn") / turns_per_row).alias("stretch"))
+    crowded = checkpoint(stretches.count().where(F.col("count") > messages_per_row))
     placed = entries.withColumn("stretch", F.floor(F.col("place.turn") / turns_per_row))
     placed = join_unique(placed, broadcast_if_small(crowded, crowded.count()), stretch)
     alone = F.when(F.col("count").isNotNull(), F.xxhash64("place.turn", "place.message"))
@@ -196,7 +196,7 @@ def _reference_faults(references: DataFrame) -> DataFrame:
     return _entries(broken, "fault", F.col("place"), F.lit(None).cast("string"), faults)
 
 
-def _serialised(grouped) -> DataFrame:
+def _serialised(grouped: GroupedData) -> DataFrame:
     entries = F.col("entries")
     in_order = F.sort_array(F.collect_set(F.struct("place", "kind", "json", "faults")))
     problems = F.array_join(F.sort_array(F.array_distinct(F.flatten(entries["faults"]))), ",")

@@ -16,7 +16,7 @@ from marklake.llm.columns import array_sum
 class Kind(NamedTuple):
     """One kind of span.
 
-    ``pattern`` finds candidates of ``min_chars`` or more, in texts that match the cheap ``trigger``.
+    ``pattern`` finds candidates of ``min_chars`` or more, in texts with the cheap ``trigger``.
     ``usual_form``, ``gazetteer`` and ``cues`` are patterns that speak for a candidate, the last in
     the text before it. ``check`` tests its check digits or ranges. Candidates of a base kind that
     pass their check are always reported.
@@ -150,7 +150,8 @@ KINDS = (
         trigger=_DIGIT,
         pattern=r"(?=[(0-9])(?<![\w+(.-])(?<![0-9)] )"
         r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}(?![ .-]?[0-9])",
-        usual_form=r"^(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}$|^0[1-9](?: [0-9]{2}){4}$",
+        usual_form=r"^(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}$"
+        r"|^0[1-9](?: [0-9]{2}){4}$",
         gazetteer=_NOTHING,
         cues=_PHONE_CUES,
         check=lambda span: F.when(~F.length(_digits(span)).between(9, 12), False),
@@ -177,7 +178,8 @@ KINDS = (
     Kind(
         name="birthdate",
         trigger=_DIGIT,
-        pattern=r"[0-9](?<![\w./-].)(?:[0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]?[./][0-9]{1,2}[./][0-9]{4})\b",
+        pattern=r"[0-9](?<![\w./-].)"
+        r"(?:[0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]?[./][0-9]{1,2}[./][0-9]{4})\b",
         usual_form=_NOTHING,
         gazetteer=_NOTHING,
         cues="birth|birthday|born|dob|geboren|geburtsdatum|nacid[ao]|nacimiento|naissance|née?",

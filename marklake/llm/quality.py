@@ -29,7 +29,7 @@ _WINDOW_WORDS = 8
 
 
 class QualityLimits(NamedTuple):
-    """A line goes if it is in more than ``line_documents`` and ``line_share`` of a host's documents.
+    """A line goes if it is in over ``line_documents`` and ``line_share`` of a host's documents.
 
     A document needs ``min_words``, both before and after that, and must keep ``min_kept_percent``
     of its words. At most ``max_repeat_percent`` of them may lie in windows that it repeats.

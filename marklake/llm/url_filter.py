@@ -96,7 +96,7 @@ def filter_urls(
 
 
 def seed_hosts(ruled: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
-    """Hosts with a blocked word in their name, and those where rules give most pages one verdict."""
+    """Hosts named with a blocked word, and those where rules give most pages one verdict."""
     words = F.split("host", "[^a-z]+")
     has_word = F.arrays_overlap(words, F.lit(list(blocked_words)).cast("array<string>"))
     mostly = {one: 2 * F.count_if(F.col("verdict") == one) > F.count("*") for one in (ALLOW, BLOCK)}

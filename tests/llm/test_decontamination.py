@@ -42,7 +42,8 @@ def test_edited_items_are_found_as_by_brute_force(spark, block_bytes):
         edited = list(chance.choice(items))
         for _ in range(chance.randrange(len(edited) // 2)):
             at = chance.randrange(len(edited))
-            edited[at : at + chance.randrange(2)] = chance.choices(vocabulary, k=chance.randrange(2))
+            removed, added = chance.randrange(2), chance.randrange(2)
+            edited[at : at + removed] = chance.choices(vocabulary, k=added)
         before, after = (chance.choices(vocabulary, k=chance.choice([0, 12])) for _ in range(2))
         texts.append(before + edited + after)
     expected = [

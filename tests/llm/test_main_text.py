@@ -120,7 +120,8 @@ TEMPLATES = {
 
 def test_articles_stay_whole_also_if_they_copy_or_quote_one_another(spark):
     articles = [sentences(5, seed) for seed in range(10, 18)]
-    articles += [articles[0], [*articles[1][:4], "A new ending."], [*sentences(4, 9), articles[2][3]]]
+    near_copy, quoting = [*articles[1][:4], "A new ending."], [*sentences(4, 9), articles[2][3]]
+    articles += [articles[0], near_copy, quoting]
     pages = [
         (
             f"https://{name}.test/{at}",

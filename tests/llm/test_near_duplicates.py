@@ -35,7 +35,8 @@ def groups_by_brute_force(texts):
 def test_the_sketch_of_a_union_is_the_maximum():
     elements = np.random.default_rng(0).integers(2**64, size=3000, dtype=np.uint64)
     for cut in (1, 40, 1500):
-        assert (sketch(elements) == np.maximum(sketch(elements[:cut]), sketch(elements[cut:]))).all()
+        merged = np.maximum(sketch(elements[:cut]), sketch(elements[cut:]))
+        assert (sketch(elements) == merged).all()
     together = sketch_sets(elements, np.array([3, 0, 2997]), 240)
     assert (together == [sketch(elements[:3]), [0] * 240, sketch(elements[3:])]).all()
 

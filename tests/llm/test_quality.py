@@ -67,5 +67,6 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_are_rejected(spark):
 
 def test_a_large_host_needs_a_larger_count(spark):
     rows = [(at, "big", prose(25, at) + "\nshared" * (at < 5) + "\nall") for at in range(50)]
-    judged = apply_quality_rules(table(spark, DOCUMENTS, rows), limits=QualityLimits(line_share=0.1))
+    limits = QualityLimits(line_share=0.1)
+    judged = apply_quality_rules(table(spark, DOCUMENTS, rows), limits=limits)
     assert column(judged, "n_removed_lines") == [1] * 50
