@@ -4,19 +4,21 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from typing import Any
+from datetime import datetime
+from typing import Any, get_args
 
+from marklake.operators.enquiries import enquire
 from marklake.operators.roster import EMAIL_DOMAIN
 from marklake.plans.lake import Lake, audit_layers
 from marklake.plans.layered_load import RUN_MODES, LoadFailedError, run_load
-from marklake.plans.notifications import dispatch_events, send_risk_alerts
+from marklake.plans.notifications import apply_receipts, dispatch_events, send_risk_alerts
 from marklake.plans.publishing import publish_class_reports
+from marklake.plans.results import sync_scores
 from marklake.plans.seeding import read_lines, seed_stores
-from marklake.plans.stores import REQUEST_LOGS, Store, replay_scores, replay_students
+from marklake.plans.stores import REQUEST_LOGS, Store, Stores, replay_scores, replay_students
 from marklake.queries.catalog import QUERIES
 from marklake.session import build_session
 from marklake.sources.inputs import read_as
-from marklake.sources.tables import Table
 from marklake.streaming.marks import stream_into_bronze
 
 log = logging.getLogger(__name__)
@@ -24,6 +26,7 @@ log = logging.getLogger(__name__)
 _Command = Callable[[argparse.Namespace], None]
 
 _BOOLEANS = {"true": True, "false": False}
+_PARSERS = {bool: lambda text: _BOOLEANS[text.lower()], datetime: datetime.fromisoformat}
 _REPLAYS = {"students": replay_students, "scores": replay_scores}
 
 
@@ -80,6 +83,12 @@ def _parser() -> argparse.ArgumentParser:
     dispatch.add_argument("events", help="a Parquet file or folder")
 
     add_store_job("alert", _alert)
+    add_store_job("read", _read).add_argument("receipts", help="a Parquet file or folder")
+    add_store_job("sync", _sync).add_argument("lake")
+
+    enquiry = add("enquire", _enquire)
+    enquiry.add_argument("stores")
+    enquiry.add_argument("student_id", type=int)
 
     publish = add("publish", _publish)
     publish.add_argument("stores")
@@ -90,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("parameters", nargs="*", metavar="KEY=VALUE")
-    query.add_argument("--tables", required=True, help="the folder of the input tables")
+    query.add_argument("--tables", required=True, help="a folder of input tables, or of stores")
     query.add_argument("--output", help="a new folder for all rows; else the first are printed")
     query.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     return parser
@@ -116,8 +125,7 @@ def _audit(options: argparse.Namespace) -> None:
 def _seed(options: argparse.Namespace) -> None:
     """Create the profiles and scores of a mark sheet, and announce the new results."""
     lines = read_lines(build_session(), options.source)
-    students, scores = _store(options, "students"), _store(options, "scores")
-    seed_stores(lines, students, scores, _announcements(options), options.domain)
+    seed_stores(lines, Stores.at(build_session(), options.stores, options.batch), options.domain)
 
 
 def _apply(options: argparse.Namespace) -> None:
@@ -133,9 +141,27 @@ def _dispatch(options: argparse.Namespace) -> None:
 
 
 def _alert(options: argparse.Namespace) -> None:
-    """Write an alert for every live score at risk."""
-    scores = _store(options, "scores").read()
-    send_risk_alerts(_announcements(options), scores, batch_tag=options.batch)
+    """Put an alert into the inbox of every student whose live score is at risk."""
+    send_risk_alerts(_store(options, "notifications"), _store(options, "scores").read())
+
+
+def _read(options: argparse.Namespace) -> None:
+    """Mark notifications as read by a log of receipts."""
+    receipts = read_as(build_session(), options.receipts, "read_receipts")
+    apply_receipts(_store(options, "notifications"), receipts)
+
+
+def _sync(options: argparse.Namespace) -> None:
+    """Carry each student's latest marks from a lake into the score store, and announce changes."""
+    spark = build_session()
+    stores = Stores.at(spark, options.stores, options.batch)
+    sync_scores(Lake(spark, options.lake).silver.read(), stores)
+
+
+def _enquire(options: argparse.Namespace) -> None:
+    """Print one student's profile, current score and inbox counts."""
+    stored = Stores.at(build_session(), options.stores).read()
+    enquire(options.student_id, *stored).show(vertical=True, truncate=False)
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -152,9 +178,9 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a query over a folder of input tables."""
+    """Run a query over a folder of input tables, or over what the store jobs have stored."""
     query = QUERIES[options.name]
-    parameters = _parse_parameters(options.parameters, _defaults(query))
+    parameters = _parse_parameters(options.parameters, query)
     result = query(build_session(), options.tables, **parameters)
     if options.output:
         result.write.format(options.format).option("header", True).save(options.output)
@@ -166,23 +192,20 @@ def _store(options: argparse.Namespace, name: str) -> Store:
     return Store(build_session(), options.stores, name, batch_tag=options.batch)
 
 
-def _announcements(options: argparse.Namespace) -> Table:
-    return Table(build_session(), f"{options.stores}/announcements")
-
-
 def _defaults(query: Callable) -> dict[str, Any]:
     parameters = inspect.signature(query).parameters.values()
     return {each.name: each.default for each in parameters if each.default is not each.empty}
 
 
-def _parse_parameters(pairs: Sequence[str], defaults: dict[str, Any]) -> dict[str, Any]:
-    """Read ``KEY=VALUE`` pairs, each as the type of that parameter's default."""
-    parsed = {}
+def _parse_parameters(pairs: Sequence[str], query: Callable) -> dict[str, Any]:
+    """Read ``KEY=VALUE`` pairs, each as the declared type of that parameter."""
+    defaults, parsed = _defaults(query), {}
+    declared = {key: inspect.get_annotations(query)[key] for key in defaults}
     for pair in pairs:
         key, _, text = pair.partition("=")
         try:
-            kind = type(defaults[key])
-            parsed[key] = _BOOLEANS[text.lower()] if kind is bool else kind(text)
+            kind, *_ = get_args(declared[key]) or [declared[key]]
+            parsed[key] = _PARSERS.get(kind, kind)(text)
         except (KeyError, ValueError):
             raise SystemExit(f"cannot use {pair!r}; the parameters are {defaults}") from None
     return parsed

@@ -14,9 +14,7 @@ from marklake.schemas import ddl
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_payload"
-
-# The variant types that print as they were sent; the decimals are integers beyond 64 bits.
-_VERBATIM_TYPES = ("STRING", "BIGINT", "DECIMAL(19,0)", "DECIMAL(20,0)")
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
 def with_json_fields(rows: DataFrame, text: Column, fields: Iterable[str], name: str) -> DataFrame:
@@ -50,8 +48,8 @@ def as_number_text(value: Column) -> Column:
 
 
 def as_identifier(value: Column) -> Column:
-    """A JSON string or number as the text that was sent; null for any other value."""
-    is_verbatim = F.schema_of_variant(value).isin(*_VERBATIM_TYPES)
+    """A JSON string or number as text; null for any other value."""
+    is_verbatim = F.schema_of_variant(value).isin("STRING", "BIGINT")
     return F.when(is_verbatim, value.cast("string")).otherwise(as_number_text(value))
 
 
@@ -60,9 +58,21 @@ def as_list(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def as_objects(value: Column, fields: Iterable[str]) -> Column:
-    """A JSON list as structs of variant ``fields``; an entry that is no object is null."""
-    return value.try_cast(_list_of_objects(dict.fromkeys(fields, "variant")))
+def listed_objects(text: Column, name: str, fields: Iterable[str]) -> Column:
+    """The list ``name`` of a JSON object as structs of variant ``fields``; others are skipped.
+
+    The list, or an entry of it, is null if it has another type.
+    """
+    schema = ddl({name: _list_of_objects(dict.fromkeys(fields, "variant"))})
+    return F.from_json(text, schema, _STANDARD_JSON)[name]
+
+
+def with_numbers_quoted(text: Column, key: str) -> Column:
+    """JSON in which the numbers under ``key`` are strings, so that ``7.50`` stays as it was sent.
+
+    A quote within a JSON string is escaped, so the pattern cannot match inside one.
+    """
+    return F.regexp_replace(text, rf'("{key}"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
 
 
 def _list_of_objects(types: Mapping[str, str]) -> str:

@@ -26,9 +26,9 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
-def fingerprint(names: Iterable[str]) -> Column:
-    """The MD5 hex of the columns joined by ``|``; a null is left out with its separator."""
-    return F.md5(F.concat_ws("|", *names))
+def fingerprint(values: Iterable[Column | str]) -> Column:
+    """The MD5 hex of the values joined by ``|``; a null is left out with its separator."""
+    return F.md5(F.concat_ws("|", *values))
 
 
 def parse_number(cell: Column, number_type: str, padded: bool = False) -> Column:
@@ -47,9 +47,12 @@ def parse_number(cell: Column, number_type: str, padded: bool = False) -> Column
 def number_text(value: Column) -> Column:
     """A double in its shortest form with a point, such as ``73.0`` or ``0.0005``.
 
-    A cast would switch to an exponent below 0.001 and from ten million.
+    A cast is much faster than formatting, but switches to an exponent below 0.001 and from ten
+    million.
     """
-    return F.call_function("format_number", value, F.lit(_ALL_DECIMALS))
+    has_exponent = ((F.abs(value) < 0.001) & (value != 0)) | (F.abs(value) >= 1e7)
+    formatted = F.call_function("format_number", value, F.lit(_ALL_DECIMALS))
+    return F.when(has_exponent, formatted).otherwise(value.cast("string"))
 
 
 def map_text(counts: Column) -> Column:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marklake.functions.clock import compact_time
-from marklake.functions.text import fingerprint
+from marklake.functions.text import fingerprint, number_text
 from marklake.operators.keyed import first_per_key, union_all
 from marklake.operators.large_groups import with_group_aggregates
 from marklake.operators.ordering import top_rows
 from marklake.operators.validation import validation_summary
-from marklake.schemas import SHEET_COLUMNS
+from marklake.schemas import SHEET_TYPES
 
 RECORD_KEY = ("student_id", "semester")
 VERSION_KEY = (*RECORD_KEY, "record_hash")
@@ -22,10 +22,11 @@ VERSION_KEY = (*RECORD_KEY, "record_hash")
 
 def as_versions(valid: DataFrame) -> DataFrame:
     """Add the hashes of their key and of their content to valid rows."""
+    content = [number_text(F.col(n)) if kind == "double" else n for n, kind in SHEET_TYPES.items()]
     return valid.withColumnRenamed("loaded_at", "bronze_loaded_at").withColumns(
         {
             "business_key": fingerprint(RECORD_KEY),
-            "record_hash": fingerprint([*SHEET_COLUMNS, "semester"]),
+            "record_hash": fingerprint([*content, "semester"]),
         }
     )
 
@@ -48,8 +49,22 @@ def new_versions(
     owner = F.when(stored_load.isNull(), F.col("first_load"))
     if partial_loads:
         owner = owner.otherwise(stored_load)
-    kept = sightings.where(loaded_at == owner).drop("stored_at", *loads)
-    return kept.withColumns(
+    return _with_load_names(sightings.where(loaded_at == owner).drop("stored_at", *loads))
+
+
+def earlier_versions(versions: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """For rows in any order: one of each version that is new, or older than ``stored`` has it."""
+    if stored is not None:
+        known = stored.select(*VERSION_KEY, "bronze_loaded_at")
+        versions = union_all([versions, known])
+    # The stored rows have no business key here, and so come first within a load.
+    firsts = first_per_key(versions, VERSION_KEY, "bronze_loaded_at", "business_key")
+    return _with_load_names(firsts.dropna(subset="business_key"))
+
+
+def _with_load_names(versions: DataFrame) -> DataFrame:
+    loaded_at = F.col("bronze_loaded_at")
+    return versions.withColumns(
         {"bronze_loaded_date": loaded_at.cast("date"), "bronze_batch_id": compact_time(loaded_at)}
     )
 

@@ -1,9 +1,10 @@
 """Finding the profile requests that are refused because somebody else holds their address.
 
 Unique emails make students depend on one another: who holds an address depends on what was refused
-before. That only concerns the students in a *circle*, those connected by claiming the same
-addresses, and circles never affect each other. Nearly all circles are tiny and are simply walked
-through. Those too large for a task are cut into *periods* of arrival that are walked side by side.
+before. A join refuses the claims on an address whose holder has not yet asked for another. The rest
+concerns the students in a *circle*, those connected by claiming the same addresses, and circles
+never affect each other. Nearly all circles are tiny and are simply walked through. Those too large
+for a task are cut into *periods* of arrival that are walked side by side.
 """
 
 import itertools
@@ -12,10 +13,11 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marklake.functions.conditions import holds
 from marklake.operators.components import connected_components
-from marklake.operators.keyed import join_unique, union_all
-from marklake.operators.large_groups import split_large_groups
-from marklake.operators.ordering import sorted_slices
+from marklake.operators.keyed import having_keys, join_unique, key_set, union_all
+from marklake.operators.large_groups import large_group_rows, split_large_groups
+from marklake.operators.ordering import number_rows
 from marklake.operators.profile_log import follow_profiles
 from marklake.operators.records import is_stored_row
 from marklake.operators.running import last_before
@@ -26,23 +28,44 @@ log = logging.getLogger(__name__)
 
 _ENTRY = ("student_id", "request_id", "email", "action")
 
+# A period has so many times the rows of a large group, whatever the number of partitions.
+_GROUPS_PER_PERIOD = 10
+_NEVER = 2**63 - 1
 
-def email_clashes(entries: DataFrame) -> DataFrame | None:
-    """The ``student_id`` and ``request_id`` of the clashes in a ``profile_log``.
 
-    The result is None if no address is claimed by two students.
-    """
-    actions = entries.dropna(subset="action").select(*_ENTRY)
+def email_clashes(entries: DataFrame) -> DataFrame:
+    """The ``student_id`` and ``request_id`` of the clashes in a ``profile_log``."""
+    judged = checkpoint(_with_sure_clashes(entries.dropna(subset="action").select(*_ENTRY)))
+    clashes = judged.where("clashes").select("student_id", "request_id")
+    actions = judged.where(~F.col("clashes")).select(*_ENTRY)
     links = checkpoint(email_links(actions))
     if links.isEmpty():
-        return None
+        return clashes
     circles = connected_components(links).toDF("student_id", "circle")
     contested = checkpoint(join_unique(actions, circles, ["student_id"], "inner"))
     small, large, _ = split_large_groups(contested, ["circle"])
-    clashes = checkpoint(_walk(small, "circle"))
+    clashes = clashes.union(checkpoint(_walk(small, "circle").drop("circle")))
     return clashes if large is None else clashes.union(_walk_in_periods(large.drop("circle")))
 
 
+def _with_sure_clashes(actions: DataFrame) -> DataFrame:
+    """Add ``clashes``: the address is stored for somebody who has not asked for another by then."""
+    student, request_id = F.col("student_id"), F.col("request_id")
+    first_move = F.min(F.when(F.col("action") == "patch", request_id))
+    tenures = (
+        actions.dropna(subset="email")
+        .groupBy(student)
+        .agg(
+            F.max(F.when(is_stored_row(), F.col("email"))).alias("email"),
+            F.coalesce(first_move, F.lit(_NEVER)).alias("until"),
+        )
+        .dropna(subset="email")
+    )
+    holders = tenures.groupBy("email").agg(F.max(F.struct("until", student)).alias("holder"))
+    clashes = holds((request_id < F.col("holder.until")) & (student != F.col("holder.student_id")))
+    return join_unique(actions, holders, ["email"]).select(*_ENTRY, clashes.alias("clashes"))
+
+
 def _walk(actions: DataFrame, group: str) -> DataFrame:
     """Go through each group in order of arrival, holding the state of one group at a time.
 
@@ -76,34 +99,37 @@ def _walk(actions: DataFrame, group: str) -> DataFrame:
                     is_live[student] = False
                 elif action == "held":
                     holders[email].add("outsider")
-            yield batch.select(["student_id", "request_id"]).filter(refused)
+            yield batch.select([group, "student_id", "request_id"]).filter(refused)
 
     return (
         actions.select(group, *_ENTRY)
         .repartition(group)
         .sortWithinPartitions(group, "request_id")
-        .mapInArrow(walk, "student_id bigint, request_id bigint")
+        .mapInArrow(walk, f"{group} bigint, student_id bigint, request_id bigint")
     )
 
 
 def _walk_in_periods(actions: DataFrame) -> DataFrame:
     """Find the clashes of circles of any size by correcting a guess until it confirms itself.
 
-    Each pass walks all periods at once, each from the state that the last guess implies at its
-    start. A period is right once those before it are, so every pass settles at least one more.
-    Usually a few passes settle all, because few refusals cause another in a later period.
+    A period is walked from the state that the last guess implies at its start, and again only if
+    that state changes. It is right once those before it are, so every pass settles at least one
+    more. Usually a few passes settle all, because few refusals cause another in a later period.
     """
-    sliced = sorted_slices(actions.where(~is_stored_row()), ["request_id"])
-    requests = sliced.select(*_ENTRY, F.col("_slice").alias("period"))
+    period_rows = _GROUPS_PER_PERIOD * large_group_rows(actions.sparkSession)
+    numbered, _ = number_rows(actions.where(~is_stored_row()), ["request_id"], "place")
+    requests = numbered.select(*_ENTRY, F.ceil(F.col("place") / period_rows).alias("period"))
     entries = union_all([requests, actions.where(is_stored_row())])
-    guess = None
+    openings = checkpoint(_opening_states(entries, None))
+    guess = checkpoint(_walk(union_all([requests, openings]), "period"))
     for passes in itertools.count(1):
-        openings = _opening_states(entries, guess)
-        found = checkpoint(_walk(union_all([requests, openings]), "period"))
-        if guess is not None and _same_requests(guess, found):
+        former, openings = openings, checkpoint(_opening_states(entries, guess.drop("period")))
+        stale = key_set(former.exceptAll(openings).union(openings.exceptAll(former)), ["period"])
+        if stale.isEmpty():
             log.info("settled the large circles of shared addresses in %d passes", passes)
-            return found
-        guess = found
+            return guess.drop("period")
+        walked = _walk(having_keys(union_all([requests, openings]), stale), "period")
+        guess = checkpoint(join_unique(guess, stale, ["period"], "anti").union(walked))
 
 
 def _opening_states(entries: DataFrame, guess: DataFrame | None) -> DataFrame:
@@ -144,7 +170,3 @@ def _held_by_outsiders(changes: DataFrame, insiders: DataFrame) -> DataFrame:
         .where(F.col("holders") > F.col("insiders"))
         .select("period", "email", F.lit("held").alias("action"))
     )
-
-
-def _same_requests(these: DataFrame, those: DataFrame) -> bool:
-    return these.union(those).groupBy("request_id").count().where(F.col("count") == 1).isEmpty()

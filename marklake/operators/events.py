@@ -17,10 +17,11 @@ from marklake.functions.json_values import (
     as_identifier,
     as_list,
     as_number_text,
-    as_objects,
     as_string,
     is_absent,
+    listed_objects,
     with_json_fields,
+    with_numbers_quoted,
 )
 from marklake.schemas import NOTIFICATION_LENGTHS, REQUEST_CHANNELS
 
@@ -57,8 +58,11 @@ def interpret_events(calls: DataFrame, kinds: Sequence[str] = KINDS) -> DataFram
     )
 
 
-def notifications_of(interpreted: DataFrame) -> DataFrame:
-    """One notification per entry of each accepted call; ``entry_no`` is its place from 0."""
+def notifications_of(interpreted: DataFrame, *also: str) -> DataFrame:
+    """One notification per entry of each accepted call; ``entry_no`` is its place from 0.
+
+    ``also`` names further columns of the calls to bring along.
+    """
     return (
         interpreted.where(F.col("outcome") == "accepted")
         .select("*", F.posexplode("entries").alias("entry_no", "entry"))
@@ -71,6 +75,7 @@ def notifications_of(interpreted: DataFrame) -> DataFrame:
             "event_type",
             F.coalesce("entry.title", "title").alias("title"),
             F.coalesce("entry.body", "body").alias("body"),
+            *also,
         )
     )
 
@@ -88,21 +93,17 @@ def outcome_counts(interpreted: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts(calls: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Count distinct calls, and the malformed ones, per clock hour and kind.
-
-    ``earlier`` is a result of this function for other calls, and is added in.
-    """
-    counts = with_json_fields(calls, F.col("payload"), (), "raw").select(
-        F.window("occurred_at", "1 hour").start.alias("hour_start"),
-        "kind",
-        F.lit(1).alias("event_count"),
-        F.isnull("raw").cast("int").alias("malformed_count"),
+def hourly_counts(calls: DataFrame) -> DataFrame:
+    """Count distinct calls, a table or a stream, and the malformed ones, per hour and kind."""
+    # Not a time window, whose type would ask a stream for a watermark.
+    moment = F.col("occurred_at")
+    hour = F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))
+    malformed = F.count_if(F.isnull("raw"))
+    return (
+        with_json_fields(calls, F.col("payload"), (), "raw")
+        .groupBy(hour.alias("hour_start"), "kind")
+        .agg(F.count("*").alias("event_count"), malformed.alias("malformed_count"))
     )
-    if earlier is not None:
-        counts = counts.unionByName(earlier)
-    sums = [F.sum(name).alias(name) for name in ("event_count", "malformed_count")]
-    return counts.groupBy("hour_start", "kind").agg(*sums)
 
 
 def _first_fault() -> Column:
@@ -131,7 +132,7 @@ def _as_strings(value: Column) -> Column:
     return F.transform(as_list(value), as_string)
 
 
-def _as_students(value: Column) -> Column:
+def _listed_students(payload: Column) -> Column:
     def decode(student: Column) -> Column:
         level, total = student.risk_level, student.total_score
         return F.struct(
@@ -140,7 +141,9 @@ def _as_students(value: Column) -> Column:
             F.coalesce(as_number_text(total), total.cast("string"), F.lit("?")).alias("total"),
         )
 
-    return F.transform(as_objects(value, ("student_id", "risk_level", "total_score")), decode)
+    fields = ("student_id", "risk_level", "total_score")
+    as_sent = with_numbers_quoted(payload, "student_id")
+    return F.transform(listed_objects(as_sent, "students", fields), decode)
 
 
 def _entry(recipient: Column, title: Column | None = None, body: Column | None = None) -> Column:
@@ -189,7 +192,7 @@ def _alert_message() -> Column:
         return _entry(student.id, title, messages.render(messages.ALERT_BODY, **values))
 
     return _message(
-        F.transform("students", alert),
+        F.transform(_listed_students(F.col("payload")), alert),
         channel=F.lit("in_app"),
         event_type=F.lit("at_risk_alert"),
         title=F.lit(""),
@@ -224,5 +227,5 @@ _PAYLOADS = {
         },
         _result_message,
     ),
-    "at_risk": _Payload({"students": _as_students}, _alert_message),
+    "at_risk": _Payload({}, _alert_message),
 }

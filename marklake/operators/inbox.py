@@ -10,18 +10,24 @@ from pyspark.sql import functions as F
 
 from marklake.functions.conditions import holds
 from marklake.operators.keyed import join_unique
-from marklake.operators.running import exact_median, group_size, ordered_groups, rows_before
+from marklake.operators.running import (
+    exact_median,
+    group_size,
+    group_sum,
+    ordered_groups,
+    rows_before,
+)
 from marklake.sources.scratch import checkpoint
 
-_ADDRESSED = ["notification_id", "recipient_id"]
+ADDRESSED = ["notification_id", "recipient_id"]
 
 
 def mark_read(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
     """Apply the ``read`` receipts; ``changed`` tells which flags they set."""
-    opened = _single_reads(receipts).select(*_ADDRESSED, F.lit(True).alias("opened")).distinct()
+    opened = single_reads(receipts).select(*ADDRESSED, F.lit(True).alias("opened")).distinct()
     changed = holds(F.col("opened")) & ~holds(F.col("is_read"))
     return (
-        notifications.join(opened, _ADDRESSED, "left")
+        notifications.join(opened, ADDRESSED, "left")
         .withColumns({"is_read": F.coalesce("opened", "is_read"), "changed": changed})
         .drop("opened")
     )
@@ -29,8 +35,8 @@ def mark_read(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def unmatched_receipts(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
     """The distinct ``read`` receipts that name no notification of their recipient."""
-    known = notifications.select(*_ADDRESSED)
-    return join_unique(_single_reads(receipts), known, _ADDRESSED, "anti").distinct()
+    known = notifications.select(*ADDRESSED)
+    return join_unique(single_reads(receipts), known, ADDRESSED, "anti").distinct()
 
 
 def mark_all_read(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -49,17 +55,16 @@ def mark_all_read(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def unread_counts(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Each recipient's number of notifications, and of those unread after all receipts."""
-    marked = mark_all_read(mark_read(notifications, receipts), receipts)
-    return marked.groupBy("recipient_id").agg(
-        F.count("*").alias("total_count"), F.count_if(~F.col("is_read")).alias("unread_count")
-    )
+def apply_receipts(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Apply the receipts of both kinds; neither their order nor repeats matter."""
+    return mark_all_read(mark_read(notifications, receipts), receipts).drop("changed")
 
 
-def inboxes(notifications: DataFrame, unread_only: bool = False) -> DataFrame:
-    """Number each recipient's notifications from the newest, and add how many they have."""
-    shown = notifications.where(~F.col("is_read")) if unread_only else notifications
+def inboxes(
+    notifications: DataFrame, unread_only: bool = False, recipient_id: str | None = None
+) -> DataFrame:
+    """Number each recipient's notifications, or one's, from the newest, and add their number."""
+    shown = _shown(notifications, unread_only, recipient_id)
     shown = shown.select("notification_id", "recipient_id", "event_type", "title", "created_at")
     newest_first = [F.desc("created_at"), F.desc("notification_id")]
     numbered = ordered_groups(shown, ["recipient_id"], newest_first).scan(
@@ -69,6 +74,38 @@ def inboxes(notifications: DataFrame, unread_only: bool = False) -> DataFrame:
     return numbered.rows.select(*shown.columns, inbox_order, "inbox_total")
 
 
+def traced_inboxes(
+    stored: DataFrame, unread_only: bool = False, recipient_id: str | None = None
+) -> DataFrame:
+    """Inboxes from the notification store, with each row's origin and the ``unread_count``.
+
+    A row ``is_new`` if a call added it. Its ``source_id`` is then that call's, and else its own id.
+    Ties in time go by origin, since the ids of new rows depend on the order in which calls arrived.
+    """
+    shown = _shown(stored, unread_only, recipient_id).select(
+        F.isnotnull("event_id").alias("is_new"),
+        F.coalesce("event_id", "notification_id").alias("source_id"),
+        F.coalesce("entry_no", F.lit(0)).alias("entry_no"),
+        *ADDRESSED,
+        "event_type",
+        "title",
+        "created_at",
+        "is_read",
+    )
+    newest_first = [F.desc(name) for name in ("created_at", "is_new", "source_id", "entry_no")]
+    numbered = ordered_groups(shown, ["recipient_id"], newest_first).scan(
+        newer=rows_before(), unread_count=group_sum(holds(~F.col("is_read")).cast("int"))
+    )
+    inbox_order = (F.col("newer") + 1).alias("inbox_order")
+    return numbered.rows.select(*shown.columns, inbox_order, "unread_count")
+
+
+def _shown(notifications: DataFrame, unread_only: bool, recipient_id: str | None) -> DataFrame:
+    if recipient_id is not None:
+        notifications = notifications.where(F.col("recipient_id") == recipient_id)
+    return notifications.where(~F.col("is_read")) if unread_only else notifications
+
+
 def delivery_stats(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
     """How many notifications of each channel and type were sent and read, and how soon.
 
@@ -77,10 +114,10 @@ def delivery_stats(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
     group = ["channel", "event_type"]
     status, created_at, received_at = F.col("status"), F.col("created_at"), F.col("received_at")
     was_sent = status == "sent"
-    sent = notifications.where(was_sent).select(*_ADDRESSED, *group, created_at)
+    sent = notifications.where(was_sent).select(*ADDRESSED, *group, created_at)
     seconds = F.when(received_at >= created_at, (received_at - created_at).cast("decimal(18, 6)"))
     opened = checkpoint(
-        join_unique(_single_reads(receipts), sent, _ADDRESSED, "inner")
+        join_unique(single_reads(receipts), sent, ADDRESSED, "inner")
         .groupBy("notification_id", *group)
         .agg(F.min(seconds).alias("wait"), F.lit(True).alias("opened"))
     )
@@ -99,5 +136,6 @@ def delivery_stats(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def _single_reads(receipts: DataFrame) -> DataFrame:
+def single_reads(receipts: DataFrame) -> DataFrame:
+    """The receipts that name one notification."""
     return receipts.where(F.col("action") == "read")

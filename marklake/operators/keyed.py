@@ -1,17 +1,22 @@
 """Joins and merges by key that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from marklake.functions.clock import timestamp
 from marklake.functions.conditions import all_of
 from marklake.sources.scratch import checkpoint
 
 # The most rows of a few keys and numbers that are copied to every executor.
 BROADCAST_ROWS = 100_000
 
+# About the most values of a key column that are spelled out in a filter.
+_LISTED_VALUES = 200
+
 
 def join_unique(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
@@ -42,7 +47,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
 
 
 def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of ``rows``, computed once, for ``having_keys`` and ``upsert``.
+    """The distinct keys of ``rows``, computed once, for ``having_keys``.
 
     If they are few, as in a small batch, the table that they are matched with is not shuffled.
     """
@@ -55,11 +60,39 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_unique(rows, keys, keys.columns, "semi")
 
 
-def upsert(stored: DataFrame | None, keys: DataFrame, replacements: DataFrame) -> DataFrame:
-    """Put the ``replacements`` in place of the stored rows whose key is in a ``key_set``."""
-    if stored is None:
-        return replacements
-    return join_unique(stored, keys, keys.columns, "anti").unionByName(replacements)
+class TouchedKeys:
+    """The distinct keys of a batch, for finding the stored rows that it concerns.
+
+    A key column with few values, such as the semester or the ids of a small batch, also becomes a
+    filter with which the scan skips folders, row groups and pages.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        keys = checkpoint(rows.select(*columns).distinct())
+        count, *variety = keys.agg(F.count("*"), *map(F.approx_count_distinct, columns)).first()
+        self._keys = broadcast_if_small(keys, count)
+        # A struct keeps a null among the values.
+        listed = [name for name, size in zip(columns, variety) if size <= _LISTED_VALUES]
+        lists = keys.agg(*(F.collect_set(F.struct(n)) for n in listed)).first() if listed else ()
+        self._filters = [_is_among(name, values) for name, values in zip(listed, lists)]
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """Leave out, at the scan, stored rows that cannot have one of the keys."""
+        return stored.where(all_of(self._filters)) if self._filters else stored
+
+    def within(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have one of the keys."""
+        return having_keys(self.narrow(stored), self._keys)
+
+    def outside(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have none of the keys."""
+        return join_unique(stored, self._keys, self._keys.columns, "anti")
+
+
+def _is_among(name: str, rows: Sequence[Row]) -> Column:
+    values = [timestamp(value) if isinstance(value, datetime) else value for (value,) in rows]
+    is_listed = F.col(name).isin([value for value in values if value is not None])
+    return is_listed | F.isnull(name) if any(value is None for value in values) else is_listed
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

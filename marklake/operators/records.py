@@ -69,7 +69,7 @@ def apply_changes(
     """Apply the accepted patches and deletes of ``settled`` to the rows with their ``row_id``.
 
     Per column the last non-null value wins. The changes are folded to one per row before the join,
-    however many a row has. ``patches_applied`` counts the patches of this call.
+    however many a row has.
     """
     is_patch = outcome_is("updated")
     last_sent = {
@@ -80,20 +80,25 @@ def apply_changes(
         settled.where(outcome_is("updated", "deleted"))
         .groupBy(row_id)
         .agg(
-            F.count_if(is_patch).alias("_patches"),
             F.bool_or(~is_patch).alias("_deleted"),
             *(value.alias(name) for name, value in last_sent.items()),
         )
     )
-    is_changed = F.isnotnull("_patches")
+    is_changed = F.isnotnull("_deleted")
     new_values = {
         **{name: F.coalesce(f"_new_{name}", name) for name in patchable},
         "updated_at": F.when(is_changed, timestamp(now)).otherwise(F.col("updated_at")),
         "is_deleted": F.when(F.col("_deleted"), True).otherwise(F.col("is_deleted")),
-        "patches_applied": F.coalesce("_patches", F.lit(0)),
     }
     changed = stored.join(changes, row_id, "left").withColumns(new_values)
-    return changed.drop("_patches", "_deleted", *last_sent)
+    return changed.drop("_deleted", *last_sent)
+
+
+def with_patch_counts(stored: DataFrame, settled: DataFrame, row_id: str) -> DataFrame:
+    """Add ``patches_applied``, the number of the settled requests that patched each row."""
+    patches = settled.where(outcome_is("updated")).groupBy(row_id)
+    counts = patches.agg(F.count("*").alias("patches_applied"))
+    return stored.join(counts, row_id, "left").fillna(0, subset="patches_applied")
 
 
 def settle_deletes(stored: DataFrame, deletes: DataFrame, row_id: str) -> DataFrame:

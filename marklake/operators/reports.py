@@ -129,10 +129,15 @@ def pass_fail_statements(graded: DataFrame) -> DataFrame:
         "quiz_score",
         "midterm_score",
         "final_score",
-        _message(messages.STATEMENT),
+        statement(),
     )
 
 
+def statement() -> Column:
+    """The ``message`` that tells a student whether a graded score passes."""
+    return _message(messages.STATEMENT)
+
+
 def report_cards(graded: DataFrame) -> DataFrame:
     """A nested report card for each score."""
     papers = ("quiz1", "quiz2", "quiz3", "midterm", "final")

@@ -31,20 +31,26 @@ def graded_live_scores(scores: DataFrame) -> DataFrame:
     return hundred_point_grades(scores.where(is_live()))
 
 
+def standing_scores(scores: DataFrame) -> DataFrame:
+    """The live rows that requests can reach: a row that was once superseded never returns."""
+    return scores.where(is_live() & ~_was_superseded(scores))
+
+
 def current_scores(scores: DataFrame) -> DataFrame:
     """Each student's current score."""
-    return first_per_key(scores.where(is_live()), ["student_id"], F.desc("score_id"))
+    return first_per_key(standing_scores(scores), ["student_id"], F.desc("score_id"))
 
 
 def flag_superseded(scores: DataFrame) -> DataFrame:
-    """Add ``is_superseded``: the row is live, but so is a later one of the same student."""
+    """Set ``is_superseded`` where a later row of the same student is, or was, live as well."""
     doubled = (
         scores.where(is_live())
         .groupBy("student_id")
         .agg(F.max("score_id").alias("current_id"), F.count("*").alias("live_rows"))
         .where(F.col("live_rows") > 1)
     )
-    is_superseded = holds(is_live() & (F.col("score_id") < F.col("current_id")))
+    has_successor = holds(is_live() & (F.col("score_id") < F.col("current_id")))
+    is_superseded = _was_superseded(scores) | has_successor
     compared = join_unique(scores, doubled, ["student_id"])
     return compared.withColumn("is_superseded", is_superseded).drop("current_id", "live_rows")
 
@@ -90,7 +96,7 @@ def settle_creates(scores: DataFrame, creates: DataFrame) -> DataFrame:
     """
     storable = creates.where(_is_storable()).select("student_id", "request_id")
     holders = (
-        union_all([storable, scores.where(is_live()).select("student_id")])
+        union_all([storable, standing_scores(scores).select("student_id")])
         .groupBy("student_id")
         .agg(F.bool_or(is_stored_row()).alias("is_stored"), F.min("request_id").alias("first"))
     )
@@ -104,7 +110,7 @@ def settle_creates(scores: DataFrame, creates: DataFrame) -> DataFrame:
 
 def settle_patches(scores: DataFrame, patches: DataFrame) -> DataFrame:
     """Settle a log of patches alone; no outcome then depends on another, so nothing is sorted."""
-    targets = scores.where(is_live()).groupBy("student_id").agg(F.max("score_id").alias("score_id"))
+    targets = standing_scores(scores).groupBy("student_id").agg(F.max("score_id").alias("score_id"))
     outcome = F.when(F.isnull("score_id"), "not_found").otherwise(_patch_outcome())
     return join_unique(patches, targets, ["student_id"]).withColumn("outcome", outcome)
 
@@ -116,7 +122,7 @@ def follow_scores(scores: DataFrame, requests: DataFrame) -> OrderedGroups:
     and after a delete they have none. So whether a request finds a score depends only on the last
     of those before it, and no request has to wait for the outcome of another.
     """
-    live = scores.where(is_live()).select("student_id", "score_id", *PATCHABLE)
+    live = standing_scores(scores).select("student_id", "score_id", *PATCHABLE)
     log = ordered_groups(union_all([requests, live]), ["student_id"], ["request_id", "score_id"])
     op, finds_score = F.col("op"), F.col("finds_score")
     gives_score = is_stored_row() | ((op == "create") & _is_storable())
@@ -148,9 +154,9 @@ def with_profile_details(new_scores: DataFrame, students: DataFrame) -> DataFram
 
 
 def apply_requests(scores: DataFrame, settled: DataFrame, now: datetime | None = None) -> DataFrame:
-    """The whole store after the settled requests, regraded; deleted rows stay, flagged."""
+    """The whole store after the settled requests, not yet regraded; deleted rows stay, flagged."""
     extended = union_all([scores, created_scores(settled, now)])
-    return hundred_point_grades(apply_changes(extended, settled, "score_id", PATCHABLE, now))
+    return apply_changes(extended, settled, "score_id", PATCHABLE, now)
 
 
 def with_created_grades(settled: DataFrame) -> DataFrame:
@@ -160,6 +166,10 @@ def with_created_grades(settled: DataFrame) -> DataFrame:
     return hundred_point_grades(settled.withColumns(created_values())).withColumns(if_created)
 
 
+def _was_superseded(scores: DataFrame) -> Column:
+    return holds(F.col("is_superseded")) if "is_superseded" in scores.columns else F.lit(False)
+
+
 def _mark_rules() -> dict[str, Column]:
     return {f"invalid {name}": in_range(name, limit) for name, limit in MARK_LIMITS.items()}
 

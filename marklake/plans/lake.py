@@ -4,6 +4,7 @@ Each stage reads only the stored table before it, and running it again changes n
 """
 
 import logging
+from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
@@ -12,12 +13,19 @@ from pyspark.sql import functions as F
 
 from marklake.functions.clock import timestamp
 from marklake.operators import gold
-from marklake.operators.bronze import as_versions, new_versions
-from marklake.operators.keyed import join_unique, union_all
+from marklake.operators.bronze import (
+    RECORD_KEY,
+    VERSION_KEY,
+    as_versions,
+    earliest_sightings,
+    new_versions,
+)
+from marklake.operators.keyed import TouchedKeys, union_all
 from marklake.operators.silver import as_records, build_silver, latest_versions
 from marklake.operators.validation import invalid_rows, valid_rows, validation_summary
 from marklake.plans.steps import concurrently
-from marklake.sources.scratch import cached
+from marklake.sources.inputs import local_rows
+from marklake.sources.scratch import cached, checkpoint
 from marklake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -29,9 +37,6 @@ GOLD_VIEWS = {
     "ml_features": gold.ml_features,
 }
 
-# A write of silver is tagged with the number of the last write of bronze that it reflects.
-_BRONZE_TAG = "bronze-"
-
 
 class Lake:
     """The tables under one ``root`` folder; none exists until a stage writes it."""
@@ -47,6 +52,7 @@ class Lake:
         self.silver = Table(
             spark, f"{root}/silver", ("semester", "letter_grade"), sort_by=("student_id",)
         )
+        self.silver_sources = Table(spark, f"{root}/silver_sources")
         self.gold = {name: Table(spark, f"{root}/gold/{name}") for name in GOLD_VIEWS}
         self.run_log = Table(spark, f"{root}/run_log")
 
@@ -65,7 +71,7 @@ class Lake:
 def stage_sheets(lake: Lake, sheets: DataFrame) -> dict[str, float]:
     """Replace staging with the valid rows, quarantine the rest and return the counts of both.
 
-    A delivery that was quarantined before is not quarantined again.
+    Rows that are in quarantine already are not added again, so a delivery may be replayed or grow.
     """
 
     def stage() -> None:
@@ -73,10 +79,11 @@ def stage_sheets(lake: Lake, sheets: DataFrame) -> dict[str, float]:
         lake.staging.replace(valid.withColumn("stage", F.lit("staging")))
 
     def quarantine() -> None:
-        rejected = invalid_rows(sheets)
+        rejected = with_submission_id(invalid_rows(sheets))
         if lake.quarantine.exists():
-            known = lake.quarantine.read().select("source_file", "loaded_at").distinct()
-            rejected = join_unique(rejected, known, known.columns, "anti")
+            deliveries = TouchedKeys(rejected, ["source_file", "loaded_at"])
+            known = deliveries.within(lake.quarantine.read())
+            rejected = rejected.exceptAll(known.select(*rejected.columns))
         lake.quarantine.append(rejected)
 
     with cached(sheets):
@@ -98,28 +105,48 @@ def merge_into_bronze(lake: Lake, valid: DataFrame, batch_tag: str | None = None
     A stream passes a ``batch_tag``. Its batches may cut through a load, and the tag keeps one from
     being stored twice.
     """
-    stored = lake.bronze.read_partitions_of(valid)
+    stored = None
+    if lake.bronze.exists():
+        semesters = [row.semester for row in valid.select("semester").distinct().collect()]
+        stored = lake.bronze.read().where(F.col("semester").isin(semesters))
     added = new_versions(as_versions(valid), stored, partial_loads=batch_tag is not None)
-    lake.bronze.append(added, batch_tag)
+    lake.bronze.append(with_submission_id(added), batch_tag)
+
+
+def with_submission_id(rows: DataFrame) -> DataFrame:
+    """Give rows from CSV files a null id, so that they can share tables with submissions."""
+    if "submission_id" in rows.columns:
+        return rows
+    return rows.select(F.lit(None).cast("bigint").alias("submission_id"), "*")
 
 
 def refresh_silver(lake: Lake, now: datetime | None = None) -> None:
-    """Upsert silver from the part of bronze that it has not seen yet.
+    """Upsert silver from the files of bronze that ``silver_sources`` does not list yet."""
+    files = set(lake.bronze.read().inputFiles())
+    if not lake.silver.exists():
+        records = build_silver(lake.bronze.read())
+        lake.silver.replace(records.withColumn("silver_processed_at", timestamp(now)))
+    else:
+        if lake.silver_sources.exists():
+            files -= {row.file for row in lake.silver_sources.read().collect()}
+        if not files:
+            return
+        upsert_silver(lake, TouchedKeys(lake.bronze.read(sorted(files)), RECORD_KEY), now)
+    lake.silver_sources.append(local_rows(lake.spark, [{"file": f} for f in files], "file string"))
+
 
-    Only the semesters with new versions are rewritten, and each of them whole, so a record whose
-    letter changed cannot stay behind in its former partition.
+def upsert_silver(lake: Lake, touched: TouchedKeys, now: datetime | None = None) -> None:
+    """Decide anew, from all their versions in bronze, which is in force for the touched records.
+
+    Only the files with a record that changes are rewritten, and their other rows are not shuffled.
     """
-    seen, newest = _bronze_seen_by_silver(lake), lake.bronze.last_write()
-    arrived = lake.bronze.read(after=seen, until=newest)
-    if seen == newest:
-        return
-    stamp = {"silver_processed_at": timestamp(now)}
-    stored = lake.silver.read_partitions_of(arrived)
-    if stored is None:
-        records = build_silver(arrived).withColumns(stamp)
-    else:
-        records = latest_versions(stored.unionByName(as_records(arrived).withColumns(stamp)))
-    lake.silver.replace_partitions(records, f"{_BRONZE_TAG}{newest}")
+    in_force = latest_versions(earliest_sightings(touched.within(lake.bronze.read())))
+    if lake.silver.exists():
+        stored = touched.within(lake.silver.read())
+        in_force = checkpoint(in_force.join(stored, [*VERSION_KEY, "bronze_loaded_at"], "anti"))
+        touched = TouchedKeys(in_force, RECORD_KEY)
+    records = as_records(in_force).withColumn("silver_processed_at", timestamp(now))
+    lake.silver.upsert(touched, records)
 
 
 def refresh_gold(lake: Lake, now: datetime | None = None) -> dict[str, int]:
@@ -141,20 +168,16 @@ def publish(table: Table, rows: DataFrame, now: datetime | None = None) -> DataF
     return table.read().drop("gold_updated_at")
 
 
-def audit_layers(lake: Lake) -> DataFrame:
-    """Whether each layer has been ``written``, and its ``row_count``."""
+def audit_layers(lake: Lake, names: Iterable[str] | None = None) -> DataFrame:
+    """Whether each layer, or each of those named, has been ``written``, and its ``row_count``."""
 
-    def audit(name: str, rows: DataFrame | None) -> DataFrame:
-        return (lake.spark.range(0) if rows is None else rows).agg(
+    def audit(name: str) -> DataFrame:
+        table = lake.layers[name]
+        written = table.exists()
+        return (table.read() if written else lake.spark.range(0)).agg(
             F.lit(name).alias("table_name"),
-            F.lit(rows is not None).alias("written"),
+            F.lit(written).alias("written"),
             F.count("*").alias("row_count"),
         )
 
-    return union_all(audit(name, table.read_if_written()) for name, table in lake.layers.items())
-
-
-def _bronze_seen_by_silver(lake: Lake) -> int:
-    tags = [write.tag or "" for write in lake.silver.writes()]
-    seen = [int(tag.removeprefix(_BRONZE_TAG)) for tag in tags if tag.startswith(_BRONZE_TAG)]
-    return max(seen, default=0)
+    return union_all(map(audit, names or lake.layers))

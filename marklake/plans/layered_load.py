@@ -13,20 +13,21 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marklake.functions.clock import as_utc
 from marklake.operators.validation import valid_rows
 from marklake.plans.lake import (
     Lake,
+    audit_layers,
     merge_into_bronze,
     merge_staging,
     refresh_gold,
     refresh_silver,
     stage_sheets,
 )
-from marklake.plans.steps import concurrently
+from marklake.schemas import ddl
 from marklake.sources.inputs import local_rows
 from marklake.sources.mark_sheets import read_landing_folder, read_sheets
 
@@ -42,9 +43,18 @@ RUN_MODES = {
 }
 
 STAGES_SCHEMA = "array<struct<stage string, status string, duration_s double, error string>>"
+
+# The columns of the run log that count what a run left behind, and their layers.
+ROW_COUNTS = {
+    "staging_rows": "staging",
+    "bronze_rows": "bronze",
+    "silver_rows": "silver",
+    "gold_rows": "student_summary",
+}
 _RUN_LOG_SCHEMA = (
     "run_id string, status string, semester string, source_path string, run_mode string, "
-    "total_duration double, stages string, run_timestamp timestamp_ntz, last_writes string"
+    "total_duration double, stages string, run_timestamp timestamp_ntz, "
+    + ddl(dict.fromkeys(ROW_COUNTS, "bigint"))
 )
 
 
@@ -130,27 +140,13 @@ def load_rows(
     return _execute(lake, run, {"bronze": merge, **_refreshes(lake, run)}, stop_before)
 
 
-def run_history(lake: Lake, layers: Mapping[str, str]) -> DataFrame:
-    """The run log, with the stages that each run completed and the rows that it left behind.
-
-    ``layers`` maps the name of each count column to the layer that it counts.
-    """
+def run_history(lake: Lake) -> DataFrame:
+    """The run log, with the stages that each run completed as ``stages_done``."""
     stages = F.from_json("stages", STAGES_SCHEMA)
     succeeded = F.filter(stages, lambda stage: stage.status == "SUCCESS")
-    last_writes = F.from_json("last_writes", "map<string, int>")
-
-    def rows_after_run(layer: str) -> Column:
-        table = lake.layers[layer]
-        numbers = [write.number for write in table.writes()]
-        sizes = [table.read(until=number).count() for number in numbers]
-        size_after_write = F.map_from_arrays(F.lit([0, *numbers]), F.lit([0, *sizes]))
-        return size_after_write[last_writes[layer]].cast("bigint")
-
-    counts = concurrently(lake.spark, *(partial(rows_after_run, name) for name in layers.values()))
-    runs = lake.run_log.read_if_written()
-    return (local_rows(lake.spark, [], _RUN_LOG_SCHEMA) if runs is None else runs).withColumns(
-        {"stages_done": F.array_join(succeeded.stage, ","), **dict(zip(layers, counts))}
-    )
+    logged = lake.run_log
+    runs = logged.read() if logged.exists() else local_rows(lake.spark, [], _RUN_LOG_SCHEMA)
+    return runs.withColumn("stages_done", F.array_join(succeeded.stage, ","))
 
 
 def _refreshes(lake: Lake, run: Run) -> dict[str, Callable[[], object]]:
@@ -183,8 +179,7 @@ def _execute(
 
 
 def _log_run(lake: Lake, run: Run, seconds: float) -> None:
-    # With these numbers, `Table.read(until=...)` shows any layer as this run left it.
-    last_writes = {name: table.last_write() for name, table in lake.layers.items()}
+    sizes = dict(audit_layers(lake, ROW_COUNTS.values()).drop("written").collect())
     entry = {
         "run_id": run.run_id,
         "status": run.status,
@@ -194,7 +189,7 @@ def _log_run(lake: Lake, run: Run, seconds: float) -> None:
         "total_duration": seconds,
         "stages": json.dumps([asdict(stage) for stage in run.stages]),
         "run_timestamp": run.started_at,
-        "last_writes": json.dumps(last_writes),
+        **{column: sizes[layer] for column, layer in ROW_COUNTS.items()},
     }
     lake.run_log.append(local_rows(lake.spark, [entry], _RUN_LOG_SCHEMA))
     log.info("run %s ended with %s after %.1f s", run.run_id, run.status, seconds)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from marklake.operators import inbox
 from marklake.operators.announcements import as_sent, risk_alerts
 from marklake.operators.events import interpret_events, notifications_of, refused_events
-from marklake.operators.keyed import union_all
 from marklake.operators.ordering import number_slices, with_slice_positions
 from marklake.operators.reports import at_risk_scores
 from marklake.operators.scores import graded_live_scores
@@ -35,45 +34,56 @@ class Outbox:
         self.quarantine = Table(spark, f"{root}/outbox_quarantine")
 
 
-def send_events(
+def send_calls(
     outbox: Outbox,
-    events: DataFrame,
+    calls: DataFrame,
     kinds: Sequence[str],
     now: datetime | None = None,
     batch_tag: str | None = None,
-) -> DataFrame:
-    """Send what the distinct calls of these ``kinds`` ask for, and return them with outcomes."""
-    wanted = events.where(F.col("kind").isin(*kinds)).distinct()
-    calls = checkpoint(interpret_events(wanted, kinds))
+) -> None:
+    """Put what distinct calls of these ``kinds`` ask for into the outbox, or quarantine them."""
+    calls = checkpoint(interpret_events(calls, kinds))
     concurrently(
         outbox.spark,
         lambda: outbox.sent.append(as_sent(notifications_of(calls), now), batch_tag),
         lambda: outbox.quarantine.append(refused_events(calls), batch_tag),
     )
-    return calls
 
 
-def dispatch_events(store: Store, events: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Add what the distinct calls ask for to the notification store, and return them with outcomes.
+def highest_id(rows: DataFrame) -> int:
+    """The greatest ``notification_id`` of notifications or receipts; 0 without any."""
+    return rows.agg(F.max("notification_id")).first()[0] or 0
+
 
-    New ids continue after the greatest stored one, in the order of calls and their entries. Only
-    the calls are sorted for that, before they are expanded to one row per recipient.
+def notify(
+    store: Store, messages: DataFrame, step: str, now: datetime | None = None, ids_above: int = 0
+) -> int:
+    """Add messages to the notification store, sent and unread, and return how many they are.
+
+    Their ids continue after the stored ones and ``ids_above``, in the order of the rows. These must
+    therefore come from a checkpoint, with no shuffle since.
     """
-    calls, last_id = concurrently(
+    (numbered, count), last_id = concurrently(
         store.spark,
-        lambda: checkpoint(interpret_events(events.distinct().orderBy("event_id"))),
-        lambda: store.starting_rows().agg(F.max("notification_id")).first()[0] or 0,
+        lambda: number_slices(with_slice_positions(messages), "place"),
+        lambda: max(ids_above, highest_id(store.read())),
     )
+    added = as_sent(numbered, now).withColumn("notification_id", F.col("place") + last_id)
+    store.append(added, step)
+    return count
 
-    def append_notifications() -> None:
-        numbered, _ = number_slices(with_slice_positions(notifications_of(calls)), "place")
-        added = as_sent(numbered, now).withColumn("notification_id", F.col("place") + last_id)
-        added = added.drop("event_id", "entry_no", "place")
-        store.append(union_all([store.unwritten_rows(), added]))
 
+def dispatch_events(store: Store, events: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Add what the distinct calls ask for to the notification store, and return them with outcomes.
+
+    New ids follow the order of the calls and their entries. One shuffle both sorts the calls and
+    brings their copies together, before they are expanded to one row per recipient.
+    """
+    in_order = events.repartitionByRange("event_id").distinct().sortWithinPartitions("event_id")
+    calls = checkpoint(interpret_events(in_order))
     concurrently(
         store.spark,
-        append_notifications,
+        lambda: notify(store, notifications_of(calls), "calls", now),
         lambda: store.refuse(refused_events(calls)),
         lambda: report_outcomes("notification calls", calls),
     )
@@ -81,33 +91,31 @@ def dispatch_events(store: Store, events: DataFrame, now: datetime | None = None
 
 
 def send_risk_alerts(
-    outbox: Table, scores: DataFrame, now: datetime | None = None, batch_tag: str | None = None
+    store: Store, scores: DataFrame, now: datetime | None = None, ids_above: int = 0
 ) -> int:
-    """Append an alert for every live score at risk, and return how many were sent."""
-    alerts = risk_alerts(at_risk_scores(graded_live_scores(scores)))
-    sent = _append_and_count(outbox, as_sent(alerts, now), batch_tag)
+    """Add an alert for every live score at risk to the store, and return how many were sent."""
+    alerts = checkpoint(risk_alerts(at_risk_scores(graded_live_scores(scores))))
+    sent = notify(store, alerts, "alerts", now, ids_above)
     log.info("sent %d at-risk alerts", sent)
     return sent
 
 
-def mark_read(store: Store, receipts: DataFrame, not_found: Table) -> int:
-    """Apply the ``read`` receipts; those that match nothing go to ``not_found`` and are counted."""
-    stored = store.starting_rows()
-    unmatched = inbox.unmatched_receipts(stored, receipts)
-    _, count = concurrently(
+def apply_receipts(store: Store, receipts: DataFrame) -> int:
+    """Set the flags that ``read`` and ``read_all`` receipts ask for.
+
+    The ``read`` receipts that match nothing go to ``unmatched_receipts`` and are counted.
+    """
+    unmatched = checkpoint(inbox.unmatched_receipts(store.read(), receipts))
+    count, *_ = concurrently(
         store.spark,
-        lambda: store.replace(inbox.mark_read(stored, receipts)),
-        lambda: _append_and_count(not_found, unmatched, store.batch_tag),
+        unmatched.count,
+        lambda: unmatched_receipts(store).append(unmatched, store.batch_tag),
+        lambda: store.replace(inbox.apply_receipts(store.read(), receipts), "receipts"),
     )
     log.info("%d read receipts matched no notification", count)
     return count
 
 
-def mark_all_read(store: Store, receipts: DataFrame) -> None:
-    """Apply the ``read_all`` receipts; one that finds nothing unread is no error."""
-    store.replace(inbox.mark_all_read(store.starting_rows(), receipts))
-
-
-def _append_and_count(table: Table, rows: DataFrame, tag: str | None) -> int:
-    write = table.append(rows, tag)
-    return table.read(after=write - 1, until=write).count()
+def unmatched_receipts(store: Store) -> Table:
+    """The receipts that named no notification of their recipient."""
+    return Table(store.spark, f"{store.root}/unmatched_receipts")

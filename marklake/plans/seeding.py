@@ -7,22 +7,22 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marklake.functions.conditions import first_match, is_live
+from marklake.functions.conditions import first_match
 from marklake.functions.messages import RESULT_TITLE
-from marklake.operators.announcements import as_sent, result_notifications, result_text
+from marklake.operators.announcements import result_notifications, result_text
 from marklake.operators.keyed import union_all
 from marklake.operators.ordering import number_rows
 from marklake.operators.records import outcome_is
 from marklake.operators.reports import class_summary
 from marklake.operators.roster import EMAIL_DOMAIN, lenient_marks, read_cells, roster
-from marklake.operators.scores import with_created_grades
+from marklake.operators.scores import graded_live_scores, with_created_grades
+from marklake.plans.notifications import notify
 from marklake.plans.steps import concurrently
-from marklake.plans.stores import REQUEST_LOGS, Store, insert_scores, insert_students
+from marklake.plans.stores import REQUEST_LOGS, Store, Stores, insert_scores, insert_students
 from marklake.schemas import INPUT_SCHEMAS
 from marklake.sources.inputs import local_rows
 from marklake.sources.mark_sheets import HEADER, split_lines
 from marklake.sources.scratch import checkpoint
-from marklake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -53,27 +53,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def seed_stores(
     lines: DataFrame,
-    students: Store,
-    scores: Store,
-    outbox: Table,
+    stores: Stores,
     domain: str = EMAIL_DOMAIN,
     now: datetime | None = None,
+    ids_above: int = 0,
 ) -> Seeding:
     """Offer every line, in order, as a new profile and as a new score, and announce new scores.
 
     Students who are already there are skipped, so loading the same lines again creates and sends
     nothing. A score takes its name, age and gender from the student's profile, if there is one.
+    The announcements get ids above those stored and above ``ids_above``.
     """
+    students, scores, notifications = stores
     parsed = checkpoint(read_cells(split_lines(lines)))
     registered = insert_students(students, _as_creates(roster(parsed, domain), students), now)
     scored = insert_scores(scores, _as_creates(lenient_marks(parsed), scores), now, students.read())
 
     graded = with_created_grades(scored.settled)
-    announcements = as_sent(result_notifications(graded.where(outcome_is("created"))), now)
+    announcements = result_notifications(graded.where(outcome_is("created")))
     _, summary = concurrently(
         lines.sparkSession,
-        lambda: outbox.append(announcements, scores.batch_tag),
-        lambda: class_summary(scores.read().where(is_live())).first(),
+        lambda: notify(notifications, checkpoint(announcements), "results", now, ids_above),
+        lambda: class_summary(graded_live_scores(scores.read())).first(),
     )
     line_count = sum(scored.counts.values())
     seeding = Seeding(
@@ -109,6 +110,7 @@ def _outcomes_by_line(registered: DataFrame, scored: DataFrame) -> DataFrame:
     return scored.join(profiles, "request_id", "left").select(
         F.col("request_id").alias("line_id"),
         "student_id",
+        "score_id",
         F.coalesce("student_outcome", F.lit("failed")).alias("student_outcome"),
         _line_outcome().alias("score_outcome"),
         "total_score",

@@ -6,7 +6,7 @@ returns every request with its outcome.
 
 from collections.abc import Callable
 from datetime import datetime
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from marklake.operators import profiles, records, scores
 from marklake.operators.grading import hundred_point_grades
 from marklake.operators.keyed import union_all
 from marklake.plans.steps import concurrently, report_outcomes
-from marklake.schemas import INPUT_SCHEMAS
+from marklake.schemas import STORE_SCHEMAS
 from marklake.sources.inputs import local_rows
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
@@ -29,10 +29,12 @@ _ROW_IDS = {"students": "student_id", "scores": "score_id"}
 class Store:
     """The ``students``, ``scores`` or ``notifications`` under ``root``, and what they refused.
 
-    Until its table is first written, the store holds the ``initial`` rows, by default none.
+    Until its table is first written, the store holds the ``initial`` rows, by default none. Every
+    write has the same columns, and scores are graded anew in each. The table is named like an input
+    table, so the ready-made queries can read ``root`` too.
 
     Open it with a ``batch_tag`` that names one job's input to make that job safe to retry. It then
-    starts from the same rows as the first time, and makes only the writes that are still missing.
+    keeps the outcomes of the first attempt, and makes only the writes that are still missing.
     """
 
     def __init__(
@@ -44,37 +46,67 @@ class Store:
         batch_tag: str | None = None,
     ):
         self.spark = spark
+        self.root = root
         self.name = name
         self.batch_tag = batch_tag
-        self.table = Table(spark, f"{root}/{name}")
+        self.table = Table(spark, f"{root}/{name}.parquet")
         self.quarantine = Table(spark, f"{root}/{name}_quarantine")
-        self._initial = local_rows(spark, [], INPUT_SCHEMAS[name]) if initial is None else initial
+        self._no_rows = local_rows(spark, [], STORE_SCHEMAS[name])
+        self._initial = self._no_rows if initial is None else initial
 
     def read(self) -> DataFrame:
         """The current rows, deleted ones included."""
         return self.table.read() if self.table.exists() else self._initial
 
-    def starting_rows(self) -> DataFrame:
-        """The rows that a job starts from: the current ones, or on a retry those before it."""
-        last_write = self.table.last_write(before_tag=self.batch_tag)
-        return self.table.read(until=last_write) if last_write else self._initial
-
-    def unwritten_rows(self) -> DataFrame:
-        """The rows that an append has to bring along: the initial ones, or later none."""
-        return self.table.read().limit(0) if self.table.exists() else self._initial
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        self.table.replace(rows, self.batch_tag)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, which must include the ``unwritten_rows``."""
-        self.table.append(rows, self.batch_tag)
+    def settle(self, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``decide(rows)``, computed once. A retry gets what the first attempt decided."""
+        if not self.batch_tag:
+            return checkpoint(decide(self.read()))
+        outcomes = Table(self.spark, f"{self.root}/{self.name}_outcomes/{self.batch_tag}")
+        if not outcomes.has_batch(self.batch_tag):
+            outcomes.replace(decide(self.read()), self.batch_tag)
+        return outcomes.read()
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """Rows with exactly the store's columns; those that they lack are null."""
+        stored = union_all([self._no_rows, rows]).select(*self._no_rows.columns)
+        return hundred_point_grades(stored) if self.name == "scores" else stored
+
+    def replace(self, rows: DataFrame, step: str = "change") -> None:
+        """Replace all rows. A job that writes several times names each ``step``."""
+        self.table.replace(self.as_stored(rows), self._tag(step))
+
+    def append(self, rows: DataFrame, step: str = "change") -> None:
+        """Add rows."""
+        added = rows if self.table.exists() else union_all([self._initial, rows])
+        self.table.append(self.as_stored(added), self._tag(step))
 
     def refuse(self, requests: DataFrame) -> None:
         """Add requests, with their reasons, to the quarantine."""
         self.quarantine.append(requests, self.batch_tag)
 
+    def _tag(self, step: str) -> str | None:
+        return self.batch_tag and f"{self.batch_tag}.{step}"
+
+
+class Stores(NamedTuple):
+    """The three stores under one root."""
+
+    students: Store
+    scores: Store
+    notifications: Store
+
+    @classmethod
+    def at(
+        cls, spark: SparkSession, root: str, batch_tag: str | None = None, **initial: DataFrame
+    ) -> Self:
+        """Open them; ``initial`` gives, by name, what a store holds until it is first written."""
+        return cls(*(Store(spark, root, n, initial.get(n), batch_tag) for n in cls._fields))
+
+    def read(self) -> list[DataFrame]:
+        """The current rows of each."""
+        return [store.read() for store in self]
+
 
 class Change(NamedTuple):
     """The requests of one job with their outcomes, and the number of each outcome."""
@@ -84,59 +116,55 @@ class Change(NamedTuple):
 
 
 def replay_scores(store: Store, requests: DataFrame, now: datetime | None = None) -> Change:
-    """Apply creates, patches and deletes in order of arrival.
+    """Apply creates, patches and deletes in order of arrival; where a log is cut does not matter.
 
-    Live rows that were superseded before take no part; they stay, with ``is_superseded`` set.
+    Live rows that a later one has superseded take no part; they stay, with ``is_superseded`` set.
     """
-    stored = store.starting_rows()
-    settled = checkpoint(scores.settle_requests(stored, requests))
-    changed = scores.apply_requests(scores.flag_superseded(stored), settled, now)
+    settled = store.settle(lambda stored: scores.settle_requests(stored, requests))
+    changed = scores.apply_requests(scores.flag_superseded(store.read()), settled, now)
     return _commit(store, requests, settled, lambda: store.replace(changed))
 
 
 def insert_scores(
     store: Store, creates: DataFrame, now: datetime | None = None, students: DataFrame | None = None
 ) -> Change:
-    """Append a graded score for each student who has no live one.
+    """Append a graded score for each student who has no current one.
 
     With ``students``, a score takes its name, age and gender from there and not from its request.
     """
-    settled = checkpoint(scores.settle_creates(store.starting_rows(), creates))
+    settled = store.settle(lambda stored: scores.settle_creates(stored, creates))
     created = scores.created_scores(settled, now)
     if students is not None:
         created = scores.with_profile_details(created, students)
-    added = union_all([store.unwritten_rows(), created])
-    return _commit(store, creates, settled, lambda: store.append(hundred_point_grades(added)))
+    return _commit(store, creates, settled, lambda: store.append(created))
 
 
 def patch_scores(store: Store, patches: DataFrame, now: datetime | None = None) -> Change:
     """Correct and regrade current scores."""
-    stored = store.starting_rows()
-    settled = checkpoint(scores.settle_patches(stored, patches))
-    changed = scores.apply_requests(stored, settled, now)
+    settled = store.settle(lambda stored: scores.settle_patches(stored, patches))
+    changed = scores.apply_requests(store.read(), settled, now)
     return _commit(store, patches, settled, lambda: store.replace(changed))
 
 
 def replay_students(store: Store, requests: DataFrame, now: datetime | None = None) -> Change:
     """Apply creates, patches and deletes in order of arrival, keeping ids and emails unique."""
-    stored = store.starting_rows()
-    settled = checkpoint(profiles.settle_requests(stored, requests))
-    changed = profiles.apply_requests(stored, settled, now)
+    settled = store.settle(lambda stored: profiles.settle_requests(stored, requests))
+    changed = profiles.apply_requests(store.read(), settled, now)
     return _commit(store, requests, settled, lambda: store.replace(changed))
 
 
 def insert_students(store: Store, creates: DataFrame, now: datetime | None = None) -> Change:
     """Append the profiles whose id and email are free."""
-    settled = checkpoint(profiles.settle_requests(store.starting_rows(), creates))
-    added = union_all([store.unwritten_rows(), profiles.created_profiles(settled, now)])
-    return _commit(store, creates, settled, lambda: store.append(added))
+    settled = store.settle(lambda stored: profiles.settle_requests(stored, creates))
+    created = profiles.created_profiles(settled, now)
+    return _commit(store, creates, settled, lambda: store.append(created))
 
 
 def soft_delete(store: Store, deletes: DataFrame, now: datetime | None = None) -> Change:
     """Flag one live row of the student for each request, in either store."""
-    stored, row_id = store.starting_rows(), _ROW_IDS[store.name]
-    settled = checkpoint(records.settle_deletes(stored, deletes, row_id))
-    changed = records.flag_deleted(stored, settled, row_id, now)
+    row_id = _ROW_IDS[store.name]
+    settled = store.settle(lambda stored: records.settle_deletes(stored, deletes, row_id))
+    changed = records.flag_deleted(store.read(), settled, row_id, now)
     return _commit(store, deletes, settled, lambda: store.replace(changed))
 
 

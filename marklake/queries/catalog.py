@@ -11,13 +11,25 @@ from marklake.queries import (
     marks,
     notifications,
     reports,
+    results,
     semesters,
     stores,
     streams,
     subjects,
 )
 
-MODULES = (marks, layers, semesters, subjects, stores, reports, notifications, streams, estimates)
+MODULES = (
+    marks,
+    layers,
+    semesters,
+    subjects,
+    stores,
+    reports,
+    notifications,
+    results,
+    streams,
+    estimates,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: value

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marklake.operators.silver import silver_from_sheets
 from marklake.operators.subjects import grade_sittings
-from marklake.plans.stores import Store
+from marklake.plans.stores import Store, Stores
 from marklake.sources.inputs import read_input, spread
 from marklake.sources.scratch import new_workspace
 
@@ -32,3 +32,9 @@ def graded_sittings(spark: SparkSession, tables: str) -> DataFrame:
 def open_store(spark: SparkSession, tables: str, name: str) -> Store:
     """A store in a new workspace that starts with the rows of the input table ``name``."""
     return Store(spark, new_workspace(spark), name, read_input(spark, tables, name))
+
+
+def open_stores(spark: SparkSession, tables: str) -> Stores:
+    """All three stores in a new workspace, each starting with the rows of its input table."""
+    initial = {name: read_input(spark, tables, name) for name in Stores._fields}
+    return Stores.at(spark, new_workspace(spark), **initial)

@@ -13,12 +13,18 @@ from marklake.operators.grading import TEN_POINT_COLUMNS
 from marklake.operators.keyed import union_all
 from marklake.operators.validation import valid_rows
 from marklake.plans.lake import Lake, audit_layers, merge_into_bronze, refresh_silver
-from marklake.plans.layered_load import LoadFailedError, load_rows, run_history, run_load
+from marklake.plans.layered_load import (
+    ROW_COUNTS,
+    LoadFailedError,
+    load_rows,
+    run_history,
+    run_load,
+)
 from marklake.queries.datasets import sheets_to_hash
 from marklake.schemas import SHEET_COLUMNS
 from marklake.sources.inputs import read_input
 from marklake.sources.mark_sheets import delivery_paths, restore_deliveries
-from marklake.sources.scratch import new_workspace
+from marklake.sources.scratch import checkpoint, new_workspace
 
 # Where the incremental runs part the loads that are already stored from those still to come.
 LATER_LOADS_FROM = datetime(2025, 1, 1)
@@ -76,7 +82,7 @@ def silver_upsert(spark: SparkSession, tables: str) -> DataFrame:
     earlier, later = _split_loads(read_input(spark, tables, "submissions"))
     lake = Lake(spark, new_workspace(spark))
     _load_to_silver(lake, earlier)
-    before = lake.silver.read()
+    before = checkpoint(lake.silver.read().select(*bronze.VERSION_KEY, "grade_10", "letter_grade"))
     _load_to_silver(lake, later)
     return silver.silver_changes(before, lake.silver.read())
 
@@ -124,14 +130,14 @@ def etl_run_modes(spark: SparkSession, tables: str) -> DataFrame:
                 run_id=str(request.run_id),
                 now=request.requested_at,
             )
-    counted = {
-        "staging_rows": "staging",
-        "bronze_rows": "bronze",
-        "silver_rows": "silver",
-        "gold_rows": "student_summary",
-    }
-    history = run_history(lake, counted).withColumn("run_id", F.col("run_id").cast("bigint"))
-    return history.select("run_id", "run_mode", "status", "stages_done", *counted, "total_duration")
+    return run_history(lake).select(
+        F.col("run_id").cast("bigint"),
+        "run_mode",
+        "status",
+        "stages_done",
+        *ROW_COUNTS,
+        "total_duration",
+    )
 
 
 def etl_restart(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,17 +1,17 @@
 """Sending notifications, marking them as read and measuring both."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marklake.operators import events, inbox
 from marklake.operators.announcements import MESSAGE_COLUMNS
 from marklake.plans import notifications
+from marklake.plans.stores import Store
 from marklake.queries.datasets import open_store
 from marklake.sources.inputs import read_input
 from marklake.sources.scratch import new_workspace
-from marklake.sources.tables import Table
 
 _SENT = (*MESSAGE_COLUMNS, "status", "is_read")
-_FLAGS = ("notification_id", "recipient_id", "is_read", "changed")
 
 
 def notification_dispatch(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,18 +48,15 @@ def at_risk_alerts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def at_risk_alert_run(spark: SparkSession, tables: str) -> DataFrame:
-    """Find the live scores at risk and write an alert for each to the outbox."""
-    outbox = Table(spark, new_workspace(spark))
-    notifications.send_risk_alerts(outbox, read_input(spark, tables, "scores"))
-    return outbox.read().select("score_id", *_SENT)
+    """Find the live scores at risk and store an alert for each."""
+    store = Store(spark, new_workspace(spark), "notifications")
+    notifications.send_risk_alerts(store, read_input(spark, tables, "scores"))
+    return store.read().select("score_id", *_SENT)
 
 
 def mark_read(spark: SparkSession, tables: str) -> DataFrame:
     """Mark the notifications that a receipt of their own recipient names as read."""
-    store = open_store(spark, tables, "notifications")
-    not_found = Table(spark, new_workspace(spark))
-    notifications.mark_read(store, read_input(spark, tables, "read_receipts"), not_found)
-    return store.read().select(*_FLAGS)
+    return _flags_after(spark, tables, "read")
 
 
 def unmatched_read_receipts(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,14 +68,14 @@ def unmatched_read_receipts(spark: SparkSession, tables: str) -> DataFrame:
 
 def mark_all_read(spark: SparkSession, tables: str) -> DataFrame:
     """Mark as read all that each recipient had when they asked for that."""
-    store = open_store(spark, tables, "notifications")
-    notifications.mark_all_read(store, read_input(spark, tables, "read_receipts"))
-    return store.read().select(*_FLAGS)
+    return _flags_after(spark, tables, "read_all")
 
 
-def recipient_inbox(spark: SparkSession, tables: str, unread_only: bool = True) -> DataFrame:
-    """Every recipient's inbox, newest first, with its size."""
-    return inbox.inboxes(read_input(spark, tables, "notifications"), unread_only)
+def recipient_inbox(
+    spark: SparkSession, tables: str, unread_only: bool = True, recipient_id: str | None = None
+) -> DataFrame:
+    """Every recipient's inbox, or one's, newest first and with its size."""
+    return inbox.inboxes(read_input(spark, tables, "notifications"), unread_only, recipient_id)
 
 
 def notification_delivery_stats(spark: SparkSession, tables: str) -> DataFrame:
@@ -88,7 +85,18 @@ def notification_delivery_stats(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _flags_after(spark: SparkSession, tables: str, action: str) -> DataFrame:
+    store = open_store(spark, tables, "notifications")
+    before = store.read().select("notification_id", F.col("is_read").alias("was_read"))
+    receipts = read_input(spark, tables, "read_receipts").where(F.col("action") == action)
+    notifications.apply_receipts(store, receipts)
+    changed = ~F.col("is_read").eqNullSafe(F.col("was_read"))
+    compared = store.read().join(before, "notification_id")
+    return compared.select(*inbox.ADDRESSED, "is_read", changed.alias("changed"))
+
+
 def _send(spark: SparkSession, tables: str, kind: str) -> DataFrame:
     outbox = notifications.Outbox(spark, new_workspace(spark))
-    notifications.send_events(outbox, read_input(spark, tables, "notify_events"), [kind])
+    calls = read_input(spark, tables, "notify_events").where(F.col("kind") == kind).distinct()
+    notifications.send_calls(outbox, calls, [kind])
     return outbox.sent.read().select("event_id", "entry_no", *_SENT)

@@ -105,8 +105,10 @@ SELECT score_id, student_id::VARCHAR AS recipient_id, NULL::VARCHAR AS recipient
         '. Please contact for support.') AS body, {_SENT}
 FROM ({AT_RISK_STUDENTS})"""
 
-# Each notification with whether a `read` or a `read_all` receipt applies to it, and its wait.
-RECEIPTED = """(
+
+def receipted(source: str) -> str:
+    """Each notification with whether a receipt has ``opened`` or ``swept`` it, and its ``wait``."""
+    return f"""(
     SELECT *,
         EXISTS (FROM read_receipts r WHERE action = 'read' AND r.recipient_id = n.recipient_id
                 AND r.notification_id = n.notification_id) AS opened,
@@ -116,7 +118,10 @@ RECEIPTED = """(
         (SELECT min(epoch_us(received_at) - epoch_us(created_at)) / 1e6 FROM read_receipts r
          WHERE action = 'read' AND r.recipient_id = n.recipient_id
              AND r.notification_id = n.notification_id AND received_at >= created_at) AS wait
-    FROM notifications n)"""
+    FROM {source} n)"""
+
+
+RECEIPTED = receipted("notifications")
 
 MARK_READ = f"""
 SELECT notification_id, recipient_id, opened OR is_read AS is_read,

@@ -59,15 +59,15 @@ def top_students(spark: SparkSession, tables: str, count: int = 10) -> DataFrame
     return reports.top_students(_graded(spark, tables), count)
 
 
-def pass_fail_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Every student's pass or fail statement."""
-    return reports.pass_fail_statements(_graded(spark, tables))
+def pass_fail_report(spark: SparkSession, tables: str, student_id: int | None = None) -> DataFrame:
+    """Every student's pass or fail statement, or one student's."""
+    return reports.pass_fail_statements(_graded(spark, tables, student_id))
 
 
-def student_report(spark: SparkSession, tables: str) -> DataFrame:
+def student_report(spark: SparkSession, tables: str, student_id: int | None = None) -> DataFrame:
     """Export a nested JSON report card per live score, and return its fields as read back."""
-    cards = publish_documents(reports.report_cards(_graded(spark, tables)), new_workspace(spark))
-    return cards.select(
+    cards = reports.report_cards(_graded(spark, tables, student_id))
+    return publish_documents(cards, new_workspace(spark)).select(
         "score_id",
         "student_id",
         "name",
@@ -110,5 +110,6 @@ def advisor_worklist(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _graded(spark: SparkSession, tables: str) -> DataFrame:
-    return graded_live_scores(read_input(spark, tables, "scores"))
+def _graded(spark: SparkSession, tables: str, student_id: int | None = None) -> DataFrame:
+    graded = graded_live_scores(read_input(spark, tables, "scores"))
+    return graded if student_id is None else graded.where(F.col("student_id") == student_id)

@@ -5,39 +5,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marklake.functions.conditions import holds, is_live
 from marklake.operators import constraints, profiles, scores, search, shared_emails
 from marklake.operators.keyed import union_all
-from marklake.operators.records import only, outcome_counts, outcome_is
+from marklake.operators.records import only, outcome_counts, outcome_is, with_patch_counts
 from marklake.plans import stores
 from marklake.plans.seeding import seed_stores
 from marklake.plans.steps import concurrently
 from marklake.queries.datasets import archived_lines, open_store
 from marklake.sources.inputs import read_input
 from marklake.sources.scratch import new_workspace
-from marklake.sources.tables import Table
 
 _SCORE_STATE = (*scores.PATCHABLE, "total_score", "grade", "attendance_rate")
 
 
 def seed_load(spark: SparkSession, tables: str) -> DataFrame:
     """Fill empty stores from the archived CSV lines, and tell what became of each line."""
-    root = new_workspace(spark)
-    seeding = seed_stores(
-        archived_lines(spark, tables),
-        stores.Store(spark, root, "students"),
-        stores.Store(spark, root, "scores"),
-        Table(spark, f"{root}/outbox"),
-    )
-    return seeding.lines
+    empty = stores.Stores.at(spark, new_workspace(spark))
+    return seed_stores(archived_lines(spark, tables), empty).lines.drop("score_id")
 
 
 def score_store_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the whole score log in order of arrival, and return each student's current score."""
     store = open_store(spark, tables, "scores")
     stores.replay_scores(store, read_input(spark, tables, "score_requests"))
-    current = store.read().where(is_live() & ~holds(F.col("is_superseded")))
-    return current.select("student_id", "name", *_SCORE_STATE)
+    return scores.standing_scores(store.read()).select("student_id", "name", *_SCORE_STATE)
 
 
 def score_request_outcomes(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,8 +54,9 @@ def insert_scores(spark: SparkSession, tables: str) -> DataFrame:
 def patch_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the score corrections, and return the regraded store."""
     store = open_store(spark, tables, "scores")
-    stores.patch_scores(store, only(read_input(spark, tables, "score_requests"), "patch"))
-    return store.read().select("score_id", "student_id", *_SCORE_STATE, "patches_applied")
+    change = stores.patch_scores(store, only(read_input(spark, tables, "score_requests"), "patch"))
+    counted = with_patch_counts(store.read(), change.settled, "score_id")
+    return counted.select("score_id", "student_id", *_SCORE_STATE, "patches_applied")
 
 
 def lookup_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,8 +102,10 @@ def insert_students(spark: SparkSession, tables: str) -> DataFrame:
 def patch_students(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the profile changes, keeping emails unique, and return the store."""
     store = open_store(spark, tables, "students")
-    stores.replay_students(store, only(read_input(spark, tables, "student_requests"), "patch"))
-    return store.read().select(*profiles.PROFILE_COLUMNS, "patches_applied")
+    patches = only(read_input(spark, tables, "student_requests"), "patch")
+    change = stores.replay_students(store, patches)
+    counted = with_patch_counts(store.read(), change.settled, "student_id")
+    return counted.select(*profiles.PROFILE_COLUMNS, "patches_applied")
 
 
 def lookup_students(spark: SparkSession, tables: str) -> DataFrame:

@@ -95,6 +95,13 @@ QUALIFY step = max(step) OVER (PARTITION BY student_id) AND has_score"""
 SCORE_REQUEST_OUTCOMES = f"""
 SELECT op, outcome, count(*) AS request_count FROM {SCORE_STEPS} WHERE step > 0 GROUP BY ALL"""
 
+RESULT_TITLE = "if(is_pass, '✅', '❌') || ' Result: ' || pass_fail || ' — ' || total_score || '/100'"
+
+SEEDED_SCORES = f"""(
+    SELECT student_id, {_each("{v} AS {c}", _CREATED)} FROM (
+        FROM ({CSV_SCAN_LENIENT}) WHERE {_VALID}
+        QUALIFY line_id = min(line_id) OVER (PARTITION BY student_id)))"""
+
 SEED_LOAD = f"""
 WITH profiles AS (
     SELECT line_id, CASE
@@ -110,9 +117,7 @@ WITH profiles AS (
     SELECT line_id, {_each("{v} AS {c}", _CREATED)} FROM lines WHERE score_outcome = 'created'
 )
 SELECT line_id, student_id, coalesce(student_outcome, 'failed') AS student_outcome, score_outcome,
-    total_score, grade,
-    if(is_pass, '✅', '❌') || ' Result: ' || pass_fail || ' — ' || total_score || '/100'
-        AS notification_title
+    total_score, grade, {RESULT_TITLE} AS notification_title
 FROM lines LEFT JOIN profiles USING (line_id) LEFT JOIN {graded("created")} USING (line_id)"""
 
 LOOKUP_SCORES = f"""

@@ -3,21 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marklake.operators.announcements import MESSAGE_COLUMNS
-from marklake.plans.lake import Lake, merge_into_bronze
-from marklake.plans.notifications import Outbox
-from marklake.sources.inputs import read_input
-from marklake.sources.mark_sheets import read_landing_folder, restore_deliveries
+from marklake.operators.inbox import traced_inboxes
+from marklake.plans.lake import Lake
+from marklake.plans.notifications import Outbox, highest_id
+from marklake.queries.datasets import open_store
+from marklake.schemas import ddl
+from marklake.sources.inputs import local_rows, read_input
+from marklake.sources.mark_sheets import restore_deliveries
 from marklake.sources.scratch import new_workspace
 from marklake.sources.tables import Table
 from marklake.streaming.backfill import Feed, backfill, feed_in_any_order, feed_in_order
+from marklake.streaming.inboxes import stream_into_inboxes, stream_unread_counts
 from marklake.streaming.marks import stream_into_bronze, stream_into_silver
-from marklake.streaming.notifications import (
-    stream_event_counts,
-    stream_notifications,
-    stream_unread_counts,
-)
+from marklake.streaming.notifications import stream_event_counts, stream_notifications
 from marklake.streaming.risk import stream_risk_changes
 
+_HISTORY_TYPES = {
+    "source_file": "string",
+    "student_id": "bigint",
+    "semester": "string",
+    "business_key": "string",
+    "record_hash": "string",
+    "bronze_loaded_at": "timestamp_ntz",
+}
+
 
 def csv_drop_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Let the archived CSV files reach a watched folder, oldest first; return the mark history."""
@@ -26,10 +35,8 @@ def csv_drop_stream(spark: SparkSession, tables: str) -> DataFrame:
     restore_deliveries(read_input(spark, tables, "csv_lines"), feed.waiting)
     backfill(spark, [feed], lambda: stream_into_bronze(lake, feed.inbox, f"{lake.root}/progress"))
     if not lake.bronze.exists():
-        merge_into_bronze(lake, read_landing_folder(spark, feed.inbox))
-    return lake.bronze.read().select(
-        "source_file", "student_id", "semester", "business_key", "record_hash", "bronze_loaded_at"
-    )
+        return local_rows(spark, [], ddl(_HISTORY_TYPES))
+    return lake.bronze.read().select(*_HISTORY_TYPES)
 
 
 def silver_stream_upsert(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,12 +60,13 @@ def risk_change_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the score log in order, and return every change of a student's risk level."""
     root = new_workspace(spark)
     scores = read_input(spark, tables, "scores")
-    changes, journal = Table(spark, f"{root}/changes"), Table(spark, f"{root}/journal")
+    changes = Table(spark, f"{root}/changes")
+    standing = Table(spark, f"{root}/standing", sort_by=("student_id",))
     feed = feed_in_order(read_input(spark, tables, "score_requests"), "request_id", root)
     backfill(
         spark,
         [feed],
-        lambda: stream_risk_changes(scores, feed.inbox, changes, journal, f"{root}/progress"),
+        lambda: stream_risk_changes(scores, feed.inbox, changes, standing, f"{root}/progress"),
     )
     return changes.read()
 
@@ -85,7 +93,7 @@ def event_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
 def unread_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream notifications and receipts side by side, and return each recipient's final counts."""
     root = new_workspace(spark)
-    counts, facts = Table(spark, f"{root}/counts"), Table(spark, f"{root}/facts")
+    counts = Table(spark, f"{root}/counts")
     sent, read = (
         feed_in_any_order(read_input(spark, tables, name), f"{root}/{name}")
         for name in ("notifications", "read_receipts")
@@ -93,6 +101,23 @@ def unread_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     backfill(
         spark,
         [sent, read],
-        lambda: stream_unread_counts(counts, facts, sent.inbox, read.inbox, f"{root}/progress"),
+        lambda: stream_unread_counts(counts, sent.inbox, read.inbox, f"{root}/progress"),
     )
     return counts.read()
+
+
+def inbox_stream(
+    spark: SparkSession, tables: str, unread_only: bool = False, recipient_id: str | None = None
+) -> DataFrame:
+    """Stream calls and receipts into the notification store, and list the inboxes from it."""
+    store = open_store(spark, tables, "notifications")
+    receipts = read_input(spark, tables, "read_receipts")
+    calls = feed_in_any_order(read_input(spark, tables, "notify_events"), f"{store.root}/calls")
+    read = feed_in_any_order(receipts, f"{store.root}/receipts")
+    progress, named = f"{store.root}/progress", highest_id(receipts)
+    backfill(
+        spark,
+        [calls, read],
+        lambda: stream_into_inboxes(store, calls.inbox, read.inbox, progress, ids_above=named),
+    )
+    return traced_inboxes(store.read(), unread_only, recipient_id)

@@ -4,8 +4,11 @@ from marklake.queries.layers_sql import CSV_BRONZE, SILVER
 from marklake.queries.notifications_sql import (
     AT_RISK_ALERTS,
     CALLS,
+    FAN_OUT_NOTIFICATIONS,
     RECEIPTED,
+    RECORD_NOTIFICATIONS,
     SCORE_POSTED_NOTIFICATIONS,
+    receipted,
 )
 from marklake.queries.reports_sql import graded
 from marklake.queries.sql_dialect import how_many
@@ -43,3 +46,21 @@ UNREAD_COUNTS_STREAM = f"""
 SELECT recipient_id, count(*) AS total_count,
     {how_many("NOT (is_read OR opened OR swept)")} AS unread_count
 FROM {RECEIPTED} GROUP BY recipient_id"""
+
+# The result of `inbox_stream` without `notification_id`, which depends on the order of arrival.
+TRACED_INBOXES = f"""
+WITH made AS (
+    FROM ({NOTIFICATION_STREAM}) UNION ALL BY NAME FROM ({RECORD_NOTIFICATIONS})
+    UNION ALL BY NAME FROM ({FAN_OUT_NOTIFICATIONS})
+), everything AS (
+    FROM notifications UNION ALL BY NAME
+    SELECT made.*, occurred_at AS created_at FROM made JOIN {CALLS} USING (event_id)
+)
+SELECT *, row_number() OVER (PARTITION BY recipient_id ORDER BY created_at DESC NULLS LAST,
+        is_new DESC, source_id DESC, entry_no DESC) AS inbox_order,
+    {how_many("NOT is_read")} OVER (PARTITION BY recipient_id) AS unread_count
+FROM (
+    SELECT event_id IS NOT NULL AS is_new, coalesce(event_id, notification_id) AS source_id,
+        coalesce(entry_no, 0) AS entry_no, recipient_id, event_type, title, created_at,
+        is_read OR opened OR swept AS is_read
+    FROM {receipted("everything")})"""

@@ -89,3 +89,13 @@ INPUT_SCHEMAS = {
         "semester string"
     ),
 }
+
+# What each store keeps: its input columns, and for notifications the call or score behind them.
+# Scores are stored with their computed fields as well.
+STORE_SCHEMAS = {
+    "students": INPUT_SCHEMAS["students"],
+    "scores": f"{INPUT_SCHEMAS['scores']}, is_superseded boolean",
+    "notifications": (
+        f"{INPUT_SCHEMAS['notifications']}, event_id bigint, entry_no int, score_id bigint"
+    ),
+}

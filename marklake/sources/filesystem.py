@@ -2,8 +2,12 @@
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Names that Spark reads; the others are its markers and checksums.
+DATA_NAMES = "[!_.]*"
+
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -33,9 +37,26 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to a path that is not in use."""
+        self.make_folder(target.rpartition("/")[0])
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def move_once(self, source: str, target: str) -> None:
+        """Move, unless an earlier or simultaneous attempt has brought the target about."""
+        try:
+            self.move(source, target)
+        except (OSError, Py4JJavaError):
+            if not self.exists(target):
+                raise
+
+    def move_data(self, source: str, target: str) -> None:
+        """Move the data files under one folder to the same places under another."""
+        for name in self.children(source, DATA_NAMES):
+            if "=" in name and self.exists(f"{target}/{name}"):
+                self.move_data(f"{source}/{name}", f"{target}/{name}")
+            else:
+                self.move_once(f"{source}/{name}", f"{target}/{name}")
+
     def create_text(self, path: str, text: str) -> None:
         """Create a small file; it is an error if the file exists."""
         stream = self._hadoop.create(self._path(path), False)

@@ -6,6 +6,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from marklake.schemas import INPUT_SCHEMAS
 
@@ -14,13 +15,15 @@ _LEAST_SPEED_UP = 4
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the input table ``name`` from a folder of input tables."""
+    """Read the table ``name`` from a folder of input tables, or from a folder of stores."""
     return read_as(spark, f"{folder}/{name}.parquet", name)
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files with the schema of input table ``name``, rather than inferring one."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+    # Only a score store has this flag; in other files it reads as null.
+    flags = ", is_superseded boolean" if name == "scores" else ""
+    return spark.read.schema(INPUT_SCHEMAS[name] + flags).parquet(path)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -53,7 +56,9 @@ def stream_reader(
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+def local_rows(
+    spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType | str
+) -> DataFrame:
     """A few rows, such as a log entry or model weights, with their fields in ``schema`` order.
 
     They travel as Arrow, so that reading them starts no Python worker.

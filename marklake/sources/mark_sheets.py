@@ -8,7 +8,7 @@ A *landing folder* holds many deliveries and names their metadata in the path::
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marklake.functions.clock import timestamp
@@ -23,12 +23,17 @@ _DELIVERY_TYPES = {"loaded_at": "timestamp_ntz", "semester": "string", "source_f
 
 # Cells are read as text and typed afterwards, so that one rule decides what a number is.
 _CELLS = ddl(dict.fromkeys(SHEET_COLUMNS, "string"))
-_LANDED_CELLS = f"{_CELLS}, {ddl(_DELIVERY_TYPES)}"
+_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 
-# Spark's default limit of 20,480 cells would let one runaway line stop a whole load.
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
+# Files are read as whole lines, since the CSV parser gives up on a line with very many cells.
+_LINES = "line string"
+_LANDED_LINES = f"{_LINES}, {ddl(_DELIVERY_TYPES)}"
 
-# Makes the CSV writer copy its one column untouched; a line never holds a carriage return.
+# The sheet's cells at the start of a line. A cell runs to the next comma outside its quotes.
+_CELL = r"""(?:"(?:[^"]++|"[\x00-\x20]*+")*+)?[^,]*+"""
+_SHEET_CELLS = rf"^{_CELL}(?:,{_CELL}){{0,{len(SHEET_COLUMNS) - 1}}}"
+
+# Makes the CSV reader and writer copy one column untouched; a line never holds a carriage return.
 _VERBATIM = {
     "sep": "\r",
     "comment": "\r",
@@ -50,9 +55,10 @@ _VISIBLE_CHARACTER = r"[^\x00-\x20]"
 def read_sheets(spark: SparkSession, path: str, semester: str, loaded_at: datetime) -> DataFrame:
     """Read one delivery, a UTF-8 CSV file or a folder of them, as typed rows of one load.
 
-    Cells bind by position. An empty, missing or unparsable cell is null and the row stays.
+    Cells bind by position, and any number of surplus ones is ignored. An empty, missing or
+    unparsable cell is null and the row stays.
     """
-    reader = spark.read.schema(_CELLS).options(header=True, recursiveFileLookup=True, **_DIALECT)
+    reader = spark.read.schema(_LINES).options(header=True, recursiveFileLookup=True, **_VERBATIM)
     delivery = {
         "loaded_at": timestamp(loaded_at),
         "semester": F.lit(semester),
@@ -63,15 +69,15 @@ def read_sheets(spark: SparkSession, path: str, semester: str, loaded_at: dateti
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read all deliveries of a landing folder in one scan, by the rules of ``read_sheets``."""
-    return _typed(spark.read.schema(_LANDED_CELLS).options(header=True, **_DIALECT).csv(folder))
+    return _typed(spark.read.schema(_LANDED_LINES).options(header=True, **_VERBATIM).csv(folder))
 
 
 def watch_landing_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the deliveries of a landing folder as they arrive, by the rules of ``read_sheets``."""
-    reader = stream_reader(spark, _LANDED_CELLS, files_per_batch)
-    return _typed(reader.options(header=True, **_DIALECT).csv(folder))
+    reader = stream_reader(spark, _LANDED_LINES, files_per_batch)
+    return _typed(reader.options(header=True, **_VERBATIM).csv(folder))
 
 
 def restore_deliveries(lines: DataFrame, folder: str) -> None:
@@ -96,14 +102,18 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Empty and missing cells are null; ``has_separator`` tells a lone cell from one before empties.
     """
     line = F.col("line")
-    cells = F.from_csv(line, _CELLS, _DIALECT)
+    has_separator = line.contains(",").alias("has_separator")
+    return lines.where(line.rlike(_VISIBLE_CHARACTER)).select("line_id", _cells(), has_separator)
+
+
+def _cells() -> Column:
+    """The twelve cells of ``line``; the surplus ones are cut off before it is parsed."""
+    cells = F.from_csv(F.regexp_extract("line", _SHEET_CELLS, 0), _CELLS, _DIALECT)
     # No filter moves through `inline`, so none can parse the line again for each cell it tests.
-    return lines.where(line.rlike(_VISIBLE_CHARACTER)).select(
-        "line_id", F.inline(F.array(cells)), line.contains(",").alias("has_separator")
-    )
+    return F.inline(F.array(cells))
 
 
-def _typed(cells: DataFrame) -> DataFrame:
+def _typed(lines: DataFrame) -> DataFrame:
     numbers = {
         name: parse_number(F.col(name), column_type)
         for name, column_type in SHEET_TYPES.items()
@@ -111,4 +121,4 @@ def _typed(cells: DataFrame) -> DataFrame:
     }
     # A folder name cannot tell an empty string from null.
     labels = {name: F.coalesce(name, F.lit("")) for name in ("semester", "source_file")}
-    return cells.withColumns(numbers | labels)
+    return lines.select(_cells(), *_DELIVERY_TYPES).withColumns(numbers | labels)

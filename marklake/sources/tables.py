@@ -1,55 +1,43 @@
-"""Stored tables that stay readable when a write fails.
+"""Stored tables: plain Parquet or JSON folders that stay readable when a write fails.
 
 Spark's overwrite mode deletes the old rows before it writes the new ones, and refuses a table that
-the same job is reading. So every write is an ordinary Spark write to a folder of its own, and
-counts once Spark has put ``_SUCCESS`` there::
+the same job is reading. So Spark writes to a hidden draft folder, and only finished files are moved
+in. Any Spark reader of the table's folder gets exactly its current rows.
 
-    silver/write=000001-replace/semester=2024-1/letter_grade=A/part-...
-    silver/write=000002-partitions/semester=2024-1/letter_grade=B/part-...
-
-Written files never change, so a DataFrame from ``read`` is a stable snapshot. Nothing is deleted;
-``expired_folders`` tells a retention job what may go. A table has one writer at a time.
+Nothing is deleted. Replaced files end up in ``_replaced`` and failed drafts in ``_drafts``; no job
+reads either, so a storage rule may expire them. A table has one writer at a time.
 """
 
 import json
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import takewhile
-from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marklake.operators.keyed import TouchedKeys
 from marklake.sources.filesystem import FileSystem, escape_glob
 
-_WRITE_NAME = re.compile(r"write=(\d+)-(replace|append|partitions)(?:-(.+))?")
-_TAG = re.compile(r"[\w.-]+")
+_TAG = re.compile(r"\w[\w.-]*")
 _SCHEMA_FILE = "_schema.json"
-_WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    "ignoreNullFields": "false",
-}
+_REPLACES_FILE = "_replaces.json"
 
 
 class MissingTableError(LookupError):
     """The table has never been written."""
 
 
-class Write(NamedTuple):
-    """One write of a table. The writer may use ``tag`` to recognise it later."""
-
-    number: int
-    mode: str
-    tag: str | None
-    folder: str
-
-
 @dataclass(frozen=True)
 class Table:
-    """A Parquet or JSON table at ``path``. Values of the partition columns must not be null."""
+    """The table at ``path``. Values of the partition columns must not be null.
+
+    A write may name its batch by a ``tag``, and is skipped if that batch is in the table already.
+    """
 
     spark: SparkSession
     path: str
@@ -57,148 +45,88 @@ class Table:
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
 
-    def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        markers = self._files.glob(self.path, "write=*/_SUCCESS")
-        return sorted(self._describe(marker.split("/")[-2]) for marker in markers)
-
-    def last_write(self, before_tag: str | None = None) -> int:
-        """The number of the latest finished write, or of the one before a tagged one; else 0."""
-        writes = takewhile(lambda write: not before_tag or write.tag != before_tag, self.writes())
-        return max((write.number for write in writes), default=0)
-
     def exists(self) -> bool:
         """Whether any write has finished, even one without rows."""
-        return bool(self.writes())
-
-    def write_with(self, tag: str) -> Write | None:
-        """The finished write with this tag, if there is one."""
-        return next((write for write in self.writes() if write.tag == tag), None)
+        self._move_in()
+        return self._files.exists(f"{self.path}/{_SCHEMA_FILE}")
 
-    def read(self, after: int = 0, until: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were after write number ``until``.
+    def has_batch(self, tag: str | None) -> bool:
+        """Whether a write with this tag has finished."""
+        if tag and not _TAG.fullmatch(tag):
+            raise ValueError(f"a tag consists of letters, digits, '.', '_' and '-', unlike {tag!r}")
+        return self.exists() and bool(tag) and self._files.exists(f"{self.path}/_batches/{tag}")
 
-        With ``after``, only the rows that later writes than that one brought are read.
-        """
-        writes = [write for write in self.writes() if until is None or write.number <= until]
-        if not writes:
-            raise MissingTableError(f"table {self.path} has never been written")
-        schema = self._schema_after(writes[-1])
-        folders = self._current_folders([write for write in writes if write.number > after])
+    def read(self, files: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those in some of its ``inputFiles``. Use them before they are replaced."""
+        schema = self._schema()
+        paths = [self.path] if files is None else map(unquote, files)
         reader = self.spark.read.format(self.file_format).schema(schema)
-        rows = reader.option("basePath", self.path).load(list(map(escape_glob, folders)))
+        rows = reader.option("basePath", self.path).load(list(map(escape_glob, paths)))
         if self.partition_by:
             # A folder name cannot tell an empty string from null.
             rows = rows.fillna("", subset=list(self.partition_by))
         return rows.to(schema)
 
-    def read_if_written(self) -> DataFrame | None:
-        """The current rows, or None before any write."""
-        return self.read() if self.exists() else None
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame | None:
-        """The stored rows of the top-level partitions that ``rows`` fall in; None before any write.
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add rows that have the table's columns."""
+        if not self.has_batch(tag):
+            self._write(self._clustered(self._conforming(rows)), [], tag)
 
-        One value per partition folder is collected, so that the scan skips all other folders.
-        """
-        if not self.exists():
-            return None
-        column = self.partition_by[0]
-        touched = [row[column] for row in rows.select(column).distinct().collect()]
-        return self.read().where(F.col(column).isin(touched))
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Add rows, which may lack columns or bring new ones, and return the write's number.
-
-        Like every write, it is skipped if one with the same ``tag`` has finished.
-        """
-        return self._write(rows, "append", tag)
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> int:
+    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Replace all rows and the schema."""
-        return self._write(rows, "replace", tag)
-
-    def replace_partitions(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Replace, whole, the top-level partitions that ``rows`` fall in and keep the others."""
-        if not self.partition_by:
-            raise ValueError(f"table {self.path} is not partitioned")
-        return self._write(rows, "partitions", tag)
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one write of evenly sized files."""
-        rows = self.read()
-        self.replace(rows if self.partition_by else rows.hint("rebalance"))
-
-    def expired_folders(self) -> list[str]:
-        """The folders of failed and fully superseded writes, which no new reader will open."""
-        writes = self.writes()
-        if not writes:
-            return []
-        current = [f"{folder}/" for folder in self._current_folders(writes)]
-        return [
-            write.folder
-            for write in self._started_writes()
-            if write.number < writes[-1].number
-            and not any(folder.startswith(f"{write.folder}/") for folder in current)
-        ]
+        if not self.has_batch(tag):
+            current = self._files.glob(self.path, f"{{part-*,*=*,{_SCHEMA_FILE}}}")
+            self._write(self._clustered(rows), current, tag)
+
+    def upsert(self, touched: TouchedKeys, rows: DataFrame, tag: str | None = None) -> None:
+        """Put ``rows`` in place of those with a touched key, rewriting only the files with one."""
+        if not self.exists() or self.has_batch(tag):
+            return self.append(rows, tag)
+        located = touched.narrow(self.read()).withColumn("_file", F.input_file_name())
+        files = [row[0] for row in touched.within(located).select("_file").distinct().collect()]
+        merged = touched.outside(self.read(files)).union(self._clustered(self._conforming(rows)))
+        self._write(merged, list(map(unquote, files)), tag)
 
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 
-    def _describe(self, name: str) -> Write:
-        number, mode, tag = _WRITE_NAME.fullmatch(name).groups()
-        return Write(int(number), mode, tag, f"{self.path}/{name}")
-
-    def _started_writes(self) -> list[Write]:
-        return [self._describe(name) for name in self._files.children(self.path, "write=*")]
-
-    def _schema_after(self, write: Write) -> StructType:
-        text = self._files.read_text(f"{write.folder}/{_SCHEMA_FILE}")
-        return StructType.fromJson(json.loads(text))
-
-    def _current_folders(self, writes: Sequence[Write]) -> list[str]:
-        """The folders to read: back to the last full replacement, less the replaced partitions."""
-        folders: list[str] = []
-        replaced: set[str] = set()
-        for write in reversed(writes):
-            if replaced or write.mode == "partitions":
-                names = self._files.children(write.folder, "*=*")
-                folders += [f"{write.folder}/{name}" for name in names if name not in replaced]
-                if write.mode == "partitions":
-                    replaced.update(names)
-            else:
-                folders.append(write.folder)
-            if write.mode == "replace":
-                break
-        return folders
-
-    def _write(self, rows: DataFrame, mode: str, tag: str | None) -> int:
-        if tag and not _TAG.fullmatch(tag):
-            raise ValueError(f"a tag consists of letters, digits, '.', '_' and '-', unlike {tag!r}")
-        if tag and (finished := self.write_with(tag)):
-            return finished.number
-        schema = rows.schema.toNullable()
-        if mode != "replace" and (writes := self.writes()):
-            schema = _extended(self._schema_after(writes[-1]), schema)
-        number = max((write.number for write in self._started_writes()), default=0) + 1
-        folder = f"{self.path}/write={number:06d}-{mode}" + (f"-{tag}" if tag else "")
-        # A write without rows may leave no data file to take the schema from.
-        self._files.create_text(f"{folder}/{_SCHEMA_FILE}", schema.json())
-        if self.partition_by:
-            # Unlike a repartition, a rebalance spreads a large partition over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+    def _schema(self) -> StructType:
+        if not self.exists():
+            raise MissingTableError(f"table {self.path} has never been written")
+        return StructType.fromJson(json.loads(self._files.read_text(f"{self.path}/{_SCHEMA_FILE}")))
+
+    def _conforming(self, rows: DataFrame) -> DataFrame:
+        if not self.exists():
+            return rows
+        stored = {field.name: field.dataType.simpleString() for field in self._schema()}
+        if dict(rows.dtypes) != stored:
+            raise ValueError(f"table {self.path} has the columns {stored}, not {dict(rows.dtypes)}")
+        return rows.select(*stored)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        # Unlike a repartition, a rebalance spreads a large partition over many tasks.
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _write(self, rows: DataFrame, replaces: list[str], tag: str | None) -> None:
+        name = uuid.uuid4().hex
+        draft = f"{self.path}/_drafts/{name}"
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS).mode("append")
-        writer.partitionBy(*self.partition_by).save(folder)
-        return number
-
-
-def _extended(stored: StructType, added: StructType) -> StructType:
-    """The stored columns followed by the new ones; a column cannot change its type."""
-    fields = {field.name: field for field in stored}
-    for field in added:
-        if fields.setdefault(field.name, field).dataType != field.dataType:
-            raise ValueError(f"column {field.name} is stored as {stored[field.name].dataType}")
-    return StructType(list(fields.values()))
+        writer = rows.write.format(self.file_format).option("ignoreNullFields", False)
+        writer.partitionBy(*self.partition_by).save(draft)
+        self._files.create_text(f"{draft}/{_SCHEMA_FILE}", rows.schema.toNullable().json())
+        self._files.create_text(f"{draft}/{_REPLACES_FILE}", json.dumps(replaces))
+        self._files.move(draft, f"{self.path}/_ready/{tag or name}")
+        self._move_in()
+
+    def _move_in(self) -> None:
+        """Move a finished draft in. If that was cut short, whoever comes next completes it."""
+        files, path = self._files, self.path
+        for name in files.children(f"{path}/_ready", "*"):
+            draft = f"{path}/_ready/{name}"
+            for number, old in enumerate(json.loads(files.read_text(f"{draft}/{_REPLACES_FILE}"))):
+                files.move_once(old, f"{path}/_replaced/{name}/{number}")
+            files.move_data(draft, path)
+            files.move_once(f"{draft}/{_SCHEMA_FILE}", f"{path}/{_SCHEMA_FILE}")
+            files.move_once(draft, f"{path}/_batches/{name}")

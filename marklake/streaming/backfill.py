@@ -12,13 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marklake.sources.filesystem import FileSystem
+from marklake.sources.filesystem import DATA_NAMES, FileSystem
 
 WAVES = 3
 
-# Names that Spark reads; the others are its markers and checksums.
-_DATA_NAMES = "[!_.]*"
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -57,7 +54,7 @@ def backfill(
 ) -> None:
     """Release the waiting files of all feeds in ``waves``, and run the job once for each."""
     files = FileSystem(spark, feeds[0].root)
-    waiting = {feed: files.children(feed.waiting, _DATA_NAMES) for feed in feeds}
+    waiting = {feed: files.children(feed.waiting, DATA_NAMES) for feed in feeds}
     for wave in range(waves):
         for feed, names in waiting.items():
             files.make_folder(feed.inbox)
@@ -70,7 +67,7 @@ def _write_waves(rows: DataFrame, wave: Column, root: str) -> Feed:
     """Write one folder per wave, in one scan and without a shuffle."""
     feed = Feed(root)
     rows.withColumn("wave", F.lpad(wave, 4, "0")).write.partitionBy("wave").parquet(feed.waiting)
-    if not FileSystem(rows.sparkSession, root).children(feed.waiting, _DATA_NAMES):
+    if not FileSystem(rows.sparkSession, root).children(feed.waiting, DATA_NAMES):
         # An empty archive still gets one batch, so that the job creates its tables.
         rows.write.parquet(f"{feed.waiting}/wave=0000")
     return feed

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marklake.sources.inputs import local_rows
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -18,11 +20,14 @@ def for_each_batch(
     After a crash Spark offers the unfinished batch again, and it gets the same tag. A table skips
     a write whose tag it has, so just the writes that were missing happen.
     """
-    context = stream.sparkSession.sparkContext
+    spark = stream.sparkSession
 
     def handle_tagged(batch: DataFrame, batch_id: int) -> None:
+        # A stream with state runs without adaptive execution, which splits hot keys. The union
+        # brings the batch back into the caller's session, where it is on.
+        rows = local_rows(spark, [], batch.schema).union(batch)
         # The id is kept in the progress folder, so a stream started afresh reuses no tag.
-        handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
+        handle(rows, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(handle_tagged).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

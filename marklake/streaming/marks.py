@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marklake.functions.clock import timestamp
-from marklake.operators.bronze import RECORD_KEY, as_versions, earliest_sightings
-from marklake.operators.keyed import having_keys, key_set, upsert
-from marklake.operators.silver import build_silver
+from marklake.operators.bronze import RECORD_KEY, as_versions, earlier_versions
+from marklake.operators.keyed import TouchedKeys
 from marklake.operators.validation import invalid_rows, valid_rows
-from marklake.plans.lake import Lake, merge_into_bronze
+from marklake.plans.lake import Lake, merge_into_bronze, upsert_silver, with_submission_id
 from marklake.plans.steps import concurrently
 from marklake.sources.inputs import watch_input
 from marklake.sources.mark_sheets import watch_landing_folder
 from marklake.sources.scratch import cached
-from marklake.sources.tables import Table
 from marklake.streaming.batches import for_each_batch
 
 
@@ -31,7 +28,7 @@ def stream_into_bronze(
             concurrently(
                 lake.spark,
                 lambda: merge_into_bronze(lake, valid_rows(sheets), tag),
-                lambda: lake.quarantine.append(invalid_rows(sheets), tag),
+                lambda: lake.quarantine.append(with_submission_id(invalid_rows(sheets)), tag),
             )
 
     arriving = watch_landing_folder(lake.spark, landing, files_per_batch)
@@ -48,23 +45,16 @@ def stream_into_silver(
     """Keep silver current from files of submissions that may arrive in any order.
 
     A late row can show that the version in force is older than it seemed, and so bring back one
-    that had lost. Therefore every sighting of a version is kept, and each batch decides anew, for
-    just the records that it touches, which version is in force.
+    that had lost. Therefore bronze also gets a version again if it turns up earlier. Batch loads
+    use the same history, so neither way of loading undoes a correction that came by the other.
     """
-    sightings = Table(lake.spark, f"{lake.root}/sightings", ("semester",))
 
-    def upsert_silver(submissions: DataFrame, tag: str) -> None:
+    def merge(submissions: DataFrame, tag: str) -> None:
         valid = valid_rows(submissions)
-        _, touched, stored = concurrently(
-            lake.spark,
-            lambda: sightings.append(as_versions(valid), tag),
-            lambda: key_set(valid, RECORD_KEY),
-            lambda: lake.silver.read_partitions_of(valid),
-        )
-        rivals = having_keys(sightings.read_partitions_of(valid), touched)
-        records = build_silver(earliest_sightings(rivals))
-        records = records.withColumn("silver_processed_at", timestamp())
-        lake.silver.replace_partitions(upsert(stored, touched, records), tag)
+        touched = TouchedKeys(valid, RECORD_KEY)
+        stored = touched.within(lake.bronze.read()) if lake.bronze.exists() else None
+        lake.bronze.append(earlier_versions(as_versions(valid), stored), tag)
+        upsert_silver(lake, touched)
 
     arriving = watch_input(lake.spark, inbox, "submissions", files_per_batch)
-    return for_each_batch(arriving, progress, upsert_silver, every)
+    return for_each_batch(arriving, progress, merge, every)

@@ -1,4 +1,8 @@
-"""Sending and counting notifications as calls and receipts arrive. Nothing is dropped as late."""
+"""Sending and counting notification calls as they arrive.
+
+A copy of a call may come at any time, so there is no watermark and nothing is dropped as late. The
+ids that were seen are kept in Spark's state store, where a batch looks up just its own.
+"""
 
 from collections.abc import Sequence
 
@@ -6,44 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marklake.functions.clock import timestamp
 from marklake.operators.events import hourly_counts
-from marklake.operators.inbox import unread_counts
-from marklake.operators.keyed import having_keys, join_unique, key_set, union_all, upsert
-from marklake.plans.notifications import Outbox, send_events
-from marklake.plans.steps import concurrently
+from marklake.operators.keyed import TouchedKeys
+from marklake.plans.notifications import Outbox, send_calls
 from marklake.sources.inputs import watch_input
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
 from marklake.streaming.batches import for_each_batch
 
-_NOTIFICATION_FACTS = ("notification_id", "recipient_id", "created_at", "is_read")
-_RECEIPT_FACTS = ("notification_id", "recipient_id", "action", "received_at")
-
-
-class HandledCalls:
-    """The calls that a stream has dealt with.
-
-    A copy may come at any time, so no watermark could ever clear their ids from a state store.
-    They are kept in a table instead, sorted by time. Copies of a call have the same time, so a
-    batch reads only the part of the table within its own time span.
-    """
+# The copies of a call are first thinned in so many lanes, since one call may flood the log.
+_LANES = 1024
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, sort_by=("occurred_at",))
 
-    def unseen(self, events: DataFrame) -> DataFrame:
-        """The events whose call no earlier batch has handled."""
-        if not self.table.exists():
-            return events
-        first, last = events.agg(F.min("occurred_at"), F.max("occurred_at")).first()
-        in_span = F.col("occurred_at").between(timestamp(first), timestamp(last))
-        known = self.table.read().where(in_span).select("event_id")
-        return join_unique(events, known, ["event_id"], "anti")
-
-    def add(self, calls: DataFrame, tag: str) -> None:
-        """Record calls as the last write of their batch, so that a repeat finds them unseen."""
-        self.table.append(calls.select("event_id", "occurred_at"), tag)
+def watch_calls(
+    spark: SparkSession, inbox: str, files_per_batch: int | None, kinds: Sequence[str] = ()
+) -> DataFrame:
+    """Stream each call that reaches ``inbox`` once; with ``kinds``, only the calls of those."""
+    events = watch_input(spark, inbox, "notify_events", files_per_batch)
+    wanted = events.where(F.col("kind").isin(*kinds)) if kinds else events
+    lane = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(_LANES))
+    thinned = wanted.withColumn("lane", lane).dropDuplicates(["event_id", "lane"])
+    return thinned.drop("lane").dropDuplicates(["event_id"])
 
 
 def stream_notifications(
@@ -55,13 +42,11 @@ def stream_notifications(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Send what arriving calls ask for, once per ``event_id`` however late a copy comes."""
-    handled = HandledCalls(outbox.spark, f"{outbox.root}/handled_calls")
 
-    def send(events: DataFrame, tag: str) -> None:
-        calls = send_events(outbox, handled.unseen(events), kinds, batch_tag=tag)
-        handled.add(calls, tag)
+    def send(calls: DataFrame, tag: str) -> None:
+        send_calls(outbox, calls, kinds, batch_tag=tag)
 
-    arriving = watch_input(outbox.spark, inbox, "notify_events", files_per_batch)
+    arriving = watch_calls(outbox.spark, inbox, files_per_batch, kinds)
     return for_each_batch(arriving, progress, send, every)
 
 
@@ -73,43 +58,10 @@ def stream_event_counts(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep ``counts`` at the number of distinct calls per hour and kind."""
-    handled = HandledCalls(counts.spark, f"{counts.path}_handled_calls")
-
-    def count(events: DataFrame, tag: str) -> None:
-        calls = checkpoint(handled.unseen(events.distinct()))
-        counts.replace(hourly_counts(calls, counts.read_if_written()), tag)
-        handled.add(calls, tag)
-
-    arriving = watch_input(counts.spark, inbox, "notify_events", files_per_batch)
-    return for_each_batch(arriving, progress, count, every)
-
-
-def stream_unread_counts(
-    counts: Table,
-    facts: Table,
-    notification_inbox: str,
-    receipt_inbox: str,
-    progress: str,
-    every: str | None = None,
-    files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Keep ``counts`` at each recipient's number of notifications and of unread ones.
-
-    A receipt may come long before its notification. So the few columns of both that matter are
-    kept in ``facts``, and each batch recounts just the recipients that it mentions.
-    """
-    spark = counts.spark
 
-    def recount(arrived: DataFrame, tag: str) -> None:
-        _, mentioned = concurrently(
-            spark, lambda: facts.append(arrived, tag), lambda: key_set(arrived, ["recipient_id"])
-        )
-        known = checkpoint(having_keys(facts.read(), mentioned))
-        notifications = known.where(F.isnull("action")).select(*_NOTIFICATION_FACTS)
-        recounted = unread_counts(notifications, known.select(*_RECEIPT_FACTS))
-        counts.replace(upsert(counts.read_if_written(), mentioned, recounted), tag)
+    def store(changed: DataFrame, tag: str) -> None:
+        changed = checkpoint(changed)
+        counts.upsert(TouchedKeys(changed, ["hour_start", "kind"]), changed.hint("rebalance"), tag)
 
-    sent = watch_input(spark, notification_inbox, "notifications", files_per_batch)
-    read = watch_input(spark, receipt_inbox, "read_receipts", files_per_batch)
-    arriving = union_all([sent.select(*_NOTIFICATION_FACTS), read.select(*_RECEIPT_FACTS)])
-    return for_each_batch(arriving, progress, recount, every)
+    totals = hourly_counts(watch_calls(counts.spark, inbox, files_per_batch))
+    return for_each_batch(totals, progress, store, every, output_mode="update")

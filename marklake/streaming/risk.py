@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marklake.functions.conditions import is_live
-from marklake.operators.keyed import first_per_key, having_keys, key_set, union_all
+from marklake.operators.keyed import TouchedKeys, first_per_key, union_all
 from marklake.operators.risk import level_changes, risk_timeline
-from marklake.operators.scores import PATCHABLE
+from marklake.operators.scores import PATCHABLE, standing_scores
 from marklake.sources.inputs import watch_input
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
@@ -20,36 +19,31 @@ def stream_risk_changes(
     scores: DataFrame,
     inbox: str,
     changes: Table,
-    journal: Table,
+    standing: Table,
     progress: str,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append a row to ``changes`` for every score request that moves a student's risk level.
 
-    Requests must arrive in ``request_id`` order and start from the stored ``scores``. Each batch
-    adds to ``journal`` where it left the students that it changed, so what it writes and sorts
-    grows with the batch and not with the store.
+    Requests must arrive in ``request_id`` order and start from the stored ``scores``. ``standing``
+    holds one row for each student whose score has changed since, so it does not grow with the log,
+    and a batch reads and rewrites only what concerns its own students.
     """
 
     def follow(requests: DataFrame, tag: str) -> None:
-        # The journal is written last, so a batch that it lacks still finds the state before it.
-        if journal.write_with(tag):
+        # The state is written last, so a batch that it lacks still finds the state before it.
+        if standing.has_batch(tag):
             return
-        standing = checkpoint(_standing_scores(scores, journal, requests))
-        timeline = checkpoint(risk_timeline(standing, requests))
+        involved = TouchedKeys(requests, ["student_id"])
+        known = [involved.within(standing.read())] if standing.exists() else []
+        before_any_request = F.lit(None).cast("bigint").alias("request_id")
+        stored = involved.within(standing_scores(scores))
+        states = union_all([stored.select(before_any_request, "score_id", *_STATE), *known])
+        before = first_per_key(states, ["student_id"], F.desc("request_id"), F.desc("score_id"))
+        timeline = checkpoint(risk_timeline(checkpoint(before), requests))
         changes.append(level_changes(timeline), tag)
-        states = timeline.select("request_id", *_STATE)
-        journal.append(first_per_key(states, ["student_id"], F.desc("request_id")), tag)
+        after = union_all([timeline.select("request_id", *_STATE), *known])
+        standing.upsert(involved, first_per_key(after, ["student_id"], F.desc("request_id")), tag)
 
     arriving = watch_input(scores.sparkSession, inbox, "score_requests")
     return for_each_batch(arriving, progress, follow, every)
-
-
-def _standing_scores(scores: DataFrame, journal: Table, requests: DataFrame) -> DataFrame:
-    """The latest state of each student with a request: from the journal, else from the store."""
-    before_any_request = F.lit(None).cast("bigint").alias("request_id")
-    states = scores.where(is_live()).select(before_any_request, "score_id", *_STATE)
-    if journal.exists():
-        states = union_all([states, journal.read()])
-    involved = having_keys(states, key_set(requests, ["student_id"]))
-    return first_per_key(involved, ["student_id"], F.desc("request_id"), F.desc("score_id"))

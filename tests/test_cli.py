@@ -6,8 +6,7 @@ import pytest
 from marklake.cli import main
 from marklake.plans.lake import Lake
 from marklake.queries.catalog import QUERIES
-from marklake.sources.tables import Table
-from tests.rows import HEADER, arrow_table, event, listed, request
+from tests.rows import HEADER, arrow_table, event, listed, receipt, request
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -49,34 +48,48 @@ def test_watching_loads_each_delivery_once(spark, tmp_path):
     assert listed(lake.bronze.read(), "student_id", "bronze_batch_id") == [(1, "20250101_000000")]
 
 
-def test_a_class_is_seeded_corrected_alerted_and_reported(spark, tmp_path):
+def test_an_alert_reaches_the_inbox_and_once_read_the_worklist(spark, tmp_path, capsys):
     def parquet(table, *rows):
         pq.write_table(arrow_table(table, list(rows)), tmp_path / table)
         return str(tmp_path / table)
 
-    def stored(name, *columns, file_format="parquet"):
-        return listed(Table(spark, f"{stores}/{name}", file_format=file_format).read(), *columns)
+    def run(*commands):
+        assert [main(command) for command in commands] == [0] * len(commands)
+
+    def follow_up():
+        return listed(QUERIES["advisor_worklist"](spark, stores), "email", "follow_up")
 
     stores, source = str(tmp_path / "stores"), tmp_path / "marks.csv"
     source.write_text(f"{HEADER}\n1,Ila,20,F,7,7,7,21,35,2.5,10,5\n1,Twin,20,F,1,1,1,1,1,1,1,1\n")
     new_name = parquet("student_requests", request(1, "patch", 1, name="Ila Vorn"))
     new_final = parquet("score_requests", request(1, "patch", 1, final_marks=4.5))
     calls = parquet("notify_events", event(1, "at_risk", {"students": [{"student_id": "2"}]}))
-    commands = [
+    run(
         ["seed", stores, str(source), "--domain", "uni.example"],
         ["apply", stores, "students", new_name],
         ["apply", stores, "scores", new_final],
-        ["alert", stores],
+    )
+    assert follow_up() == [("student1@uni.example", "not_alerted")]
+
+    inbox = str(tmp_path / "inbox")
+    run(
+        *[["alert", stores, "--batch", "monday"]] * 2,
         ["dispatch", stores, calls],
-        ["publish", stores, f"{stores}/reports"],
+        ["query", "recipient_inbox", "recipient_id=1", "--tables", stores, "--output", inbox],
+    )
+    assert listed(spark.read.parquet(inbox), "inbox_order", "notification_id", "title") == [
+        (1, 2, "⚠️ At-Risk Alert — Student 1"),
+        (2, 1, "✅ Result: PASS — 70.0/100"),
     ]
-    assert [main(command) for command in commands] == [0] * len(commands)
+    assert follow_up() == [("student1@uni.example", "unread")]
 
-    assert stored("students", "name", "email") == [("Ila Vorn", "student1@uni.example")]
-    assert stored("announcements", "body") == [
-        ("Student 1 is HIGH risk. Total score: 39.5. Please contact for support.",),
-        ("Student 1: total_score=70.0, grade=B, result=PASS.",),
-    ]
-    assert stored("notifications", "notification_id", "recipient_id") == [(1, "2")]
-    cards = stored("reports/student_report", "message", file_format="json")
-    assert cards == [("❌ FAILED — 39.5/100",)]
+    run(
+        ["read", stores, parquet("read_receipts", receipt(1, "1", 2, 0))],
+        ["publish", stores, f"{stores}/reports"],
+        ["enquire", stores, "1"],
+    )
+    assert follow_up() == [("student1@uni.example", "read")]
+    answer = capsys.readouterr().out.replace(" ", "")
+    assert "name|IlaVorn" in answer and "unread_count|1" in answer
+    cards = spark.read.json(f"{stores}/reports/student_report")
+    assert listed(cards, "message") == [("❌ FAILED — 39.5/100",)]

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marklake.operators.constraints import row_violations, score_constraints
+from marklake.operators.enquiries import enquire
 from marklake.operators.gold import grade_stats
-from marklake.operators.keyed import BROADCAST_ROWS, broadcast_if_small, join_unique
+from marklake.operators.keyed import BROADCAST_ROWS, TouchedKeys, broadcast_if_small, join_unique
 from marklake.operators.ordering import number_rows
 from marklake.operators.silver import silver_from_sheets
 from marklake.operators.validation import invalid_rows
-from marklake.queries import reports
+from marklake.queries import notifications, reports
 from marklake.sources.inputs import read_input
 from marklake.sources.tables import Table
 from tests.rows import NAN, arrow_table, listed, submission
@@ -94,5 +95,14 @@ def test_a_merge_opens_only_the_semesters_that_it_touches(spark, tmp_path):
     table = Table(spark, str(tmp_path), ("semester",))
     rows = spark.range(3).selectExpr("id", "string(id) AS semester")
     table.append(rows)
-    plan = plan_of(table.read_partitions_of(rows.where("id = 1")))
+    plan = plan_of(TouchedKeys(rows.where("id = 1"), rows.columns).within(table.read()))
     assert re.search(r"PartitionFilters: \[[^]]*semester[^]]* = 1", plan)
+    assert "EqualTo(id,1)" in plan
+
+
+def test_a_question_about_one_student_reaches_the_scans(spark, tables):
+    assert "EqualTo(student_id,7)" in plan_of(reports.pass_fail_report(spark, tables, 7))
+    inbox = notifications.recipient_inbox(spark, tables, recipient_id="7")
+    assert "EqualTo(recipient_id,7)" in plan_of(inbox)
+    stores = (read_input(spark, tables, name) for name in ("students", "scores", "notifications"))
+    assert len(re.findall(r"EqualTo\(\w+_id,7\)", plan_of(enquire(7, *stores)))) == 3

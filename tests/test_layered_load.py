@@ -1,14 +1,16 @@
 """The layered load from CSV files: corrections, replays, run modes, failures and restarts."""
 
+import hashlib
 import json
 
 import pyarrow.parquet as pq
 import pytest
 
-from marklake.plans.lake import Lake, audit_layers
+from marklake.plans.lake import Lake, audit_layers, merge_into_bronze, refresh_silver
 from marklake.plans.layered_load import LoadFailedError, load_rows, run_history, run_load
 from marklake.queries.layers import etl_run_modes
-from marklake.sources.mark_sheets import read_sheets
+from marklake.sources.mark_sheets import read_sheets, split_lines
+from marklake.sources.tables import Table
 from tests.rows import HEADER, arrow_table, day, frame, listed, submission
 
 # Made-up mark-sheet lines; the last is broken on purpose.
@@ -31,7 +33,7 @@ def csv_file(folder, name, *lines):
 
 def test_cells_bind_by_position_and_bad_ones_become_null(spark, tmp_path):
     # The lines are made up, and broken on purpose.
-    lines = ['007,"Vorn, ""Ila""",4.0, F ,"3,5",7d,1e1', "", "8", f"9,Bo,21{',x' * 30_000}"]
+    lines = ['007,"Vorn, ""Ila""",4.0, F ,"3,5",7d,1e1', "", "8", f"9,Bo,21{',x' * 2_000_000}"]
     sheets = read_sheets(spark, csv_file(tmp_path, "odd.csv", *lines), "2024-1", day(0))
     assert listed(sheets, *sheets.columns[:7]) == [
         (7, 'Vorn, "Ila"', None, " F ", None, None, 10.0),
@@ -55,6 +57,53 @@ def test_a_correction_holds_when_the_old_file_is_sent_again(lake, tmp_path):
     assert listed(lake.quarantine.read(), "errors") == [(errors,)]
 
 
+def test_surplus_cells_of_archived_lines_are_ignored(spark):
+    line = '1,"Vorn, Ila",20,"F,""x"",",1,2,3,4,5,6,7,"8,"' + ',"a,b"' * 2_000_000
+    cells = split_lines(frame(spark, "csv_lines", [{"line_id": 1, "line": line}]))
+    assert listed(cells, "name", "gender", "labs_attended") == [("Vorn, Ila", 'F,"x",', "8,")]
+
+
+def test_no_line_is_lost_when_a_delivery_grows_or_is_replayed(lake, tmp_path):
+    landing = tmp_path / "landing"
+    delivery = landing / "loaded_at=2025-01-01 00%3A00%3A00/semester=s/source_file=a"
+    delivery.mkdir(parents=True)
+    for name, lines, expected in [
+        ("1.csv", [FAILING, INVALID], (1, 1)),
+        ("2.csv", [OTHER, INVALID, " ", "junk"], (2, 3)),
+        ("2.csv", [OTHER, INVALID, " ", "junk"], (2, 3)),
+    ]:
+        csv_file(delivery, name, *lines)
+        run_load(lake, str(landing), run_mode="ingest_only")
+        assert (lake.staging.read().count(), lake.quarantine.read().count()) == expected
+
+
+def test_a_tiny_mark_is_hashed_as_it_is_written(spark, lake):
+    merge_into_bronze(lake, frame(spark, "submissions", [submission(1, 7, quiz1_marks=0.0005)]))
+    content = b"7|Ila Vorn|20|Female|0.0005|7.0|7.0|21.0|35.0|2.5|10|5|2024-2"
+    assert listed(lake.bronze.read(), "record_hash") == [(hashlib.md5(content).hexdigest(),)]
+
+
+def test_an_appeal_rewrites_two_partitions_and_shuffles_no_untouched_row(spark, lake, monkeypatch):
+    def load(*rows):
+        merge_into_bronze(lake, frame(spark, "submissions", list(rows)))
+        refresh_silver(lake)
+        return set(lake.silver.read().inputFiles())
+
+    def note_plan(table, rows, *rest):
+        if table == lake.silver:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(table, rows, *rest)
+
+    before = load(*(submission(n, n, semester=f"s{n % 2}", final_marks=n) for n in range(51)))
+    plans, write = [], Table._write
+    monkeypatch.setattr(Table, "_write", note_plan)
+    after = load(submission(99, 2, loaded=1, semester="s0", final_marks=50))
+    changed = {tuple(name.split("/")[-3:-1]) for name in before ^ after}
+    assert changed == {("semester=s0", "letter_grade=F"), ("semester=s0", "letter_grade=A")}
+    assert "Exchange" not in plans[0].partition("FileScan")[0]
+    assert lake.silver.read().count() == 51
+
+
 def test_a_stopped_run_is_logged_and_a_restart_finishes_it(spark, lake):
     earlier = frame(spark, "submissions", [submission(1, 1, 5), submission(2, 2, 5, "2024-1")])
     later = [submission(3, 1, 9, final_marks=50), submission(4, 1, 1, final_marks=0)]
@@ -71,7 +120,6 @@ def test_a_stopped_run_is_logged_and_a_restart_finishes_it(spark, lake):
         (1, 8.5, day(9)),
         (2, 7, day(5)),
     ]
-    assert listed(reopened.silver.read(after=1), "semester") == [("2024-2",)]
     log = listed(reopened.run_log.read(), "run_id", "status", "stages")
     assert [status for _, status, _ in log] == ["SUCCESS", "FAILED", "SUCCESS"]
     assert [(s["stage"], s["status"], s["error"]) for s in json.loads(log[1][2])] == [
@@ -88,7 +136,7 @@ def test_a_missing_file_changes_no_layer(lake, tmp_path):
 
 
 def test_a_lake_without_runs_has_an_empty_history(lake):
-    assert run_history(lake, {"bronze_rows": "bronze"}).collect() == []
+    assert run_history(lake).collect() == []
 
 
 def test_every_run_mode_does_its_own_stages(spark, tmp_path):

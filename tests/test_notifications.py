@@ -63,6 +63,18 @@ def test_results_and_alerts_are_worded_from_what_was_sent(spark):
     ]
 
 
+def test_numeric_ids_are_printed_as_sent_and_unknown_keys_are_skipped(spark):
+    entries = [f'{{"student_id" : {number} }}' for number in ("7.50", "1e3", "1E25", "-0")]
+    entries.append('{"x": 1, "x": "\\"student_id\\": 5,", "student_id": "9", "total_score": "1.0"}')
+    mistyped = ['[{"student_id": 1}, 2]', '{"student_id": 1}', '"[]"', "[null]"]
+    lists = [f"[{','.join(entries)}]", *mistyped]
+    calls = [event(n, "at_risk", f'{{"students": {text}}}') for n, text in enumerate(lists)]
+    interpreted = checkpoint(interpret_events(frame(spark, "notify_events", calls)))
+    assert listed(interpreted, "outcome") == [("accepted",), *[("rejected",)] * 4]
+    recipients = listed(notifications_of(interpreted), "entry_no", "recipient_id")
+    assert recipients == list(enumerate(["7.50", "1e3", "1E25", "-0", "9"]))
+
+
 def test_reading_all_covers_what_was_unread_and_there_at_the_time(spark):
     stored = [
         notification(1, "a", created=2),

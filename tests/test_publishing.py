@@ -1,7 +1,6 @@
 """What the notification and publishing jobs leave in their tables."""
 
 import json
-from pathlib import Path
 
 import pytest
 
@@ -48,20 +47,20 @@ def test_receipts_for_unknown_or_foreign_notifications_are_reported(spark, tmp_p
     stored = frame(spark, "notifications", [notification(1, "a"), notification(2, "b")])
     receipts = [receipt(1, "a", 1, 0), *[receipt(2, "a", 2, 0)] * 2, receipt(3, "a", 9, 0)]
     store = Store(spark, str(tmp_path), "notifications", stored)
-    not_found = Table(spark, str(tmp_path / "not_found"))
-    assert notifications.mark_read(store, frame(spark, "read_receipts", receipts), not_found) == 2
-    assert listed(not_found.read(), "receipt_id") == [(2,), (3,)]
+    assert notifications.apply_receipts(store, frame(spark, "read_receipts", receipts)) == 2
+    assert "changed" not in store.read().columns
+    assert listed(notifications.unmatched_receipts(store).read(), "receipt_id") == [(2,), (3,)]
     assert listed(store.read(), "notification_id", "is_read") == [(1, True), (2, False)]
 
 
 def test_publishing_again_replaces_every_report(spark, tmp_path):
     def documents(report):
-        folder = Path(Table(spark, str(tmp_path / report)).writes()[-1].folder)
-        texts = [part.read_text(encoding="utf-8") for part in folder.glob("part-*")]
-        return [json.loads(line) for text in texts for line in text.splitlines()]
+        return [json.loads(row.value) for row in spark.read.text(str(tmp_path / report)).collect()]
 
     rows = [score(1, 1), score(2, 2, **marks(0, 0, 0, 0, 0)), score(3, 3, is_deleted=True)]
-    publish_class_reports(frame(spark, "scores", rows), str(tmp_path))
+    for _ in range(2):
+        publish_class_reports(frame(spark, "scores", rows), str(tmp_path))
+    assert spark.read.json(str(tmp_path / "class_overview")).count() == 1
     assert documents("class_overview")[0]["performance_distribution"] == {"Good": 1, "Fail": 1}
     assert sorted(card["result"]["grade"] for card in documents("student_report")) == ["B", "F"]
 

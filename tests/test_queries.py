@@ -5,6 +5,9 @@ import pytest
 
 from marklake.queries.catalog import QUERIES
 from marklake.queries.layers_sql import SILVER
+from marklake.queries.notifications_sql import RECEIPTED
+from marklake.queries.stores_sql import SCORE_STORE_REPLAY
+from marklake.queries.streams_sql import TRACED_INBOXES
 from marklake.queries.subjects_sql import SUBJECT_STATS
 from tests.comparing import assert_matches_sql, assert_same_rows, bag, sql_of
 from tests.one_by_one import replay_profiles
@@ -102,3 +105,40 @@ def test_profile_outcomes_are_counted(name, results, tables):
     requests, _, outcomes = replayed_profiles(tables, None)
     counts = bag((request["op"], outcomes[request["request_id"]]) for request in requests)
     assert_same_rows(results[name].result().collect(), [(*key, n) for key, n in counts.items()])
+
+
+@pytest.mark.parametrize("name", ["inbox_stream"])
+def test_streamed_inboxes_match_their_sql_and_have_ids_of_their_own(name, results, tables):
+    inboxes = results[name].result()
+    assert_matches_sql(inboxes.drop("notification_id"), TRACED_INBOXES, tables)
+    rows = inboxes.collect()
+    named = pq.read_table(f"{tables}/read_receipts.parquet")["notification_id"].to_pylist()
+    assert len({row.notification_id for row in rows}) == len(rows)
+    assert {row.notification_id for row in rows if row.is_new}.isdisjoint(named)
+
+
+@pytest.mark.parametrize("name", ["student_enquiries"])
+def test_enquiries_are_answered_as_after_the_whole_logs(name, results, tables):
+    answers = results[name].result()
+    _, store, _ = replayed_profiles(tables, None)
+    for row in answers.collect():
+        is_live = store.get(row.student_id, {}).get("is_deleted") is False
+        profile = store[row.student_id] if is_live else {}
+        assert row[1:5] == (is_live, *map(profile.get, ("name", "email", "status")))
+    sql = f"""
+        SELECT student_id, grade IS NOT NULL AS has_score, total_score, grade, attendance_rate,
+            if(total_score >= 50, '✅ PASSED', '❌ FAILED') || ' with ' || total_score || '/100'
+                AS message, coalesce(total, 0) AS notification_count,
+            coalesce(unread, 0) AS unread_count, latest_notification_id
+        FROM (SELECT student_id FROM student_requests WHERE op = 'get'
+              UNION SELECT student_id FROM score_requests WHERE op = 'get')
+        LEFT JOIN ({SCORE_STORE_REPLAY}) USING (student_id)
+        LEFT JOIN (
+            SELECT recipient_id, count(*) AS total,
+                count(*) FILTER (WHERE NOT (is_read OR opened OR swept)) AS unread,
+                first(notification_id ORDER BY created_at DESC NULLS LAST, notification_id DESC)
+                    AS latest_notification_id
+            FROM {RECEIPTED} GROUP BY recipient_id
+        ) ON recipient_id = student_id::VARCHAR
+        WHERE student_id IS NOT NULL"""
+    assert_matches_sql(answers.drop("has_profile", "name", "email", "status"), sql, tables)

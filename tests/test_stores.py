@@ -1,16 +1,18 @@
 """The stores under logs that are dense with conflicts, against one request at a time."""
 
+import logging
 import random
 from unittest.mock import Mock
 
 import pytest
 
 from marklake.operators import profiles, scores, search
+from marklake.operators.records import with_patch_counts
 from marklake.operators.reports import top_students
 from marklake.plans import stores
+from marklake.plans.results import sync_scores
 from marklake.plans.seeding import read_lines, seed_stores
 from marklake.sources.scratch import checkpoint
-from marklake.sources.tables import Table
 from tests import one_by_one
 from tests.comparing import assert_same_rows
 from tests.rows import HEADER, NAN, day, frame, listed, request, score, sheet, student
@@ -47,7 +49,8 @@ def assert_profiles_replay(spark, stored, log):
     settled = checkpoint(profiles.settle_requests(students, frame(spark, "student_requests", log)))
     assert dict(listed(settled, "request_id", "outcome")) == outcomes
     columns = (*profiles.PROFILE_COLUMNS, "is_deleted", "patches_applied")
-    result = listed(profiles.apply_requests(students, settled), *columns)
+    applied = profiles.apply_requests(students, settled)
+    result = listed(with_patch_counts(applied, settled, "student_id"), *columns)
     assert_same_rows(result, [map(row.get, columns) for row in final.values()])
     return outcomes
 
@@ -69,7 +72,19 @@ def test_a_long_chain_of_handed_on_addresses_breaks_at_its_first_refusal(
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_contested_addresses_in_a_circle_too_large_for_one_task(spark):
+def test_more_partitions_bring_no_more_passes_over_a_chain_of_refusals(spark, configure, caplog):
+    stored = [student(n, f"{n}@post.example") for n in range(201)]
+    log = [request(n, "patch", n, email=f"{n - 1}@post.example") for n in range(1, 201)]
+    with caplog.at_level(logging.INFO, "marklake.operators.email_clashes"):
+        for partitions in ("3", "9"):
+            configure({"spark.sql.shuffle.partitions": partitions})
+            assert set(assert_profiles_replay(spark, stored, log).values()) == {"email_taken"}
+    assert [record.args for record in caplog.records if "passes" in record.msg] == [(2,), (2,)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_contested_addresses_in_a_circle_too_large_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr("marklake.operators.email_clashes._GROUPS_PER_PERIOD", 1)
     stored, log = contested_profile_log(2, 90, 24, 8)
     stored.append(student(100, "left@post.example"))
     log += [
@@ -114,6 +129,58 @@ def test_score_log_with_a_hot_student(spark, tmp_path):
     assert dict(listed(store.quarantine.read(), "request_id", "reason")) == refusals
 
 
+def test_a_score_log_gives_the_same_store_wherever_it_is_cut(spark, tmp_path):
+    draw = random.Random(8)
+    stored = [score(n, n % 10, final_marks=n) for n in range(20)]
+    log = [request(0, "delete", 1), request(1, "create", **sheet(1))]
+    log += [
+        request(n, draw.choice(OPS + ["delete"] * 4), **sheet(draw.randrange(12), final_marks=n))
+        for n in range(2, 50)
+    ]
+    final, outcomes = one_by_one.replay_scores(stored, log)
+
+    store = stores.Store(spark, str(tmp_path), "scores", frame(spark, "scores", stored))
+    for part in (log[:1], log[1:17], log[17:]):
+        change = stores.replay_scores(store, frame(spark, "score_requests", part))
+        assert set(listed(change.settled, "request_id", "outcome")) <= outcomes.items()
+    current = listed(scores.current_scores(store.read()), "student_id", "final_marks")
+    assert current == sorted((key, row["final_marks"]) for key, row in final.items())
+
+
+def test_every_job_leaves_all_scores_graded_and_the_same_columns(spark, tmp_path):
+    initial = frame(spark, "scores", [score(n, n) for n in (1, 2, 3)])
+    all_three = stores.Stores.at(spark, str(tmp_path), scores=initial)
+    store = all_three.scores
+    stores.soft_delete(store, frame(spark, "score_requests", [request(1, "delete", 3)]))
+    columns = store.read().dtypes
+
+    lines = frame(spark, "csv_lines", [{"line_id": 1, "line": "4,Ila,20,F,7,7,7,21,35,2.5,10,5"}])
+    summary = seed_stores(lines, all_three).class_summary
+    assert (summary["pass_count"], summary["pass_rate_pct"]) == (3, 100)
+    stores.patch_scores(store, frame(spark, "score_requests", [request(2, "patch", 1)]))
+    assert store.read().dtypes == columns and listed(store.read(), "grade") == [("B",)] * 4
+
+
+def test_syncing_again_changes_and_sends_nothing(spark, tmp_path):
+    initial = [score(1, 1), score(2, 2), score(3, 3, labs_attended=None), score(4, 4, True)]
+    all_three = stores.Stores.at(spark, str(tmp_path), scores=frame(spark, "scores", initial))
+    records = [submission(n, n, final_marks=35.25 if n == 2 else 35) for n in (1, 2, 3, 4)]
+    silver = frame(spark, "submissions", [*records, submission(9, 1, 0, "2023-1", final_marks=0)])
+    first, second = (sync_scores(silver, all_three, day(n)).counts for n in range(2))
+
+    assert first == {"created": 1, "updated": 2, "unchanged": 1, "notified": 2}
+    assert second == {"unchanged": 4, "notified": 0}
+    columns = ("score_id", "student_id", "total_score", "updated_at")
+    assert listed(all_three.scores.read(), *columns) == [
+        (1, 1, 70, None),
+        (2, 2, 70.25, day(0)),
+        (3, 3, 70, day(0)),
+        (4, 4, 70, None),
+        (5, 4, 70, None),
+    ]
+    assert listed(all_three.notifications.read(), "recipient_id") == [("2",), ("4",)]
+
+
 def test_successive_jobs_build_on_the_same_score_store(spark, tmp_path):
     store = stores.Store(spark, str(tmp_path), "scores")
     steps = [
@@ -159,9 +226,8 @@ def test_a_retry_finishes_the_writes_and_deletes_no_second_row(spark, tmp_path,
 def test_seeding_again_creates_and_sends_nothing(spark, tmp_path):
     texts = ["1, Ila ,20,Female,7,7,7,21,35,2.5,10,5", "1,Twin,20,Female,1,1,1,1,1,1,1,1", "S-2,Bo"]
     lines = frame(spark, "csv_lines", [{"line_id": n, "line": t} for n, t in enumerate(texts)])
-    students, marks = (stores.Store(spark, str(tmp_path), name) for name in ("students", "scores"))
-    outbox = Table(spark, str(tmp_path / "outbox"))
-    first, second = (seed_stores(lines, students, marks, outbox, "uni.example") for _ in range(2))
+    students, marks, outbox = all_three = stores.Stores.at(spark, str(tmp_path))
+    first, second = (seed_stores(lines, all_three, "uni.example") for _ in range(2))
 
     assert first.student_counts == first.score_counts == {"created": 1, "skipped": 1, "failed": 1}
     assert second.student_counts == second.score_counts == {"skipped": 2, "failed": 1}

@@ -6,15 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marklake.plans.lake import Lake
+from marklake.plans.lake import Lake, merge_into_bronze, refresh_silver
 from marklake.plans.notifications import Outbox
+from marklake.plans.stores import Store
 from marklake.sources.tables import Table
+from marklake.streaming.inboxes import stream_into_inboxes, stream_unread_counts
 from marklake.streaming.marks import stream_into_bronze, stream_into_silver
-from marklake.streaming.notifications import (
-    stream_event_counts,
-    stream_notifications,
-    stream_unread_counts,
-)
+from marklake.streaming.notifications import stream_event_counts, stream_notifications
 from marklake.streaming.risk import stream_risk_changes
 from tests.rows import (
     HEADER,
@@ -57,10 +55,9 @@ def crash_after_write(monkeypatch):
 
     def run(table, start):
         def write_then_fail(self, *arguments):
-            number = write(self, *arguments)
+            write(self, *arguments)
             if self.path == table.path:
                 raise OSError("the cluster went away")
-            return number
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="away"):
             patch.setattr(Table, "_write", write_then_fail)
@@ -103,15 +100,15 @@ def test_calls_are_counted_once_across_a_crash(
     assert listed(counts.read(), "*") == [(day(-400), "ping", 1, 0), (day(9), "ping", 2, 1)]
 
 
-@pytest.mark.parametrize("written", ["changes", "journal"])
+@pytest.mark.parametrize("written", ["changes", "standing"])
 def test_scores_carry_over_a_crash(spark, tmp_path, progress, arrive, crash_after_write, written):
     stored = frame(spark, "scores", [score(1, 7), score(2, 7)])
-    changes, journal = (Table(spark, str(tmp_path / name)) for name in ("changes", "journal"))
+    changes, standing = (Table(spark, str(tmp_path / name)) for name in ("changes", "standing"))
     first = [request(1, "delete", 7), request(2, "create", **sheet(8, final_marks=10))]
     inbox = arrive("score_requests", *first)
 
     def start():
-        return stream_risk_changes(stored, inbox, changes, journal, progress)
+        return stream_risk_changes(stored, inbox, changes, standing, progress)
 
     crash_after_write(Table(spark, str(tmp_path / written)), start)
     patches = [request(3, "patch", 7, final_marks=0), request(4, "patch", 8, midterm_marks=15)]
@@ -135,16 +132,123 @@ def test_a_late_row_brings_back_the_version_that_had_lost(spark, tmp_path, progr
     assert listed(lake.silver.read(), "letter_grade", "bronze_loaded_at") == [("A", day(2))]
 
 
+@pytest.mark.parametrize("resent_by", ["stream", "batch"])
+def test_neither_way_of_loading_undoes_a_correction_by_the_other(
+    spark, tmp_path, progress, arrive, resent_by
+):
+    def load(way, *rows):
+        if way == "stream":
+            stream_into_silver(lake, arrive("submissions", *rows), progress).awaitTermination()
+        else:
+            merge_into_bronze(lake, frame(spark, "submissions", list(rows)))
+            refresh_silver(lake)
+
+    lake = Lake(spark, str(tmp_path / "lake"))
+    corrected_by = "batch" if resent_by == "stream" else "stream"
+    load(corrected_by, submission(1, 7, 1, final_marks=10), submission(2, 7, 2, final_marks=50))
+    load(resent_by, submission(3, 7, 3, final_marks=10))
+    assert listed(lake.silver.read(), "letter_grade") == [("A",)]
+
+
+@pytest.mark.parametrize("written", ["counts_read_all", "counts", "counts_flags"])
+def test_unread_counts_carry_over_a_crash(
+    spark, tmp_path, progress, arrive, crash_after_write, written
+):
+    def start():
+        return stream_unread_counts(counts, sent, read, progress)
+
+    counts = Table(spark, str(tmp_path / "counts"))
+    sent = arrive("notifications", *(notification(n, "a", n) for n in range(1, 5)))
+    read = arrive("read_receipts")
+    start().awaitTermination()
+    arrive("read_receipts", receipt(1, "a", None, 2), receipt(2, "a", 2, 9), receipt(3, "a", 3, 9))
+    arrive("notifications", notification(5, "a", 1), notification(6, "a", 9, is_read=None))
+    crash_after_write(Table(spark, str(tmp_path / written)), start)
+    start().awaitTermination()
+    assert listed(counts.read(), "*") == [("a", 6, 1)]
+
+
+def test_inboxes_keep_their_ids_and_flags_across_a_crash(
+    spark, tmp_path, progress, arrive, crash_after_write
+):
+    def alert(number, occurred):
+        return event(number, "at_risk", {"students": [{"student_id": "7"}]}, occurred)
+
+    def start():
+        return stream_into_inboxes(store, calls, read, progress)
+
+    initial = [notification(1, "7", 9, is_read=None), notification(2, "7", 0)]
+    store = Store(spark, str(tmp_path), "notifications")
+    store.replace(frame(spark, "notifications", initial))
+    calls = arrive("notify_events", alert(10, 8))
+    read = arrive("read_receipts", receipt(1, "7", None, 5))
+    crash_after_write(store.table, start)
+    arrive("notify_events", alert(10, 8), alert(11, 4))
+    arrive("read_receipts", receipt(2, "7", 1, 0))
+    start().awaitTermination()
+    assert listed(store.read(), "notification_id", "event_id", "created_at", "is_read") == [
+        (1, None, day(9), True),
+        (2, None, day(0), True),
+        (3, 10, day(8), False),
+        (4, 11, day(4), True),
+    ]
+
+
+@pytest.mark.parametrize("job", ["risk", "unread", "sending", "counting"])
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(
+    spark, tmp_path, progress, arrive, monkeypatch, job
+):
+    def table(name):
+        return Table(spark, str(tmp_path / name))
+
+    def run(numbers):
+        if job == "risk":
+            stored = frame(spark, "scores", [score(n, n) for n in range(20)])
+            patches = (request(n, "patch", n % 20, final_marks=n % 50) for n in numbers)
+            inbox = arrive("score_requests", *patches)
+            written = table("changes"), table("standing")
+            query = stream_risk_changes(stored, inbox, *written, progress)
+        elif job == "unread":
+            sent = arrive("notifications", *(notification(n, "desk") for n in numbers if n < 20))
+            receipts = (receipt(n, "desk", n % 9 or None, -1) for n in numbers)
+            read = arrive("read_receipts", *receipts)
+            query = stream_unread_counts(table("counts"), sent, read, progress)
+        else:
+            calls = (event(n, "at_risk", {"students": []}, n % 5) for n in numbers)
+            inbox = arrive("notify_events", *calls)
+            if job == "sending":
+                query = stream_notifications(Outbox(spark, str(tmp_path)), inbox, progress)
+            else:
+                query = stream_event_counts(table("counts"), inbox, progress)
+        query.awaitTermination()
+
+    def stored_rows_opened_by(numbers):
+        def counting_read(*arguments):
+            opened.append(read(*arguments).count())
+            return read(*arguments)
+
+        opened, read = [], Table.read
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "read", counting_read)
+            run(numbers)
+        return sum(opened)
+
+    run(range(200))
+    early = stored_rows_opened_by([9000, 9004])
+    run(range(200, 2000))
+    assert stored_rows_opened_by([18000, 18004]) <= 1.5 * early
+
+
 def test_receipts_may_come_before_their_notifications(spark, tmp_path, progress, arrive):
-    counts, facts = (Table(spark, str(tmp_path / name)) for name in ("counts", "facts"))
+    counts = Table(spark, str(tmp_path / "counts"))
     early = [receipt(1, "a", 1, 0), receipt(2, "a", None, 1), receipt(3, "stranger", 3, 0)]
     inboxes = arrive("notifications"), arrive("read_receipts", *early)
-    stream_unread_counts(counts, facts, *inboxes, progress).awaitTermination()
+    stream_unread_counts(counts, *inboxes, progress).awaitTermination()
     assert counts.read().collect() == []
 
     created = {1: 5, 2: 1, 3: 5, 4: None}
     arrive("notifications", *(notification(n, "a", when) for n, when in created.items()))
-    stream_unread_counts(counts, facts, *inboxes, progress).awaitTermination()
+    stream_unread_counts(counts, *inboxes, progress).awaitTermination()
     assert listed(counts.read(), "*") == [("a", 4, 1)]
 
 

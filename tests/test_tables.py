@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+import itertools
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -7,6 +8,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
+from marklake.operators.keyed import TouchedKeys
+from marklake.sources.filesystem import FileSystem
 from marklake.sources.scratch import checkpoint, new_workspace, shared_folder
 from marklake.sources.tables import MissingTableError, Table
 from tests.rows import listed
@@ -19,27 +22,29 @@ def grades(spark, *rows):
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     table = Table(spark, str(tmp_path / "absent"))
-    assert not table.exists() and table.read_if_written() is None
+    assert not table.exists()
     with pytest.raises(MissingTableError):
         table.read()
 
 
-def test_replacing_changes_the_schema_and_spares_earlier_readers(spark, tmp_path):
+def test_a_plain_reader_sees_just_the_replacement_and_other_files_stay(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.sql("SELECT 1 AS old"))
-    before = table.read()
-    table.replace(before.selectExpr("string(old + 1) AS new"))
-    assert (listed(table.read(), "*"), table.read().columns) == ([("2",)], ["new"])
-    assert listed(before, "old") == listed(table.read(until=1), "old") == [(1,)]
+    (tmp_path / "_notes.txt").write_text("mine")
+    table.replace(table.read().selectExpr("string(old + 1) AS new"))
+    for rows in (table.read(), spark.read.parquet(table.path)):
+        assert (listed(rows, "*"), rows.columns) == ([("2",)], ["new"])
+    assert (tmp_path / "_notes.txt").exists()
 
 
-def test_appending_keeps_every_column_and_refuses_another_type(spark, tmp_path):
+def test_appending_needs_the_columns_of_the_table(spark, tmp_path):
     table = Table(spark, str(tmp_path))
-    table.append(spark.sql("SELECT 1 AS id, 'a' AS old"))
-    table.append(spark.sql("SELECT 'b' AS new, 2 AS id"))
-    with pytest.raises(ValueError, match="column id is stored as"):
-        table.append(spark.sql("SELECT '3' AS id"))
-    assert listed(table.read(), "*") == [(1, "a", None), (2, None, "b")]
+    table.append(spark.sql("SELECT 1 AS id, 'a' AS name"))
+    table.append(spark.sql("SELECT 'b' AS name, 2 AS id"))
+    for columns in ("'3' AS id, 'c' AS name", "3 AS id", "3 AS id, 'c' AS name, 0 AS more"):
+        with pytest.raises(ValueError, match="has the columns"):
+            table.append(spark.sql(f"SELECT {columns}"))
+    assert listed(table.read(), "*") == [(1, "a"), (2, "b")]
 
 
 def test_a_failed_write_leaves_the_rows_and_its_tag_unused(spark, tmp_path):
@@ -47,27 +52,42 @@ def test_a_failed_write_leaves_the_rows_and_its_tag_unused(spark, tmp_path):
     table.append(spark.sql("SELECT 1L AS id"))
     with pytest.raises(PySparkException):
         table.replace(spark.range(4).selectExpr("if(id = 3, raise_error('lost'), id) AS id"), "b2")
-    assert listed(table.read(), "id") == [(1,)]
+    assert listed(table.read(), "id") == listed(spark.read.parquet(table.path), "id") == [(1,)]
 
     for _ in range(2):
         table.append(spark.sql("SELECT 2L AS id"), "b2")
     assert listed(table.read(), "id") == [(1,), (2,)]
-    assert [Path(folder).name for folder in table.expired_folders()] == ["write=000002-replace-b2"]
 
 
-def test_replacing_partitions_empties_their_folders_and_keeps_the_others(spark, tmp_path):
-    table = Table(spark, str(tmp_path), ("semester", "letter"))
-    table.replace(grades(spark, (1, "007", "F"), (2, "", "A"), (3, "a/b=[c]{d}*", "B")))
-    table.replace_partitions(grades(spark, (1, "007", "C")))
-    table.append(grades(spark, (4, "007", "A")))
-    expected = [(1, "007", "C"), (2, "", "A"), (3, "a/b=[c]{d}*", "B"), (4, "007", "A")]
-    assert listed(table.read(), "*") == expected
-    assert listed(table.read_partitions_of(grades(spark, (9, "", "F"))), "id") == [(2,)]
-    assert table.expired_folders() == []
-
-    table.compact()
+@pytest.mark.parametrize("moves_before_the_crash", range(7))
+def test_a_write_that_was_cut_short_while_moving_in_is_completed(
+    spark, tmp_path, monkeypatch, moves_before_the_crash
+):
+    table = Table(spark, str(tmp_path), ("semester",))
+    table.replace(grades(spark, (1, "a", "F"), (2, "b", "F")))
+    move_once, moves = FileSystem.move_once, itertools.count()
+
+    def move_or_crash(*arguments):
+        if next(moves) == moves_before_the_crash:
+            raise OSError("the cluster went away")
+        move_once(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FileSystem, "move_once", move_or_crash)
+        table.replace(grades(spark, (3, "a", "A"), (4, "c", "A")), "second")
+    assert listed(table.read(), "id") == [(3,), (4,)] and table.has_batch("second")
+
+
+def test_an_upsert_rewrites_only_the_files_with_a_touched_key(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "100% [draft]"), ("semester", "letter"))
+    odd = "a/b=[c]{d}* +%41é"
+    table.replace(grades(spark, (1, odd, "F"), (2, odd, "F"), (3, "007", "B"), (4, "", "A")))
+    spared = {name for name in table.read().inputFiles() if "=007" in name}
+    changes = grades(spark, (1, odd, "C"), (4, "", "B"), (5, "007", "B"))
+    table.upsert(TouchedKeys(changes, ["id", "semester"]), changes)
+    expected = [(1, odd, "C"), (2, odd, "F"), (3, "007", "B"), (4, "", "B"), (5, "007", "B")]
     assert listed(table.read(), "*") == expected
-    assert len(table.expired_folders()) == 3
+    assert spared < set(table.read().inputFiles())
 
 
 def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
