@@ -15,7 +15,7 @@ from marklake.plans.seeding import read_lines, seed_stores
 from marklake.sources.scratch import checkpoint
 from tests import one_by_one
 from tests.comparing import assert_same_rows
-from tests.rows import HEADER, NAN, day, frame, listed, request, score, sheet, student
+from tests.rows import HEADER, NAN, day, frame, listed, request, score, sheet, student, submission
 
 OPS = ["create"] * 4 + ["patch"] * 5 + ["delete", "get", "put"]
 
