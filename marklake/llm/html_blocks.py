@@ -67,6 +67,7 @@ class Block(NamedTuple):
     """A run of text between block boundaries, and the innermost block element around it."""
 
     text: str
+    chars: int
     tag: str
     classes: str
     is_link: bool
@@ -137,8 +138,9 @@ class _Scanner:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                around, is_link = self._open_blocks[-1], 3 * self._link_chars >= 2 * len(text)
-                self.blocks.append(Block(text, around.tag, around.classes, is_link, False))
+                tag, classes, *_ = self._open_blocks[-1]
+                is_link = 3 * self._link_chars >= 2 * len(text)
+                self.blocks.append(Block(text, len(text), tag, classes, is_link, False))
             self._pieces, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -210,10 +212,10 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 def _interpret(blocks: list[Block], elements: list[_Element]) -> Page:
     """Mark the furniture and pick the declared article."""
-    chars = _summer(len(block.text) for block in blocks)
+    chars = _summer(block.chars for block in blocks)
     headlines = _summer(block.tag == "h1" for block in blocks)
     main = max((one for one in elements if one.role == _MAIN), key=chars, default=None)
-    page_chars = sum(len(block.text) for block in blocks)
+    page_chars = sum(block.chars for block in blocks)
 
     def wraps_content(element: _Element) -> bool:
         holds_main = main and element.first <= main.first and main.end <= element.end
@@ -233,7 +235,7 @@ def _interpret(blocks: list[Block], elements: list[_Element]) -> Page:
         if in_furniture or (in_header[at] and not (in_content[at] and block.tag in HEADINGS)):
             blocks[at] = block._replace(is_furniture=True)
 
-    free_chars = _summer(0 if block.is_furniture else len(block.text) for block in blocks)
+    free_chars = _summer(0 if block.is_furniture else block.chars for block in blocks)
     page_free_chars = free_chars(_Element("", "", _PLAIN, 0, len(blocks)))
     # A small article without a headline is a teaser for another page.
     articles = [

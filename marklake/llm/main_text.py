@@ -28,6 +28,7 @@ from marklake.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Page, parse_pa
 from marklake.llm.suffix_array import long_substrings
 from marklake.llm.url_filter import host_of
 from marklake.operators.keyed import join_unique
+from marklake.sources.scratch import checkpoint
 
 _PARSED = "stream bigint, tokens array<bigint>, widths array<int>, packed binary"
 
@@ -64,8 +65,8 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
         unpack = zstandard.ZstdDecompressor().decompress
         results = []
         for packed, repeats, host_pages in zip(*(field.to_pylist() for field in rows.flatten())):
-            blocks, *layout = json.loads(unpack(packed))
-            page = Page([Block(*block) for block in blocks], *layout)
+            fields, *layout = json.loads(unpack(packed))
+            page = Page([Block(*block) for block in zip(*fields)], *layout)
             results.append(_assemble(page, repeats or [], host_pages or 1, repetition))
         counts = dict.fromkeys(["n_chars", "n_repeated_chars", "n_other_chars"], pa.int64())
         return pa.array(results, pa.struct({"text": pa.string(), **counts}))
@@ -80,21 +81,21 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     # Parsing again is cheaper than storing every parsed page between the two uses.
     packed = with_fields(pages, F.struct(parsed.alias(name))).drop("html")
     packed = packed.withColumn(name, F.col(name).dropFields("tokens", "widths"))
-    repeats = _repeats(streams, repetition)
+    repeats = checkpoint(_repeats(streams, repetition))
     return with_lookup(packed, F.col(name)["stream"], repeats, main_text).drop(name)
 
 
 def _parse_pages(rows: pa.StructArray) -> pa.Array:
     """Tokens are hashed with their host, so one suffix array can serve several small hosts."""
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=6).compress
     streams, tokens, widths, packed = [], [], [], []
     for host, html in zip(*(field.to_pylist() for field in rows.flatten())):
         page = parse_page(html)
         names = (f"{host}/{block.tag}/{block.text}".encode() for block in page.blocks)
         tokens.append(b"".join(map(xxhash.xxh3_64_digest, names)))
         streams.append(xxhash.xxh3_64_digest(tokens[-1]))
-        widths += [len(block.text) for block in page.blocks]
-        packed.append(pack(json.dumps(page, ensure_ascii=False).encode()))
+        widths += [block.chars for block in page.blocks]
+        packed.append(pack(_as_json(page)))
     sizes = np.array([len(stream) // 8 for stream in tokens])
     return struct_array(
         stream=np.frombuffer(b"".join(streams), np.int64),
@@ -104,6 +105,12 @@ def _parse_pages(rows: pa.StructArray) -> pa.Array:
     )
 
 
+def _as_json(page: Page) -> bytes:
+    """A page with its blocks field by field, and without the text that can never be kept."""
+    blocks = (block._replace(text="") if block.is_furniture else block for block in page.blocks)
+    return json.dumps([list(zip(*blocks)), *page[1:]], ensure_ascii=False, separators=",:").encode()
+
+
 def _repeats(streams: DataFrame, repetition: Repetition) -> DataFrame:
     """Per ``stream``: its ``repeats`` (position, length, pages) and the size of its host."""
 
@@ -112,20 +119,20 @@ def _repeats(streams: DataFrame, repetition: Repetition) -> DataFrame:
             hosts, keys, tokens, widths = part.flatten()
             columns = (tokens.flatten(), widths.flatten(), tokens.value_lengths())
             for found in long_substrings(*map(np.asarray, columns), repetition.min_chars):
-                places = struct_array(stream=keys.take(found.streams), position=found.positions)
                 yield pa.record_batch(
                     {
                         "host": hosts.take(found.streams[offsets_of(found.n_places)[:-1]]),
                         "substring": found.fingerprints,
                         "length": found.lengths,
                         "pages": found.n_streams,
-                        "places": list_array(found.n_places, places),
+                        "stream": list_array(found.n_places, keys.take(found.streams)),
+                        "position": list_array(found.n_places, found.positions.astype(np.int32)),
                     }
                 )
 
     schema = (
         "host string, substring bigint, length bigint, pages bigint, "
-        "places array<struct<stream: bigint, position: bigint>>"
+        "stream array<bigint>, position array<int>"
     )
     by_host = streams.hint("rebalance", "host").sortWithinPartitions("host")
     substrings = by_host.mapInArrow(list_substrings, schema)
@@ -133,7 +140,7 @@ def _repeats(streams: DataFrame, repetition: Repetition) -> DataFrame:
     repeated = totals.where(F.col("pages") >= repetition.min_pages)
     by_stream = (
         join_unique(substrings.drop("pages"), repeated, ["substring"], "inner")
-        .select("host", "length", "pages", F.inline("places"))
+        .select("host", "length", "pages", F.inline(F.arrays_zip("stream", "position")))
         .groupBy("stream", "host")
         .agg(F.collect_list(F.array("position", "length", "pages")).alias("repeats"))
     )
@@ -150,7 +157,7 @@ def _assemble(page: Page, repeats: list, host_pages: int, repetition: Repetition
             support[at] = max(support[at], pages)
     # A page's own text: a block on n pages gives each an n-th of its length.
     own = [
-        0 if block.is_furniture or block.is_link else len(block.text) / pages
+        0 if block.is_furniture or block.is_link else block.chars / pages
         for block, pages in zip(blocks, support)
     ]
     # If even the rarest text is on several pages, they are copies of one article.
@@ -179,11 +186,11 @@ def _assemble(page: Page, repeats: list, host_pages: int, repetition: Repetition
         is_prose |= bool(enclosure) and block.tag in PROSE_TAGS and not block.classes
         is_menu = block.is_link and not (enclosure and is_prose and block.tag != "li")
         if support[at] >= (template if belongs and is_prose else needed):
-            repeated_chars += len(block.text)
+            repeated_chars += block.chars
         elif belongs and not is_menu:
             kept.append(block.text)
         else:
-            other_chars += len(block.text)
+            other_chars += block.chars
     text = "\n".join(kept)
     return text, len(text), repeated_chars, other_chars
 
