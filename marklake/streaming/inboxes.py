@@ -17,7 +17,7 @@ from marklake.operators.ordering import number_slices, with_slice_positions
 from marklake.plans.notifications import highest_id
 from marklake.plans.steps import concurrently
 from marklake.plans.stores import Store
-from marklake.sources.inputs import local_rows, watch_input
+from marklake.sources.inputs import watch_input
 from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
 from marklake.streaming.batches import for_each_batch
@@ -43,17 +43,19 @@ def stream_into_inboxes(
     """
     spark = store.spark
     sweeps = _sweeps_beside(store.table)
-    id_counter = Table(spark, f"{store.table.path}_last_id")
     if not store.table.exists():
         store.replace(store.read())
-    ids_above = max(ids_above, highest_id(store.read()))
+    last_id = max(ids_above, highest_id(store.read()))
 
     def update(arrived: DataFrame, tag: str) -> None:
+        nonlocal last_id
+        # Even a batch that the store has must be read, or its calls would not count as seen.
         arrived = checkpoint(arrived)
+        if store.table.has_batch(tag):
+            return
         receipts = arrived.dropna(subset="action").select(*_RECEIPT_FACTS)
         events = arrived.dropna(subset="event_id").drop(*_RECEIPT_FACTS)
         calls = checkpoint(interpret_events(events))
-        last_id = max(ids_above, highest_id(id_counter.read()) if id_counter.exists() else 0)
         made = with_slice_positions(notifications_of(calls, "occurred_at"))
         numbered, count = number_slices(made, "place")
         added = as_sent(numbered).withColumns(
@@ -72,8 +74,7 @@ def stream_into_inboxes(
         changes = checkpoint(store.as_stored(union_all([newly_read, added])))
         store.quarantine.append(refused_events(calls), tag)
         store.table.upsert(TouchedKeys(changes, ["notification_id"]), changes, tag)
-        counter = [{"notification_id": last_id + count}]
-        id_counter.replace(local_rows(spark, counter, "notification_id bigint"), tag)
+        last_id += count
 
     receipts = watch_input(spark, receipt_inbox, "read_receipts", files_per_batch)
     calls = watch_calls(spark, call_inbox, files_per_batch)
