@@ -62,7 +62,8 @@ def _with_sure_clashes(actions: DataFrame) -> DataFrame:
         .dropna(subset="email")
     )
     holders = tenures.groupBy("email").agg(F.max(F.struct("until", student)).alias("holder"))
-    clashes = holds((request_id < F.col("holder.until")) & (student != F.col("holder.student_id")))
+    is_held = (request_id < F.col("holder.until")) & (student != F.col("holder.student_id"))
+    clashes = holds(F.col("action").isin("create", "patch") & is_held)
     return join_unique(actions, holders, ["email"]).select(*_ENTRY, clashes.alias("clashes"))
 
 
