@@ -10,12 +10,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marklake.llm import gru
 from marklake.llm.batches import expand, offsets_of, struct_array, vectorised
 from marklake.llm.columns import or_empty, with_fields
+from marklake.operators.keyed import broadcast_if_small, join_unique
+from marklake.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
 
@@ -24,6 +26,7 @@ WINDOW_BYTES = 96
 _WINDOWS_AT_ONCE = 512
 _WINDOWS_PER_TRAINING_STEP = 64
 _LEARNING_RATE = 0.03
+_DRAWS = 1 << 40
 
 # After lower-casing: a to z and the bytes of all non-ASCII characters.
 _IS_LETTER = np.isin(np.arange(gru.PADDING + 1), [*range(0x61, 0x7B), *range(0x80, 0x100)])
@@ -60,10 +63,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a language or a letter are passed over.
 
-    The sample is bounded: one excerpt of ``excerpt_chars`` from each of at most
-    ``documents_per_language`` documents per language and ``max_documents`` in all. Hashes of the
-    texts choose them, so the model does not depend on the order or partitioning of the rows. Every
-    language weighs the same in training. Raise ``units`` and ``steps`` for dozens of languages.
+    The sample is bounded: one excerpt of ``excerpt_chars`` from each of about
+    ``documents_per_language`` documents per language, and at most ``max_documents`` in all. Hashes
+    of the texts choose them, so the model does not depend on the order or partitioning of the rows.
+    Every language weighs the same. Raise ``units`` and ``steps`` for dozens of languages.
     """
     sample = _sample(labelled, documents_per_language, max_documents, excerpt_chars, seed)
     if not sample:
@@ -110,17 +113,23 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, per_language: int, most: int, chars: int, seed: int) -> list:
-    """At most ``most`` rows of (lang, excerpt), sorted."""
-    draw = F.xxhash64("text", F.lit(seed))
+    """At most ``most`` rows of (lang, excerpt), sorted.
+
+    Each language gets a limit for the hashes of its texts, so none is gathered in one task.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(_DRAWS))
+    even_share = per_language * _DRAWS / F.approx_count_distinct(draw)
+    limits = usable.groupBy("lang").agg(F.greatest(even_share, F.min(draw)).alias("limit"))
+    limits = checkpoint(limits)
     start = F.pmod(draw, F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return sorted(
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", draw.alias("draw"), F.substring("text", start, chars).alias("excerpt"))
-        .withColumn("place", place)
-        .where(F.col("place") <= per_language)
-        .orderBy("place", "lang")
-        .select("lang", "excerpt")
+        usable.select("lang", "text")
+        .transform(join_unique, broadcast_if_small(limits, limits.count()), ["lang"])
+        .where(draw <= F.col("limit"))
+        .select("lang", F.substring("text", start, chars).alias("excerpt"))
+        .distinct()
+        .orderBy(F.xxhash64("excerpt", "lang"))
         .take(most)
     )
 
