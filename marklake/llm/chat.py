@@ -131,7 +131,7 @@ def _calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataF
 def _in_levels() -> Column:
     """A message's calls with their topological ``level``, null on or behind a cycle.
 
-    This is Kahn's algorithm: each round gives its number to the calls that wait for no open call.
+    This is Kahn's algorithm: each step gives its number to the calls that wait for no open call.
     """
     calls = F.col("calls")
 
@@ -141,7 +141,7 @@ def _in_levels() -> Column:
         outside = F.array_except(uses, calls["id"])
         return record(call=call, position=position, uses=uses, outside=outside, level=level)
 
-    def next_round(nodes: Column, number: Column) -> Column:
+    def next_level(nodes: Column, number: Column) -> Column:
         def release(open_ids: Column) -> Column:
             def updated(node: Column) -> Column:
                 is_ready = node["level"].isNull() & ~F.arrays_overlap(node["uses"], open_ids)
@@ -154,7 +154,7 @@ def _in_levels() -> Column:
             F.size(still_open) > 0, let(F.array_compact(still_open["call"]["id"]), release)
         ).otherwise(nodes)
 
-    return F.aggregate(positions(F.size(calls)), F.transform(calls, unlevelled), next_round)
+    return F.aggregate(positions(F.size(calls)), F.transform(calls, unlevelled), next_level)
 
 
 def _faults(**conditions: Column) -> Column:

@@ -3,11 +3,17 @@
 _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _ASCII_LOWER = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
+
+def _runs(length: int, count: str) -> str:
+    """The first ``count`` runs of ``length`` consecutive ``words``, each as one string."""
+    run = f"list_aggregate(words[place:place + {length - 1}], 'string_agg', ' ')"
+    return f"list_transform(generate_series(1, {count}), lambda place: {run})"
+
+
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[place:place + 4], ' ') AS shingle
-    FROM (SELECT doc_id, {_WORDS.format(_ASCII_LOWER)} AS words FROM documents),
-        generate_series(1, greatest(len(words) - 4, 1)) AS places(place)
+    SELECT DISTINCT doc_id, unnest({_runs(5, "greatest(len(words) - 4, 1)")}) AS shingle
+    FROM (SELECT doc_id, {_WORDS.format(_ASCII_LOWER)} AS words FROM documents)
     WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id
@@ -44,8 +50,11 @@ WITH texts AS (
     GROUP BY doc_id
 ), by_windows AS (
     SELECT doc_id, count(DISTINCT place + step) AS covered FROM (
-        SELECT doc_id, place FROM texts, generate_series(1, len(words) - 7) AS places(place)
-        QUALIFY count(*) OVER (PARTITION BY doc_id, words[place:place + 7]) > 1
+        SELECT doc_id, place FROM (
+            SELECT doc_id, unnest(generate_series(1, len(words) - 7)) AS place,
+                unnest({_runs(8, "len(words) - 7")}) AS run
+            FROM texts)
+        QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
     ), range(8) AS steps(step)
     GROUP BY doc_id
 )

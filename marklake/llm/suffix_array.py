@@ -22,20 +22,20 @@ class Substrings(NamedTuple):
 def suffix_array(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts of all suffixes in order, and how many tokens each shares with the one before.
 
-    Ranks are refined by prefix doubling (Manber and Myers, 1993). The ranks of each round then
+    Ranks are refined by prefix doubling (Manber and Myers, 1993). The ranks of each step then
     give one binary digit of the common prefix lengths.
     """
     size = len(tokens)
-    rounds = [np.unique(tokens, return_inverse=True)[1]]
-    while rounds[-1].max(initial=0) < size - 1:
-        reach = 1 << (len(rounds) - 1)
-        pairs = rounds[-1] * (size + 1)
-        pairs[:-reach] += rounds[-1][reach:] + 1
-        rounds.append(np.unique(pairs, return_inverse=True)[1])
-    order = np.argsort(rounds.pop())
+    rankings = [np.unique(tokens, return_inverse=True)[1]]
+    while rankings[-1].max(initial=0) < size - 1:
+        reach = 1 << (len(rankings) - 1)
+        pairs = rankings[-1] * (size + 1)
+        pairs[:-reach] += rankings[-1][reach:] + 1
+        rankings.append(np.unique(pairs, return_inverse=True)[1])
+    order = np.argsort(rankings.pop())
     common = np.zeros(size, np.int64)
-    for level in reversed(range(len(rounds))):
-        ranks = np.append(rounds[level], -1)
+    for level in reversed(range(len(rankings))):
+        ranks = np.append(rankings[level], -1)
         common[1:] += (ranks[order[:-1] + common[1:]] == ranks[order[1:] + common[1:]]) << level
     return order, common
 
