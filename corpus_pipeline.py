@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marklake.llm import bpe
+from marklake.llm.batches import use_small_batches
 from marklake.llm.columns import or_empty
 from marklake.llm.decontamination import find_contamination
 from marklake.llm.language import identify_language, train_language_model
@@ -25,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The model learns from the documents that have a ``lang``. If none has, none can be identified.
     """
+    use_small_batches(spark)
     packed = docs.select("text", F.struct("*").alias("document"))
     identified = identify_language(packed, train_language_model(docs))
     labelled = F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred"))
@@ -34,11 +36,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the ``benchmark`` table."""
+    use_small_batches(spark)
     packed = docs.select("text", F.struct("*").alias("document"))
     checked = find_contamination(packed, read_table(spark, sf_dir, "benchmark"))
     return checked.where(~F.col("contaminated")).select("document.*")
@@ -52,8 +56,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``token_ids`` in place of the text; ``round_trips`` says that they decode to it."""
-    vocabulary = standard_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    use_small_batches(spark)
+    return bpe.round_trip(docs, standard_vocabulary()).select(
         "doc_id",
         "lang",
         "source",

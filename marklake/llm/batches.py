@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
@@ -16,12 +16,19 @@ SLICE_BYTES = 2 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python about a slice at a time; by default both sides buffer 64 MB."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 3 * SLICE_BYTES // 4)
+
+
 def vectorised(kernel: Callable[[pa.Array], pa.Array], column: Column, result_type: str) -> Column:
     """Apply ``kernel``, which returns one value per value, to ``bounded_slices`` of a column."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, bounded_slices(batch))
+        # The process outlives its task, and would keep this memory from the next one.
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = getattr(kernel, "__name__", "kernel")
     return F.arrow_udf(apply, result_type)(column)

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marklake.llm.batches import hash_bytes, list_array, vectorised
+from marklake.llm.batches import hash_bytes, list_array, struct_array, vectorised
 from marklake.llm.columns import or_empty, record, with_fields
 from marklake.llm.perfect_hash import PerfectHash, build_perfect_hash
 
@@ -27,7 +27,7 @@ from marklake.llm.perfect_hash import PerfectHash, build_perfect_hash
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A task remembers the ids of the pre-tokens it has met, and starts afresh beyond so many bytes.
-_MEMO_BYTES = 96 << 20
+_MEMO_BYTES = 80 << 20
 _BYTES_PER_MEMO_ENTRY = 140
 
 
@@ -41,6 +41,14 @@ class Vocabulary(NamedTuple):
     id_of_byte: list[int]
     merges: np.ndarray
 
+    def decode_ids(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        ids = lists.flatten()
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens)))
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        pieces = list_array(sizes, self.tokens.take(pc.if_else(is_known, ids, None)))
+        return pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
+
 
 def build_vocabulary(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Vocabulary:
     """Index a ranked vocabulary. It must hold all 256 single bytes; its ranks may have gaps."""
@@ -91,17 +99,20 @@ def decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are null if the ids are null or one of them is null or unknown. Every row stays, with its
     other columns; one called ``decoded`` is replaced.
     """
-    tokens = vocabulary.tokens
+    decoded = vectorised(vocabulary.decode_ids, F.col("token_ids"), "binary")
+    return with_fields(documents, record(decoded=decoded))
 
-    def decode_ids(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        sizes = lists.value_lengths().fill_null(0).to_numpy()
-        pieces = list_array(sizes, tokens.take(pc.if_else(is_known, ids, None)))
-        return pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
 
-    decoded = vectorised(decode_ids, F.col("token_ids"), "binary")
-    return with_fields(documents, record(decoded=decoded))
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python process per task in place of two."""
+    encoder = Encoder(vocabulary)
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode_texts(texts)
+        return struct_array(token_ids=ids, decoded=vocabulary.decode_ids(ids))
+
+    schema = "token_ids array<int>, decoded binary"
+    return with_fields(documents, vectorised(encode_and_decode, or_empty("text"), schema))
 
 
 class Encoder:

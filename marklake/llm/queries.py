@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marklake.llm import bpe
-from marklake.llm.batches import vectorised
+from marklake.llm.batches import use_small_batches, vectorised
 from marklake.llm.decontamination import find_contamination
 from marklake.llm.language import identify_language, train_language_model
 from marklake.llm.main_text import extract_main_text
@@ -57,9 +57,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         packed = (np.asarray(ids.values, "<u4") for ids in lists)
         return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
-    vocabulary = standard_vocabulary()
-    encoded = bpe.encode(read_documents(spark, folder), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    use_small_batches(spark)
+    return bpe.round_trip(read_documents(spark, folder), standard_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         vectorised(digest_ids, F.col("token_ids"), "string").alias("ids_sha256"),
@@ -81,6 +80,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its group of near duplicates, and keep the first of each."""
+    use_small_batches(spark)
     return group_near_duplicates(read_documents(spark, folder))
 
 

@@ -56,11 +56,16 @@ def test_forgetting_pre_tokens_changes_no_id(vocabulary, expected_ids, monkeypat
         assert forgetful.encode_texts(pa.array([text])).to_pylist() == [expected_ids(text)]
 
 
-def test_odd_long_and_repeated_texts_round_trip(spark, vocabulary, expected_ids):
+def in_two_steps(texts, vocabulary):
+    return bpe.decode(bpe.encode(texts, vocabulary), vocabulary)
+
+
+@pytest.mark.parametrize("round_trip", [bpe.round_trip, in_two_steps])
+def test_odd_long_and_repeated_texts_round_trip(spark, vocabulary, expected_ids, round_trip):
     one_long_word = "".join(random.Random(1).choices("abcde", k=20_000))
     texts = [*ODD_TEXTS, "<|endoftext|>", "same", "same", one_long_word, "many words " * 220_000]
     clashing = documents(spark, texts).withColumns({"token_ids": F.lit("x"), "_fields": F.lit(7)})
-    result = bpe.decode(bpe.encode(clashing, vocabulary), vocabulary)
+    result = round_trip(clashing, vocabulary)
     rows = sorted(result.toArrow().to_pylist(), key=lambda row: row["doc_id"])
     assert [row["token_ids"] for row in rows] == [expected_ids(text or "") for text in texts]
     assert [row["decoded"] for row in rows] == [(text or "").encode() for text in texts]
@@ -75,7 +80,7 @@ def test_unknown_ids_decode_to_null(spark, vocabulary):
 
 
 def test_no_documents_give_no_rows(spark, vocabulary):
-    assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
+    assert in_two_steps(documents(spark, []), vocabulary).collect() == []
 
 
 def test_the_digests_of_a_corpus(spark, corpus, expected_ids):
