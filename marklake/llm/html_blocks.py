@@ -5,6 +5,7 @@ The scan is linear and forgiving: tags may be left open, closed twice or cut off
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
@@ -47,6 +48,8 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pager pagination popup promo related replies reply share sharing side "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words that make a header part of the article, as in "post-header".
+_CONTENT_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
@@ -56,6 +59,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Names such as "has-sidebar" and "tag-social" describe an element's content, not the element.
+_STATE_NAME = re.compile(r"\b(?:category|has|no|tag|with)-\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{20,};?")
 
@@ -196,12 +201,13 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
     if role == "main":
         return classes, _MAIN
     names = "" if tag == "body" or tag in HEADINGS else f"{classes} {given.get('id', '')}"
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
     if tag == "form" or not words.isdisjoint(_FURNITURE_WORDS):
         return classes, _SUSPECT
     if role == "article" or given.get("itemprop") == "articleBody":
         return classes, _ARTICLE
-    return classes, _HEADER if tag == "header" or "header" in words else _PLAIN
+    is_header = (tag == "header" or "header" in words) and words.isdisjoint(_CONTENT_WORDS)
+    return classes, _HEADER if is_header else _PLAIN
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -215,11 +221,14 @@ def _interpret(blocks: list[Block], elements: list[_Element]) -> Page:
     chars = _summer(block.chars for block in blocks)
     headlines = _summer(block.tag == "h1" for block in blocks)
     main = max((one for one in elements if one.role == _MAIN), key=chars, default=None)
+    titled = (one for one in elements if one.tag == "article" and headlines(one))
+    declared = list(filter(None, [main, max(titled, key=chars, default=None)]))
     page_chars = sum(block.chars for block in blocks)
 
     def wraps_content(element: _Element) -> bool:
-        holds_main = main and element.first <= main.first and main.end <= element.end
-        return holds_main or (headlines(element) and 2 * chars(element) > page_chars)
+        if any(element.first <= one.first and one.end <= element.end for one in declared):
+            return True
+        return headlines(element) > 0 and 2 * chars(element) > page_chars
 
     def inside(*roles: int) -> list[int]:
         changes = [0] * (len(blocks) + 1)
@@ -254,7 +263,7 @@ def _interpret(blocks: list[Block], elements: list[_Element]) -> Page:
     )
 
 
-def _summer(per_block):
+def _summer(per_block: Iterable[int]) -> Callable[[_Element], int]:
     """A function that adds up one value per block over an element, in constant time."""
     totals = list(accumulate(per_block, initial=0))
     return lambda element: totals[element.end] - totals[element.first]
