@@ -28,9 +28,9 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def with_lookup(
-    rows: DataFrame, key: Column, table: DataFrame, fields: Callable[[Column], Column]
+    rows: DataFrame, key: Column, table: DataFrame, columns: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:
-    """Look each row's ``key`` up in the first column of ``table``, and add ``fields(match)``.
+    """Look each row's ``key`` up in the first column of ``table``, and set ``columns(match)``.
 
     The table has at most one row per key. ``match`` is that row as a struct, or null, so none of
     its names meets the caller's. Hot keys are split as in ``operators.keyed.join_unique``.
@@ -38,7 +38,7 @@ def with_lookup(
     name = unused_name(rows, "match")
     packed = table.select(F.struct(*table.columns).alias(name))
     joined = rows.join(packed, key.eqNullSafe(F.col(name)[table.columns[0]]), "left")
-    return with_fields(joined, fields(F.col(name))).drop(name)
+    return joined.withColumns(columns(F.col(name))).drop(name)
 
 
 def record(**fields: Column) -> Column:

@@ -31,14 +31,16 @@ from marklake.operators.keyed import join_unique
 from marklake.sources.scratch import checkpoint
 
 _PARSED = "stream bigint, tokens array<bigint>, widths array<int>, packed binary"
+_EXTRACTED = "text string, n_chars bigint, n_repeated_chars bigint, n_other_chars bigint"
 
 
 class Repetition(NamedTuple):
     """When a repeat of ``min_chars`` or more is boilerplate.
 
     It is so on ``min_pages`` distinct pages. Articles also quote and copy one another, so text that
-    is set like the article's own must be on ``template_share`` of the host's pages as well, and on
-    ``min_template_pages`` if the article has an element to itself.
+    is set like the article's own must be on ``template_share`` of the host's pages as well. If the
+    article has an element to itself, such text must be on ``min_template_pages`` too, and any other
+    text in there on half that share.
     """
 
     min_chars: int = 20
@@ -73,16 +75,15 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
 
     name = unused_name(pages, "page")
 
-    def main_text(match: Column) -> Column:
-        inputs = F.struct(F.col(name)["packed"], match["repeats"], match["host_pages"])
-        counts = "n_chars bigint, n_repeated_chars bigint, n_other_chars bigint"
-        return vectorised(assemble_texts, inputs, f"text string, {counts}")
+    def with_repeats(match: Column) -> dict[str, Column]:
+        return {name: F.struct(F.col(name)["packed"], match["repeats"], match["host_pages"])}
 
     # Parsing again is cheaper than storing every parsed page between the two uses.
     packed = with_fields(pages, F.struct(parsed.alias(name))).drop("html")
     packed = packed.withColumn(name, F.col(name).dropFields("tokens", "widths"))
     repeats = checkpoint(_repeats(streams, repetition))
-    return with_lookup(packed, F.col(name)["stream"], repeats, main_text).drop(name)
+    matched = with_lookup(packed, F.col(name)["stream"], repeats, with_repeats)
+    return with_fields(matched, vectorised(assemble_texts, F.col(name), _EXTRACTED)).drop(name)
 
 
 def _parse_pages(rows: pa.StructArray) -> pa.Array:
@@ -170,8 +171,9 @@ def _assemble(page: Page, repeats: list, host_pages: int, repetition: Repetition
         if block.tag == "h1" and not block.is_furniture and support[at] < template
     ]
     enclosure = page.article or _likeliest_container(page, own, headlines) or page.main
+    inset = needed
     if enclosure:
-        template = max(template, repetition.min_template_pages)
+        inset, template = max(needed, template / 2), max(template, repetition.min_template_pages)
     article = range(*(enclosure or (0, len(blocks))))
     title = max((at for at in headlines if at < article.stop), default=None)
     styles: Counter[tuple[str, str]] = Counter()
@@ -185,7 +187,7 @@ def _assemble(page: Page, repeats: list, host_pages: int, repetition: Repetition
         is_prose = (block.tag, block.classes) == body_style or block.tag in HEADINGS
         is_prose |= bool(enclosure) and block.tag in PROSE_TAGS and not block.classes
         is_menu = block.is_link and not (enclosure and is_prose and block.tag != "li")
-        if support[at] >= (template if belongs and is_prose else needed):
+        if support[at] >= ((template if is_prose else inset) if belongs else needed):
             repeated_chars += block.chars
         elif belongs and not is_menu:
             kept.append(block.text)

@@ -64,19 +64,20 @@ def apply_quality_rules(
     key = unused_name(documents, "document")
     measured = with_fields(documents.withColumn(key, identity), text_signals(text))
 
-    def verdicts(removed: Column) -> Column:
+    def verdicts(removed: Column) -> dict[str, Column]:
         words, zero = F.col("n_words"), F.lit(0)
         is_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * words
         base_failed = (words < limits.min_words) | is_repetitive
         left = words - F.coalesce(removed["words"], zero)
         is_depleted = (left < limits.min_words) | (100 * left < limits.min_kept_percent * words)
-        return record(
-            base_failed=base_failed,
-            kept=~base_failed & ~is_depleted,
-            n_removed_lines=F.coalesce(F.array_size(removed["places"]), zero).cast("bigint"),
-            n_removed_words=words - left,
-            clean_text=F.when(removed.isNull(), text).otherwise(_without(text, removed["places"])),
-        )
+        places = removed["places"]
+        return {
+            "base_failed": base_failed,
+            "kept": ~base_failed & ~is_depleted,
+            "n_removed_lines": F.coalesce(F.array_size(places), zero).cast("bigint"),
+            "n_removed_words": words - left,
+            "clean_text": F.when(places.isNull(), text).otherwise(_without(text, places)),
+        }
 
     return with_lookup(measured, F.col(key), frequent, verdicts).drop(key)
 

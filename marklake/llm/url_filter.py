@@ -85,12 +85,12 @@ def filter_urls(
     seeds = checkpoint(seeds.groupBy("host").agg(F.max("verdict").alias("verdict")))
     scores = propagate(host_links(located), seeds, propagation)
 
-    def judge(host: Column) -> Column:
+    def judge(host: Column) -> dict[str, Column]:
         trust, distrust = (F.coalesce(host[name], F.lit(0.0)) for name in ("trust", "distrust"))
         is_suspect = (distrust >= propagation.min_distrust) & (distrust > trust)
         by_links = F.when(is_suspect, BLOCK).otherwise(ALLOW)
         verdict = F.coalesce("verdict", host["seeded"], by_links)
-        return record(verdict=verdict, trust=trust, distrust=distrust)
+        return {"verdict": verdict, "trust": trust, "distrust": distrust}
 
     return with_lookup(ruled, F.col("host"), scores, judge)
 

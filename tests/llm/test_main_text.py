@@ -110,7 +110,8 @@ TEMPLATES = {
         <p>Sign up for all the news of the day.</p></article>
         <section id="comments"><article><p>{2}</p></article></section></main>""",
     "named": """<div class="page with-sidebar"><div class="cookieNotice">{0}</div>
-        <div class="story"><h1>{title}</h1>{body}<div class="ad-slot">{1}</div></div>
+        <div class="story"><div class="story-header"><h1>{title}</h1></div>{body}
+        <div class="ad-slot">{1}</div></div>
         <div class="comment"><p>{2}</p></div><form><p>Write to us</p></form></div>""",
     "nameless": """<div><a href=/a>{0}</a></div><div>This site stores some small files.</div>
         <div><div><h1>{title}</h1>{body}<div>Pass this story on to your friends</div></div>
@@ -135,6 +136,21 @@ def test_articles_stay_whole_also_if_they_copy_or_quote_one_another(spark):
     assert extracted(spark, pages) == ["\n".join(article) for article in articles] * 3
 
 
+def test_names_that_describe_the_content_do_not_make_it_furniture(spark):
+    comments = f'<div id="comments">{" ".join(sentences(9, 4))}</div>'
+    wrappers = ['<article class="post comments-open">', '<div class="has-ads tag-social">']
+    pages = [(None, f"<section>{one}<h1>Title</h1>Body</section>{comments}") for one in wrappers]
+    assert extracted(spark, pages) == ["Title\nBody"] * 2
+
+
+def test_a_lead_that_two_of_many_articles_share_stays(spark):
+    leads, bodies = sentences(9, 5), sentences(10, 6)
+    articles = list(zip([*leads, leads[0]], bodies))
+    markup = '<article><div class="lead">{}</div><p>{} and more</p></article>'
+    pages = [("http://a.test/", markup.format(*article)) for article in articles]
+    assert extracted(spark, pages) == [f"{lead}\n{body} and more" for lead, body in articles]
+
+
 def test_odd_pages_and_clashing_columns(spark):
     long = sentences(30_000, 3)
     same = "<p>The very same page, fetched twice.</p>"

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from marklake.llm.quality import QualityLimits, apply_quality_rules
-from tests.llm.corpora import ODD_TEXTS, column, runs_python, split_words, table, words
+from tests.llm.corpora import ODD_TEXTS, column, plan_of, runs_python, split_words, table, words
 
 DOCUMENTS = "doc_id bigint, source string, text string"
 SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -44,6 +44,7 @@ def test_signals_of_random_odd_and_long_texts(spark):
         map(signals, texts)
     )
     assert not runs_python(judged)
+    assert "text#" not in plan_of(judged.select("doc_id", "kept")).partition("Join")[0]
     assert apply_quality_rules(rows.limit(0)).collect() == []
 
 
