@@ -58,6 +58,11 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(or_empty(url), "://[^/?#]*([^?#]*)", 1)
 
 
+def bare_host(host: Column) -> Column:
+    """A host as the link graph knows it: in lower case, without user, port or final dot."""
+    return F.regexp_replace(_ascii_lower(host), r"(?s)^.*@|\.?(?::[0-9]*+)?\z", "")
+
+
 def filter_urls(
     pages: DataFrame,
     rules: Sequence[Rule] = (),
@@ -69,7 +74,9 @@ def filter_urls(
     The longest rule that fits the ``url`` decides, and of two equal ones the blocking one. Without
     a rule, a host in ``seeds`` (``host``, ``verdict``) keeps that verdict; by default these are the
     ``seed_hosts``. Any other host is blocked if the links in the pages' ``html`` give it enough
-    distrust, and more than trust.
+    distrust, and more than trust. Seeds and links go by the ``bare_host``, so a blocked host does
+    not pass with a port or behind a trusted user name. Rules become part of the plan; give a long
+    list of hosts as ``seeds``.
 
     A null URL or one without ``://`` has an empty host and path, has no links and is allowed. Null
     html has no links, and repeated links count once. Every row stays; columns with the six names
@@ -80,8 +87,11 @@ def filter_urls(
     located = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     rule = _longest_rule(rules)
     ruled = located.withColumns({"rule": rule["rule"], "verdict": rule["verdict"]})
+    bare = bare_host(F.col("host"))
+    if seeds is None:
+        seeds = seed_hosts(ruled.withColumn("host", bare))
+    seeds = seeds.withColumn("host", bare).where(F.col("host") != "")
     # A host seeded both ways is blocked, which is the greater word.
-    seeds = (seed_hosts(ruled) if seeds is None else seeds).where(F.col("host") != "")
     seeds = checkpoint(seeds.groupBy("host").agg(F.max("verdict").alias("verdict")))
     scores = propagate(host_links(located), seeds, propagation)
 
@@ -92,7 +102,7 @@ def filter_urls(
         verdict = F.coalesce("verdict", host["seeded"], by_links)
         return {"verdict": verdict, "trust": trust, "distrust": distrust}
 
-    return with_lookup(ruled, F.col("host"), scores, judge)
+    return with_lookup(ruled, bare, scores, judge)
 
 
 def seed_hosts(ruled: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
@@ -108,8 +118,9 @@ def host_links(pages: DataFrame) -> DataFrame:
     """The distinct pairs of different hosts (``source``, ``target``) that some page links."""
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST)))
     links = pages.select(F.col("host").alias("source"), F.explode(targets).alias("target"))
-    links = links.withColumn("target", _ascii_lower(F.col("target")))
-    return links.where((F.col("source") != "") & (F.col("source") != F.col("target"))).distinct()
+    links = links.withColumns({end: bare_host(F.col(end)) for end in links.columns})
+    source, target = F.col("source"), F.col("target")
+    return links.where((source != "") & (target != "") & (source != target)).distinct()
 
 
 def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> DataFrame:

@@ -59,6 +59,14 @@ def test_distrust_flows_against_links_unless_trust_outweighs_it(spark):
     assert column(judged, "verdict", "page_id") == [ALLOW, ALLOW, BLOCK, BLOCK, BLOCK, ALLOW]
 
 
+def test_a_port_a_user_or_a_final_dot_does_not_hide_a_host(spark):
+    links = {"bad:8080": [], "good@bad": [], "bad.": [], "farm:80": ["x@bad.:443"], "bad@good": []}
+    judged = filter_urls(site(spark, links), seeds=seeds(spark, good=ALLOW, BAD=BLOCK))
+    rows = sorted(judged.collect())
+    assert [row.verdict for row in rows] == [BLOCK, BLOCK, BLOCK, BLOCK, ALLOW]
+    assert [row.host for row in rows] == list(links)
+
+
 def test_scores_solve_the_personalised_pagerank_equations(spark):
     chance, hosts = random.Random(4), [f"h{number}" for number in range(25)]
     links = {host: ["h1", *chance.sample(hosts, chance.randrange(4))] for host in hosts}
