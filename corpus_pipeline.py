@@ -1,7 +1,9 @@
 """From raw documents to token ids: identify, de-duplicate, decontaminate, redact and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return the columns of the documents.
+corpus tables. All but the last return the columns of the documents, further ones included whatever
+their names. Every stage reads whole texts, gives no rows for no rows, and lets a null ``doc_id``,
+``source`` or ``n_chars`` pass.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts without letters or a clear language, and fill in ``lang`` where it is null.
 
     The model learns from the documents that have a ``lang``. If none has, none can be identified.
+    Null and empty texts go, repeated rows share their fate, and a tie goes to the first language.
     """
     use_small_batches(spark)
     packed = docs.select("text", F.struct("*").alias("document"))
@@ -35,13 +38,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Null and empty texts, and rows without an id, resemble nothing and stay. Of rows that are equal
+    in id and text, one stays.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table.
+
+    Null and empty texts stay, as does everything if that table is empty. Repeated rows share their
+    fate.
+    """
     use_small_batches(spark)
     packed = docs.select("text", F.struct("*").alias("document"))
     checked = find_contamination(packed, read_table(spark, sf_dir, "benchmark"))
@@ -49,13 +60,19 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and count ``n_chars`` anew."""
+    """Replace personal data by markers, and count ``n_chars`` anew.
+
+    Every row stays, repeated ones too. A null text stays null and keeps its ``n_chars``.
+    """
     redacted = redact_personal_data(docs, train_span_model(docs))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``token_ids`` in place of the text; ``round_trips`` says that they decode to it."""
+    """Put ``token_ids`` in place of the text; ``round_trips`` says that they decode to it.
+
+    Every row stays, repeated ones too, but further columns do not. Null and empty texts get no ids.
+    """
     use_small_batches(spark)
     return bpe.round_trip(docs, standard_vocabulary()).select(
         "doc_id",

@@ -1,13 +1,15 @@
 """Each stage's decision reaches the final tokens."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import stored, table
+from tests.llm.corpora import stored, table, words
 
 
 def write_corpus(folder, source, rows):
@@ -59,3 +61,29 @@ def test_stages_keep_the_columns_also_of_an_empty_table(spark, source):
         result = stage(spark, docs, str(source))
         assert result.collect() == []
         assert name == "tokens" or result.dtypes == docs.dtypes
+
+
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        ("language", {1: 2, 4: 1, None: 1}),
+        ("near_duplicates", {1: 1, 2: 1, 3: 1, 4: 1, None: 1}),
+        ("decontamination", {1: 2, 2: 1, 3: 1, 4: 1, None: 1}),
+        ("personal_data", {1: 2, 2: 1, 3: 1, 4: 1, None: 1}),
+        ("tokens", {1: 2, 2: 1, 3: 1, 4: 1, None: 1}),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, source, stage, expected):
+    short, long = (" ".join(words(count, random.Random(count))) for count in (30, 60_000))
+    texts = [(1, short), (1, short), (2, None), (3, ""), (4, long), (None, short)]
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    docs = table(spark, schema, [(key, text, key and "en", None, None) for key, text in texts])
+    extras = ["score", "document", "kept", "count", "matches", "spans", "decoded", "_fields", "a.b"]
+    docs = docs.withColumns(dict.fromkeys(extras, F.lit("mine")))
+    rows = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(source)).collect()
+    assert Counter(row.doc_id for row in rows) == expected
+    if stage == "tokens":
+        assert all(row.round_trips for row in rows)
+    else:
+        assert {(row.doc_id, row.text) for row in rows} <= set(texts)
+        assert {row[name] for row in rows for name in extras} == {"mine"}
