@@ -64,6 +64,15 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets_of(sizes)[run]
 
 
+def expand_in_parts(sizes: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``expand`` for at most so many elements at a time, however long the runs are."""
+    offsets = offsets_of(sizes)
+    for first in range(0, offsets[-1], most):
+        elements = np.arange(first, min(first + most, offsets[-1]))
+        run = offsets.searchsorted(elements, "right") - 1
+        yield run, elements - offsets[run]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, by the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,9 +1,11 @@
 """Finding benchmark items in a corpus, also where they were edited.
 
 An item that may differ by k word edits is cut into k + 1 pieces. An edit spoils at most one piece,
-so every occurrence holds some piece unchanged. Exact hits of the pieces say where to look, and
-Myers' bit-parallel algorithm (1999) measures the distance there. Nothing within the budget is
-missed. The benchmark is indexed in blocks of bounded size, and the corpus is never shuffled.
+so every occurrence holds some piece unchanged. Exact hits of the pieces say where to look. A count
+of the item's words around a hit rules most places out, and Myers' bit-parallel algorithm (1999)
+measures the distance at the others. Nothing within the budget is missed.
+
+The benchmark is indexed in blocks of bounded size, each of which takes one scan of the corpus.
 """
 
 import math
@@ -15,14 +17,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marklake.llm.batches import GOLDEN, expand, offsets_of, plain_words, vectorised
-from marklake.llm.columns import or_empty, record, with_fields
+from marklake.llm.batches import (
+    GOLDEN,
+    expand,
+    expand_in_parts,
+    offsets_of,
+    plain_words,
+    vectorised,
+)
+from marklake.llm.columns import or_empty, record, with_fields, with_lookup
+from marklake.operators.keyed import broadcast_if_small, union_all
 from marklake.sources.scratch import checkpoint
 
 _MATCHES = "array<struct<item_id: bigint, distance: int>>"
 _BYTES_PER_ITEM = 64
 _FILTER_BITS = 22
 
+# Items made from one template share pieces, so a few texts can have millions of hits.
+_HITS_AT_ONCE = 1 << 18
+
 
 class _Index(NamedTuple):
     """A block of items as word hashes, and their pieces sorted by hash."""
@@ -55,17 +68,27 @@ def find_contamination(
     repeated item is listed once. Null and empty texts are clean, as is everything if the benchmark
     is empty. Every row stays; columns with the two names are replaced.
 
-    A benchmark of more than ``block_bytes`` takes one pass over the documents per block.
+    A benchmark of up to ``block_bytes`` takes one pass without a shuffle. A larger one takes a pass
+    per block, of which only the matches are stored, and these are then joined to the documents.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must be in [0, 1) and min_words at least 1")
-    result = documents.withColumn("matches", F.array().cast(_MATCHES))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        # Storing the result so far lets go of the previous block's index.
-        earlier = checkpoint(result) if number else result
-        found = _matches(_build_index(block, error_rate, min_words))
-        matches = F.array_sort(F.array_union("matches", found))
-        result = with_fields(earlier, record(matches=matches))
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
+    size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0
+    blocks = math.ceil(size / block_bytes)
+
+    def search(rows: DataFrame, block: int) -> DataFrame:
+        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
+        index = _build_index(items.where(in_block).distinct().toArrow(), error_rate, min_words)
+        return with_fields(rows, record(matches=_matches(index)))
+
+    if blocks == 0:
+        result = documents.withColumn("matches", F.array().cast(_MATCHES))
+    elif blocks == 1:
+        result = search(documents, 0)
+    else:
+        searches = (search(documents.select("text"), block) for block in range(blocks))
+        result = _with_matches(documents, searches)
     return result.withColumn("contaminated", F.size("matches") > 0)
 
 
@@ -94,14 +117,21 @@ def infix_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
     return best
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into blocks of about ``block_bytes`` at most."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
-    size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0
-    count = math.ceil(size / block_bytes)
-    for number in range(count):
-        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number
-        yield items.where(in_block).distinct().toArrow()
+def _with_matches(documents: DataFrame, searches: Iterator[DataFrame]) -> DataFrame:
+    """Give each document the ``matches`` that any of the searches found for its text."""
+    digest = F.md5(or_empty("text"))
+    hits = (one.select(digest.alias("digest"), F.inline("matches")) for one in searches)
+    # Storing the hits of a search lets go of its index.
+    found = union_all(map(checkpoint, hits))
+    closest = found.groupBy("digest", "item_id").agg(F.min("distance").alias("distance"))
+    by_text = closest.groupBy("digest").agg(
+        F.sort_array(F.collect_list(F.struct("item_id", "distance"))).alias("matches")
+    )
+
+    def matches(match: Column) -> dict[str, Column]:
+        return {"matches": F.coalesce(match["matches"], F.array().cast(_MATCHES))}
+
+    return with_lookup(documents, digest, broadcast_if_small(by_text, found.count()), matches)
 
 
 def _build_index(items: pa.Table, error_rate: float, min_words: int) -> _Index:
@@ -129,27 +159,61 @@ def _run_hashes(words: np.ndarray, lengths: frozenset[int]) -> Iterator[tuple[in
         runs = runs[:-1] * GOLDEN + words[length:]
 
 
-def _piece_hits(index: _Index, words: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Each position of a word at which a piece begins, with that piece."""
+def _piece_hits(index: _Index, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of words at which pieces begin, and those pieces, in parts of bounded size."""
     shift = np.uint64(64 - _FILTER_BITS)
     may_hit = np.zeros(1 << _FILTER_BITS, bool)
     may_hit[index.piece_hashes >> shift] = True
     for _, runs in _run_hashes(words, index.piece_lengths):
         at = np.flatnonzero(may_hit[runs >> shift])
         first = np.searchsorted(index.piece_hashes, runs[at], "left")
-        hit, nth = expand(np.searchsorted(index.piece_hashes, runs[at], "right") - first)
-        yield from zip(at[hit].tolist(), (first[hit] + nth).tolist())
+        sharing = np.searchsorted(index.piece_hashes, runs[at], "right") - first
+        for hit, nth in expand_in_parts(sharing, _HITS_AT_ONCE):
+            yield at[hit], first[hit] + nth
+
+
+class _WordPlaces:
+    """Where words occur: the low bits of each word's hash, followed by its position, in order."""
+
+    def __init__(self, words: np.ndarray):
+        self._count = len(words)
+        self._keys = np.sort(self._key(words, np.arange(len(words))))
+
+    def is_near(self, words: np.ndarray, at: np.ndarray, slack: np.ndarray) -> np.ndarray:
+        """True for each word that occurs within ``slack`` of ``at``, and for very few others."""
+        low, high = self._key(words, at - slack), self._key(words, at + slack)
+        nearest = self._keys.take(self._keys.searchsorted(low), mode="clip")
+        return (low <= nearest) & (nearest <= high)
+
+    def _key(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return words << self._count.bit_length() | at.clip(0, self._count).astype(np.uint64)
+
+
+def _may_match(
+    index: _Index, places: _WordPlaces, items: np.ndarray, aligned: np.ndarray
+) -> np.ndarray:
+    """With k edits, all but k words of an item lie within k places of where a hit puts them."""
+    missing, budgets = np.zeros(len(items), np.int64), index.budgets[items]
+    starts = index.offsets[items]
+    for hit, nth in expand_in_parts(index.offsets[items + 1] - starts, _HITS_AT_ONCE):
+        is_near = places.is_near(index.words[starts[hit] + nth], aligned[hit] + nth, budgets[hit])
+        np.add.at(missing, hit[~is_near], 1)
+    return missing <= budgets
 
 
 def _windows(index: _Index, words: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
     """Where to verify, as [text, item, start, end], with overlapping windows merged."""
-    around_hits = set()
-    for at, piece in _piece_hits(index, words):
-        text, item = offsets.searchsorted(at, "right") - 1, index.piece_items[piece]
-        aligned, slack = at - index.piece_starts[piece], index.budgets[item]
-        end = aligned + index.offsets[item + 1] - index.offsets[item] + slack
-        start = max(aligned - slack, offsets[text])
-        around_hits.add((text, item, start, min(end, offsets[text + 1])))
+    places, around_hits = _WordPlaces(words), set()
+    for at, pieces in _piece_hits(index, words):
+        texts = offsets.searchsorted(at, "right") - 1
+        hits = np.stack([texts, index.piece_items[pieces], at - index.piece_starts[pieces]])
+        # The pieces of one occurrence mostly follow one another, and need one count in all.
+        hits = hits[:, np.diff(hits, prepend=-1).any(axis=0)]
+        texts, items, aligned = hits[:, _may_match(index, places, *hits[1:])]
+        sizes, slack = index.offsets[items + 1] - index.offsets[items], index.budgets[items]
+        starts = np.maximum(aligned - slack, offsets[texts])
+        ends = np.minimum(aligned + sizes + slack, offsets[texts + 1])
+        around_hits.update(zip(*np.stack([texts, items, starts, ends]).tolist()))
     windows: list[list[int]] = []
     for text, item, start, end in sorted(around_hits):
         if windows and windows[-1][:2] == [text, item] and start <= windows[-1][3]:
@@ -173,4 +237,4 @@ def _matches(index: _Index) -> Column:
         match = pa.struct({"item_id": pa.int64(), "distance": pa.int32()})
         return pa.array([list(found.items()) for found in closest], pa.list_(match))
 
-    return vectorised(match_items, or_empty("text"), _MATCHES)
+    return F.sort_array(vectorised(match_items, or_empty("text"), _MATCHES))

@@ -7,9 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from marklake.llm import decontamination
 from marklake.llm.decontamination import find_contamination, infix_distance
 from marklake.llm.queries import benchmark_leaks
-from tests.llm.corpora import ODD_TEXTS, column, documents, plan_of, stored, table
+from marklake.sources.scratch import checkpoint
+from tests.llm.corpora import ODD_TEXTS, column, documents, plan_of, stored, table, words
 
 ITEM = "What is the capital of the country that lies north of Spain?"
 
@@ -75,6 +77,39 @@ def test_odd_texts_and_items(spark):
     assert "Exchange" not in plan_of(found)
 
 
+def test_items_from_one_template_are_told_apart_without_verifying_each(spark, monkeypatch):
+    chance, opening = random.Random(5), "which of the following statements is true of"
+    items = [" ".join([opening, *words(22, chance)]) for _ in range(300)]
+    quiz = " ".join(" ".join([opening, *words(22, chance)]) for _ in range(40))
+    verified = spark.sparkContext.accumulator(0)
+
+    def counted(pattern, text):
+        verified.add(1)
+        return infix_distance(pattern, text)
+
+    monkeypatch.setattr(decontamination, "infix_distance", counted)
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 1000)
+    texts = documents(spark, [quiz, f"{quiz} {items[7]} {quiz}"])
+    found = find_contamination(texts, benchmark(spark, enumerate(items)))
+    assert [list(map(tuple, matches)) for matches in column(found, "matches")] == [[], [(7, 0)]]
+    assert verified.value == 1
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 150])
+def test_blocks_store_no_text_and_list_an_id_once(spark, monkeypatch, block_bytes):
+    def store(rows):
+        assert "text" not in rows.columns
+        return checkpoint(rows)
+
+    monkeypatch.setattr(decontamination, "checkpoint", store)
+    items = [(1, ITEM), (1, f"So {ITEM}"), (1, f"Now then {ITEM}"), (None, ITEM)]
+    texts = documents(spark, [ITEM, ITEM, None, ""]).withColumn("digest", F.lit("mine"))
+    found = find_contamination(texts, benchmark(spark, items), block_bytes=block_bytes)
+    rows = sorted(found.collect(), key=lambda row: row.doc_id)
+    assert [list(map(tuple, row.matches)) for row in rows] == [[(None, 0), (1, 0)]] * 2 + [[], []]
+    assert {row.digest for row in rows} == {"mine"}
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)])).collect() == []
     for items in ([], [(1, "too short")]):
