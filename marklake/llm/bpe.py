@@ -6,9 +6,10 @@ over their linked bytes. Both jobs are a single pass without a shuffle.
 """
 
 import base64
-import heapq
 from array import array
 from collections.abc import Mapping
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 from typing import NamedTuple
 
@@ -122,15 +123,14 @@ class Encoder:
         self._vocabulary = vocabulary
         # An id beyond all tokens marks the ends of a pre-token and the bytes merged away.
         self._nothing = len(vocabulary.tokens)
-        left, right, merged = vocabulary.merges.astype(np.int64).T
-        self._merges = dict(zip((left * (self._nothing + 1) + right).tolist(), merged.tolist()))
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         split = regex.compile(self._vocabulary.pattern).findall
-        pre_tokens = [split(text) for text in texts.to_pylist()]
+        # By default the interpreter lock is given up and taken again for every match.
+        pre_tokens = [split(text, concurrent=False) for text in texts.to_pylist()]
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
         self._look_up(list(set().union(*pre_tokens).difference(self._memo)))
@@ -138,6 +138,14 @@ class Encoder:
         sizes = np.array([len(ids) // 4 for ids in packed])
         return list_array(sizes, np.frombuffer(b"".join(packed), np.int32))
 
+    @cached_property
+    def _merges(self) -> list[dict[int, int]]:
+        """For each token, what it becomes with each token that may follow. Built in the task."""
+        merges: list[dict[int, int]] = [{} for _ in range(self._nothing + 1)]
+        for left, right, merged in zip(*self._vocabulary.merges.T.tolist()):
+            merges[left][right] = merged
+        return merges
+
     def _look_up(self, pre_tokens: list[str]) -> None:
         vocabulary = self._vocabulary
         pieces = [pre_token.encode() for pre_token in pre_tokens]
@@ -149,27 +157,29 @@ class Encoder:
             self._memo_bytes += _BYTES_PER_MEMO_ENTRY + len(piece) + len(ids)
 
     def _merge(self, piece: bytes) -> list[int]:
-        """Merge neighbours until none can be, taking the lowest rank and then the leftmost."""
-        rank_of, nothing, stride = self._merges.get, self._nothing, self._nothing + 1
-        size = len(piece)
+        """Merge neighbours until none can be, taking the lowest rank and then the leftmost.
+
+        ``offers`` has the rank of the pair that begins at each place. A heap entry is a rank and a
+        place in one number, and is out of date once that place offers something else.
+        """
+        merges, nothing, size = self._merges, self._nothing, len(piece)
         ids = [*map(self._vocabulary.id_of_byte.__getitem__, piece), nothing]
         before, after = list(range(-1, size)), list(range(1, size + 1))
-        heap = [
-            (rank, at)
-            for at in range(size - 1)
-            if (rank := rank_of(ids[at] * stride + ids[at + 1])) is not None
-        ]
-        heapq.heapify(heap)
+        offers = list(map(dict.get, map(merges.__getitem__, ids), ids[1:]))
+        heap = [rank * size + at for at, rank in enumerate(offers) if rank is not None]
+        heapify(heap)
         while heap:
-            merged, at = heapq.heappop(heap)
-            partner = after[at]
-            if rank_of(ids[at] * stride + ids[partner]) != merged:
+            merged, at = divmod(heappop(heap), size)
+            if offers[at] != merged:
                 continue
-            ids[at], ids[partner] = merged, nothing
+            partner = after[at]
+            ids[at], ids[partner], offers[partner] = merged, nothing, None
             left, right = before[at], after[partner]
             after[at], before[right] = right, at
-            if (rank := rank_of(ids[left] * stride + merged)) is not None:
-                heapq.heappush(heap, (rank, left))
-            if (rank := rank_of(merged * stride + ids[right])) is not None:
-                heapq.heappush(heap, (rank, at))
+            offers[left] = rank = merges[ids[left]].get(merged)
+            if rank is not None:
+                heappush(heap, rank * size + left)
+            offers[at] = rank = merges[merged].get(ids[right])
+            if rank is not None:
+                heappush(heap, rank * size + at)
         return [token for token in ids if token != nothing]
