@@ -29,14 +29,13 @@ _WINDOW_WORDS = 8
 
 
 class QualityLimits(NamedTuple):
-    """A line goes if it is in over ``line_documents`` and ``line_share`` of a host's documents.
+    """A line goes if it is in over ``line_documents`` of a host's documents, however many it has.
 
     A document needs ``min_words``, both before and after that, and must keep ``min_kept_percent``
     of its words. At most ``max_repeat_percent`` of them may lie in windows that it repeats.
     """
 
     line_documents: int = 3
-    line_share: float = 0.005
     min_words: int = 20
     min_kept_percent: int = 50
     max_repeat_percent: int = 30
@@ -147,11 +146,7 @@ def _frequent_lines(documents: DataFrame, limits: QualityLimits) -> DataFrame:
             F.avg(F.regexp_count(raw, F.lit(_WORD))).alias("mean_words"),
         )
     )
-    host_sizes = documents.groupBy("host").agg(F.count_distinct("document").alias("documents"))
-    common = uses.groupBy("host", "line").count().where(F.col("count") > limits.line_documents)
-    frequent = join_unique(common, host_sizes, ["host"], "inner").where(
-        F.col("count") > limits.line_share * F.col("documents")
-    )
+    frequent = uses.groupBy("line").count().where(F.col("count") > limits.line_documents)
     words = F.round(F.sum(F.col("mean_words") * F.size("places"))).cast("bigint")
     return (
         join_unique(uses, frequent.select("line"), ["line"], "semi")

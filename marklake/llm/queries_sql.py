@@ -32,11 +32,10 @@ FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id"""
 
 QUALITY_VERDICTS = rf"""
 WITH texts AS (
-    SELECT doc_id, source, coalesce(text, '') AS body, {_WORDS.format("body")} AS words,
-        count(*) OVER (PARTITION BY source) AS host_size
+    SELECT doc_id, source, coalesce(text, '') AS body, {_WORDS.format("body")} AS words
     FROM documents
 ), lines AS (
-    SELECT doc_id, source, host_size, line, len({_WORDS.format("line")}) AS line_words,
+    SELECT doc_id, source, line, len({_WORDS.format("line")}) AS line_words,
         lower(regexp_replace(regexp_replace(line, '[^\pL\pN]+', '', 'g'), '\pN+', '0', 'g')) AS bare
     FROM texts, unnest(string_split(body, chr(10))) AS split(line)
 ), by_lines AS (
@@ -44,8 +43,8 @@ WITH texts AS (
         count(*) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0) AS repeats,
         count(*) FILTER (is_frequent) AS n_removed_lines,
         sum(if(is_frequent, line_words, 0))::BIGINT AS n_removed_words
-    FROM (SELECT *, bare != '' AND count(DISTINCT doc_id) OVER (PARTITION BY source, bare)
-              > greatest(3, 0.005 * host_size) AS is_frequent
+    FROM (SELECT *, bare != '' AND count(DISTINCT doc_id) OVER (PARTITION BY source, bare) > 3
+              AS is_frequent
           FROM lines)
     GROUP BY doc_id
 ), by_windows AS (

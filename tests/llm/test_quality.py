@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from marklake.llm.quality import QualityLimits, apply_quality_rules
+from marklake.llm.quality import apply_quality_rules
 from tests.llm.corpora import ODD_TEXTS, column, plan_of, runs_python, split_words, table, words
 
 DOCUMENTS = "doc_id bigint, source string, text string"
@@ -66,8 +66,15 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     assert {row[name] for row in judged for name in names[:3]} == {"mine"}
 
 
-def test_a_large_host_needs_a_larger_count(spark):
-    rows = [(at, "big", prose(25, at) + "\nshared" * (at < 5) + "\nall") for at in range(50)]
-    limits = QualityLimits(line_share=0.1)
-    judged = apply_quality_rules(table(spark, DOCUMENTS, rows), limits=limits)
-    assert column(judged, "n_removed_lines") == [1] * 50
+def test_a_repeated_passage_goes_in_a_small_and_in_a_large_host(spark):
+    passage, sizes = prose(60, 0), {"small": 10, "large": 2000}
+    rows = [
+        (at, host, passage if at < 4 else prose(25, at) + "\nrare" * (at < 7) + "\nall")
+        for host, size in sizes.items()
+        for at in range(size)
+    ]
+    judged = apply_quality_rules(table(spark, DOCUMENTS, rows))
+    for host, size in sizes.items():
+        of_host = judged.where(F.col("source") == host)
+        assert column(of_host, "n_removed_words") == [60] * 4 + [1] * (size - 4)
+        assert column(of_host, "kept") == [False] * 4 + [True] * (size - 4)
