@@ -27,6 +27,11 @@ BLOCKED_WORDS = tuple(
 
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<![\w-])href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
 
+_SCORE_DIGITS = 9
+
+# Earlier steps are added up once there are so many, which bounds the plan and what is stored.
+_STORED_WAVES = 8
+
 
 class Rule(NamedTuple):
     """A verdict for a host and its subdomains, where the path starts with ``path``."""
@@ -39,8 +44,9 @@ class Rule(NamedTuple):
 class Propagation(NamedTuple):
     """How far scores flow, and how much distrust blocks a host. A seed starts with a score of 1.
 
-    Each link passes on ``damping`` of a score. Passing ends when what is still on its way is less
-    than ``tolerance`` of the seeds' total, which takes at most 29 steps with these values.
+    Each link passes on ``damping`` of a score. Passing ends when all that could still arrive is
+    less than ``tolerance`` of ``min_distrust``, so no score is further off, however many seeds
+    there are. With these values that takes at most 68 steps for one seed and 153 for a million.
     """
 
     damping: float = 0.85
@@ -139,21 +145,26 @@ def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> D
     edges = checkpoint(links).select(F.inline(both_ways))
     edges = checkpoint(join_unique(edges, edges.groupBy(keys).count(), keys, "inner"))
 
-    def totals(wave: DataFrame) -> dict[str, float]:
+    def still_to_arrive(wave: DataFrame) -> float:
+        """The most that all later steps together can add to any score."""
         sums = (F.sum(F.when(F.col("verdict") == one, F.col("mass"))) for one in (ALLOW, BLOCK))
-        return {one: mass for one, mass in zip((ALLOW, BLOCK), wave.agg(*sums).first()) if mass}
+        moving = max(mass or 0 for mass in wave.agg(*sums).first())
+        return moving * propagation.damping / (1 - propagation.damping)
 
     waves = [seeds.select(*keys, F.lit(1.0).alias("mass"), F.col("verdict").alias("seeded"))]
-    moving = at_start = totals(waves[0])
-    while any(mass >= propagation.tolerance * at_start[one] for one, mass in moving.items()):
+    negligible = max(propagation.tolerance * propagation.min_distrust, 10**-_SCORE_DIGITS)
+    while still_to_arrive(waves[-1]) >= negligible:
         passed_on = F.sum(F.col("mass") * propagation.damping / F.col("count")).alias("mass")
         sent = join_unique(edges, waves[-1], keys, "inner")
         arrived = sent.groupBy("verdict", F.col("receiver").alias("host")).agg(passed_on)
+        if len(waves) == _STORED_WAVES:
+            so_far = F.sum("mass").alias("mass"), F.max("seeded").alias("seeded")
+            waves = [checkpoint(union_all(waves).groupBy(keys).agg(*so_far))]
         waves.append(checkpoint(arrived))
-        moving = totals(waves[-1])
 
     def score(verdict: str) -> Column:
-        return F.round(F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0)), 9)
+        mass = F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0)
+        return F.round(F.sum(mass), _SCORE_DIGITS)
 
     scores = score(ALLOW).alias("trust"), score(BLOCK).alias("distrust")
     return union_all(waves).groupBy("host").agg(*scores, F.max("seeded").alias("seeded"))

@@ -59,6 +59,24 @@ def test_distrust_flows_against_links_unless_trust_outweighs_it(spark):
     assert column(judged, "verdict", "page_id") == [ALLOW, ALLOW, BLOCK, BLOCK, BLOCK, ALLOW]
 
 
+def test_seeds_without_links_change_no_score_or_verdict(spark):
+    pages = site(spark, {"feeder": ["farm"], "farm": ["bad"], "good": ["news"], "news": ["bad"]})
+    unlinked = {f"{one}{number}": one for one in (ALLOW, BLOCK) for number in range(100)}
+    alone, among_many = (
+        sorted(filter_urls(pages, seeds=seeds(spark, good=ALLOW, bad=BLOCK, **more)).collect())
+        for more in ({}, unlinked)
+    )
+    assert [row.verdict for row in among_many] == [BLOCK, BLOCK, ALLOW, ALLOW]
+    assert among_many == alone
+
+
+def test_distrust_that_circles_is_added_up_to_within_the_tolerance(spark):
+    pages = site(spark, {"bad": ["farm"], "farm": ["bad"]})
+    judged = filter_urls(pages, seeds=seeds(spark, bad=BLOCK))
+    expected = np.array([1, 0.85]) / (1 - 0.85**2)
+    assert column(judged, "distrust", "page_id") == pytest.approx(expected, abs=1e-4)
+
+
 def test_a_port_a_user_or_a_final_dot_does_not_hide_a_host(spark):
     links = {"bad:8080": [], "good@bad": [], "bad.": [], "farm:80": ["x@bad.:443"], "bad@good": []}
     judged = filter_urls(site(spark, links), seeds=seeds(spark, good=ALLOW, BAD=BLOCK))
