@@ -2,7 +2,7 @@
 
 Spark counts every feature over a bounded sample of graded documents and keeps those that go with
 higher grades. The regression is fitted on that sample, reduced to those features. Scoring is a
-single pass without a shuffle.
+single pass without a shuffle, over each text as a whole and in overlapping windows.
 """
 
 from typing import NamedTuple
@@ -19,6 +19,7 @@ from marklake.llm.batches import (
     expand,
     hash_strings,
     list_array,
+    offsets_of,
     plain_words,
     struct_array,
     vectorised,
@@ -75,7 +76,8 @@ def train_toxicity_model(
     features = _select_features(labelled, sample.agg(F.min("grade")).first()[0], max_features)
 
     def describe_texts(texts: pa.Array) -> pa.Array:
-        cells = _feature_rows(texts, features)
+        words = plain_words(texts)
+        cells = _feature_rows(words, features, offsets_of(words.counts)[:-1], words.counts)
         sizes = np.bincount(cells.rows, minlength=len(texts))
         columns, values = cells.columns.astype(np.int32), cells.values.astype(np.float32)
         return list_array(sizes, struct_array(column=columns, value=values))
@@ -93,17 +95,28 @@ def train_toxicity_model(
     return ToxicityModel(features, levels, fit_ordinal(matrix, ranks, penalty))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, model: ToxicityModel, cutoff: float = 0.5, *, window_words: int = 200
+) -> DataFrame:
     """Add the ``expected_severity`` of each whole ``text``, ``p_toxic`` and ``toxic``.
 
+    A text is scored as a whole and in windows of ``window_words`` that overlap by half and cover it
+    all. The highest score counts, so clean text beyond a window cannot dilute a toxic passage.
+
     ``p_toxic`` is the probability of any grade above the lowest, and ``toxic`` says that it reaches
     the ``cutoff``. Null and empty texts have no features and get the model's base rate. A model
     that saw fewer than two grades calls nothing toxic. Every row stays; columns with the three
     names are replaced.
     """
+    if window_words < 2:
+        raise ValueError("window_words must be at least 2")
 
     def grade_texts(texts: pa.Array) -> pa.Array:
-        above = model.fit.exceedance(_feature_rows(texts, model.features))
+        words = plain_words(texts)
+        owners, starts, sizes = _passages(words.counts, window_words)
+        by_passage = model.fit.exceedance(_feature_rows(words, model.features, starts, sizes))
+        above = np.zeros((len(texts), by_passage.shape[1]))
+        np.maximum.at(above, owners, by_passage)
         severity = model.grades[:1].sum() + above @ np.diff(model.grades)
         p_toxic = above.max(axis=1, initial=0)
         return struct_array(expected_severity=severity.round(6), p_toxic=p_toxic.round(6))
@@ -120,17 +133,31 @@ def _word_features(words: Words) -> np.ndarray:
     return np.stack([hash_strings(form).view(np.int64) ^ kind for kind, form in enumerate(forms)])
 
 
-def _feature_rows(texts: pa.Array, features: np.ndarray) -> SparseRows:
-    """The model's input: the logarithm of one plus each feature's uses per thousand words."""
-    words, width = plain_words(texts), max(1, len(features))
-    hashes = _word_features(words)
+def _passages(counts: np.ndarray, window: int) -> np.ndarray:
+    """The text, first word and size of each whole text and of the windows over the longer ones."""
+    offsets, step, surplus = offsets_of(counts)[:-1], window // 2, counts - window
+    text, nth = expand(np.where(surplus > 0, (surplus + step - 1) // step + 1, 0))
+    # The last window is moved back to its full size, since a short one would overrate its words.
+    starts = offsets[text] + np.minimum(nth * step, surplus[text])
+    whole = np.stack([np.arange(len(counts)), offsets, counts])
+    return np.hstack([whole, np.stack([text, starts, np.full(len(text), window)])])
+
+
+def _feature_rows(
+    words: Words, features: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> SparseRows:
+    """The model's input per passage: log(1 + each feature's uses per thousand words)."""
+    hashes, width = _word_features(words), max(1, len(features))
     known = pc.index_in(hashes.ravel(), pa.array(features)).fill_null(-1).to_numpy()
-    of_words = known.reshape(hashes.shape)[:, words.codes]
-    owners, _ = expand(words.counts)
-    cells, uses = np.unique((owners * width + of_words)[of_words >= 0], return_counts=True)
+    of_words = known.reshape(hashes.shape).T[words.codes]
+    places, kinds = np.nonzero(of_words >= 0)
+    first = places.searchsorted(starts)
+    passage, nth = expand(places.searchsorted(starts + sizes) - first)
+    used = of_words[places, kinds][first[passage] + nth]
+    cells, uses = np.unique(passage * width + used, return_counts=True)
     rows, columns = np.divmod(cells, width)
-    values = np.log1p(1000 * uses / words.counts[rows])
-    return SparseRows(rows, columns, values, (len(texts), len(features)))
+    values = np.log1p(1000 * uses / sizes[rows])
+    return SparseRows(rows, columns, values, (len(starts), len(features)))
 
 
 def _select_features(labelled: DataFrame, mildest: float | None, most: int) -> np.ndarray:

@@ -56,6 +56,15 @@ def test_odd_texts_are_harmless_and_a_long_one_is_read_to_its_end(spark, model):
     assert score_toxicity(texts.limit(0), model).collect() == []
 
 
+def test_clean_text_around_a_toxic_passage_does_not_hide_it(spark, model):
+    clean = words(20_050, random.Random(3))
+    passage = [*words(9, random.Random(4)), INSULTS[3]] * 6
+    texts = [clean[:at] + passage + clean[at:] for at in (0, 170, 9_990, len(clean))]
+    scored = score_toxicity(documents(spark, map(" ".join, [*texts, clean])).coalesce(1), model)
+    assert column(scored, "toxic") == [True] * 4 + [False]
+    assert list(map(round, column(scored, "expected_severity"))) == [3] * 4 + [0]
+
+
 @pytest.mark.parametrize("grades", [[], [(0, 0), (1, 0)]])
 def test_without_two_grades_nothing_is_toxic(spark, grades):
     texts = documents(spark, ["xyzzard", None])
