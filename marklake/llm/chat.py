@@ -8,13 +8,14 @@ result. Arguments are checked against the tool's schema. All of it is DataFrame
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from marklake.functions.conditions import first_match, holds
-from marklake.llm.columns import let, or_empty, positions, record, with_fields
+from marklake.llm.columns import let, or_empty, positions, record, with_fields, with_lookup
 from marklake.llm.json_schema import conforms
-from marklake.operators.keyed import broadcast_if_small, join_unique, union_all
+from marklake.operators.keyed import broadcast_if_small, having_keys, join_unique, union_all
+from marklake.operators.running import ordered_groups, sum_before
 from marklake.sources.scratch import checkpoint
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
@@ -43,13 +44,68 @@ def format_chats(
     a string, and ``problems`` names each fault. A null text is empty, and null ids and turns sort
     first. Equal rows count once; different rows with one turn are ordered by a hash.
 
-    So that no row is unbounded, a conversation starts a new one at each multiple of
-    ``turns_per_row``. If such a stretch has over ``messages_per_row`` messages, each gets its own.
+    So that no row is unbounded, a conversation starts a new one after each ``turns_per_row`` turns.
+    Turns are counted, whatever their numbers, except those with only tool results. If such a part
+    has over ``messages_per_row`` messages, each gets its own row. The JSON and the counts are those
+    of the row; ``problems`` and ``valid`` are always those of the whole conversation.
     """
     given = _standardised(messages)
+    entries = _linked_entries(given, tools)
+    may_split = F.col("count") > min(turns_per_row, messages_per_row)
+    long_ids = checkpoint(given.groupBy("conv_id").count().where(may_split).select("conv_id"))
+    n_long = long_ids.count()
+    if not n_long:
+        return _serialised(entries.groupBy("conv_id"))
+
+    long = having_keys(given, broadcast_if_small(long_ids, n_long))
+    parts = checkpoint(_parts(long, turns_per_row, messages_per_row))
+    placed = entries.withColumn("turn", F.col("place.turn"))
+    placed = join_unique(placed, broadcast_if_small(parts, parts.count()), ["conv_id", "turn"])
+    alone = F.when(F.col("crowded"), F.xxhash64("place.turn", "place.message"))
+    rows = _serialised(placed.groupBy("conv_id", "part", alone))
+    faults = checkpoint(
+        _linked_entries(long, tools)
+        .select("conv_id", F.explode("faults").alias("fault"))
+        .groupBy("conv_id")
+        .agg(_listed(F.collect_set("fault")).alias("problems"))
+    )
+
+    def verdict(whole: Column) -> dict[str, Column]:
+        problems = F.coalesce(whole["problems"], "problems")
+        return {"problems": problems, "valid": problems == ""}
+
+    return with_lookup(rows, F.col("conv_id"), broadcast_if_small(faults, n_long), verdict)
+
+
+def _parts(messages: DataFrame, turns_per_row: int, messages_per_row: int) -> DataFrame:
+    """For each ``conv_id`` and ``turn``: its ``part``, and whether that part is ``crowded``."""
+    spoken = F.max((~_is_result()).cast("int")).alias("spoken")
+    # Turns are first counted within stretches of numbers, so no task gets a whole conversation.
+    stretch, part = ["conv_id", "stretch"], ["conv_id", "part"]
+    turns = checkpoint(
+        messages.groupBy("conv_id", "turn")
+        .agg(F.count_distinct("message").alias("messages"), spoken)
+        .withColumn("stretch", F.floor(F.col("turn") / turns_per_row))
+    )
+    totals = turns.groupBy(stretch).agg(F.sum("spoken").alias("total"))
+    stretches = ordered_groups(totals, ["conv_id"], ["stretch"])
+    offsets = stretches.scan(earlier=sum_before(F.col("total"))).rows
+    number = F.col("earlier") + F.sum("spoken").over(Window.partitionBy(stretch).orderBy("turn"))
+    numbered = join_unique(turns, offsets, stretch).withColumn(
+        "part", F.floor(F.greatest(number - 1, F.lit(0)) / turns_per_row)
+    )
+    sizes = numbered.groupBy(part).agg((F.sum("messages") > messages_per_row).alias("crowded"))
+    return join_unique(numbered.select(*part, "turn"), sizes, part)
+
+
+def _is_result() -> Column:
+    return F.col("role").eqNullSafe("tool")
+
+
+def _linked_entries(given: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
+    """Every message, call and result with its ``place``, ``kind``, ``json`` and ``faults``."""
     calls = _calls(given, tools)
-    is_result = F.col("role").eqNullSafe("tool")
-    results = given.where(is_result).withColumn("place", _place())
+    results = given.where(_is_result()).withColumn("place", _place())
     links = checkpoint(
         union_all(
             rows.dropna(subset="call_id").select(*_LINK, F.col("place").alias(name))
@@ -59,23 +115,15 @@ def format_chats(
         .agg(*(F.min(name).alias(name) for name in ("first_call", "first_result")))
     ).hint("shuffle_hash")
     references = calls.select("conv_id", "place", F.explode("outside").alias("call_id"))
-    entries = union_all(
+    return union_all(
         [
-            _message_entries(given.where(~is_result)),
+            _message_entries(given.where(~_is_result())),
             _call_entries(join_unique(calls, links, _LINK)),
             _result_entries(join_unique(results, links, _LINK)),
             _reference_faults(join_unique(references, links, _LINK)),
         ]
     )
 
-    stretch = ["conv_id", "stretch"]
-    stretches = given.groupBy("conv_id", F.floor(F.col("turn") / turns_per_row).alias("stretch"))
-    crowded = checkpoint(stretches.count().where(F.col("count") > messages_per_row))
-    placed = entries.withColumn("stretch", F.floor(F.col("place.turn") / turns_per_row))
-    placed = join_unique(placed, broadcast_if_small(crowded, crowded.count()), stretch)
-    alone = F.when(F.col("count").isNotNull(), F.xxhash64("place.turn", "place.message"))
-    return _serialised(placed.groupBy(*stretch, alone))
-
 
 def _standardised(messages: DataFrame) -> DataFrame:
     def optional(name: str, data_type: str) -> Column:
@@ -196,10 +244,14 @@ def _reference_faults(references: DataFrame) -> DataFrame:
     return _entries(broken, "fault", F.col("place"), F.lit(None).cast("string"), faults)
 
 
+def _listed(faults: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(faults)), ",")
+
+
 def _serialised(grouped: GroupedData) -> DataFrame:
     entries = F.col("entries")
     in_order = F.sort_array(F.collect_set(F.struct("place", "kind", "json", "faults")))
-    problems = F.array_join(F.sort_array(F.array_distinct(F.flatten(entries["faults"]))), ",")
+    problems = _listed(F.flatten(entries["faults"]))
 
     def count(kind: str) -> Column:
         matching = F.filter(entries["kind"], lambda other: other == kind)

@@ -122,3 +122,15 @@ def test_long_and_crowded_conversations_are_split_without_loss(spark):
     texts = [entry["content"] for row in result for entry in json.loads(row.chat_json)]
     assert sorted(texts) == sorted(row[3] for row in rows)
     assert format_chats(messages.limit(0), TOOLS).collect() == []
+
+
+def test_splitting_goes_by_size_and_each_row_has_the_whole_verdict(spark):
+    rows = [(1, 700 * turn, "user", "hello", None, None) for turn in range(2)] * 2
+    rows += [(1, *calling(5000, ("a", "any", "{}"))), (1, *answering(9000, "a"))]
+    rows += [(2, 700 * turn, "user", "hello", None, None) for turn in range(1, 7)]
+    rows += [(2, 0, "narrator", "hello", None, None), (2, *answering(9000, "lost"))]
+    result = sorted(format_chats(table(spark, MESSAGES, rows), TOOLS, turns_per_row=3).collect())
+    shapes = [(row.conv_id, row.first_turn, row.n_messages, row.n_results) for row in result]
+    assert shapes == [(1, 0, 3, 1), (2, 0, 3, 0), (2, 2100, 3, 0), (2, 4200, 1, 1)]
+    verdicts = [(row.problems, row.valid) for row in result]
+    assert verdicts == [("", True), *[("orphan_result,unknown_role", False)] * 3]
