@@ -64,9 +64,10 @@ def find_contamination(
     held if some passage is within floor(``error_rate`` * n) insertions, deletions or replacements
     of a word. ``matches`` lists each such ``item_id`` with its least ``distance``, in order.
 
-    Null items and those under ``min_words`` words, which any text might hold, match nothing, and a
-    repeated item is listed once. Null and empty texts are clean, as is everything if the benchmark
-    is empty. Every row stays; columns with the two names are replaced.
+    An item under ``min_words`` words is allowed no edits; if it is a common phrase, every text with
+    that phrase holds it. Null items and those without a word match nothing, and a repeated item is
+    listed once. Null and empty texts are clean, as is everything if the benchmark is empty. Every
+    row stays; columns with the two names are replaced.
 
     A benchmark of up to ``block_bytes`` takes one pass without a shuffle. A larger one takes a pass
     per block, of which only the matches are stored, and these are then joined to the documents.
@@ -137,8 +138,8 @@ def _with_matches(documents: DataFrame, searches: Iterator[DataFrame]) -> DataFr
 def _build_index(items: pa.Table, error_rate: float, min_words: int) -> _Index:
     words = plain_words(items["text"].combine_chunks())
     hashes, offsets, sizes = words.hashes(), offsets_of(words.counts), words.counts
-    budgets = np.floor(sizes * error_rate + 1e-9).astype(np.int64)
-    item, piece = expand(np.where(sizes >= min_words, budgets + 1, 0))
+    budgets = np.where(sizes >= min_words, np.floor(sizes * error_rate + 1e-9), 0).astype(np.int64)
+    item, piece = expand(np.where(sizes > 0, budgets + 1, 0))
     starts = piece * sizes[item] // (budgets[item] + 1)
     lengths = (piece + 1) * sizes[item] // (budgets[item] + 1) - starts
     piece_lengths = frozenset(lengths.tolist())

@@ -73,10 +73,27 @@ def test_odd_texts_and_items(spark):
     texts = documents(spark, [*leaks, *halves, *ODD_TEXTS]).withColumn("matches", F.lit("mine"))
     found = find_contamination(texts.coalesce(1), benchmark(spark, items))
     matches = [list(map(tuple, matches)) for matches in column(found, "matches")]
-    assert matches == [[(1, 0)], [(1, 0)], [(None, 0)], *[[]] * (2 + len(ODD_TEXTS))]
+    in_odd_texts = [[(4, 0)] if text == "x" else [] for text in ODD_TEXTS]
+    assert matches == [[(1, 0)], [(1, 0)], [(None, 0)], [], [], *in_odd_texts]
     assert "Exchange" not in plan_of(found)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 150])
+def test_short_items_are_found_only_without_edits(spark, block_bytes):
+    items = [(1, "Which river runs through the old town?"), (2, "Define entropy."), (3, "?!")]
+    cases = [
+        ("Quiz: WHICH river runs through the old town, then?", [(1, 0)]),
+        ("Which river runs through the new town?", []),
+        ("Please define", []),
+        ("entropy", []),
+        ("define entropy, define entropy", [(2, 0)]),
+    ]
+    texts = documents(spark, [text for text, _ in cases]).coalesce(1)
+    found = find_contamination(texts, benchmark(spark, items), block_bytes=block_bytes)
+    matches = [list(map(tuple, matches)) for matches in column(found, "matches")]
+    assert matches == [expected for _, expected in cases]
+
+
 def test_items_from_one_template_are_told_apart_without_verifying_each(spark, monkeypatch):
     chance, opening = random.Random(5), "which of the following statements is true of"
     items = [" ".join([opening, *words(22, chance)]) for _ in range(300)]
@@ -112,9 +129,9 @@ def test_blocks_store_no_text_and_list_an_id_once(spark, monkeypatch, block_byte
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)])).collect() == []
-    for items in ([], [(1, "too short")]):
-        clean = find_contamination(documents(spark, [ITEM, "too short"]), benchmark(spark, items))
-        assert column(clean, "contaminated") == [False, False]
+    for items, is_held in (([], False), ([(1, "?!")], False), ([(1, "too short")], True)):
+        found = find_contamination(documents(spark, [ITEM, "too short"]), benchmark(spark, items))
+        assert column(found, "contaminated") == [False, is_held]
 
 
 def test_a_corpus_has_just_its_verbatim_leaks(spark, corpus):
