@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marklake.functions.clock import compact_time
 from marklake.functions.text import fingerprint, number_text
 from marklake.operators.keyed import first_per_key, union_all
-from marklake.operators.large_groups import with_group_aggregates
+from marklake.operators.large_groups import split_large_groups, with_group_aggregates
 from marklake.operators.ordering import top_rows
 from marklake.operators.validation import validation_summary
 from marklake.schemas import SHEET_TYPES
@@ -19,6 +19,10 @@ from marklake.schemas import SHEET_TYPES
 RECORD_KEY = ("student_id", "semester")
 VERSION_KEY = (*RECORD_KEY, "record_hash")
 
+# The same keys in the order of the stored rows. A task with a range of them writes to few folders.
+RECORD_ORDER = ("semester", "student_id")
+VERSION_ORDER = (*RECORD_ORDER, "record_hash")
+
 
 def as_versions(valid: DataFrame) -> DataFrame:
     """Add the hashes of their key and of their content to valid rows."""
@@ -31,6 +35,18 @@ def as_versions(valid: DataFrame) -> DataFrame:
     )
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """Slim rows for a shuffle, where hex digits do not compress: no business key, a binary hash."""
+    return rows.drop("business_key").withColumn("record_hash", F.unhex("record_hash"))
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    """Give ``packed`` rows both hashes as text again."""
+    return rows.withColumns(
+        {"business_key": fingerprint(RECORD_KEY), "record_hash": F.lower(F.hex("record_hash"))}
+    )
+
+
 def new_versions(
     versions: DataFrame, stored: DataFrame | None = None, partial_loads: bool = False
 ) -> DataFrame:
@@ -53,13 +69,19 @@ def new_versions(
 
 
 def earlier_versions(versions: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """For rows in any order: one of each version that is new, or older than ``stored`` has it."""
+    """For rows in any order: one of each version that is new, or older than ``stored`` has it.
+
+    The one shuffle leaves the rows clustered by semester.
+    """
+    sources = [packed(versions).withColumn("is_offered", F.lit(True))]
     if stored is not None:
-        known = stored.select(*VERSION_KEY, "bronze_loaded_at")
-        versions = union_all([versions, known])
-    # The stored rows have no business key here, and so come first within a load.
-    firsts = first_per_key(versions, VERSION_KEY, "bronze_loaded_at", "business_key")
-    return _with_load_names(firsts.dropna(subset="business_key"))
+        sources.append(packed(stored).select(*VERSION_KEY, "bronze_loaded_at"))
+    groups = split_large_groups(union_all(sources), VERSION_ORDER, sources).in_ranges(VERSION_ORDER)
+    # The stored rows have a null for the flag, and so come first within a load.
+    firsts = union_all(
+        first_per_key(part, VERSION_KEY, "bronze_loaded_at", "is_offered") for part in groups.parts
+    )
+    return _with_load_names(unpacked(firsts.where("is_offered")).select(*versions.columns))
 
 
 def _with_load_names(versions: DataFrame) -> DataFrame:

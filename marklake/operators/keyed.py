@@ -70,7 +70,8 @@ class TouchedKeys:
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         keys = checkpoint(rows.select(*columns).distinct())
         count, *variety = keys.agg(F.count("*"), *map(F.approx_count_distinct, columns)).first()
-        self._keys = broadcast_if_small(keys, count)
+        self.keys = broadcast_if_small(keys, count)
+        self.are_few = count <= BROADCAST_ROWS
         # A struct keeps a null among the values.
         listed = [name for name, size in zip(columns, variety) if size <= _LISTED_VALUES]
         lists = keys.agg(*(F.collect_set(F.struct(n)) for n in listed)).first() if listed else ()
@@ -80,13 +81,17 @@ class TouchedKeys:
         """Leave out, at the scan, stored rows that cannot have one of the keys."""
         return stored.where(all_of(self._filters)) if self._filters else stored
 
+    def around(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have one of the keys, and any that only a shuffle could rule out."""
+        return self.within(stored) if self.are_few else self.narrow(stored)
+
     def within(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys."""
-        return having_keys(self.narrow(stored), self._keys)
+        return having_keys(self.narrow(stored), self.keys)
 
     def outside(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have none of the keys."""
-        return join_unique(stored, self._keys, self._keys.columns, "anti")
+        return join_unique(stored, self.keys, self.keys.columns, "anti")
 
 
 def _is_among(name: str, rows: Sequence[Row]) -> Column:

@@ -6,7 +6,7 @@ process every row and give the same result; which one a group takes only decides
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,25 @@ class GroupSplit(NamedTuple):
     large: DataFrame | None
     large_groups: int
 
+    @property
+    def parts(self) -> list[DataFrame]:
+        """The rows of each route that is in use."""
+        return [self.ordinary] if self.large is None else [self.ordinary, self.large]
+
+    def in_ranges(self, keys: Sequence[str]) -> Self:
+        """Give each task a range of the ordinary groups; windows within them share this shuffle."""
+        return self._replace(ordinary=self.ordinary.repartitionByRange(*keys))
+
+    def with_aggregates(self, keys: Sequence[str], aggregates: Mapping[str, Column]) -> Self:
+        """Like ``with_group_aggregates``, but the routes stay apart."""
+        group, named = Window.partitionBy(*keys), aggregates.items()
+        ordinary = self.ordinary.withColumns({name: value.over(group) for name, value in named})
+        if self.large is None:
+            return self._replace(ordinary=ordinary)
+        totals = self.large.groupBy(*keys).agg(*(value.alias(name) for name, value in named))
+        large = join_unique(self.large, broadcast_if_small(totals, self.large_groups), keys)
+        return self._replace(ordinary=ordinary, large=large)
+
 
 def large_group_rows(spark: SparkSession) -> int:
     """The number of rows that one task takes without further thought."""
@@ -84,10 +103,5 @@ def with_group_aggregates(
 
     Ordinary groups get a window and so one shuffle. Large ones are aggregated and joined back.
     """
-    ordinary, large, large_groups = split_large_groups(rows, keys, sources)
-    group = Window.partitionBy(*keys)
-    result = ordinary.withColumns({name: value.over(group) for name, value in aggregates.items()})
-    if large is None:
-        return result
-    totals = large.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return result.unionByName(join_unique(large, broadcast_if_small(totals, large_groups), keys))
+    groups = split_large_groups(rows, keys, sources)
+    return union_all(groups.with_aggregates(keys, aggregates).parts)

@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marklake.functions.conditions import holds
-from marklake.operators.bronze import RECORD_KEY, as_versions, earliest_sightings
+from marklake.operators.bronze import (
+    RECORD_KEY,
+    RECORD_ORDER,
+    as_versions,
+    earliest_sightings,
+    packed,
+    unpacked,
+)
 from marklake.operators.grading import ten_point_grades
-from marklake.operators.keyed import first_per_key
+from marklake.operators.keyed import first_per_key, union_all
+from marklake.operators.large_groups import split_large_groups
 from marklake.operators.running import last_before, next_value, ordered_groups, rows_before
 from marklake.operators.validation import tidy_text, valid_rows
 from marklake.schemas import SHEET_COLUMNS
@@ -23,6 +31,28 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, RECORD_KEY, F.desc("bronze_loaded_at"), F.desc("record_hash"))
 
 
+def changed_versions(bronze: DataFrame, keys: DataFrame, silver: DataFrame | None) -> DataFrame:
+    """The versions in force of the records with these ``keys``, unless ``silver`` has them.
+
+    ``bronze`` must hold all versions of these records. The three meet in one shuffle.
+    """
+    version = F.struct("record_hash", "bronze_loaded_at")
+    stored = packed(bronze.limit(0) if silver is None else silver)
+    sources = [
+        packed(bronze),
+        keys.withColumn("is_key", F.lit(True)),
+        stored.select(*RECORD_KEY, version.alias("stored")),
+    ]
+    facts = {"is_touched": F.max("is_key"), "stored_version": F.max("stored")}
+    groups = split_large_groups(union_all(sources), RECORD_ORDER, sources).in_ranges(RECORD_ORDER)
+    in_force = union_all(
+        latest_versions(earliest_sightings(part.where("is_touched").dropna(subset="record_hash")))
+        for part in groups.with_aggregates(RECORD_KEY, facts).parts
+    )
+    changed = in_force.where(~version.eqNullSafe(F.col("stored_version")))
+    return unpacked(changed).select(*bronze.columns)
+
+
 def as_records(versions: DataFrame) -> DataFrame:
     """Tidy and grade versions, keeping their key, hash and load time but no other metadata."""
     return ten_point_grades(tidy_text(versions.select(*_KEPT_FROM_BRONZE)))

@@ -13,19 +13,14 @@ from pyspark.sql import functions as F
 
 from marklake.functions.clock import timestamp
 from marklake.operators import gold
-from marklake.operators.bronze import (
-    RECORD_KEY,
-    VERSION_KEY,
-    as_versions,
-    earliest_sightings,
-    new_versions,
-)
+from marklake.operators.bronze import RECORD_KEY, as_versions, new_versions
 from marklake.operators.keyed import TouchedKeys, union_all
-from marklake.operators.silver import as_records, build_silver, latest_versions
+from marklake.operators.silver import as_records, build_silver, changed_versions
 from marklake.operators.validation import invalid_rows, valid_rows, validation_summary
 from marklake.plans.steps import concurrently
 from marklake.sources.inputs import local_rows
-from marklake.sources.scratch import cached, checkpoint
+from marklake.sources.places import RowPlaces, with_places
+from marklake.sources.scratch import cached
 from marklake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -37,6 +32,9 @@ GOLD_VIEWS = {
     "ml_features": gold.ml_features,
 }
 
+# With fewer records from an average file of bronze, silver would get tiny files without a shuffle.
+_LEAST_RECORDS_PER_FILE = 2_500
+
 
 class Lake:
     """The tables under one ``root`` folder; none exists until a stage writes it."""
@@ -46,12 +44,10 @@ class Lake:
         self.root = root
         self.staging = Table(spark, f"{root}/staging")
         self.quarantine = Table(spark, f"{root}/quarantine")
-        self.bronze = Table(
-            spark, f"{root}/bronze", ("semester", "bronze_loaded_date"), sort_by=("student_id",)
-        )
-        self.silver = Table(
-            spark, f"{root}/silver", ("semester", "letter_grade"), sort_by=("student_id",)
-        )
+        # Most of their bytes are the hex digits of hashes, which Zstandard halves and Snappy keeps.
+        hashed = partial(Table, spark, sort_by=("student_id",), compression="zstd")
+        self.bronze = hashed(f"{root}/bronze", ("semester", "bronze_loaded_date"))
+        self.silver = hashed(f"{root}/silver", ("semester", "letter_grade"))
         self.silver_sources = Table(spark, f"{root}/silver_sources")
         self.gold = {name: Table(spark, f"{root}/gold/{name}") for name in GOLD_VIEWS}
         self.run_log = Table(spark, f"{root}/run_log")
@@ -139,14 +135,20 @@ def upsert_silver(lake: Lake, touched: TouchedKeys, now: datetime | None = None)
     """Decide anew, from all their versions in bronze, which is in force for the touched records.
 
     Only the files with a record that changes are rewritten, and their other rows are not shuffled.
+    The decision shuffles keys, hashes and times; the marks are then read where they lie.
     """
-    in_force = latest_versions(earliest_sightings(touched.within(lake.bronze.read())))
-    if lake.silver.exists():
-        stored = touched.within(lake.silver.read())
-        in_force = checkpoint(in_force.join(stored, [*VERSION_KEY, "bronze_loaded_at"], "anti"))
+    history = touched.around(with_places(lake.bronze.read()))
+    stored = touched.around(lake.silver.read()) if lake.silver.exists() else None
+    changed = RowPlaces(changed_versions(history, touched.keys, stored))
+    in_force = changed.within(touched.narrow(lake.bronze.read(changed.files)))
+    if stored is not None:
         touched = TouchedKeys(in_force, RECORD_KEY)
     records = as_records(in_force).withColumn("silver_processed_at", timestamp(now))
-    lake.silver.upsert(touched, records)
+    lake.silver.upsert(touched, records, clustered=_lie_together(changed))
+
+
+def _lie_together(versions: RowPlaces) -> bool:
+    return versions.count >= _LEAST_RECORDS_PER_FILE * len(versions.files)
 
 
 def refresh_gold(lake: Lake, now: datetime | None = None) -> dict[str, int]:

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from marklake.operators.keyed import TouchedKeys
 from marklake.sources.filesystem import FileSystem, escape_glob
+from marklake.sources.places import RowPlaces, with_places
 
 _TAG = re.compile(r"\w[\w.-]*")
 _SCHEMA_FILE = "_schema.json"
@@ -37,6 +38,8 @@ class Table:
     """The table at ``path``. Values of the partition columns must not be null.
 
     A write may name its batch by a ``tag``, and is skipped if that batch is in the table already.
+    New rows are shuffled to their folders, unless the caller has them ``clustered`` so that every
+    task writes to only a few.
     """
 
     spark: SparkSession
@@ -44,6 +47,7 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
+    compression: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished, even one without rows."""
@@ -67,10 +71,10 @@ class Table:
             rows = rows.fillna("", subset=list(self.partition_by))
         return rows.to(schema)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+    def append(self, rows: DataFrame, tag: str | None = None, clustered: bool = False) -> None:
         """Add rows that have the table's columns."""
         if not self.has_batch(tag):
-            self._write(self._clustered(self._conforming(rows)), [], tag)
+            self._write(self._clustered(self._conforming(rows), clustered), [], tag)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Replace all rows and the schema."""
@@ -78,13 +82,14 @@ class Table:
             current = self._files.glob(self.path, f"{{part-*,*=*,{_SCHEMA_FILE}}}")
             self._write(self._clustered(rows), current, tag)
 
-    def upsert(self, touched: TouchedKeys, rows: DataFrame, tag: str | None = None) -> None:
+    def upsert(
+        self, touched: TouchedKeys, rows: DataFrame, tag: str | None = None, clustered: bool = False
+    ) -> None:
         """Put ``rows`` in place of those with a touched key, rewriting only the files with one."""
         if not self.exists() or self.has_batch(tag):
-            return self.append(rows, tag)
-        located = touched.narrow(self.read()).withColumn("_file", F.input_file_name())
-        files = [row[0] for row in touched.within(located).select("_file").distinct().collect()]
-        merged = touched.outside(self.read(files)).union(self._clustered(self._conforming(rows)))
+            return self.append(rows, tag, clustered)
+        files, kept = self._files_with(touched)
+        merged = kept.union(self._clustered(self._conforming(rows), clustered))
         self._write(merged, list(map(unquote, files)), tag)
 
     @cached_property
@@ -96,6 +101,16 @@ class Table:
             raise MissingTableError(f"table {self.path} has never been written")
         return StructType.fromJson(json.loads(self._files.read_text(f"{self.path}/{_SCHEMA_FILE}")))
 
+    def _files_with(self, touched: TouchedKeys) -> tuple[list[str], DataFrame]:
+        """The files that hold a touched key, and their other rows."""
+        if touched.are_few or self.file_format != "parquet":
+            located = touched.narrow(self.read()).withColumn("_file", F.input_file_name())
+            files = [row[0] for row in touched.within(located).select("_file").distinct().collect()]
+            return files, touched.outside(self.read(files))
+        # A join with so many keys would shuffle every column of the rows that stay.
+        replaced = RowPlaces(touched.within(with_places(self.read())))
+        return replaced.files, replaced.outside(self.read(replaced.files))
+
     def _conforming(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
             return rows
@@ -104,9 +119,11 @@ class Table:
             raise ValueError(f"table {self.path} has the columns {stored}, not {dict(rows.dtypes)}")
         return rows.select(*stored)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _clustered(self, rows: DataFrame, already: bool = False) -> DataFrame:
+        if already or not self.partition_by:
+            return rows
         # Unlike a repartition, a rebalance spreads a large partition over many tasks.
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rows.hint("rebalance", *self.partition_by)
 
     def _write(self, rows: DataFrame, replaces: list[str], tag: str | None) -> None:
         name = uuid.uuid4().hex
@@ -114,6 +131,8 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format(self.file_format).option("ignoreNullFields", False)
+        if self.compression:
+            writer = writer.option("compression", self.compression)
         writer.partitionBy(*self.partition_by).save(draft)
         self._files.create_text(f"{draft}/{_SCHEMA_FILE}", rows.schema.toNullable().json())
         self._files.create_text(f"{draft}/{_REPLACES_FILE}", json.dumps(replaces))

@@ -52,8 +52,8 @@ def stream_into_silver(
     def merge(submissions: DataFrame, tag: str) -> None:
         valid = valid_rows(submissions)
         touched = TouchedKeys(valid, RECORD_KEY)
-        stored = touched.within(lake.bronze.read()) if lake.bronze.exists() else None
-        lake.bronze.append(earlier_versions(as_versions(valid), stored), tag)
+        stored = touched.around(lake.bronze.read()) if lake.bronze.exists() else None
+        lake.bronze.append(earlier_versions(as_versions(valid), stored), tag, clustered=True)
         upsert_silver(lake, touched)
 
     arriving = watch_input(lake.spark, inbox, "submissions", files_per_batch)
