@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marklake.functions.clock import compact_time
 from marklake.functions.text import fingerprint, number_text
 from marklake.operators.keyed import first_per_key, union_all
-from marklake.operators.large_groups import split_large_groups, with_group_aggregates
+from marklake.operators.large_groups import split_large_groups
 from marklake.operators.ordering import top_rows
 from marklake.operators.validation import validation_summary
 from marklake.schemas import SHEET_TYPES
@@ -48,24 +48,31 @@ def unpacked(rows: DataFrame) -> DataFrame:
 
 
 def new_versions(
-    versions: DataFrame, stored: DataFrame | None = None, partial_loads: bool = False
+    versions: DataFrame,
+    stored: DataFrame | None = None,
+    partial_loads: bool = False,
+    clustered: bool = False,
 ) -> DataFrame:
     """The rows to append to ``stored``, from any number of loads at once and in one shuffle.
 
     A row is kept if its load is the first with its version; repeats within that load all stay.
     With ``partial_loads`` the rows may continue a load whose beginning is stored, so only other
     loads make a row a resend; the caller must then see to it that no row is offered twice.
+    With ``clustered`` that shuffle also brings each semester's rows together, ready to be written.
     """
     loaded_at, stored_load = F.col("bronze_loaded_at"), F.col("stored_load")
     stored = versions.limit(0) if stored is None else stored
-    sources = [versions, stored.select(*VERSION_KEY, loaded_at.alias("stored_at"))]
+    sources = [packed(versions), packed(stored).select(*VERSION_KEY, loaded_at.alias("stored_at"))]
     loads = {"first_load": F.min(loaded_at), "stored_load": F.min("stored_at")}
-    sightings = with_group_aggregates(union_all(sources), VERSION_KEY, loads, sources)
+    groups = split_large_groups(union_all(sources), VERSION_KEY, sources)
+    if clustered:
+        groups = groups.in_ranges(VERSION_ORDER)
+    sightings = union_all(groups.with_aggregates(VERSION_KEY, loads).parts)
 
     owner = F.when(stored_load.isNull(), F.col("first_load"))
     if partial_loads:
         owner = owner.otherwise(stored_load)
-    return _with_load_names(sightings.where(loaded_at == owner).drop("stored_at", *loads))
+    return _with_load_names(unpacked(sightings.where(loaded_at == owner)).select(*versions.columns))
 
 
 def earlier_versions(versions: DataFrame, stored: DataFrame | None) -> DataFrame:

@@ -31,6 +31,12 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, RECORD_KEY, F.desc("bronze_loaded_at"), F.desc("record_hash"))
 
 
+def latest_in_ranges(bronze: DataFrame) -> DataFrame:
+    """``latest_versions`` by a slim shuffle that keeps the neighbours of a stored file together."""
+    groups = split_large_groups(packed(bronze), RECORD_ORDER).in_ranges(RECORD_ORDER)
+    return unpacked(union_all(map(latest_versions, groups.parts))).select(*bronze.columns)
+
+
 def changed_versions(bronze: DataFrame, keys: DataFrame, silver: DataFrame | None) -> DataFrame:
     """The versions in force of the records with these ``keys``, unless ``silver`` has them.
 

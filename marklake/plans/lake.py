@@ -15,7 +15,7 @@ from marklake.functions.clock import timestamp
 from marklake.operators import gold
 from marklake.operators.bronze import RECORD_KEY, as_versions, new_versions
 from marklake.operators.keyed import TouchedKeys, union_all
-from marklake.operators.silver import as_records, build_silver, changed_versions
+from marklake.operators.silver import as_records, changed_versions, latest_in_ranges
 from marklake.operators.validation import invalid_rows, valid_rows, validation_summary
 from marklake.plans.steps import concurrently
 from marklake.sources.inputs import local_rows
@@ -105,8 +105,9 @@ def merge_into_bronze(lake: Lake, valid: DataFrame, batch_tag: str | None = None
     if lake.bronze.exists():
         semesters = [row.semester for row in valid.select("semester").distinct().collect()]
         stored = lake.bronze.read().where(F.col("semester").isin(semesters))
-    added = new_versions(as_versions(valid), stored, partial_loads=batch_tag is not None)
-    lake.bronze.append(with_submission_id(added), batch_tag)
+    partial_loads = batch_tag is not None
+    added = new_versions(as_versions(valid), stored, partial_loads, clustered=True)
+    lake.bronze.append(with_submission_id(added), batch_tag, clustered=True)
 
 
 def with_submission_id(rows: DataFrame) -> DataFrame:
@@ -120,8 +121,9 @@ def refresh_silver(lake: Lake, now: datetime | None = None) -> None:
     """Upsert silver from the files of bronze that ``silver_sources`` does not list yet."""
     files = set(lake.bronze.read().inputFiles())
     if not lake.silver.exists():
-        records = build_silver(lake.bronze.read())
-        lake.silver.replace(records.withColumn("silver_processed_at", timestamp(now)))
+        latest = RowPlaces(latest_in_ranges(with_places(lake.bronze.read())))
+        records = _stamped_records(latest.within(lake.bronze.read()), now)
+        lake.silver.replace(records, clustered=_lie_together(latest))
     else:
         if lake.silver_sources.exists():
             files -= {row.file for row in lake.silver_sources.read().collect()}
@@ -143,8 +145,11 @@ def upsert_silver(lake: Lake, touched: TouchedKeys, now: datetime | None = None)
     in_force = changed.within(touched.narrow(lake.bronze.read(changed.files)))
     if stored is not None:
         touched = TouchedKeys(in_force, RECORD_KEY)
-    records = as_records(in_force).withColumn("silver_processed_at", timestamp(now))
-    lake.silver.upsert(touched, records, clustered=_lie_together(changed))
+    lake.silver.upsert(touched, _stamped_records(in_force, now), clustered=_lie_together(changed))
+
+
+def _stamped_records(versions: DataFrame, now: datetime | None) -> DataFrame:
+    return as_records(versions).withColumn("silver_processed_at", timestamp(now))
 
 
 def _lie_together(versions: RowPlaces) -> bool:

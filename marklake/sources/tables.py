@@ -76,11 +76,11 @@ class Table:
         if not self.has_batch(tag):
             self._write(self._clustered(self._conforming(rows), clustered), [], tag)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
+    def replace(self, rows: DataFrame, tag: str | None = None, clustered: bool = False) -> None:
         """Replace all rows and the schema."""
         if not self.has_batch(tag):
             current = self._files.glob(self.path, f"{{part-*,*=*,{_SCHEMA_FILE}}}")
-            self._write(self._clustered(rows), current, tag)
+            self._write(self._clustered(rows, clustered), current, tag)
 
     def upsert(
         self, touched: TouchedKeys, rows: DataFrame, tag: str | None = None, clustered: bool = False

@@ -11,6 +11,7 @@ from marklake.operators import keyed
 from marklake.operators.keyed import TouchedKeys
 from marklake.operators.silver import silver_from_sheets
 from marklake.plans.lake import Lake, merge_into_bronze, refresh_silver
+from marklake.plans.layered_load import LoadFailedError, load_rows
 from marklake.sources.tables import Table
 from marklake.streaming.marks import stream_into_silver
 from tests.rows import arrow_table, day, frame, listed, submission
@@ -78,6 +79,21 @@ def test_a_stream_shuffles_the_marks_of_a_batch_once_and_no_stored_marks(lake, s
     assert not any("business_key" in columns for columns in shuffles["bronze"])
 
 
+def test_a_restarted_load_shuffles_its_marks_once_per_attempt(spark, lake, shuffles):
+    rows = [submission(n, n) for n in range(6_000)]
+    rows += [submission(n, n, loaded=1, final_marks=50) for n in range(1_000)]
+    sheets = frame(spark, "submissions", rows)
+    for last_stage in ("silver", "gold"):
+        with pytest.raises(LoadFailedError, match=f"stage {last_stage}: stopped on request"):
+            load_rows(lake, sheets, stop_before=last_stage.__eq__)
+    letters = lake.silver.read().groupBy("letter_grade").count()
+    assert listed(letters, "*") == [("A", 1_000), ("B", 5_000)]
+    assert lake.bronze.read().count() == 7_000
+    assert shuffles["silver"] == []
+    assert [columns["record_hash"] for columns in shuffles["bronze"]] == ["binary"] * 2
+    assert not any("business_key" in columns for columns in shuffles["bronze"])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_batch_changes_only_its_own_records_that_differ(spark, lake, stream):
     def placeholder(loaded, finals):
