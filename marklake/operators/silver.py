@@ -84,12 +84,13 @@ def silver_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(former_hash != F.col("record_hash"), "updated")
         .otherwise("unchanged")
     )
-    return (
-        after.select(*RECORD_KEY, *compared)
-        .join(before.select(*RECORD_KEY, *former), list(RECORD_KEY), "left")
+    changes = (
+        packed(after.select(*RECORD_KEY, *compared))
+        .join(packed(before).select(*RECORD_KEY, *former), list(RECORD_KEY), "left")
         .withColumn("change", change)
         .drop("previous_record_hash")
     )
+    return unpacked(changes).select(*changes.columns)
 
 
 def version_history(bronze: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ import pytest
 
 from marklake.operators import keyed
 from marklake.operators.keyed import TouchedKeys
-from marklake.operators.silver import silver_from_sheets
+from marklake.operators.silver import silver_changes, silver_from_sheets
 from marklake.plans.lake import Lake, merge_into_bronze, refresh_silver
 from marklake.plans.layered_load import LoadFailedError, load_rows
+from marklake.sources.scratch import checkpoint
 from marklake.sources.tables import Table
 from marklake.streaming.marks import stream_into_silver
 from tests.rows import arrow_table, day, frame, listed, submission
@@ -94,6 +95,24 @@ def test_a_restarted_load_shuffles_its_marks_once_per_attempt(spark, lake, shuff
     assert not any("business_key" in columns for columns in shuffles["bronze"])
 
 
+def test_changes_are_found_without_shuffling_hex_digits(spark):
+    earlier = [submission(1, 1), submission(2, 2)]
+    later = [submission(3, 2, loaded=1, final_marks=50), submission(4, 3, loaded=1)]
+    before, after = (
+        checkpoint(silver_from_sheets(frame(spark, "submissions", rows)))
+        for rows in (earlier, earlier + later)
+    )
+    changes = silver_changes(before, after)
+    current, former = shuffled_columns(changes)
+    assert current["record_hash"] == former["previous_record_hash"] == "binary"
+    assert listed(changes, "record_hash") == listed(after, "record_hash")
+    assert listed(changes, "student_id", "previous_letter_grade", "letter_grade", "change") == [
+        (1, "B", "B", "unchanged"),
+        (2, "B", "A", "updated"),
+        (3, None, "B", "inserted"),
+    ]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_batch_changes_only_its_own_records_that_differ(spark, lake, stream):
     def placeholder(loaded, finals):
