@@ -38,6 +38,14 @@ class GroupSplit(NamedTuple):
         """Give each task a range of the ordinary groups; windows within them share this shuffle."""
         return self._replace(ordinary=self.ordinary.repartitionByRange(*keys))
 
+    def in_order(self, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Gather and sort each ordinary group; windows that fit this order share the sort too.
+
+        Unlike ``in_ranges``, this makes no extra pass over the rows to find bounds.
+        """
+        gathered = self.ordinary.repartition(*keys)
+        return self._replace(ordinary=gathered.sortWithinPartitions(*keys, *order))
+
     def with_aggregates(self, keys: Sequence[str], aggregates: Mapping[str, Column]) -> Self:
         """Like ``with_group_aggregates``, but the routes stay apart."""
         group, named = Window.partitionBy(*keys), aggregates.items()

@@ -50,7 +50,9 @@ def changed_versions(bronze: DataFrame, keys: DataFrame, silver: DataFrame | Non
         stored.select(*RECORD_KEY, version.alias("stored")),
     ]
     facts = {"is_touched": F.max("is_key"), "stored_version": F.max("stored")}
-    groups = split_large_groups(union_all(sources), RECORD_ORDER, sources).in_ranges(RECORD_ORDER)
+    # The keys and silver have one row per record, so only bronze can make a record large.
+    groups = split_large_groups(union_all(sources), RECORD_ORDER, [bronze])
+    groups = groups.in_order(RECORD_KEY, ["record_hash", "bronze_loaded_at"])
     in_force = union_all(
         latest_versions(earliest_sightings(part.where("is_touched").dropna(subset="record_hash")))
         for part in groups.with_aggregates(RECORD_KEY, facts).parts

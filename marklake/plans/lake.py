@@ -4,7 +4,8 @@ Each stage reads only the stored table before it, and running it again changes n
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 
 from marklake.functions.clock import timestamp
 from marklake.operators import gold
-from marklake.operators.bronze import RECORD_KEY, as_versions, new_versions
+from marklake.operators.bronze import RECORD_KEY, as_versions, new_versions, packed, unpacked
 from marklake.operators.keyed import TouchedKeys, union_all
 from marklake.operators.silver import as_records, changed_versions, latest_in_ranges
 from marklake.operators.validation import invalid_rows, valid_rows, validation_summary
 from marklake.plans.steps import concurrently
 from marklake.sources.inputs import local_rows
 from marklake.sources.places import RowPlaces, with_places
-from marklake.sources.scratch import cached
+from marklake.sources.scratch import cached, cached_on_disk
 from marklake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -110,6 +111,14 @@ def merge_into_bronze(lake: Lake, valid: DataFrame, batch_tag: str | None = None
     lake.bronze.append(with_submission_id(added), batch_tag, clustered=True)
 
 
+@contextmanager
+def hashed_once(valid: DataFrame) -> Iterator[DataFrame]:
+    """The versions of valid rows, read and hashed once for all the passes of a merge."""
+    versions = as_versions(valid)
+    with cached_on_disk(packed(versions)) as slim:
+        yield unpacked(slim).select(*versions.columns)
+
+
 def with_submission_id(rows: DataFrame) -> DataFrame:
     """Give rows from CSV files a null id, so that they can share tables with submissions."""
     if "submission_id" in rows.columns:

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marklake.operators.bronze import RECORD_KEY, as_versions, earlier_versions
+from marklake.operators.bronze import RECORD_KEY, earlier_versions
 from marklake.operators.keyed import TouchedKeys
 from marklake.operators.validation import invalid_rows, valid_rows
-from marklake.plans.lake import Lake, merge_into_bronze, upsert_silver, with_submission_id
+from marklake.plans.lake import (
+    Lake,
+    hashed_once,
+    merge_into_bronze,
+    upsert_silver,
+    with_submission_id,
+)
 from marklake.plans.steps import concurrently
 from marklake.sources.inputs import watch_input
 from marklake.sources.mark_sheets import watch_landing_folder
@@ -50,10 +56,10 @@ def stream_into_silver(
     """
 
     def merge(submissions: DataFrame, tag: str) -> None:
-        valid = valid_rows(submissions)
-        touched = TouchedKeys(valid, RECORD_KEY)
-        stored = touched.around(lake.bronze.read()) if lake.bronze.exists() else None
-        lake.bronze.append(earlier_versions(as_versions(valid), stored), tag, clustered=True)
+        with hashed_once(valid_rows(submissions)) as versions:
+            touched = TouchedKeys(versions, RECORD_KEY)
+            stored = touched.around(lake.bronze.read()) if lake.bronze.exists() else None
+            lake.bronze.append(earlier_versions(versions, stored), tag, clustered=True)
         upsert_silver(lake, touched)
 
     arriving = watch_input(lake.spark, inbox, "submissions", files_per_batch)

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from marklake.queries.catalog import QUERIES
 from marklake.session import build_session
@@ -72,6 +73,18 @@ def as_if_large(configure):
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def meter(spark):
+    """A function that makes a counter, and a wrapper whose rows add to it on every read."""
+
+    def make():
+        counter = spark.sparkContext.accumulator(0)
+        count_row = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+        return counter, lambda rows: rows.where(count_row())
+
+    return make
+
+
 @pytest.fixture(scope="session")
 def session_as_if_large(spark):
     session = spark.newSession()

@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from marklake.operators import keyed
+from marklake.operators.bronze import RECORD_KEY, as_versions
 from marklake.operators.keyed import TouchedKeys
-from marklake.operators.silver import silver_changes, silver_from_sheets
+from marklake.operators.silver import changed_versions, silver_changes, silver_from_sheets
+from marklake.operators.validation import valid_rows
 from marklake.plans.lake import Lake, merge_into_bronze, refresh_silver
 from marklake.plans.layered_load import LoadFailedError, load_rows
 from marklake.sources.scratch import checkpoint
@@ -80,6 +82,46 @@ def test_a_stream_shuffles_the_marks_of_a_batch_once_and_no_stored_marks(lake, s
     assert not any("business_key" in columns for columns in shuffles["bronze"])
 
 
+def test_a_stream_reads_a_batch_once_and_leaves_no_copy(spark, stream, meter, monkeypatch):
+    reads, metered = meter()
+    monkeypatch.setattr(
+        "marklake.streaming.marks.valid_rows", lambda rows: valid_rows(metered(rows))
+    )
+    spark.catalog.clearCache()
+    stream([submission(n, n) for n in range(50)])
+    assert reads.value == 50
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_changed_versions_are_found_in_one_pass_over_silver_and_two_sorts(spark, meter):
+    earlier = [submission(n, n) for n in range(30)]
+    later = [submission(30, 7, loaded=1, final_marks=50), submission(31, 8, loaded=1)]
+    bronze = checkpoint(as_versions(frame(spark, "submissions", earlier + later)))
+    silver = checkpoint(silver_from_sheets(frame(spark, "submissions", earlier)))
+    keys = bronze.select(*RECORD_KEY).distinct()
+    (bronze_reads, in_bronze), (silver_reads, in_silver) = meter(), meter()
+    changed = changed_versions(in_bronze(bronze), keys, in_silver(silver))
+    assert listed(changed, "submission_id") == [(30,)]
+    assert (bronze_reads.value, silver_reads.value) == (2 * 32, 30)
+    assert changed._jdf.queryExecution().executedPlan().toString().count("- Sort ") == 2
+
+
+@pytest.mark.parametrize("broadcast_rows", [20, 0])
+def test_a_stream_takes_nulls_repeats_and_empty_batches(lake, stream, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", broadcast_rows)
+    bare = submission(1, 1, loaded=2, age=None, gender=None)
+    undated = {**submission(2, 2), "loaded_at": None}
+    invalid = [submission(3, None), submission(4, 4, name=None)]
+    stream([])
+    stream([bare, bare, undated, submission(5, 5, semester=None), *invalid])
+    stream([bare, submission(6, 2, loaded=1), submission(7, 1, loaded=1, final_marks=50)])
+    assert listed(lake.bronze.read(), "submission_id") == [(1,), (2,), (5,), (7,)]
+    assert listed(lake.silver.read(), "student_id", "letter_grade", "bronze_loaded_at") == [
+        (1, "B", day(2)),
+        (2, "B", None),
+    ]
+
+
 def test_a_restarted_load_shuffles_its_marks_once_per_attempt(spark, lake, shuffles):
     rows = [submission(n, n) for n in range(6_000)]
     rows += [submission(n, n, loaded=1, final_marks=50) for n in range(1_000)]
