etl_restart: read and hash a load once per attempt

Symptom: A merge into bronze scanned and validated its load up to four times, for its semesters, its hot keys, the range bounds and the shuffle, and hashed it at least twice.
Evidence: Over 2 million submissions the three attempts made 11 whole scans of them, and the query read 64,833,245 rows in 143 stages.
Fix: Every merge into bronze keeps the slim, hashed load on the executors' disks for its passes and releases it afterwards; a restart still begins from its input and the stored tables alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1627 -> 1655 s, shuffle 3.29 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 8.74 -> 10.28 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 906 -> 503 MB; at 6 GB of input CPU 11224 -> 5591 s, shuffle 19.74 -> 20.08 GB, spill 0.82 -> 0.00 GB, read 51.31 -> 60.29 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 1946 -> 948 MB; with hot keys, at 1 GB of input CPU 1834 -> 1451 s, shuffle 3.27 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 10.29 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 806 -> 503 MB.

@@ -102,13 +102,14 @@ def merge_into_bronze(lake: Lake, valid: DataFrame, batch_tag: str | None = None
     A stream passes a ``batch_tag``. Its batches may cut through a load, and the tag keeps one from
     being stored twice.
     """
-    stored = None
-    if lake.bronze.exists():
-        semesters = [row.semester for row in valid.select("semester").distinct().collect()]
-        stored = lake.bronze.read().where(F.col("semester").isin(semesters))
-    partial_loads = batch_tag is not None
-    added = new_versions(as_versions(valid), stored, partial_loads, clustered=True)
-    lake.bronze.append(with_submission_id(added), batch_tag, clustered=True)
+    with hashed_once(valid) as versions:
+        stored = None
+        if lake.bronze.exists():
+            semesters = [row.semester for row in versions.select("semester").distinct().collect()]
+            stored = lake.bronze.read().where(F.col("semester").isin(semesters))
+        partial_loads = batch_tag is not None
+        added = new_versions(versions, stored, partial_loads, clustered=True)
+        lake.bronze.append(with_submission_id(added), batch_tag, clustered=True)
 
 
 @contextmanager

@@ -137,6 +137,28 @@ def test_a_restarted_load_shuffles_its_marks_once_per_attempt(spark, lake, shuff
     assert not any("business_key" in columns for columns in shuffles["bronze"])
 
 
+def test_each_attempt_at_a_load_reads_it_once_and_leaves_no_copy(spark, lake, meter):
+    reads, metered = meter()
+    sheets = metered(frame(spark, "submissions", [submission(n, n) for n in range(50)]))
+    spark.catalog.clearCache()
+    for attempts in (1, 2):
+        with pytest.raises(LoadFailedError, match="stage silver: stopped on request"):
+            load_rows(lake, sheets, stop_before="silver".__eq__)
+        assert reads.value == 50 * attempts
+    assert lake.bronze.read().count() == 50
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_a_merge_takes_nulls_repeats_and_empty_loads(spark, lake):
+    bare = submission(1, 1, age=None, gender=None)
+    undated = {**submission(2, 2), "loaded_at": None}
+    invalid = [submission(3, None), submission(4, 4, name=None)]
+    for rows in ([], [bare, bare, undated, submission(5, 5, semester=None), *invalid], [bare], []):
+        merge_into_bronze(lake, valid_rows(frame(spark, "submissions", rows)))
+    stored = listed(lake.bronze.read(), "submission_id", "semester")
+    assert stored == [(1, "2024-2"), (1, "2024-2"), (5, "")]
+
+
 def test_changes_are_found_without_shuffling_hex_digits(spark):
     earlier = [submission(1, 1), submission(2, 2)]
     later = [submission(3, 2, loaded=1, final_marks=50), submission(4, 3, loaded=1)]
