@@ -93,6 +93,14 @@ class TouchedKeys:
         """The stored rows that have none of the keys."""
         return join_unique(stored, self.keys, self.keys.columns, "anti")
 
+    def may_match(self) -> Column:
+        """The condition of ``narrow``, for a scan that serves several sets of keys."""
+        return all_of([F.lit(True), *self._filters])
+
+    def flagged(self, stored: DataFrame, name: str) -> DataFrame:
+        """All stored rows, with a column that is true for those with one of the keys, else null."""
+        return join_unique(stored, self.keys.withColumn(name, F.lit(True)), self.keys.columns)
+
 
 def _is_among(name: str, rows: Sequence[Row]) -> Column:
     values = [timestamp(value) if isinstance(value, datetime) else value for (value,) in rows]

@@ -45,7 +45,11 @@ def stream_into_inboxes(
     sweeps = _sweeps_beside(store.table)
     if not store.table.exists():
         store.replace(store.read())
-    last_id = max(ids_above, highest_id(store.read()))
+    stored = store.read()
+    if ids_above > 0:
+        # Lower ids cannot matter, and the scan skips the row groups that hold only those.
+        stored = stored.where(F.col("notification_id") > ids_above)
+    last_id = max(ids_above, highest_id(stored))
 
     def update(arrived: DataFrame, tag: str) -> None:
         nonlocal last_id
@@ -73,7 +77,9 @@ def stream_into_inboxes(
         added = inbox.mark_all_read(added, addressed.within(sweeps.read()))
         changes = checkpoint(store.as_stored(union_all([newly_read, added])))
         store.quarantine.append(refused_events(calls), tag)
-        store.table.upsert(TouchedKeys(changes, ["notification_id"]), changes, tag)
+        # The store has none of the new ids, so it is searched only for the others.
+        replacing = changes.where(~holds(F.col("notification_id") > last_id))
+        store.table.upsert(TouchedKeys(replacing, ["notification_id"]), changes, tag)
         last_id += count
 
     receipts = watch_input(spark, receipt_inbox, "read_receipts", files_per_batch)
@@ -149,8 +155,11 @@ def _record_sweeps(sweeps: Table, receipts: DataFrame, tag: str) -> TouchedKeys:
 
 def _reached(stored: DataFrame, named: TouchedKeys, sweeping: TouchedKeys) -> DataFrame:
     """The stored rows that a batch names, and the unread ones of recipients who read all."""
-    swept = sweeping.within(stored.where(~F.col("is_read")))
-    return named.within(stored).union(named.outside(swept))
+    is_unread, is_named = ~F.col("is_read"), F.col("_is_named")
+    scanned = stored.where(named.may_match() | (is_unread & sweeping.may_match()))
+    candidates = named.flagged(scanned, "_is_named").where(is_named | is_unread)
+    reached = sweeping.flagged(candidates, "_is_swept").where(is_named | F.col("_is_swept"))
+    return reached.select(*stored.columns)
 
 
 def _counts_after(settled: DataFrame, stored_counts: list[DataFrame]) -> DataFrame:

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marklake.operators.inbox import apply_receipts
 from marklake.plans.lake import Lake, merge_into_bronze, refresh_silver
-from marklake.plans.notifications import Outbox
+from marklake.plans.notifications import Outbox, highest_id
 from marklake.plans.stores import Store
 from marklake.sources.tables import Table
 from marklake.streaming.inboxes import stream_into_inboxes, stream_unread_counts
@@ -194,6 +195,66 @@ def test_inboxes_keep_their_ids_and_flags_across_a_crash(
     ]
 
 
+def test_receipts_are_matched_in_one_scan_and_new_ids_are_not_looked_up(
+    spark, tmp_path, progress, arrive, configure, monkeypatch
+):
+    def note_plan(name, function):
+        def noting(rows, *rest):
+            plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+            return function(rows, *rest)
+
+        return noting
+
+    def note_keys(table, touched, *rest):
+        sought[table.path] = listed(touched.keys, "*")
+        upsert(table, touched, *rest)
+
+    plans, sought, upsert = {}, {}, Table.upsert
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    monkeypatch.setattr(Table, "upsert", note_keys)
+    monkeypatch.setattr("marklake.streaming.inboxes.highest_id", note_plan("ids", highest_id))
+    matching = note_plan("matched", apply_receipts)
+    monkeypatch.setattr("marklake.operators.inbox.apply_receipts", matching)
+
+    initial = [notification(1, "a"), notification(2, "b"), notification(9, "c")]
+    store = Store(spark, str(tmp_path), "notifications", frame(spark, "notifications", initial))
+    calls = arrive("notify_events", event(1, "at_risk", {"students": [{"student_id": "7"}]}))
+    read = arrive("read_receipts", receipt(1, "a", 1, 1), receipt(2, "b", None, 1))
+    stream_into_inboxes(store, calls, read, progress, ids_above=5).awaitTermination()
+    flags = listed(store.read(), "notification_id", "is_read")
+    assert flags == [(1, True), (2, True), (9, False), (10, False)]
+    assert plans["matched"].count("FileScan") == 1
+    assert "EqualTo(notification_id,1)" in plans["matched"]
+    assert "EqualTo(recipient_id,b)" in plans["matched"]
+    assert "GreaterThan(notification_id,5)" in plans["ids"]
+    assert sought[store.table.path] == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [20, 0])
+def test_receipts_reach_stored_rows_with_nulls_and_repeats(
+    spark, tmp_path, progress, arrive, configure, monkeypatch, broadcast_rows
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("marklake.operators.keyed.BROADCAST_ROWS", broadcast_rows)
+    expected = [
+        (notification(None, "a"), True),
+        (notification(1, "a"), True),
+        (notification(1, "a"), True),
+        (notification(2, "a", is_read=None), None),
+        (notification(3, "a", is_read=None), True),
+        (notification(4, "a", created=9), False),
+        (notification(5, None, created=None), True),
+        (notification(6, "b"), False),
+    ]
+    initial = frame(spark, "notifications", [row for row, _ in expected])
+    store = Store(spark, str(tmp_path), "notifications", initial)
+    single = [receipt(n, "a", n, 1) for n in (1, 1, 3, 6)]
+    read = arrive("read_receipts", *single, receipt(7, "a", None, 1), receipt(8, None, None, 1))
+    stream_into_inboxes(store, arrive("notify_events"), read, progress).awaitTermination()
+    flags = listed(store.read(), "notification_id", "is_read")
+    assert flags == [(row["notification_id"], is_read) for row, is_read in expected]
+
+
 @pytest.mark.parametrize("job", ["risk", "unread", "sending", "counting"])
 def test_a_small_batch_reads_no_more_after_ten_times_the_history(
     spark, tmp_path, progress, arrive, monkeypatch, job
